@@ -1,0 +1,75 @@
+"""Decoding and splitting the lines of a code page 950 CSV file.
+
+Spark's CSV source binds columns by position across files and repairs bad bytes and quotes silently. Judging each
+record needs the raw line, so the files are read as text and taken apart by these expressions.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from roadrisk.functions.lookups import literal
+
+# ``decoded`` must be analysed under these settings: they admit the charset and turn bad bytes into U+FFFD.
+DECODING_SETTINGS = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
+
+# Java's name for Microsoft's code page. Its "cp950" is IBM's, which decodes some characters differently.
+CHARSET = "MS950"
+
+# Java reads the kana, Cyrillic and circled digits at C6A1-C7FC as private-use characters from U+F6B1 on.
+_SYMBOL_CODES = [code for code in range(0xC6A1, 0xC7FD) if 0x40 <= code & 0xFF <= 0x7E or 0xA1 <= code & 0xFF <= 0xFE]
+_SYMBOLS = "".join(code.to_bytes(2, "big").decode("cp950") for code in _SYMBOL_CODES)
+_SYMBOL_STAND_INS = "".join(chr(0xF6B1 + place) for place in range(len(_SYMBOLS)))
+
+# The private-use area, to which Java maps user-defined codes, and the replacement character.
+_UNASSIGNED = r"[\x{E000}-\x{F8FF}\x{FFFD}]"
+
+# The quantifiers are possessive, so that a field of any length is matched without backtracking or recursion.
+_QUOTED = r'"((?:[^"]++|"")*+)"'
+_FIELD = rf'(?:{_QUOTED}|(?!"))([^,]*+),'
+
+
+def decoded(line_bytes: str) -> Column:
+    return F.expr(f"decode({line_bytes}, '{CHARSET}')")
+
+
+def valid_text(text: str) -> Column:
+    """Decoded text with its symbols restored, or null if a byte sequence had no character in the code page."""
+    restored = f"translate({text}, {literal(_SYMBOL_STAND_INS)}, {literal(_SYMBOLS)})"
+    return F.expr(f"""
+        CASE WHEN {text} NOT RLIKE {literal(_UNASSIGNED)} THEN {text}
+             WHEN {restored} NOT RLIKE {literal(_UNASSIGNED)} THEN {restored}
+        END""")
+
+
+def fields(text: str) -> Column:
+    """The fields of a line, unquoted, or null if a quote is never closed.
+
+    Only a quote at the start of a field opens one. Backslashes and other quotes are ordinary characters.
+    """
+    ended = f"concat({text}, ',')"
+    # A line holds neither CR nor LF, so they can mark where a quoted part and a field end.
+    marked = rf"regexp_replace({ended}, {literal(_FIELD)}, '$1\r$2\n')"
+    undoubled = rf"""regexp_replace({marked}, '""(?=[^\r\n]*+\r)', '"')"""
+    pieces = rf"split(replace({undoubled}, '\r'), '\n')"
+    return F.expr(f"""
+        CASE WHEN NOT contains({text}, '"') THEN split({text}, ',')
+             WHEN {ended} RLIKE {literal(f"^(?:{_FIELD})++$")}
+                 THEN slice({pieces}, 1, regexp_count({ended}, {literal(_FIELD)}))
+        END""")
+
+
+def all_plain_decimals(texts: Sequence[str], whole: bool) -> str:
+    """SQL that tells if every non-null text is a decimal without exponent, perhaps padded, and if ``whole`` an integer."""
+    number = rf" *+[+-]?[0-9]++(?:\.{'0' if whole else '[0-9]'}++)? *+"
+    pattern = literal(rf"^(?:{number}(?:\n|\z))*+\z")
+    return rf"concat_ws('\n', {', '.join(texts)}) RLIKE {pattern}"
+
+
+def typed(text: str, data_type: str) -> str:
+    """SQL for the value of a well-formed field, so that 108.0 is the integer 108; null if it overflows its type."""
+    if data_type == "string":
+        return text
+    digits = text if data_type == "double" else f"substring_index({text}, '.', 1)"
+    return f"try_cast({digits} AS {data_type})"
