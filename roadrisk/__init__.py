@@ -1,3 +1,10 @@
 """Road-accident analytics on Spark: from raw party records to reports, maps and fatality models."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python tasks travel with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -18,6 +18,10 @@ def literal(value: Code | None) -> str:
 
 
 def lookup(key: str, vocabulary: Mapping[Code, Code], default: Code | None = None) -> Column:
-    """The vocabulary's entry for ``key``, or ``default`` if the key is null or unlisted."""
-    branches = " ".join(f"WHEN {literal(code)} THEN {literal(entry)}" for code, entry in vocabulary.items())
-    return F.expr(f"CASE {key} {branches} ELSE {literal(default)} END")
+    """The vocabulary's entry for ``key``, or ``default`` if the key is null or unlisted.
+
+    A constant map evaluates the key once. A CASE repeats it in every branch, and a few of those in one stage make the
+    generated method too long for the JVM to compile.
+    """
+    entries = ", ".join(f"{literal(code)}, {literal(entry)}" for code, entry in vocabulary.items())
+    return F.expr(f"coalesce(try_element_at(map({entries}), {key}), {literal(default)})")

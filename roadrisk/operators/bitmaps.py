@@ -8,7 +8,7 @@ rows would block both.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.operators.running import BLOCK_BITS, with_preceding
+from roadrisk.operators.running import with_preceding
 from roadrisk.sources.scratch import measure
 
 
@@ -29,22 +29,33 @@ def _pack(rows: DataFrame, key: str, **conditions: str) -> DataFrame:
     return rows.groupBy(F.expr(_word(key))).agg(*masks)
 
 
-def with_running_counts(rows: DataFrame, position: str, **conditions: str) -> DataFrame:
-    """Add, for each of ``conditions``, the number of rows up to and including this one that meet it.
+def with_run_numbers(rows: DataFrame, position: str, opens: str, run: str, place: str | None = None) -> DataFrame:
+    """Cut the rows into runs, each starting at a row that meets the condition ``opens``.
 
-    ``position`` is a unique integer column that gives the order; gaps of any size are fine. The lookup table is built
-    at once, in one pass over the columns that the arguments name.
+    ``run`` numbers the runs from 1, with 0 for rows ahead of the first, and ``place``, if given, numbers the rows of
+    each run from 1. ``position`` is a unique integer column that gives the order; gaps of any size are fine. The lookup
+    table is built at once, in one pass over the position and the condition's columns.
     """
-    masks = {f"{name}_mask": condition for name, condition in conditions.items()}
+    masks = {"_opens": opens, "_rows": "true"} if place else {"_opens": opens}
     words = measure(_pack(rows, position, **masks), span="max(_word) - min(_word)")
-    span = words.figures["span"] if words.size >> BLOCK_BITS else 0
-    set_bits = {f"{name}_before": f"bit_count({name}_mask)" for name in conditions}
-    index = with_preceding(words.rows, "_word", "sum", span=span, **set_bits)
-    counts = (
-        f"coalesce({name}_before, 0) + bit_count(shiftleft({name}_mask, 63 - {_bit(position)})) AS {name}"
-        for name in conditions
-    )
-    return rows.selectExpr("*", _word(position)).join(words.for_join(index), "_word", "left").selectExpr(*rows.columns, *counts)
+    # A table that is small enough to broadcast is also small enough for a single window.
+    span = 0 if words.is_small else words.figures["span"]
+    index = with_preceding(words.rows, "_word", "sum", span=span, **{f"{mask}_before": f"bit_count({mask})" for mask in masks})
+
+    # Shifting a row's bit to the top of the word discards the rows that follow it.
+    opens_so_far, rows_so_far = (f"shiftleft({mask}, 63 - {_bit(position)})" for mask in ("_opens", "_rows"))
+    numbers = [f"coalesce(_opens_before, 0) + bit_count({opens_so_far}) AS {run}"]
+    if place:
+        ahead_of_last_run = f"coalesce(_rows_before, 0) + bit_count(_rows) - {_in_last_run('_rows', '_opens')}"
+        index = with_preceding(index, "_word", "max", span=span, _closed=f"IF(_opens = 0, NULL, {ahead_of_last_run})")
+        from_earlier_words = f"IF({opens_so_far} = 0, coalesce(_rows_before, 0) - coalesce(_closed, 0), 0)"
+        numbers.append(f"{from_earlier_words} + {_in_last_run(rows_so_far, opens_so_far)} AS {place}")
+    return rows.selectExpr("*", _word(position)).join(words.for_join(index), "_word", "left").selectExpr(*rows.columns, *numbers)
+
+
+def _in_last_run(rows_mask: str, opens_mask: str) -> str:
+    """SQL for the number of a word's rows from its last opening row on, or all of them if none opens a run."""
+    return f"bit_count(shiftrightunsigned({rows_mask}, length(bin({opens_mask})) - 1))"
 
 
 def having_key_in(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:

@@ -7,23 +7,16 @@ unfinished models, so no model's rows ever have to meet in one place.
 MLlib fits one model per series of jobs, has no Firth correction and does not tell when no finite maximum exists.
 """
 
-import sys
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from roadrisk.operators import likelihood
 from roadrisk.operators.likelihood import Estimate, Sums, block_sums, newton
 from roadrisk.sources.scratch import checkpoint
 
-# Tasks receive this code with their work, so the package need not be installed on the executors.
-cloudpickle.register_pickle_by_value(likelihood)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 BlockFunction = Callable[[str, np.ndarray, np.ndarray, np.ndarray], Sequence]
 
 

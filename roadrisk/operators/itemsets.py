@@ -15,13 +15,12 @@ from roadrisk.sources.scratch import checkpoint, measure
 
 def frequent_itemsets(baskets: DataFrame, weights: Sequence[str], min_support: int) -> DataFrame:
     """Every sorted ``itemset`` for which the first of ``weights``, summed over the baskets that contain it, reaches
-    ``min_support``; with the sums of all weights. A basket's ``items`` must be distinct.
+    ``min_support``; with the sums of all weights. A basket's ``items`` must be distinct and sorted.
 
     Sets grow by one item per pass, and only from sets found frequent.
     """
     sums = aggregates(**{weight: f"sum({weight})" for weight in weights})
-    distinct = checkpoint(baskets.selectExpr("sort_array(items) AS rest", *weights).groupBy("rest").agg(*sums))
-    growing = distinct.selectExpr("slice(rest, 1, 0) AS itemset", "*")
+    growing = checkpoint(baskets).selectExpr("slice(items, 1, 0) AS itemset", "items AS rest", *weights)
     found = []
     while True:
         grown = growing.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(

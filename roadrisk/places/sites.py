@@ -1,7 +1,8 @@
 """Junctions and addresses. One place can hold a large share of all accidents, so each job counts before it shuffles."""
 
+import math
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from roadrisk.functions.geo import HAS_LOCATION, site_name
 from roadrisk.functions.measures import aggregates
@@ -9,7 +10,7 @@ from roadrisk.operators.ranking import top_per_group
 
 # 2^14 hashes per sketch: exact below that many places, and beyond with a standard error of 0.8 %.
 DISTINCT_SKETCH_BITS = 14
-# The tasks' frequency sketches are merged in this many groups before they meet in one task.
+# The tasks' frequency sketches are merged in this many groups, which bounds what the last step adds up.
 SKETCH_MERGE_GROUPS = 128
 
 
@@ -78,18 +79,19 @@ def approx_distinct_locations(accidents: DataFrame) -> DataFrame:
 def frequent_locations(accidents: DataFrame, share: float = 0.002) -> DataFrame:
     """Every location with at least ``share`` of the located accidents, and none with less than half of that.
 
-    One pass fills a fixed-size frequent-items sketch per task, and only the sketches are shuffled. A sketch of m
-    counters is off by at most 4 / m of the total, which is kept below an eighth of ``share``.
+    One pass fills a fixed-size frequent-items sketch per task, and only the sketches are shuffled. They are merged in
+    groups, whose leading entries are then added up. A sketch of m counters is off by at most 4 / m of its rows, and an
+    entry beyond the first k has at most 1 / k of them; each is kept to an eighth of ``share``.
     """
-    counters, reported = int(32 / share), int(2 / share)
-    sketches = (
+    counters, leading = math.ceil(32 / share), math.ceil(8 / share)
+    return (
         accidents.where(HAS_LOCATION)
-        .selectExpr("location", f"spark_partition_id() % {SKETCH_MERGE_GROUPS} AS merge_group")
+        .selectExpr("location", f"pmod(spark_partition_id(), {SKETCH_MERGE_GROUPS}) AS merge_group")
         .groupBy("merge_group")
-        .agg(*aggregates(total="count(1)", sketch=f"approx_top_k_accumulate(location, {counters})"))
-    )
-    merged = sketches.agg(*aggregates(total="sum(total)", sketch=f"approx_top_k_combine(sketch, {counters})"))
-    return (
-        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported})) AS (location, accidents)", "total")
+        .agg(*aggregates(located="count(1)", entries=f"approx_top_k(location, {leading}, {counters})"))
+        .selectExpr("entries", "sum(located) OVER () AS total")
+        .selectExpr("inline(entries) AS (location, accidents)", "total")
+        .groupBy("location")
+        .agg(*aggregates(accidents="sum(accidents)", total="max(total)"))
         .where(f"accidents >= {0.75 * share}D * total")
     )

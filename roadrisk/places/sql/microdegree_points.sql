@@ -1,4 +1,4 @@
 -- Each accident with finite coordinates, in millionths of a degree.
-SELECT month, round(lon * 1e6) AS x, round(lat * 1e6) AS y
-FROM party_rows
-WHERE party_seq = 1 AND isfinite(lon) AND isfinite(lat)
+SELECT accident_id, round(lon * 1e6) AS x, round(lat * 1e6) AS y
+FROM ${accidents_table}
+WHERE isfinite(lon) AND isfinite(lat)

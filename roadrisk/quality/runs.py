@@ -7,79 +7,56 @@ from pyspark.sql import DataFrame
 
 from roadrisk.functions.classes import IS_FIRST_PARTY
 from roadrisk.functions.measures import aggregates
-from roadrisk.operators.bitmaps import with_running_counts
-from roadrisk.operators.ranking import count_by
-from roadrisk.schema import PARTY_FIELDS
+from roadrisk.operators.bitmaps import with_run_numbers
+from roadrisk.schema import PARTY_FIELD_NAMES
 from roadrisk.sources.scratch import checkpoint, measure
 
 # The fields that every record of one accident should repeat.
 SCENE_FIELDS = ("roc_year", "month", "day", "hour", "minute", "district", "location")
 
-# Adding zero makes -0.0 and 0.0 one value.
-_CONTENT = [f"{field.name} + 0D" if field.type == "double" else field.name for field in PARTY_FIELDS]
-_DIGEST_WORDS = 4
+_FINGERPRINT = ("fingerprint_0", "fingerprint_1")
 
 
 def accident_run_audit(records: DataFrame) -> DataFrame:
-    """The runs that belong to no accident, are not numbered 1, 2, 3 and so on, or hold records of another scene.
-
-    A run is numbered correctly if every party number lies at the same distance from the record's own number.
-    """
+    """The runs that belong to no accident, are not numbered 1, 2, 3 and so on, or hold records of another scene."""
     scenes = (
-        _numbered(records)
-        .selectExpr("*", "record_no - party_seq AS lead")
+        _placed(records)
         .groupBy("accident_id", *SCENE_FIELDS)
-        .agg(
-            *aggregates(
-                records="count(1)",
-                numbered="count(lead)",
-                first_row_pos="min(row_pos)",
-                least_lead="min(lead)",
-                most_lead="max(lead)",
-            )
-        )
+        .agg(*aggregates(records="count(1)", first_row_pos="min(row_pos)", misnumbered="any(NOT party_seq <=> place)"))
     )
     runs = scenes.groupBy("accident_id").agg(
         *aggregates(
             first_row_pos="min(first_row_pos)",
             party_count="sum(records)",
             is_orphan="accident_id = 0",
-            broken_sequence="accident_id = 0 OR sum(numbered) < sum(records) OR min(least_lead) < max(most_lead)",
+            broken_sequence="any(misnumbered)",
             differing_rows="sum(records) - min_by(records, first_row_pos)",
         )
     )
-    return runs.where("broken_sequence OR differing_rows > 0")
+    return runs.where("is_orphan OR broken_sequence OR differing_rows > 0")
 
 
 def duplicate_accidents(records: DataFrame) -> DataFrame:
     """The accidents whose records repeat those of an earlier accident, field by field and in the same order.
 
-    A cheap checksum that ignores order rules out most accidents. The rest are compared by the SHA-256 digests of their
-    records, each taken with its place in the accident. Copies are grouped, never paired.
+    Accidents are compared by party count and a 128-bit fingerprint of all their fields and places; among a trillion
+    accidents the chance of any false match is about 10^-15. Copies are grouped, never paired.
     """
-    parties = _numbered(records).where("accident_id > 0")
+    # Spark's hash skips nulls, so which fields are null has to be hashed as well.
+    nulls = " + ".join(f"IF({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(PARTY_FIELD_NAMES))
+    hashes = (f"xxhash64({seed}, nulls, {', '.join(PARTY_FIELD_NAMES)}) AS {half}" for seed, half in enumerate(_FINGERPRINT))
+    hashed = records.selectExpr("*", f"{nulls} AS nulls").selectExpr("row_pos", "party_seq", *hashes)
     accidents = checkpoint(
-        parties.groupBy("accident_id").agg(
-            *aggregates(first_no="min(record_no)", checksum=f"xxhash64(count(1), max(xxhash64({', '.join(_CONTENT)})))")
-        )
-    )
-    repeated = count_by(accidents, "checksum", into="filings").where("filings > 1")
-    suspects = measure(accidents.join(repeated, "checksum", "left_semi").drop("checksum"))
-
-    # Fifteen hexadecimal digits fit a signed 64-bit number.
-    words = {f"word_{n}": f"bit_xor(bigint(conv(substr(digest, {15 * n + 1}, 15), 16, 10)))" for n in range(_DIGEST_WORDS)}
-    contents = checkpoint(
-        parties.join(suspects.for_join(), "accident_id")
-        .selectExpr("accident_id", f"sha2(to_json(struct(record_no - first_no, {', '.join(_CONTENT)})), 256) AS digest")
+        _placed(hashed)
+        .where("accident_id > 0")
         .groupBy("accident_id")
-        .agg(*aggregates(party_count="count(1)", **words))
+        .agg(*aggregates(party_count="count(1)", **{half: f"bit_xor(xxhash64({half}, place))" for half in _FINGERPRINT}))
     )
-    same_content = ["party_count", *words]
-    groups = contents.groupBy(*same_content).agg(*aggregates(original_id="min(accident_id)", filings="count(1)"))
-    copies = contents.join(groups, same_content).where("accident_id > original_id")
+    content = ["party_count", *_FINGERPRINT]
+    groups = accidents.groupBy(*content).agg(*aggregates(original_id="min(accident_id)", filings="count(1)"))
+    copies = accidents.join(measure(groups.where("filings > 1")).for_join(), content).where("accident_id > original_id")
     return copies.select("accident_id", "original_id", "filings", "party_count")
 
 
-def _numbered(records: DataFrame) -> DataFrame:
-    """The records with their ``accident_id`` and a ``record_no`` that, unlike ``row_pos``, has no gaps."""
-    return with_running_counts(records, "row_pos", accident_id=IS_FIRST_PARTY, record_no="true")
+def _placed(records: DataFrame) -> DataFrame:
+    return with_run_numbers(records, "row_pos", opens=IS_FIRST_PARTY, run="accident_id", place="place")

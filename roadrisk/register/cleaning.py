@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions import classes, dates
-from roadrisk.operators.bitmaps import with_running_counts
+from roadrisk.operators.bitmaps import with_run_numbers
 
 
 def assign_accident_id(records: DataFrame, position: str = "row_pos") -> DataFrame:
@@ -12,7 +12,7 @@ def assign_accident_id(records: DataFrame, position: str = "row_pos") -> DataFra
 
     Records ahead of the first accident get 0, and an accident that lost its first party merges into the one before.
     """
-    return with_running_counts(records, position, accident_id=classes.IS_FIRST_PARTY)
+    return with_run_numbers(records, position, opens=classes.IS_FIRST_PARTY, run="accident_id")
 
 
 def clean_parties(records: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The stored tables: built once from party records, extended by later loads, and opened for queries."""
 
+import logging
 import uuid
 from collections.abc import Mapping
 from functools import partial
@@ -18,6 +19,8 @@ from roadrisk.sources.files import Folder
 from roadrisk.sources.parquet import write_table
 from roadrisk.sources.party_csv import CheckedRecords
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "manifest.json"
 ORIGIN = ["source", "source_pos"]
 
@@ -155,6 +158,7 @@ class Warehouse:
             manifest["accidents"] += opened
             manifest["last_loaded"][load.channel] = list(last)
         self.folder.write_json(MANIFEST, manifest)
+        log.info("Stored %d accidents, which makes %d", opened or 0, manifest["accidents"])
 
 
 def _empty_manifest() -> dict:

@@ -13,7 +13,7 @@ from roadrisk.functions.measures import aggregates, percentage, total
 from roadrisk.operators.itemsets import frequent_itemsets
 from roadrisk.sources.scratch import checkpoint
 
-_TRAIT = "explode(array('cause=' || cause_code_individual, 'vehicle=' || vehicle_category)) AS trait"
+_TRAITS = "array('cause=' || cause_code_individual, 'vehicle=' || vehicle_category)"
 
 
 def approx_age_quantiles(parties: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -60,8 +60,8 @@ def collision_pairs(cleaned: DataFrame) -> DataFrame:
 def cause_vehicle_patterns(cleaned: DataFrame, min_accidents: int = 10, min_share: float = 0.005) -> DataFrame:
     """Every set of causes and vehicle categories found in at least ``min_accidents`` and ``min_share`` of all accidents.
 
-    A trait that too few parties have cannot be in a pattern. Leaving those out first bounds what is gathered per
-    accident, whatever the size of the accident or the variety of the codes.
+    A trait that too few parties have cannot be in a pattern. The others number at most the traits per accident divided
+    by ``min_share``, however many accidents and different codes there are.
     """
     kinds_of_party = checkpoint(
         cleaned.groupBy("cause_code_individual", "vehicle_category").agg(
@@ -70,17 +70,32 @@ def cause_vehicle_patterns(cleaned: DataFrame, min_accidents: int = 10, min_shar
     )
     accidents = kinds_of_party.selectExpr(total("accidents")).first()[0]
     min_support = max(min_accidents, math.ceil(accidents * Fraction(str(min_share))))
-    traits = kinds_of_party.selectExpr(_TRAIT, "parties").groupBy("trait").agg(F.sum("parties").alias("parties"))
+    with_trait = kinds_of_party.selectExpr(f"explode({_TRAITS}) AS trait", "parties")
+    common = with_trait.groupBy("trait").agg(*aggregates(parties="sum(parties)"))
+    traits = sorted(row.trait for row in common.where(f"trait IS NOT NULL AND parties >= {min_support}").collect())
 
-    baskets = (
+    itemsets = frequent_itemsets(_baskets(cleaned, traits), ["accidents", "fatal_accidents"], min_support)
+    return itemsets.selectExpr("array_join(itemset, '|') AS pattern", "size(itemset) AS traits", "accidents", "fatal_accidents")
+
+
+def _baskets(cleaned: DataFrame, traits: list[str]) -> DataFrame:
+    """The distinct sets of ``traits`` that accidents have, as sorted ``items`` with their numbers of accidents.
+
+    Sets are gathered as bits, 64 traits to a column, which Spark aggregates in fixed-size buffers.
+    """
+    known = f"CAST(array({', '.join(map(literal, traits))}) AS array<string>)"
+    words = [f"word_{number}" for number in range(len(traits) // 64 + 1)]
+    gathered = {word: f"bit_or(IF(shiftright(bit, 6) = {n}, shiftleft(1L, bit), 0L))" for n, word in enumerate(words)}
+    is_set = f"bit_get(array({', '.join(words)})[shiftright(bit, 6)], bit & 63) = 1"
+    return (
         _parties_of_accidents(cleaned)
-        .selectExpr("accident_id", "is_fatal", _TRAIT)
-        .join(traits.where(f"parties >= {min_support}").selectExpr("trait", "trait AS common_trait"), "trait", "left")
+        .selectExpr("accident_id", "is_fatal", f"explode({_TRAITS}) AS trait")
+        .selectExpr("*", f"int(array_position({known}, trait)) - 1 AS bit")
         .groupBy("accident_id")
-        .agg(*aggregates(items="collect_set(common_trait)", accidents="1", fatal_accidents="max(is_fatal)"))
-    )
-    return frequent_itemsets(baskets, ["accidents", "fatal_accidents"], min_support).selectExpr(
-        "array_join(itemset, '|') AS pattern", "size(itemset) AS traits", "accidents", "fatal_accidents"
+        .agg(*aggregates(is_fatal="max(is_fatal)", **gathered))
+        .groupBy(*words)
+        .agg(*aggregates(accidents="count(1)", fatal_accidents="sum(is_fatal)"))
+        .selectExpr(f"filter({known}, (trait, bit) -> {is_set}) AS items", "accidents", "fatal_accidents")
     )
 
 

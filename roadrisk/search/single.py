@@ -33,6 +33,12 @@ class Search:
     def __post_init__(self):
         rules.check(**asdict(self))
 
+    def apply(self, accidents: DataFrame) -> DataFrame:
+        for name, wanted in asdict(self).items():
+            if wanted is not None:
+                accidents = accidents.where(F.col(name) == wanted)
+        return accidents
+
 
 class Page(NamedTuple):
     total: int
@@ -43,10 +49,7 @@ class Page(NamedTuple):
 
 def find(accidents: DataFrame, search: Search) -> DataFrame:
     """All accidents that match."""
-    for name, wanted in asdict(search).items():
-        if wanted is not None:
-            accidents = accidents.where(F.col(name) == wanted)
-    return accidents.selectExpr(*RESULT_COLUMNS)
+    return search.apply(accidents).selectExpr(*RESULT_COLUMNS)
 
 
 def page(accidents: DataFrame, search: Search, limit: int = rules.DEFAULT_LIMIT, offset: int = 0) -> Page:
@@ -63,6 +66,6 @@ def page(accidents: DataFrame, search: Search, limit: int = rules.DEFAULT_LIMIT,
     else:
         request = [(0, *astuple(search), limit, offset)]
         schema = SOURCE_SCHEMAS["search_requests"].replace("page_offset int", "page_offset bigint")
-        answer = measure(answer_requests(matches, literal_table(accidents.sparkSession, request, schema)))
+        answer = measure(answer_requests(search.apply(accidents), literal_table(accidents.sparkSession, request, schema)))
         items = matches.join(answer.for_join(answer.rows.select("accident_id", "match_no")), "accident_id").orderBy("match_no")
     return Page(matches.count(), limit, offset, items)

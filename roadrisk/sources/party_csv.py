@@ -4,24 +4,26 @@ Files follow each other by name. A file is either a plain file or, as ``restore_
 ``file_name=<name>`` of parts that follow each other by name. Large files are read in parallel splits.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.functions import csv_text
 from roadrisk.functions.dates import gregorian_date
-from roadrisk.functions.lookups import literal
 from roadrisk.functions.measures import aggregates
-from roadrisk.schema import PARTY_FIELD_NAMES, PARTY_FIELDS
+from roadrisk.schema import PARTY_FIELD_NAMES, PARTY_RECORD
 from roadrisk.session import settings
+from roadrisk.sources.csv_batches import parse_lines
 from roadrisk.sources.files import Folder
 from roadrisk.sources.parquet import write_table
 from roadrisk.sources.scratch import measure, scratch_folder
 
 # What Spark calls the partition folder of an empty text.
 _NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+_PLACED_LINE = {"row_pos": "bigint", "file_name": "string", "record_no": "bigint", "line_bytes": "binary"}
 
 
 class RejectedRecordsError(ValueError):
@@ -80,7 +82,7 @@ def check_lines(lines: DataFrame, strict: bool = False) -> CheckedRecords:
     spark = lines.sparkSession
     # The files are scanned twice, and both scans must cut the same splits even if executors come or go in between.
     parallelism = spark.conf.get("spark.sql.files.minPartitionNum", None) or str(spark.sparkContext.defaultParallelism)
-    with settings(spark, {**csv_text.DECODING_SETTINGS, "spark.sql.files.minPartitionNum": parallelism}):
+    with settings(spark, {"spark.sql.files.minPartitionNum": parallelism}):
         checked = CheckedRecords(write_table(_judge(_number(lines)), scratch_folder(spark, "csv"), "records"))
     if strict:
         checked.require_all_accepted()
@@ -104,7 +106,7 @@ def restore_files(archived_lines: DataFrame, folder: Folder) -> list[str]:
 
 
 def _number(lines: DataFrame) -> DataFrame:
-    """Give each record its file name, its numbers and the places of the party fields in its file's header.
+    """Give each record its file's name and header line, and its numbers within the file and across files.
 
     A scan numbers the lines of a split consecutively, so one summary row per split is enough to place every line.
     """
@@ -113,25 +115,19 @@ def _number(lines: DataFrame) -> DataFrame:
         *aggregates(lines="count(1)", first_scan_no="min(scan_no)", first_line="min_by(line_bytes, scan_no)")
     )
     in_order = "ORDER BY file_name, path, split_start ROWS UNBOUNDED PRECEDING"
-    places = ", ".join(f"int(array_position(fields, {literal(field.header)}))" for field in PARTY_FIELDS)
-    placed = (
-        splits.selectExpr("*", f"{_file_name('path')} AS file_name")
-        .selectExpr(
-            "path",
-            "split_start",
-            "file_name",
-            f"sum(lines) OVER ({in_order}) - lines - first_scan_no AS row_shift",
-            f"sum(lines) OVER (PARTITION BY file_name {in_order}) - lines - first_scan_no AS record_shift",
-            f"first(first_line) OVER (PARTITION BY file_name {in_order}) AS line_bytes",
-        )
-        .transform(_with_fields)
-        .selectExpr("*", "size(fields) AS header_width", f"array({places}) AS places")
-        .selectExpr("* EXCEPT (line_bytes, text, fields)", "coalesce(array_min(places) > 0, false) AS has_header")
+    placed = splits.selectExpr("*", f"{_file_name('path')} AS file_name").selectExpr(
+        "path",
+        "split_start",
+        "file_name",
+        f"sum(lines) OVER ({in_order}) - lines - first_scan_no AS row_shift",
+        f"sum(lines) OVER (PARTITION BY file_name {in_order}) - lines - first_scan_no AS record_shift",
+        f"first(first_line) OVER (PARTITION BY file_name {in_order}) AS header",
     )
     return (
         scanned.join(measure(placed).for_join(), ["path", "split_start"])
         .selectExpr("*", "scan_no + row_shift AS row_pos", "scan_no + record_shift AS record_no")
         .where("record_no > 0")
+        .selectExpr(*_PLACED_LINE, "header")
     )
 
 
@@ -147,39 +143,16 @@ def _file_name(path: str) -> str:
     return f"IF(startswith({folder}, 'file_name='), {parted_file}, {whole_file})"
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return (
-        lines.withColumn("text", csv_text.decoded("line_bytes"))
-        .withColumn("text", csv_text.valid_text("text"))
-        .withColumn("fields", csv_text.fields("text"))
-    )
-
-
 def _judge(records: DataFrame) -> DataFrame:
-    integers = [field.name for field in PARTY_FIELDS if field.type in ("int", "bigint")]
-    decimals = [field.name for field in PARTY_FIELDS if field.type == "double"]
-    texts = (
-        f"nullif(get(fields, places[{index}] - 1), '') AS {name}_text" for index, name in enumerate(PARTY_FIELD_NAMES)
-    )
-    values = (f"{csv_text.typed(f'{field.name}_text', field.type)} AS {field.name}" for field in PARTY_FIELDS)
-    overflows = " OR ".join(f"({name} IS NULL AND {name}_text IS NOT NULL)" for name in integers)
-    reason = f"""
-        CASE WHEN NOT has_header THEN 'header'
-             WHEN text IS NULL THEN 'encoding'
-             WHEN fields IS NULL OR size(fields) > header_width THEN 'shape'
-             WHEN NOT {csv_text.all_plain_decimals([f"{name}_text" for name in integers], whole=True)}
-               OR NOT {csv_text.all_plain_decimals([f"{name}_text" for name in decimals], whole=False)}
-               OR {overflows} THEN 'number'
-             WHEN date IS NULL AND roc_year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL THEN 'date'
-        END"""
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parsed = parse_lines(batch["line_bytes"], batch["header"])
+            yield pa.record_batch({name: batch[name] for name in _PLACED_LINE} | parsed)
+
+    schema = ", ".join([*(f"{name} {kind}" for name, kind in _PLACED_LINE.items()), "reason string", PARTY_RECORD])
+    is_impossible = F.expr("roc_year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL") & gregorian_date().isNull()
     return (
-        _with_fields(records)
-        .selectExpr("*", *texts)
-        .selectExpr("*", *values)
-        .withColumn("date", gregorian_date())
-        .withColumn("reason", F.expr(reason))
-        .selectExpr(
-            "row_pos", "file_name", "record_no", "reason", *PARTY_FIELD_NAMES,
-            "IF(reason IS NULL, NULL, line_bytes) AS line_bytes",
-        )
+        records.mapInArrow(parse, schema)
+        .withColumn("reason", F.coalesce("reason", F.when(is_impossible, "date")))
+        .withColumn("line_bytes", F.expr("IF(reason IS NULL, NULL, line_bytes)"))
     )

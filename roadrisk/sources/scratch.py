@@ -45,13 +45,17 @@ class Measured(NamedTuple):
     size: int
     figures: dict[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        return self.size <= BROADCAST_ROW_LIMIT
+
     def for_join(self, derived: DataFrame | None = None) -> DataFrame:
         """The rows, or a table derived from them row for row, marked for broadcast only if they are few enough.
 
         Beyond the limit the join shuffles, and adaptive execution splits any hot key of the other side.
         """
         rows = self.rows if derived is None else derived
-        return F.broadcast(rows) if self.size <= BROADCAST_ROW_LIMIT else rows.hint("merge")
+        return F.broadcast(rows) if self.is_small else rows.hint("merge")
 
 
 def measure(rows: DataFrame, **figures: str) -> Measured:

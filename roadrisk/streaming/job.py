@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from roadrisk.register.cleaning import clean_parties, first_parties
 from roadrisk.schema import SOURCE_SCHEMAS
 from roadrisk.session import settings
+from roadrisk.sources.files import Folder
 
 # Spark's file source would ignore files that are a week older than the newest.
 LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -47,6 +48,8 @@ class StreamJob(ABC):
         The number of ``state_partitions`` is fixed by a job's first start, by default at one for each core.
         ``source_options``, such as ``maxFilesPerTrigger``, go to Spark's file source.
         """
+        if not Folder(self.spark, landing).exists():
+            raise FileNotFoundError(f"There is no folder {landing} to watch")
         writer = self.writer(self.arrivals(landing, **{**LANDING_OPTIONS, **source_options}))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         partitions = state_partitions or self.spark.sparkContext.defaultParallelism
