@@ -1,9 +1,11 @@
-"""Reading tables without Spark, and comparing results."""
+"""Reading tables without Spark, comparing results and staging crashes."""
 
 import math
 import os
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
@@ -15,6 +17,22 @@ from roadrisk.schema import SOURCE_SCHEMAS
 Row = dict[str, object]
 
 
+class Stop(Exception):
+    """A made-up crash."""
+
+
+def stopping(owner: type, method: str, after: bool = False) -> AbstractContextManager:
+    """Make a method crash inside a block, before or ``after`` doing its work."""
+    original = getattr(owner, method)
+
+    def crash(*arguments, **options):
+        if after:
+            original(*arguments, **options)
+        raise Stop
+
+    return patch.object(owner, method, crash)
+
+
 def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
