@@ -27,6 +27,9 @@ MALE = 1
 FEMALE = 2
 GENDER_LABELS = {1: "男性", 2: "女性", 3: "非自然人（物/動物等）", 4: "肇事逃逸尚未查獲", 5: "其他"}
 
+# The cause codes that say no fault was found with a party in or outside a vehicle.
+NO_CAUSE_FOUND = (44, 67)
+
 # Age bands of the reports, by the youngest age in each.
 AGE_BANDS = {0: "未滿18歲", 18: "18-30歲", 31: "31-45歲", 46: "46-60歲", 61: "60歲以上"}
 

@@ -60,7 +60,9 @@ def with_first_vehicle(accidents: DataFrame, vehicle_codes: DataFrame) -> DataFr
 
     Both come from the code list, so an unlisted code has no category here, unlike in the parties table.
     """
-    listed = vehicle_codes.selectExpr("code AS first_vehicle_code", "category AS vehicle_category", "label AS vehicle_label")
+    listed = vehicle_codes.selectExpr(
+        "code AS first_vehicle_code", "category AS vehicle_category", "label AS vehicle_label"
+    )
     return accidents.join(listed, "first_vehicle_code", "left")
 
 
@@ -69,7 +71,7 @@ def labelled_accidents(accidents: DataFrame, cause_codes: DataFrame, vehicle_cod
 
 
 def labelled_parties(parties: DataFrame, vehicle_codes: DataFrame) -> DataFrame:
-    return with_vehicle_label(parties, vehicle_codes).selectExpr("accident_id", "cause_code_individual", "vehicle_label")
+    return with_vehicle_label(parties, vehicle_codes).select("accident_id", "cause_code_individual", "vehicle_label")
 
 
 def parties_of(parties: DataFrame, accidents: DataFrame) -> DataFrame:

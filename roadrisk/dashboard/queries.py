@@ -125,7 +125,9 @@ def top_cause_vehicles(spark: SparkSession, data_dir: str, chosen: AccidentFilte
     return views.top_cause_vehicles(with_cause_label(selection(data, chosen), data.cause_codes), parties)
 
 
-def dashboard_views(spark: SparkSession, data_dir: str, chosen: AccidentFilter = FOCUS_AREA_CROSSED_MONTHS) -> DataFrame:
+def dashboard_views(
+    spark: SparkSession, data_dir: str, chosen: AccidentFilter = FOCUS_AREA_CROSSED_MONTHS
+) -> DataFrame:
     """One refresh of the whole dashboard, with the values of all views in one long table."""
     refreshed = views.refresh(Dataset(spark, data_dir, with_ids=True).tables, chosen)
 

@@ -2,8 +2,8 @@
 SELECT filter_id, count(accident_id) AS accidents,
        (coalesce(sum(deaths_24h), 0) + coalesce(sum(deaths_2_30d), 0))::BIGINT AS deaths,
        coalesce(sum(hurt), 0)::BIGINT AS injuries,
-       coalesce(sign(deaths + injuries) * ((200 * abs(deaths + injuries) + accidents) // nullif(2 * accidents, 0)) / 100, 0)
-           AS casualties_per_accident,
+       sign(deaths + injuries) * coalesce((200 * abs(deaths + injuries) + accidents) // nullif(2 * accidents, 0), 0)
+           / 100 AS casualties_per_accident,
        (SELECT count(*) FROM party_rows WHERE party_seq = 1) AS all_accidents
 FROM saved_filters
 LEFT JOIN (SELECT * RENAME (injuries AS hurt) FROM ${labelled_accidents})

@@ -61,7 +61,9 @@ def top_vehicles(selected_parties: DataFrame, k: int = 10) -> DataFrame:
     return leading.selectExpr("vehicle_rank", *vehicles.columns)
 
 
-def top_cause_vehicles(selection: DataFrame, selected_parties: DataFrame, causes: int = 5, vehicles: int = 3) -> DataFrame:
+def top_cause_vehicles(
+    selection: DataFrame, selected_parties: DataFrame, causes: int = 5, vehicles: int = 3
+) -> DataFrame:
     """For the selection's leading causes, the vehicle labels of the parties most often given that cause."""
     ranked = leading_vehicles(selected_parties, top_causes(selection, causes), "vehicle_label", vehicles)
     return sorted_report(ranked, "cause_rank", "vehicle_rank").selectExpr(
@@ -86,7 +88,8 @@ def refresh(tables: Tables, chosen: filters.AccidentFilter, show_fatal: bool = T
     """
     spark = tables.accidents.sparkSession
     labelled = filters.labelled_accidents(tables.accidents, tables.cause_codes, tables.vehicle_codes)
-    selection = write_table(chosen.with_ordered_months().apply(labelled), scratch_folder(spark, "dashboard"), "selection")
+    passed = chosen.with_ordered_months().apply(labelled)
+    selection = write_table(passed, scratch_folder(spark, "dashboard"), "selection")
     parties = filters.parties_of(filters.labelled_parties(tables.parties, tables.vehicle_codes), selection)
     views = {
         "filter_kpis": kpis(selection, tables.accidents),

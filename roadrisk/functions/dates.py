@@ -15,12 +15,13 @@ def gregorian_year(roc_year: str = "roc_year") -> Column:
 
 def gregorian_date(roc_year: str = "roc_year", month: str = "month", day: str = "day") -> Column:
     """The calendar date, if the parts form one in the years 1 to 9999."""
-    offset = codes.MINGUO_OFFSET
+    first_year, last_year = 1 - codes.MINGUO_OFFSET, 9999 - codes.MINGUO_OFFSET
+    year = f"{roc_year} + {codes.MINGUO_OFFSET}"
     # The cases are nested because make_date raises on a bad month, and Spark may evaluate both sides of an AND.
     return F.expr(f"""
-        CASE WHEN {roc_year} >= {1 - offset} AND {roc_year} <= {9999 - offset} AND {month} >= 1 AND {month} <= 12 THEN
-            CASE WHEN {day} >= 1 AND ({day} <= 28 OR {day} <= day(last_day(make_date({roc_year} + {offset}, {month}, 1))))
-                THEN make_date({roc_year} + {offset}, {month}, {day})
+        CASE WHEN {roc_year} >= {first_year} AND {roc_year} <= {last_year} AND {month} >= 1 AND {month} <= 12 THEN
+            CASE WHEN {day} >= 1 AND ({day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1))))
+                THEN make_date({year}, {month}, {day})
             END
         END""")
 

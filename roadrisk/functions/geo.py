@@ -23,8 +23,8 @@ def grid_cell(coordinate: str, cell_degrees: float) -> Column:
     if size < 1:
         raise ValueError(f"A cell must be at least a millionth of a degree wide, not {cell_degrees}")
     magnitude = f"floor(abs({coordinate}) * {MICRODEGREES_PER_DEGREE}D + 0.5D)"
-    return F.expr(f"""
-        IF({coordinate} >= 0, {magnitude} DIV {size}, -({magnitude} DIV {size}) - IF({magnitude} % {size} > 0, 1, 0))""")
+    whole_cells = f"({magnitude} DIV {size})"
+    return F.expr(f"IF({coordinate} >= 0, {whole_cells}, -{whole_cells} - IF({magnitude} % {size} > 0, 1, 0))")
 
 
 def site_name(location: str = "location") -> Column:

@@ -1,6 +1,7 @@
 """A small fatality model for every district, to show where risk factors differ."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadrisk.functions.measures import aggregates
 from roadrisk.models.frame import NUMERIC_PREDICTORS, complete_cases, risk_cells
@@ -8,22 +9,32 @@ from roadrisk.models.severity import fit_each
 from roadrisk.sources.literals import literal_table
 from roadrisk.sources.scratch import checkpoint
 
+_TRAITS = ("is_rain", "is_weekend", "age", "gender_code", "speed_limit")
 
-def district_logits(frame: DataFrame, min_outcomes: int = 5) -> DataFrame:
+
+def district_logits(frame: DataFrame, min_outcomes: int = 5, cells_per_task: int = 50_000) -> DataFrame:
     """One row per district and numeric predictor, from a model frame that kept ``district``.
 
     The numbers are null for a district with fewer than ``min_outcomes`` fatal or non-fatal complete cases, or without
-    a unique finite fit. All districts are fitted in the same passes over the data.
+    a unique finite fit. A district with up to ``cells_per_task`` combinations of traits is settled by one task in the
+    first pass; a larger one is spread over several.
     """
     cases = complete_cases(frame).where("district IS NOT NULL")
-    cells = checkpoint(risk_cells(cases, ["district", "is_rain", "is_weekend", "age", "gender_code", "speed_limit"]))
-    districts = cells.groupBy("district").agg(*aggregates(fitted_rows="sum(accidents)", fatal_rows="sum(fatal)"))
+    cells = checkpoint(risk_cells(cases, ["district", *_TRAITS]))
+    districts = cells.groupBy("district").agg(
+        *aggregates(fitted_rows="sum(accidents)", fatal_rows="sum(fatal)", tasks=f"ceil(count(1) / {cells_per_task:d})")
+    )
     eligible = districts.where(f"least(fatal_rows, fitted_rows - fatal_rows) >= {min_outcomes:d}")
-    models = fit_each(cells.join(eligible, "district", "left_semi").withColumnRenamed("district", "model"), factors=())
+    spread = cells.join(eligible, "district").repartition("district", F.pmod(F.hash(*_TRAITS), "tasks"))
+    models = fit_each(spread.withColumnRenamed("district", "model"), factors=())
 
     estimates = literal_table(
         frame.sparkSession,
-        [(name, term.column, term.coefficient, term.std_error) for name, model in models.items() for term in model.terms],
+        (
+            (district, term.column, term.coefficient, term.std_error)
+            for district, model in models.items()
+            for term in model.terms
+        ),
         "district string, term string, coefficient double, std_error double",
     )
     terms = ", ".join(f"'{predictor.column}'" for predictor in NUMERIC_PREDICTORS)

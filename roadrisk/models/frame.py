@@ -31,7 +31,7 @@ class Factor(NamedTuple):
 
 
 def _factor(trait: str, prefix: str, baseline: str, levels: dict[str, str]) -> Factor:
-    indicators = (Predictor(column, prefix + level, f"IF({trait} = '{level}', 1, 0)") for column, level in levels.items())
+    indicators = (Predictor(name, prefix + level, f"IF({trait} = '{level}', 1, 0)") for name, level in levels.items())
     return Factor(baseline, tuple(indicators))
 
 
@@ -55,7 +55,13 @@ VEHICLE_GROUP = _factor(
     "vehicle_group",
     "車種_",
     codes.PASSENGER_CAR,
-    {"group_other": "其他", "group_heavy": "大型車", "group_light_truck": "小貨車", "group_slow": "慢車", "group_motorcycle": "機車"},
+    {
+        "group_other": "其他",
+        "group_heavy": "大型車",
+        "group_light_truck": "小貨車",
+        "group_slow": "慢車",
+        "group_motorcycle": "機車",
+    },
 )
 VEHICLE_CATEGORY = _factor(
     "vehicle_category",
@@ -92,7 +98,8 @@ def risk_cells(frame: DataFrame, by: Sequence[str] = TRAITS) -> DataFrame:
 
 def complete_cases(frame: DataFrame) -> DataFrame:
     """The accidents, or cells, whose first party is an identified person and whose predictors are all known."""
-    return frame.where(f"{IS_KNOWN_PERSON} AND age IS NOT NULL AND speed_limit IS NOT NULL AND vehicle_group IS NOT NULL")
+    known = (f"{trait} IS NOT NULL" for trait in ("age", "speed_limit", "vehicle_group"))
+    return frame.where(" AND ".join([IS_KNOWN_PERSON, *known]))
 
 
 def predictor_columns(predictors: Sequence[Predictor]) -> list[str]:
@@ -101,4 +108,5 @@ def predictor_columns(predictors: Sequence[Predictor]) -> list[str]:
 
 def design_matrix(frame: DataFrame) -> DataFrame:
     """The complete cases with the predictors of the fatality model. A level that never occurs is a column of zeros."""
-    return complete_cases(frame).selectExpr("accident_id", "is_fatal", *predictor_columns(predictors_with(SEVERITY_FACTORS)))
+    predictors = predictor_columns(predictors_with(SEVERITY_FACTORS))
+    return complete_cases(frame).selectExpr("accident_id", "is_fatal", *predictors)

@@ -25,5 +25,6 @@ def rain_frequency_model(accidents: DataFrame) -> DataFrame:
     )
     fit = glm.fit_models(kinds_of_day, TERMS, likelihood.POISSON).get("daily", glm.Fit.of_nothing(len(TERMS)))
     rows = [(term, fit.trials, *numbers) for term, numbers in zip(TERMS, fit.numbers())]
-    estimates = literal_table(accidents.sparkSession, rows, "term string, days bigint, coefficient double, std_error double")
+    schema = "term string, days bigint, coefficient double, std_error double"
+    estimates = literal_table(accidents.sparkSession, rows, schema)
     return estimates.selectExpr("term", "days", "coefficient", "exp(coefficient) AS rate_ratio", "std_error")

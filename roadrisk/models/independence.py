@@ -45,7 +45,7 @@ def chi_square_tests(cells: DataFrame) -> DataFrame:
         .selectExpr("*", "IF(rate > 0 AND rate < 1, int(levels) - 1, 0) AS dof")
         .selectExpr("*", "greatest(abs(fatal - n * rate) - IF(dof = 1, 0.5D, 0D), 0D) AS miss")
         .groupBy("factor")
-        .agg(*aggregates(chi2="sum(IF(dof > 0, miss * miss / (n * rate * (1 - rate)), 0D))", dof="max(dof)", n="sum(n)"))
+        .agg(*aggregates(chi2="sum(try_divide(miss * miss, n * rate * (1 - rate)))", dof="max(dof)", n="sum(n)"))
     )
     numbered = [(number, *test) for number, test in enumerate(TESTS.items())]
     tests = (

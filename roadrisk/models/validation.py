@@ -77,8 +77,9 @@ def _held_out_scores(cells: DataFrame, models: dict[str, FatalityModel]) -> Data
 
 
 def _with_lower_scored(scores: DataFrame) -> DataFrame:
-    """Add the number of the year's non-fatal accidents with a lower score, summing within narrow bands of scores first."""
-    banded = scores.selectExpr("*", f"coalesce(floor(log_odds * {BANDS_PER_LOG_ODDS}), 0) AS band", "accidents - fatal AS others")
+    """Add the number of the year's non-fatal accidents with a lower score, summed over narrow bands of scores."""
+    band = f"coalesce(floor(log_odds * {BANDS_PER_LOG_ODDS}), 0)"
+    banded = scores.selectExpr("*", f"{band} AS band", "accidents - fatal AS others")
     bands = (
         banded.groupBy("year", "band")
         .agg(*aggregates(others="sum(others)"))

@@ -39,8 +39,9 @@ def with_run_numbers(rows: DataFrame, position: str, opens: str, run: str, place
     masks = {"_opens": opens, "_rows": "true"} if place else {"_opens": opens}
     words = measure(_pack(rows, position, **masks), span="max(_word) - min(_word)")
     # A table that is small enough to broadcast is also small enough for a single window.
-    span = 0 if words.is_small else words.figures["span"]
-    index = with_preceding(words.rows, "_word", "sum", span=span, **{f"{mask}_before": f"bit_count({mask})" for mask in masks})
+    index, span = (words.rows.coalesce(1), 0) if words.is_small else (words.rows, words.figures["span"])
+    set_bits = {f"{mask}_before": f"bit_count({mask})" for mask in masks}
+    index = with_preceding(index, "_word", "sum", span=span, **set_bits)
 
     # Shifting a row's bit to the top of the word discards the rows that follow it.
     opens_so_far, rows_so_far = (f"shiftleft({mask}, 63 - {_bit(position)})" for mask in ("_opens", "_rows"))
@@ -50,7 +51,8 @@ def with_run_numbers(rows: DataFrame, position: str, opens: str, run: str, place
         index = with_preceding(index, "_word", "max", span=span, _closed=f"IF(_opens = 0, NULL, {ahead_of_last_run})")
         from_earlier_words = f"IF({opens_so_far} = 0, coalesce(_rows_before, 0) - coalesce(_closed, 0), 0)"
         numbers.append(f"{from_earlier_words} + {_in_last_run(rows_so_far, opens_so_far)} AS {place}")
-    return rows.selectExpr("*", _word(position)).join(words.for_join(index), "_word", "left").selectExpr(*rows.columns, *numbers)
+    indexed = rows.selectExpr("*", _word(position)).join(words.for_join(index), "_word", "left")
+    return indexed.selectExpr(*rows.columns, *numbers)
 
 
 def _in_last_run(rows_mask: str, opens_mask: str) -> str:

@@ -22,8 +22,10 @@ def connected_components(edges: DataFrame, one_task_edges: int = ONE_TASK_EDGES)
     graph = measure(edges)
     while graph.size > one_task_edges:
         neighbours = graph.rows.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, other)")
-        merge = checkpoint(neighbours.groupBy("node").agg(F.expr(f"min_by(other, xxhash64(other, {len(merges)})) AS target")))
-        merged = graph.rows.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b").where("new_a != new_b")
+        target = F.expr(f"min_by(other, xxhash64(other, {len(merges)})) AS target")
+        merge = checkpoint(neighbours.groupBy("node").agg(target))
+        moved = graph.rows.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
+        merged = moved.where("new_a != new_b")
         graph = measure(merged.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct())
         merges.append(merge)
 

@@ -7,18 +7,18 @@ unfinished models, so no model's rows ever have to meet in one place.
 MLlib fits one model per series of jobs, has no Firth correction and does not tell when no finite maximum exists.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 
-from roadrisk.operators.likelihood import Estimate, Sums, block_sums, newton
+from roadrisk.operators.likelihood import Block, Estimate, Point, Search, Sums, block_sums, maximise, newton
 from roadrisk.sources.scratch import checkpoint
 
-BlockFunction = Callable[[str, np.ndarray, np.ndarray, np.ndarray], Sequence]
-
 
 class Fit(NamedTuple):
     """One model. ``estimate`` is None if its likelihood has no unique finite maximum."""
@@ -40,67 +40,79 @@ class Fit(NamedTuple):
         return list(zip(self.estimate.coefficients.tolist(), self.estimate.std_errors.tolist()))
 
 
-def fit_models(cells: DataFrame, predictors: Sequence[str], family: str, optional: Sequence[str] = ()) -> dict[str, Fit]:
+def fit_models(
+    cells: DataFrame, predictors: Sequence[str], family: str, optional: Sequence[str] = ()
+) -> dict[str, Fit]:
     """Fit one regression per value of the text column ``model``, to rows with ``trials`` and ``events``.
 
     A predictor in ``optional`` that is 0 throughout a model is left out of it and gets the coefficient 0.
+
+    Each task first fits its own rows. That settles a model whose rows are all in one task, and for the others the mean
+    of these fits starts the search within a few steps of the maximum.
     """
-    columns = (f"double({column}) AS {column}" for column in ("trials", "events", *predictors))
-    cells = checkpoint(cells.selectExpr("model", *columns))
-    width = len(predictors)
+    numbers = (f"double({column}) AS {column}" for column in ("trials", "events", *predictors))
+    cells = checkpoint(cells.selectExpr("model", *numbers))
     required = np.array([predictor not in optional for predictor in predictors])
 
-    def fit_block(_, x, trials, events):
-        support = trials @ (x != 0)
-        found = _solve_alone(family, x, trials, events, required | (support > 0))
-        return 1, found is not None, trials.sum(), events.sum(), support, *(found or [np.zeros(2 * width + 1)])
-
-    # Each task first fits its own rows. That settles a model whose rows are all in one task, and for the others the
-    # mean of these fits starts the search within a few steps of the maximum.
-    fits, searches = {}, {}
-    for model, totals in _sum_over_tasks(cells, fit_block).items():
-        (blocks, solved, trials, events), support, coefficients, errors, (fitness,) = np.split(totals, 4 + width * np.arange(4))
-        settled = Estimate(coefficients, errors, float(fitness)) if blocks == solved == 1 else None
-        fits[model] = Fit(int(trials), int(events), support, settled)
+    first_pass = _sum_over_tasks(cells, partial(_fit_block, family, required))
+    estimates, searches = {}, {}
+    for model, totals in first_pass.items():
+        blocks, solved = totals["blocks"].item(), totals["solved"].item()
         if blocks > 1:
-            searches[model] = newton(family, coefficients / max(solved, 1), required | (support > 0))
-
-    points = {model: next(search) for model, search in searches.items()}
+            start = totals["coefficients"] / solved if solved else np.zeros(len(predictors))
+            searches[model] = newton(family, start, free=required | (totals["support"] > 0))
+        elif solved:
+            estimates[model] = Estimate(totals["coefficients"], totals["std_errors"], totals["log_likelihood"].item())
+    estimates |= _search_together(cells, family, searches)
+    return {
+        model: Fit(int(totals["trials"].item()), int(totals["events"].item()), totals["support"], estimates.get(model))
+        for model, totals in first_pass.items()
+    }
+
+
+def _fit_block(family: str, required: np.ndarray, _model: str, block: Block) -> dict[str, ArrayLike]:
+    support = block.trials @ (block.x != 0)
+    estimate = maximise(family, block, free=required | (support > 0))
+    counts = {"blocks": 1, "trials": block.trials.sum(), "events": block.events.sum(), "support": support}
+    return {**counts, "solved": 1, **estimate._asdict()} if estimate else {**counts, "solved": 0}
+
+
+def _search_together(cells: DataFrame, family: str, searches: Mapping[str, Search]) -> dict[str, Estimate | None]:
+    """Advance all searches in step, with one pass over the cells for the points that they ask about."""
+    estimates, points = {}, {model: next(search) for model, search in searches.items()}
     while points:
-
-        def evaluate(model, *block):
-            return block_sums(family, *block, points[model]) if model in points else ()
-
-        for model, totals in _sum_over_tasks(cells, evaluate).items():
+        for model, totals in _sum_over_tasks(cells, partial(_evaluate_block, family, points)).items():
+            score = totals["score"]
+            sums = Sums(totals["log_likelihood"].item(), score, totals["information"].reshape(len(score), -1))
             try:
-                points[model] = searches[model].send(Sums(totals[0], totals[1 : 1 + width], totals[1 + width :].reshape(width, width)))
+                points[model] = searches[model].send(sums)
             except StopIteration as finished:
-                fits[model] = fits[model]._replace(estimate=finished.value)
+                estimates[model] = finished.value
                 del points[model]
-    return fits
+    return estimates
 
 
-def _solve_alone(family: str, x: np.ndarray, trials: np.ndarray, events: np.ndarray, free: np.ndarray) -> Estimate | None:
-    search = newton(family, np.zeros(len(free)), free)
-    point = next(search)
-    try:
-        while True:
-            point = search.send(block_sums(family, x, trials, events, point))
-    except StopIteration as finished:
-        return finished.value
+def _evaluate_block(family: str, points: Mapping[str, Point], model: str, block: Block) -> dict[str, ArrayLike]:
+    return block_sums(family, block, points[model])._asdict() if model in points else {}
 
 
-def _sum_over_tasks(cells: DataFrame, of_block: BlockFunction) -> dict[str, np.ndarray]:
-    """Apply ``of_block(model, x, trials, events)`` to each task's rows of each model, and add up the flattened results."""
+def _sum_over_tasks(
+    cells: DataFrame, of_block: Callable[[str, Block], Mapping[str, ArrayLike]]
+) -> dict[str, dict[str, np.ndarray]]:
+    """Apply ``of_block`` to each task's rows of each model, and add up its named results as flat arrays."""
 
     def of_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        batches = list(batches)
+        batches, entries = list(batches), []
         for model, rows in pd.concat(batches).groupby("model") if batches else ():
             numbers = rows.drop(columns="model").to_numpy()
-            if parts := of_block(model, numbers[:, 2:], numbers[:, 0], numbers[:, 1]):
-                values = np.concatenate([np.ravel(part) for part in parts], dtype=float)
-                yield pd.DataFrame({"model": model, "slot": np.arange(len(values)), "value": values})
-
-    partial = cells.mapInPandas(of_partition, "model string, slot bigint, value double")
-    totals = partial.groupBy("model", "slot").sum("value").toDF(*partial.columns).toArrow().to_pandas()
-    return {model: slots["value"].to_numpy() for model, slots in totals.sort_values("slot").groupby("model")}
+            results = of_block(model, Block(trials=numbers[:, 0], events=numbers[:, 1], x=numbers[:, 2:]))
+            entries += [(model, name, *entry) for name in results for entry in enumerate(np.ravel(results[name]))]
+        if entries:
+            yield pd.DataFrame(entries)
+
+    of_tasks = cells.mapInPandas(of_partition, "model string, name string, slot bigint, value double")
+    totals = of_tasks.groupBy("model", "name", "slot").sum("value").toDF(*of_tasks.columns).toArrow().to_pandas()
+    return {
+        model: {name: slots["value"].to_numpy() for name, slots in results.groupby("name")}
+        for model, results in totals.sort_values("slot").groupby("model")
+    }

@@ -1,4 +1,4 @@
-"""The arithmetic of a regression fit: what a block of rows adds to the likelihood, and Newton's rule for the next step."""
+"""The arithmetic of a regression fit: what a block of rows adds to the likelihood, and Newton's next step."""
 
 from collections.abc import Generator
 from typing import NamedTuple
@@ -9,15 +9,25 @@ LOGISTIC = "logistic"
 FIRTH_LOGISTIC = "firth_logistic"
 POISSON = "poisson"
 
-MAX_STEPS = 60
+# Steps under Firth's correction use an approximate curvature, so on sparse data they close in more slowly.
+MAX_STEPS = {LOGISTIC: 100, POISSON: 100, FIRTH_LOGISTIC: 2000}
 STEP_TOLERANCE = 1e-10
 LONGEST_STEP = 5.0
-# An information matrix with unit diagonal is taken as singular if an eigenvalue is below this.
+# The information is singular if the root of a diagonal entry, or an eigenvalue once scaled by those, is below these.
+VANISHED = 1e-8
 SINGULAR = 1e-11
 
 
+class Block(NamedTuple):
+    """Rows that each stand for ``trials`` observations with the predictors ``x`` and ``events`` in all."""
+
+    x: np.ndarray
+    trials: np.ndarray
+    events: np.ndarray
+
+
 class Point(NamedTuple):
-    """Where to evaluate the likelihood. With a covariance, each row first gets the pseudo-cases of Firth's correction."""
+    """Where to evaluate the likelihood. With a covariance, each row gets the pseudo-cases of Firth's correction."""
 
     coefficients: np.ndarray
     covariance: np.ndarray | None = None
@@ -37,8 +47,11 @@ class Estimate(NamedTuple):
     log_likelihood: float
 
 
-def block_sums(family: str, x: np.ndarray, trials: np.ndarray, events: np.ndarray, point: Point) -> Sums:
-    """The sums over rows that each stand for ``trials`` observations with predictors ``x`` and ``events`` in all."""
+Search = Generator[Point, Sums, Estimate | None]
+
+
+def block_sums(family: str, block: Block, point: Point) -> Sums:
+    x, trials, events = block
     linear = x @ point.coefficients
     if family == POISSON:
         expected = trials * np.exp(linear)
@@ -53,29 +66,27 @@ def block_sums(family: str, x: np.ndarray, trials: np.ndarray, events: np.ndarra
     return Sums(events @ log_p + others @ log_q, x.T @ (events * q - others * p), (x.T * (trials * p * q)) @ x)
 
 
-def newton(family: str, start: np.ndarray, free: np.ndarray) -> Generator[Point, Sums, Estimate | None]:
+def newton(family: str, start: np.ndarray, free: np.ndarray) -> Search:
     """Maximise over the ``free`` coefficients, yielding each point whose sums are needed and receiving them.
 
     Returns None if there is no unique finite maximum: dependent predictors make the information singular, and
     separated outcomes either do the same or keep the steps from shrinking.
     """
-    square = np.ix_(free, free)
     coefficients, step, best = np.where(free, start, 0.0), np.zeros(len(start)), -np.inf
-    for _ in range(MAX_STEPS):
+    for _ in range(MAX_STEPS[family]):
         sums = yield Point(coefficients + step)
         objective = sums.log_likelihood
         if family == FIRTH_LOGISTIC:
-            objective += np.linalg.slogdet(sums.information[square])[1] / 2
+            objective += np.linalg.slogdet(sums.information[np.ix_(free, free)])[1] / 2
         if not objective >= best - 1e-10 * abs(best):
             step /= 2
             continue
         coefficients, best = coefficients + step, objective
-        if _is_singular(sums.information[square]):
+        covariance = _inverse(sums.information, free)
+        if covariance is None:
             return None
-        covariance = np.zeros_like(sums.information)
-        covariance[square] = np.linalg.inv(sums.information[square])
         guide = (yield Point(coefficients, covariance)) if family == FIRTH_LOGISTIC else sums
-        step[free] = np.linalg.solve(guide.information[square], guide.score[free])
+        step[free] = np.linalg.solve(guide.information[np.ix_(free, free)], guide.score[free])
         std_errors = np.sqrt(np.diag(covariance))
         if np.all(np.abs(step) <= STEP_TOLERANCE * np.clip(std_errors, 1, 1e3)):
             return Estimate(coefficients + step, std_errors, float(sums.log_likelihood))
@@ -83,6 +94,26 @@ def newton(family: str, start: np.ndarray, free: np.ndarray) -> Generator[Point,
     return None
 
 
-def _is_singular(information: np.ndarray) -> bool:
-    scale = np.sqrt(np.diag(information))
-    return not np.all(scale > 0) or np.linalg.eigvalsh(information / np.outer(scale, scale))[0] < SINGULAR
+def maximise(family: str, block: Block, free: np.ndarray) -> Estimate | None:
+    """The fit to one block on its own."""
+    search = newton(family, np.zeros(len(free)), free)
+    point = next(search)
+    try:
+        while True:
+            point = search.send(block_sums(family, block, point))
+    except StopIteration as finished:
+        return finished.value
+
+
+def _inverse(information: np.ndarray, free: np.ndarray) -> np.ndarray | None:
+    """The inverse over the free coefficients, with zeros for the others, or None if there is none."""
+    square = np.ix_(free, free)
+    scale = np.sqrt(np.diag(information[square]))
+    if not np.all(scale > VANISHED):
+        return None
+    scales = np.outer(scale, scale)
+    if np.linalg.eigvalsh(information[square] / scales)[0] < SINGULAR:
+        return None
+    inverse = np.zeros_like(information)
+    inverse[square] = np.linalg.inv(information[square] / scales) / scales
+    return inverse

@@ -36,7 +36,8 @@ def with_preceding(
     block = f"{position}_block"
     keys = [*by, block]
     blocked = rows.selectExpr("*", f"shiftright({position}, {BLOCK_BITS}) AS {block}")
-    blocks = blocked.groupBy(*keys).agg(*(F.expr(f"{aggregate}({value}) AS {name}_own") for name, value in values.items()))
+    of_block = (F.expr(f"{aggregate}({value}) AS {name}_own") for name, value in values.items())
+    blocks = blocked.groupBy(*keys).agg(*of_block)
     carried = {f"{name}_carried": f"{name}_own" for name in values}
     earlier = with_preceding(blocks, block, aggregate, by, span >> BLOCK_BITS, **carried).select(*keys, *carried)
     combined = (f"{_COMBINE[aggregate].format(name, f'{name}_carried')} AS {name}" for name in values)

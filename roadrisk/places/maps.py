@@ -52,13 +52,17 @@ def density_surface(accidents: DataFrame, cell_degrees: float = FINE_CELL) -> Da
     )
 
 
-def map_point_sample(accidents: DataFrame, key: str = "accident_id", per_stratum: int = 100, seed: int = 0) -> DataFrame:
+def map_point_sample(
+    accidents: DataFrame, key: str = "accident_id", per_stratum: int = 100, seed: int = 0
+) -> DataFrame:
     """Up to ``per_stratum`` random points for each district and outcome, weighted to add up to all located accidents.
 
     The draw is by a hash of the unique ``key``, so reruns and retried tasks pick the same points.
     """
-    located = accidents.where(HAS_FINITE_POINT).selectExpr(key, "district", "is_fatal", "lon", "lat")
-    drawn = top_per_group(located, per_stratum, ["district", "is_fatal"], f"xxhash64({key}, {seed:d}), {key}", "draw_no")
-    strata = count_by(located, "district", "is_fatal", into="size").toDF("stratum_district", "stratum_fatal", "size")
-    same_stratum = drawn["district"].eqNullSafe(strata["stratum_district"]) & (drawn["is_fatal"] == strata["stratum_fatal"])
-    return drawn.join(strata, same_stratum).selectExpr(*located.columns, f"size / least(size, {per_stratum:d}) AS weight")
+    columns = (key, "district", "is_fatal", "lon", "lat")
+    # Inside a struct, a null district equals itself in the join.
+    located = accidents.where(HAS_FINITE_POINT).selectExpr(*columns, "struct(district, is_fatal) AS stratum")
+    lot = f"xxhash64({key}, {seed:d}), {key}"
+    drawn = top_per_group(located, per_stratum, ["district", "is_fatal"], lot, rank="draw_no")
+    weight = f"size / least(size, {per_stratum:d}) AS weight"
+    return drawn.join(count_by(located, "stratum", into="size"), "stratum").selectExpr(*columns, weight)

@@ -29,7 +29,7 @@ def density_surface(spark: SparkSession, data_dir: str, chosen: AccidentFilter =
 
 
 def map_point_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A weighted sample of points that a browser can draw, with fatal accidents and small districts well represented."""
+    """A weighted sample of points for a browser, with fatal accidents and small districts well represented."""
     return maps.map_point_sample(Dataset(spark, data_dir).first_parties, key="row_pos")
 
 

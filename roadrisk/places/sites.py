@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from roadrisk.functions.geo import HAS_LOCATION, site_name
 from roadrisk.functions.measures import aggregates
 from roadrisk.operators.ranking import top_per_group
+from roadrisk.sources.literals import literal_table
 
 # 2^14 hashes per sketch: exact below that many places, and beyond with a standard error of 0.8 %.
 DISTINCT_SKETCH_BITS = 14
@@ -49,12 +50,12 @@ def fatal_site_history(accidents: DataFrame, days: int = 365) -> DataFrame:
     def prior(count: str) -> str:
         return f"coalesce(sum({count}) {until(1)}, 0) - coalesce(sum({count}) {until(days + 1)}, 0) AS prior_{count}"
 
+    since_previous = f"day_no - max(day_no) {until(1)} AS days_since_previous"
     history = (
         dated.groupBy("location", "date")
         .agg(*aggregates(accidents="count(1)", fatal="sum(is_fatal)", day_no="unix_date(date)"))
-        .selectExpr(
-            "location", "date", prior("accidents"), prior("fatal"), f"day_no - max(day_no) {until(1)} AS days_since_previous"
-        )
+        .selectExpr("*", prior("accidents"), prior("fatal"), since_previous)
+        .where("fatal > 0")
     )
     return fatal.join(history, ["location", "date"]).select(
         *fatal.columns, "prior_accidents", "prior_fatal", "days_since_previous"
@@ -73,7 +74,10 @@ def approx_distinct_locations(accidents: DataFrame) -> DataFrame:
         .agg(*aggregates(accidents="count(1)", sketch=f"theta_sketch_agg(location, {DISTINCT_SKETCH_BITS})"))
     )
     locations = f"theta_sketch_estimate(theta_union_agg(sketch, {DISTINCT_SKETCH_BITS}))"
-    return finest.cube("year", "district").agg(*aggregates(accidents="sum(accidents)", locations=locations))
+    subtotals = finest.cube("year", "district").agg(*aggregates(accidents="sum(accidents)", locations=locations))
+    # A cube of no rows has no grand total.
+    nothing = literal_table(accidents.sparkSession, [(None, None, 0, 0)], subtotals.schema.toDDL())
+    return subtotals.union(nothing).groupBy("year", "district").max("accidents", "locations").toDF(*subtotals.columns)
 
 
 def frequent_locations(accidents: DataFrame, share: float = 0.002) -> DataFrame:

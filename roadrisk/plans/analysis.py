@@ -16,11 +16,10 @@ from roadrisk.functions.measures import total
 from roadrisk.plans import exports
 from roadrisk.register import code_lists
 from roadrisk.register.tables import Tables
-from roadrisk.register.warehouse import Load, Warehouse
+from roadrisk.register.warehouse import Warehouse
 from roadrisk.reports.catalog import REPORTS
 from roadrisk.session import run_together
 from roadrisk.sources.files import Folder
-from roadrisk.sources.party_csv import check_files
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +86,7 @@ class Analysis:
         stored = {("db", name): table for name, table in self.warehouse.open()._asdict().items()}
         for step, sheets in _SHEETS.items():
             folder = self.exports[step]
-            stored |= {(step, name): sheet.read(folder) for name, sheet in sheets.items() if folder.exists(sheet.file_name)}
+            stored |= {(step, name): sheet.read(folder) for name, sheet in sheets.items() if sheet.exists(folder)}
         written_by = _read_journal(self.folder)
 
         def measured(step: str, name: str) -> DataFrame:
@@ -108,8 +107,9 @@ class Analysis:
     ) -> None:
         if raw_files is None:
             raise FileNotFoundError("The db step needs the raw party files; give their folder or leave the step out")
-        self.warehouse.replace(
-            Load.of_files(check_files(self.spark, raw_files, strict)),
+        self.warehouse.build(
+            raw_files,
+            strict,
             cause_codes=code_lists.official_causes(self.spark) if cause_codes is None else cause_codes,
             vehicle_codes=code_lists.official_vehicles(self.spark) if vehicle_codes is None else vehicle_codes,
         )

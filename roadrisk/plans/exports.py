@@ -82,16 +82,20 @@ def export_model_results(accidents: DataFrame, parties: DataFrame, folder: Folde
     """Run the independence tests and the regression on one pass over the fact tables, and write the three results."""
     cells = checkpoint(frame.risk_cells(frame.model_frame(frame.join_first_parties(accidents, parties))))
     model = severity.fit_severity(cells).require_baselines()
-    baselines = "; ".join(factor.baseline for factor in frame.SEVERITY_FACTORS)
+    notes = {
+        "baselines": F.lit("; ".join(factor.baseline for factor in frame.SEVERITY_FACTORS)),
+        "caveat": F.lit(RARE_EVENT_CAVEAT),
+    }
     results = ModelResults(
         independence.chi_square_tests(cells).withColumn("significant", F.expr(f"IF(significant, '{YES}', '{NO}')")),
         severity.odds_ratios(folder.spark, model),
-        severity.model_summary(cells, model).withColumns({"baselines": F.lit(baselines), "caveat": F.lit(RARE_EVENT_CAVEAT)}),
+        severity.model_summary(cells, model).withColumns(notes),
     )
-    run_together(folder.spark, (partial(MODEL_SHEETS[name].write, rows, folder) for name, rows in results._asdict().items()))
+    writes = (partial(MODEL_SHEETS[name].write, rows, folder) for name, rows in results._asdict().items())
+    run_together(folder.spark, writes)
 
 
 def read_model_results(folder: Folder) -> ModelResults:
     """The exported results, so that a dashboard can show them without fitting again."""
-    stored = ModelResults(**{name: sheet.read(folder) for name, sheet in MODEL_SHEETS.items()})
-    return stored._replace(chi_square_tests=stored.chi_square_tests.withColumn("significant", F.expr(f"significant = '{YES}'")))
+    tests, odds, summary = (MODEL_SHEETS[name].read(folder) for name in ModelResults._fields)
+    return ModelResults(tests.withColumn("significant", F.expr(f"significant = '{YES}'")), odds, summary)

@@ -11,7 +11,8 @@ from roadrisk.dashboard.queries import FOCUS_AREA, labelled_accidents
 from roadrisk.dataset import Dataset
 from roadrisk.plans import exports
 from roadrisk.plans.analysis import Analysis, AnalysisStopped
-from roadrisk.register.warehouse import Load, Warehouse
+from roadrisk.register.loads import Load
+from roadrisk.register.warehouse import Warehouse
 from roadrisk.reports.catalog import REPORTS
 from roadrisk.sources.files import Folder
 from roadrisk.sources.scratch import scratch_folder

@@ -1 +1 @@
-"""Checks of the raw register to run before figures are published."""
+"""Checks of the raw register and the feed to run before figures are published."""

@@ -44,4 +44,5 @@ def field_quality_profile(records: DataFrame, cause_codes: DataFrame, vehicle_co
         f"count_if({suspect.get(name, 'false')}) AS suspect_values)"
         for name in fields
     )
-    return records.groupBy("roc_year").agg(*aggregates(fields=f"array({counts})")).selectExpr("roc_year", "inline(fields)")
+    years = records.groupBy("roc_year").agg(*aggregates(fields=f"array({counts})"))
+    return years.selectExpr("roc_year", "inline(fields)")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.dataset import Dataset
-from roadrisk.quality import fields, runs
+from roadrisk.quality import delays, fields, runs
 
 
 def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +20,8 @@ def accident_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accidents that were filed more than once."""
     return runs.duplicate_accidents(Dataset(spark, data_dir).records)
+
+
+def filing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each district's accidents reach the live feed."""
+    return delays.filing_delays(Dataset(spark, data_dir).source("party_feed"))

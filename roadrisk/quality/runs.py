@@ -44,13 +44,15 @@ def duplicate_accidents(records: DataFrame) -> DataFrame:
     """
     # Spark's hash skips nulls, so which fields are null has to be hashed as well.
     nulls = " + ".join(f"IF({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(PARTY_FIELD_NAMES))
-    hashes = (f"xxhash64({seed}, nulls, {', '.join(PARTY_FIELD_NAMES)}) AS {half}" for seed, half in enumerate(_FINGERPRINT))
+    fields = ", ".join(PARTY_FIELD_NAMES)
+    hashes = (f"xxhash64({seed}, nulls, {fields}) AS {half}" for seed, half in enumerate(_FINGERPRINT))
+    fingerprint = {half: f"bit_xor(xxhash64({half}, place))" for half in _FINGERPRINT}
     hashed = records.selectExpr("*", f"{nulls} AS nulls").selectExpr("row_pos", "party_seq", *hashes)
     accidents = checkpoint(
         _placed(hashed)
         .where("accident_id > 0")
         .groupBy("accident_id")
-        .agg(*aggregates(party_count="count(1)", **{half: f"bit_xor(xxhash64({half}, place))" for half in _FINGERPRINT}))
+        .agg(*aggregates(party_count="count(1)", **fingerprint))
     )
     content = ["party_count", *_FINGERPRINT]
     groups = accidents.groupBy(*content).agg(*aggregates(original_id="min(accident_id)", filings="count(1)"))

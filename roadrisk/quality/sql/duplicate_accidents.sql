@@ -6,7 +6,8 @@ WITH accidents AS (
     WHERE accident_id > 0
     GROUP BY accident_id
 )
-SELECT accident_id, min(accident_id) OVER copies AS original_id, count(*) OVER copies AS filings, len(content) AS party_count
+SELECT accident_id, min(accident_id) OVER copies AS original_id, count(*) OVER copies AS filings,
+       len(content) AS party_count
 FROM accidents
 WINDOW copies AS (PARTITION BY content)
 QUALIFY accident_id > original_id

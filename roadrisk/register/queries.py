@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from roadrisk.dataset import Dataset
 from roadrisk.register import revisions, tables
-from roadrisk.register.warehouse import Load, Warehouse
+from roadrisk.register.loads import Load
+from roadrisk.register.warehouse import Warehouse
 from roadrisk.sources import party_csv
 from roadrisk.sources.parquet import write_table
 from roadrisk.sources.scratch import scratch_folder
@@ -56,8 +57,7 @@ def build_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the published files into the four stored tables, and show each accident with its party count and labels."""
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, scratch_folder(spark, "tables"))
-    load = Load.of_files(party_csv.check_files(spark, data.raw_files))
-    warehouse.replace(load, cause_codes=data.cause_codes, vehicle_codes=data.vehicle_codes)
+    warehouse.build(data.raw_files, cause_codes=data.cause_codes, vehicle_codes=data.vehicle_codes)
     stored = warehouse.open()
     return (
         tables.with_party_count(stored.accidents, stored.parties)

@@ -1,6 +1,7 @@
 -- The accidents of a full rebuild from the register followed by the feed.
 WITH records AS (
-    SELECT 1 AS turn, 'party_rows' AS source_table, row_pos AS source_pos, party_seq, date, district FROM ${clean_parties}
+    SELECT 1 AS turn, 'party_rows' AS source_table, row_pos AS source_pos, party_seq, date, district
+    FROM ${clean_parties}
     UNION ALL
     SELECT 2, 'party_feed', feed_pos, party_seq, date, district FROM ${feed_records}
 ),

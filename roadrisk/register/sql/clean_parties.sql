@@ -1,5 +1,5 @@
 -- Every record with outliers nulled and the derived columns added.
-SELECT p.* REPLACE (CASE WHEN age >= 0 THEN age END AS age, CASE WHEN speed_limit <= 110 THEN speed_limit END AS speed_limit),
+SELECT p.* REPLACE (if(age >= 0, age, NULL) AS age, if(speed_limit <= 110, speed_limit, NULL) AS speed_limit),
        k.accident_id,
        try(roc_year + 1911) AS year,
        CASE WHEN year BETWEEN 1 AND 9999 THEN try(make_date(year, month, day)) END AS date,

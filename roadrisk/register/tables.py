@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from roadrisk.functions.classes import vehicle_category
+from roadrisk.operators.ranking import count_by
 from roadrisk.register.cleaning import first_parties
 
 ACCIDENT_COLUMNS = (
@@ -64,4 +65,4 @@ def with_vehicle_label(rows: DataFrame, vehicle_codes: DataFrame, code: str = "v
 
 def with_party_count(accidents: DataFrame, parties: DataFrame) -> DataFrame:
     """Add each accident's ``party_count``, the first party included."""
-    return accidents.join(parties.groupBy("accident_id").count().withColumnRenamed("count", "party_count"), "accident_id")
+    return accidents.join(count_by(parties, "accident_id", into="party_count"), "accident_id")

@@ -3,26 +3,23 @@
 import logging
 import uuid
 from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.functions.classes import IS_FIRST_PARTY
-from roadrisk.functions.measures import aggregates
 from roadrisk.register.cleaning import assign_accident_id, clean_parties
+from roadrisk.register.loads import Extent, Load, Origin
 from roadrisk.register.tables import Tables, accidents_table, parties_table
-from roadrisk.schema import PARTY_FIELD_NAMES
 from roadrisk.session import run_together
 from roadrisk.sources.files import Folder
-from roadrisk.sources.parquet import write_table
-from roadrisk.sources.party_csv import CheckedRecords
+from roadrisk.sources.party_csv import check_files
+from roadrisk.sources.scratch import temporary_folder
 
 log = logging.getLogger(__name__)
 
 MANIFEST = "manifest.json"
-ORIGIN = ["source", "source_pos"]
 
 
 class TablesNotBuiltError(FileNotFoundError):
@@ -33,40 +30,14 @@ class OutOfOrderLoadError(ValueError):
     """A load holds new records that belong before stored ones, so adding them would change existing ids."""
 
 
-class Load(NamedTuple):
-    """Party records to store.
-
-    ``row_pos`` orders the records within the load. ``source`` and ``source_pos`` say where each came from and stay
-    with it in the stored tables; they rise from one load of a ``channel`` to the next.
-    """
-
-    channel: str
-    records: DataFrame
-    quarantine: DataFrame | None = None
-
-    @classmethod
-    def of_files(cls, checked: CheckedRecords) -> "Load":
-        origin = {"file_name": "source", "record_no": "source_pos"}
-        return cls("files", checked.accepted.withColumnsRenamed(origin), checked.rejected.withColumnsRenamed(origin))
-
-    @classmethod
-    def of_register(cls, party_rows: DataFrame) -> "Load":
-        return cls._of_table("party_rows", party_rows, "row_pos")
-
-    @classmethod
-    def of_feed(cls, feed: DataFrame) -> "Load":
-        """The feed is sent at least once, so copies of a position are dropped."""
-        return cls._of_table("party_feed", feed.dropDuplicates(["feed_pos"]), "feed_pos")
-
-    @classmethod
-    def _of_table(cls, name: str, records: DataFrame, position: str) -> "Load":
-        placed = (f"{position} AS row_pos", f"'{name}' AS source", f"{position} AS source_pos")
-        return cls(name, records.selectExpr(*placed, *PARTY_FIELD_NAMES))
-
-    def origins(self) -> DataFrame:
-        """Where every record came from, quarantined ones included, and whether it opens an accident."""
-        origins = self.records.selectExpr(*ORIGIN, f"{IS_FIRST_PARTY} AS opens")
-        return origins if self.quarantine is None else origins.union(self.quarantine.selectExpr(*ORIGIN, "false"))
+@dataclass
+class _Manifest:
+    accidents: int = 0
+    # By channel, the origin of the last record loaded.
+    last_loaded: dict[str, Origin] = field(default_factory=dict)
+    # By table, its schema and the folders that hold its rows.
+    schemas: dict[str, str] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -80,9 +51,6 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def is_built(self) -> bool:
-        return self.folder.exists(MANIFEST)
-
     def table(self, name: str) -> DataFrame:
         """One of the four tables, or ``quarantine``."""
         return self._open(self._manifest(), name)
@@ -91,9 +59,14 @@ class Warehouse:
         manifest = self._manifest()
         return Tables(*(self._open(manifest, name) for name in Tables._fields))
 
+    def build(self, raw_files: str, strict: bool = False, **dimensions: DataFrame) -> None:
+        """Start over from raw party files. Unreadable records go to the quarantine or, if ``strict``, are an error."""
+        with temporary_folder(self.spark) as work_folder:
+            self.replace(Load.of_files(check_files(self.spark, raw_files, strict, work_folder)), **dimensions)
+
     def replace(self, load: Load, **dimensions: DataFrame) -> None:
         """Start over from ``load`` and the given ``cause_codes`` and ``vehicle_codes``."""
-        self._store(_empty_manifest(), load, dimensions)
+        self._store(_Manifest(), load, dimensions)
 
     def append(self, load: Load, **dimensions: DataFrame) -> None:
         """Add the records of ``load`` that are not stored yet, as if they followed the last stored one.
@@ -101,65 +74,69 @@ class Warehouse:
         Ids run on, so leading records without a first party join the last stored accident. Dimensions, if given,
         replace the stored ones.
         """
-        manifest = self._manifest()
-        self._store(manifest, self._unloaded(manifest, load), dimensions)
+        self._store(self._manifest(), load, dimensions)
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced or unfinished loads, which can be deleted once no job reads or writes them."""
-        in_use = {folder for table in self._manifest()["tables"].values() for folder in table["folders"]}
+        in_use = {folder for folders in self._manifest().folders.values() for folder in folders}
         return [self.folder / folder for folder in self.folder.glob("loads/*/*") if folder not in in_use]
 
-    def _manifest(self) -> dict:
-        return self.folder.read_json(MANIFEST) or _empty_manifest()
+    def _manifest(self) -> _Manifest:
+        manifest = _Manifest(**self.folder.read_json(MANIFEST) or {})
+        manifest.last_loaded = {channel: Origin(*origin) for channel, origin in manifest.last_loaded.items()}
+        return manifest
 
-    def _open(self, manifest: dict, name: str) -> DataFrame:
-        if name not in manifest["tables"]:
+    def _open(self, manifest: _Manifest, name: str) -> DataFrame:
+        if name not in manifest.folders:
             raise TablesNotBuiltError(f"There is no table {name} in {self.folder.path}; run the db step first")
-        table = manifest["tables"][name]
-        return self.spark.read.schema(table["schema"]).parquet(*(self.folder / folder for folder in table["folders"]))
-
-    def _unloaded(self, manifest: dict, load: Load) -> Load:
-        """The part of ``load`` beyond its channel's last stored record. The rest must be in the tables already."""
-        if load.channel not in manifest["last_loaded"]:
-            return load
-        source, source_pos = manifest["last_loaded"][load.channel]
-        is_new = (F.col("source") > source) | ((F.col("source") == source) & (F.col("source_pos") > source_pos))
-        unaccounted = load.origins().where(~is_new)
-        if unaccounted.isEmpty():
-            return load
-        for name in manifest["tables"].keys() & {"parties", "quarantine"}:
-            unaccounted = unaccounted.join(self._open(manifest, name), ORIGIN, "left_anti")
-        if late := unaccounted.first():
+        paths = (self.folder / folder for folder in manifest.folders[name])
+        return self.spark.read.schema(manifest.schemas[name]).parquet(*paths)
+
+    def _store(self, manifest: _Manifest, load: Load, dimensions: Mapping[str, DataFrame]) -> None:
+        extent, facts = run_together(self.spark, [load.extent, partial(_fact_tables, load, manifest.accidents)])
+        loaded = manifest.last_loaded.get(load.channel)
+        if extent and loaded and extent.first <= loaded:
+            self._require_stored(manifest, load.where(~loaded.has_passed()), extent.first)
+            self._store(manifest, load.where(loaded.has_passed()), dimensions)
+        else:
+            # An empty load adds no files, unless it is the first and has to create the tables.
+            self._commit(manifest, load.channel, extent, facts if extent or not manifest.folders else {}, dimensions)
+
+    def _require_stored(self, manifest: _Manifest, repeated: Load, first: Origin) -> None:
+        missing = repeated.origins()
+        for name in manifest.folders.keys() & {"parties", "quarantine"}:
+            stored = self._open(manifest, name).where(first.is_reached())
+            missing = missing.join(stored, list(Origin._fields), "left_anti")
+        if late := missing.first():
             raise OutOfOrderLoadError(
-                f"Record {late.source_pos} of {late.source} belongs before record {source_pos} of {source}, "
-                "which is already stored; rebuild the tables to include it"
+                f"Record {late.source_pos} of {late.source} belongs before records that are already stored; "
+                "rebuild the tables to include it"
             )
-        return Load(load.channel, load.records.where(is_new), load.quarantine and load.quarantine.where(is_new))
-
-    def _store(self, manifest: dict, load: Load, dimensions: Mapping[str, DataFrame]) -> None:
-        extent = load.origins().groupBy("source").agg(*aggregates(last="max(source_pos)", opened="count_if(opens)"))
-        summary = extent.agg(*aggregates(last="max(struct(source, last))", opened="sum(opened)"))
-        (last, opened), keyed = run_together(self.spark, [summary.first, partial(assign_accident_id, load.records)])
-
-        additions = dict(dimensions)
-        if last is not None or not manifest["tables"]:
-            cleaned = clean_parties(keyed.withColumn("accident_id", F.expr(f"accident_id + {manifest['accidents']}")))
-            additions["accidents"] = accidents_table(cleaned, ["accident_id", *ORIGIN])
-            additions["parties"] = parties_table(cleaned, ["accident_id", *ORIGIN])
-            if load.quarantine is not None:
-                additions["quarantine"] = load.quarantine
-        load_folder = f"loads/{uuid.uuid4().hex}"
-        writes = (partial(write_table, rows, self.folder / load_folder, name) for name, rows in additions.items())
-
-        for name, stored in zip(additions, run_together(self.spark, writes)):
-            kept = [] if name in dimensions else manifest["tables"].get(name, {}).get("folders", [])
-            manifest["tables"][name] = {"schema": stored.schema.toDDL(), "folders": [*kept, f"{load_folder}/{name}"]}
-        if last is not None:
-            manifest["accidents"] += opened
-            manifest["last_loaded"][load.channel] = list(last)
-        self.folder.write_json(MANIFEST, manifest)
-        log.info("Stored %d accidents, which makes %d", opened or 0, manifest["accidents"])
-
-
-def _empty_manifest() -> dict:
-    return {"accidents": 0, "last_loaded": {}, "tables": {}}
+
+    def _commit(
+        self,
+        manifest: _Manifest,
+        channel: str,
+        extent: Extent | None,
+        facts: Mapping[str, DataFrame],
+        dimensions: Mapping[str, DataFrame],
+    ) -> None:
+        load_folder, writes = f"loads/{uuid.uuid4().hex}", []
+        for name, rows in {**facts, **dimensions}.items():
+            earlier = manifest.folders.get(name, []) if name in facts else []
+            manifest.folders[name] = [*earlier, f"{load_folder}/{name}"]
+            manifest.schemas[name] = rows.schema.toDDL()
+            writes.append(partial(rows.write.parquet, self.folder / f"{load_folder}/{name}"))
+        if extent:
+            manifest.accidents += extent.accidents
+            manifest.last_loaded[channel] = extent.last
+        run_together(self.spark, writes)
+        self.folder.write_json(MANIFEST, asdict(manifest))
+        log.info("The tables in %s now hold %d accidents", self.folder.path, manifest.accidents)
+
+
+def _fact_tables(load: Load, stored_accidents: int) -> dict[str, DataFrame]:
+    keyed = assign_accident_id(load.records).withColumn("accident_id", F.expr(f"accident_id + {stored_accidents}"))
+    cleaned, keys = clean_parties(keyed), ["accident_id", *Origin._fields]
+    facts = {"accidents": accidents_table(cleaned, keys), "parties": parties_table(cleaned, keys)}
+    return facts if load.quarantine is None else facts | {"quarantine": load.quarantine}

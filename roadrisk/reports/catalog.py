@@ -106,7 +106,8 @@ def find_report(name: str) -> Report:
 def json_records(tables: Tables, name: str) -> DataFrame:
     """A report as one JSON ``record`` per ``record_no``, with the published headers as fields and explicit nulls."""
     report = find_report(name)
-    fields = ", ".join(f"{literal(field.header)}, {field.name}" for field in report.sheet.fields if field != GENDER_LABEL)
+    published = (field for field in report.sheet.fields if field != GENDER_LABEL)
+    fields = ", ".join(f"{literal(field.header)}, {field.name}" for field in published)
     return with_record_numbers(report.compute(tables)).selectExpr(
         "record_no", f"to_json(named_struct({fields}), map('ignoreNullFields', 'false')) AS record"
     )

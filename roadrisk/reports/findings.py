@@ -11,7 +11,11 @@ from roadrisk.reports import standard
 from roadrisk.sources.scratch import checkpoint
 
 # The predictors whose odds ratios are findings.
-ODDS_FINDINGS = {"group_heavy": "heavy_vehicle_odds", "period_predawn": "predawn_odds", "speed_tens": "speed_limit_odds"}
+ODDS_FINDINGS = {
+    "group_heavy": "heavy_vehicle_odds",
+    "period_predawn": "predawn_odds",
+    "speed_tens": "speed_limit_odds",
+}
 
 
 def headline_findings(first_parties: DataFrame, parties: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """Who is involved in accidents, and who and what come together in one."""
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -9,11 +8,11 @@ from pyspark.sql import functions as F
 from roadrisk import codes
 from roadrisk.functions.classes import IS_FIRST_PARTY, IS_KNOWN_PERSON, fatal_flag
 from roadrisk.functions.lookups import literal, lookup
-from roadrisk.functions.measures import aggregates, percentage, total
+from roadrisk.functions.measures import aggregates, percentage
 from roadrisk.operators.itemsets import frequent_itemsets
-from roadrisk.sources.scratch import checkpoint
 
 _TRAITS = "array('cause=' || cause_code_individual, 'vehicle=' || vehicle_category)"
+_WEIGHTS = ("accidents", "fatal_accidents")
 
 
 def approx_age_quantiles(parties: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -58,24 +57,27 @@ def collision_pairs(cleaned: DataFrame) -> DataFrame:
 
 
 def cause_vehicle_patterns(cleaned: DataFrame, min_accidents: int = 10, min_share: float = 0.005) -> DataFrame:
-    """Every set of causes and vehicle categories found in at least ``min_accidents`` and ``min_share`` of all accidents.
+    """Every set of causes and vehicle categories found in at least ``min_accidents`` and ``min_share`` of all.
 
     A trait that too few parties have cannot be in a pattern. The others number at most the traits per accident divided
     by ``min_share``, however many accidents and different codes there are.
     """
-    kinds_of_party = checkpoint(
-        cleaned.groupBy("cause_code_individual", "vehicle_category").agg(
-            *aggregates(parties="count(1)", accidents=f"count_if({IS_FIRST_PARTY})")
-        )
+    share = Fraction(str(min_share))
+    # Every kind of party gives two rows, one for each of its traits, so the accidents add up to twice their number.
+    support = f"((sum(accidents) OVER () DIV 2) * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
+    common = (
+        cleaned.groupBy("cause_code_individual", "vehicle_category")
+        .agg(*aggregates(parties="count(1)", accidents=f"count_if({IS_FIRST_PARTY})"))
+        .selectExpr("*", f"explode({_TRAITS}) AS trait")
+        .groupBy("trait")
+        .agg(*aggregates(parties="sum(parties)", accidents="sum(accidents)"))
+        .selectExpr("*", f"greatest({min_accidents:d}, {support}) AS min_support")
+        .where("trait IS NOT NULL AND parties >= min_support")
+        .collect()
     )
-    accidents = kinds_of_party.selectExpr(total("accidents")).first()[0]
-    min_support = max(min_accidents, math.ceil(accidents * Fraction(str(min_share))))
-    with_trait = kinds_of_party.selectExpr(f"explode({_TRAITS}) AS trait", "parties")
-    common = with_trait.groupBy("trait").agg(*aggregates(parties="sum(parties)"))
-    traits = sorted(row.trait for row in common.where(f"trait IS NOT NULL AND parties >= {min_support}").collect())
-
-    itemsets = frequent_itemsets(_baskets(cleaned, traits), ["accidents", "fatal_accidents"], min_support)
-    return itemsets.selectExpr("array_join(itemset, '|') AS pattern", "size(itemset) AS traits", "accidents", "fatal_accidents")
+    baskets = _baskets(cleaned, sorted(row.trait for row in common))
+    itemsets = frequent_itemsets(baskets, _WEIGHTS, common[0].min_support if common else min_accidents)
+    return itemsets.selectExpr("array_join(itemset, '|') AS pattern", "size(itemset) AS traits", *_WEIGHTS)
 
 
 def _baskets(cleaned: DataFrame, traits: list[str]) -> DataFrame:
@@ -84,21 +86,26 @@ def _baskets(cleaned: DataFrame, traits: list[str]) -> DataFrame:
     Sets are gathered as bits, 64 traits to a column, which Spark aggregates in fixed-size buffers.
     """
     known = f"CAST(array({', '.join(map(literal, traits))}) AS array<string>)"
-    words = [f"word_{number}" for number in range(len(traits) // 64 + 1)]
-    gathered = {word: f"bit_or(IF(shiftright(bit, 6) = {n}, shiftleft(1L, bit), 0L))" for n, word in enumerate(words)}
-    is_set = f"bit_get(array({', '.join(words)})[shiftright(bit, 6)], bit & 63) = 1"
+    words = {
+        f"word_{number}": f"bit_or(IF(shiftright(bit, 6) = {number}, shiftleft(1L, bit), 0L))"
+        for number in range(len(traits) // 64 + 1)
+    }
+    present = "".join(
+        f", IF(bit_get(word_{bit // 64}, {bit % 64}) = 1, {literal(trait)}, NULL)" for bit, trait in enumerate(traits)
+    )
     return (
         _parties_of_accidents(cleaned)
         .selectExpr("accident_id", "is_fatal", f"explode({_TRAITS}) AS trait")
         .selectExpr("*", f"int(array_position({known}, trait)) - 1 AS bit")
         .groupBy("accident_id")
-        .agg(*aggregates(is_fatal="max(is_fatal)", **gathered))
+        .agg(*aggregates(is_fatal="max(is_fatal)", **words))
         .groupBy(*words)
         .agg(*aggregates(accidents="count(1)", fatal_accidents="sum(is_fatal)"))
-        .selectExpr(f"filter({known}, (trait, bit) -> {is_set}) AS items", "accidents", "fatal_accidents")
+        .selectExpr(f"split(nullif(concat_ws(','{present}), ''), ',') AS items", *_WEIGHTS)
     )
 
 
 def _parties_of_accidents(cleaned: DataFrame) -> DataFrame:
     """The records that belong to an accident, with ``is_fatal`` set on the first party of a fatal one."""
-    return cleaned.where("accident_id > 0").withColumn("is_fatal", F.when(F.expr(IS_FIRST_PARTY), fatal_flag()).otherwise(0))
+    is_fatal = F.when(F.expr(IS_FIRST_PARTY), fatal_flag()).otherwise(0)
+    return cleaned.where("accident_id > 0").withColumn("is_fatal", is_fatal)

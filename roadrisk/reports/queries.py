@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.dataset import Dataset
-from roadrisk.reports import catalog, findings, involvement, standard, trends
+from roadrisk.reports import catalog, fault, findings, involvement, standard, trends
 
 
 def summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +70,16 @@ def yearly_district_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.yearly_district_trend(Dataset(spark, data_dir).accidents)
 
 
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a district had far more accidents than on the same weekday of the weeks before."""
+    return trends.unusual_days(Dataset(spark, data_dir).accidents)
+
+
+def fault_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which vehicle groups and age bands cause more accidents than their presence in traffic explains."""
+    return fault.fault_ratios(Dataset(spark, data_dir, with_ids=True).parties)
+
+
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age quartiles of the people involved, per vehicle category and gender."""
     return involvement.approx_age_quantiles(Dataset(spark, data_dir).parties)

@@ -3,7 +3,8 @@ WITH pairs AS (
     SELECT cause_code, cause_label, accidents, vehicle_code, count(*) AS parties,
            sum(count(*)) OVER (PARTITION BY cause_code) AS whole
     FROM party_rows
-    JOIN (SELECT * FROM ${cause_report} ORDER BY accidents DESC, cause_code LIMIT 5) ON cause_code = cause_code_individual
+    JOIN (SELECT * FROM ${cause_report} ORDER BY accidents DESC, cause_code LIMIT 5)
+      ON cause_code = cause_code_individual
     GROUP BY cause_code, cause_label, accidents, vehicle_code
 )
 SELECT cause_code, cause_label,

@@ -54,25 +54,25 @@ def rain_report(accidents: DataFrame) -> DataFrame:
 def rain_chart(accidents: DataFrame) -> DataFrame:
     """The rain report, with ``is_peak`` on the earliest month that has the most rainy accidents."""
     is_peak = "row_number() OVER (ORDER BY rain_accidents DESC, month) = 1 AS is_peak"
-    return sorted_report(rain_report(accidents).selectExpr("*", is_peak), "month")
+    return rain_report(accidents).selectExpr("*", is_peak).orderBy("month")
 
 
 def period_report(accidents: DataFrame) -> DataFrame:
     """Accidents per period of the day, busiest first."""
     periods = with_share(count_by(accidents, "time_period", into="accidents"), "accidents")
-    return sorted_report(periods, F.desc("accidents"), "time_period")
+    return periods.orderBy(F.desc("accidents"), "time_period")
 
 
 def hourly_report(accidents: DataFrame) -> DataFrame:
     """Accidents for every hour value that occurs, impossible ones included."""
-    return sorted_report(with_share(count_by(accidents, "hour", into="accidents"), "accidents"), "hour")
+    return with_share(count_by(accidents, "hour", into="accidents"), "accidents").orderBy("hour")
 
 
 def district_report(accidents: DataFrame) -> DataFrame:
     """Districts ranked by accidents, with their casualties and their running share of all accidents."""
     districts = accidents.groupBy("district").agg(*aggregates(**CASUALTY_TOTALS))
     shared = with_share(districts, "accidents", cumulative_order="accidents DESC, district NULLS LAST")
-    return sorted_report(shared, F.desc("accidents"), F.asc_nulls_last("district"))
+    return shared.orderBy(F.desc("accidents"), F.asc_nulls_last("district"))
 
 
 def leading_causes(accidents: DataFrame, k: int) -> DataFrame:
@@ -84,7 +84,7 @@ def leading_causes(accidents: DataFrame, k: int) -> DataFrame:
 
 def cause_report(accidents: DataFrame, cause_codes: DataFrame, k: int = 15) -> DataFrame:
     """The ``leading_causes`` with their labels. An unlisted code stays, without one."""
-    return sorted_report(with_cause_label(leading_causes(accidents, k), cause_codes), "cause_rank").selectExpr(
+    return with_cause_label(leading_causes(accidents, k), cause_codes).orderBy("cause_rank").selectExpr(
         "cause_code", "cause_label", "accidents", "share_pct", "cumulative_pct"
     )
 
@@ -93,7 +93,7 @@ def vehicle_report(parties: DataFrame, vehicle_codes: DataFrame) -> DataFrame:
     """Parties per vehicle code, as shares of the parties that have a code."""
     vehicles = count_by(parties.where("vehicle_code IS NOT NULL"), "vehicle_code", into="parties")
     shared = with_share(with_vehicle_label(vehicles, vehicle_codes), "parties")
-    return sorted_report(shared, F.desc("parties"), "vehicle_code").selectExpr(
+    return shared.orderBy(F.desc("parties"), "vehicle_code").selectExpr(
         "vehicle_code", "vehicle_label", "parties", "share_pct"
     )
 
@@ -131,7 +131,7 @@ def leading_vehicles(parties: DataFrame, top_causes: DataFrame, vehicle: str, k:
 def gender_report(parties: DataFrame) -> DataFrame:
     """Parties per gender code, as shares of all parties, those without a code included."""
     genders = with_share(count_by(parties, "gender_code", into="parties"), "parties").where("gender_code IS NOT NULL")
-    return sorted_report(genders, F.desc("parties"), "gender_code").select(
+    return genders.orderBy(F.desc("parties"), "gender_code").select(
         "gender_code", lookup("gender_code", codes.GENDER_LABELS).alias("gender_label"), "parties", "share_pct"
     )
 
@@ -139,6 +139,6 @@ def gender_report(parties: DataFrame) -> DataFrame:
 def age_report(parties: DataFrame) -> DataFrame:
     """Parties per age band, youngest first, as shares of all parties, those of unknown age included."""
     bands = with_share(count_by(parties, age_band_start().alias("start"), into="parties"), "parties")
-    return sorted_report(bands.where("start IS NOT NULL"), "start").select(
+    return bands.where("start IS NOT NULL").orderBy("start").select(
         lookup("start", codes.AGE_BANDS).alias("age_band"), "parties", "share_pct"
     )

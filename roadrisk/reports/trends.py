@@ -1,4 +1,4 @@
-"""How the districts develop from year to year."""
+"""How the districts develop from year to year, and the days on which they depart from their routine."""
 
 from pyspark.sql import DataFrame
 
@@ -19,3 +19,24 @@ def yearly_district_trend(accidents: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "try_divide(100D * (accidents - previous_accidents), previous_accidents) AS change_pct")
     )
+
+
+def unusual_days(accidents: DataFrame, weeks: int = 8, min_score: float = 3.0, min_accidents: int = 5) -> DataFrame:
+    """The days on which a district had far more accidents than ``usual``, the mean of that weekday in the weeks before.
+
+    ``score`` is the excess in standard deviations of a Poisson count, allowing for the uncertainty of the mean. Days
+    without accidents count as 0, and a district's first ``weeks`` have no basis for comparison and are not judged.
+    """
+    same_weekday = "PARTITION BY district, weekday ORDER BY day_no"
+    earlier = f"sum(accidents) OVER ({same_weekday} RANGE BETWEEN {7 * weeks:d} PRECEDING AND 1 PRECEDING)"
+    return (
+        accidents.where("date IS NOT NULL AND district IS NOT NULL")
+        .groupBy("district", "date")
+        .agg(*aggregates(accidents="count(1)", rain_accidents="sum(is_rain)"))
+        .selectExpr("*", "unix_date(date) AS day_no", "weekday(date) AS weekday")
+        .selectExpr("*", "day_no - min(day_no) OVER (PARTITION BY district) AS days_on_record")
+        .selectExpr("*", f"coalesce({earlier}, 0) / {weeks:d} AS usual")
+        .selectExpr("*", f"(accidents - usual) / sqrt(usual + accidents / {weeks:d}) AS score")
+        .where(f"days_on_record >= {7 * weeks:d} AND accidents >= {min_accidents:d} AND score >= {float(min_score)}D")
+        .select("district", "date", "accidents", "rain_accidents", "usual", "score")
+    )

@@ -81,7 +81,9 @@ def _dates_on_page(accidents: DataFrame, searches: DataFrame) -> Measured:
         .withColumn("shapes", shaped.selectExpr("collect_set(shape)").scalar())
         .selectExpr("*", "explode(shapes) AS offered_shape")
     )
-    blanked = (f"wanted_{name} <=> IF(bit_get(offered_shape, {bit}) = 1, {name}, NULL)" for bit, name in enumerate(CRITERIA))
+    blanked = (
+        f"wanted_{name} <=> IF(bit_get(offered_shape, {bit}) = 1, {name}, NULL)" for bit, name in enumerate(CRITERIA)
+    )
     daily = (
         offered.join(shaped, F.expr(" AND ".join(["shape = offered_shape", *blanked])))
         .groupBy(*_REQUEST, "date")

@@ -6,11 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.schema import SOURCE_SCHEMAS
 from roadrisk.search import rules
 from roadrisk.search.batch import answer_requests
 from roadrisk.sources.literals import literal_table
-from roadrisk.sources.scratch import measure
+from roadrisk.sources.scratch import Measured, measure
 
 RESULT_COLUMNS = (
     "accident_id", "date", "hour", "minute", "district", "location", "severity", "deaths_24h", "deaths_2_30d",
@@ -20,6 +19,10 @@ RESULT_COLUMNS = (
 # Up to this depth a page is the tail of a top list, of which every task sends its own to one task.
 SHALLOW_PAGE_END = 2_000
 
+_REQUEST_SCHEMA = (
+    "request_id int, month int, district string, severity string, hour int, page_limit int, page_offset bigint"
+)
+
 
 @dataclass(frozen=True)
 class Search:
@@ -57,15 +60,22 @@ def page(accidents: DataFrame, search: Search, limit: int = rules.DEFAULT_LIMIT,
     rules.check(page_limit=limit, page_offset=offset)
     matches = find(accidents, search)
     if offset + limit <= SHALLOW_PAGE_END:
-        items = (
-            matches.orderBy(*rules.TIME_ORDER)
-            .limit(offset + limit)
-            .selectExpr("*", f"bigint(row_number() OVER (ORDER BY {', '.join(rules.TIME_ORDER)})) AS match_no")
-            .where(f"match_no > {offset:d}")
-        )
+        items = _shallow_page(matches, limit, offset)
     else:
-        request = [(0, *astuple(search), limit, offset)]
-        schema = SOURCE_SCHEMAS["search_requests"].replace("page_offset int", "page_offset bigint")
-        answer = measure(answer_requests(search.apply(accidents), literal_table(accidents.sparkSession, request, schema)))
-        items = matches.join(answer.for_join(answer.rows.select("accident_id", "match_no")), "accident_id").orderBy("match_no")
+        numbers = _deep_page_numbers(accidents, search, limit, offset)
+        items = matches.join(numbers.for_join(), "accident_id").orderBy("match_no")
     return Page(matches.count(), limit, offset, items)
+
+
+def _shallow_page(matches: DataFrame, limit: int, offset: int) -> DataFrame:
+    return (
+        matches.orderBy(*rules.TIME_ORDER)
+        .limit(offset + limit)
+        .selectExpr("*", f"bigint(row_number() OVER (ORDER BY {', '.join(rules.TIME_ORDER)})) AS match_no")
+        .where(f"match_no > {offset:d}")
+    )
+
+
+def _deep_page_numbers(accidents: DataFrame, search: Search, limit: int, offset: int) -> Measured:
+    request = literal_table(accidents.sparkSession, [(0, *astuple(search), limit, offset)], _REQUEST_SCHEMA)
+    return measure(answer_requests(search.apply(accidents), request).select("accident_id", "match_no"))

@@ -15,8 +15,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # The rest cut the fixed cost of planning and compiling, which dominates dashboard-sized queries.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 MAX_CONCURRENT_JOBS = 8
@@ -24,7 +28,8 @@ MAX_CONCURRENT_JOBS = 8
 
 def create_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library gives the same results in any other session."""
-    return SparkSession.builder.appName("roadrisk").config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
+    chosen = {**RECOMMENDED_SETTINGS, **(overrides or {})}
+    return SparkSession.builder.appName("roadrisk").config(map=chosen).getOrCreate()
 
 
 @contextmanager

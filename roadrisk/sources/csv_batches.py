@@ -82,7 +82,8 @@ def _typed(texts: pa.Array, data_type: str) -> pa.Array:
     if data_type == "string":
         return texts
     if data_type == "double":
-        return pc.if_else(pc.match_substring_regex(texts, _DECIMAL), pc.ascii_trim(texts, " +"), None).cast(pa.float64())
+        is_decimal = pc.match_substring_regex(texts, _DECIMAL)
+        return pc.if_else(is_decimal, pc.ascii_trim(texts, " +"), None).cast(pa.float64())
     # Integer fields are codes and small counts, so each distinct text is parsed once.
     distinct = texts.dictionary_encode()
     limits = np.iinfo(_INTEGER_TYPES[data_type])

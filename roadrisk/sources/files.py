@@ -26,6 +26,12 @@ class Folder:
     def _entry(self, name: str):
         return self._to_path(self / name)
 
+    def storable(self, name: str) -> str:
+        """The name itself, or one with code points spelt out for the local disk of a JVM in a non-Unicode locale."""
+        if self._fs.getScheme() != "file" or self.spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8":
+            return name
+        return name.encode("ascii", "backslashreplace").decode().replace("\\", "")
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._entry(name))
 
@@ -44,7 +50,8 @@ class Folder:
         rename = getattr(self._hadoop, "Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        self._hadoop.FileContext.getFileContext(source.toUri(), self._conf).rename(source, self._to_path(target), options)
+        context = self._hadoop.FileContext.getFileContext(source.toUri(), self._conf)
+        context.rename(source, self._to_path(target), options)
 
     @contextmanager
     def staging(self) -> Iterator[str]:

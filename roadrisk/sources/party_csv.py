@@ -23,6 +23,7 @@ from roadrisk.sources.scratch import measure, scratch_folder
 
 # What Spark calls the partition folder of an empty text.
 _NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+_SCAN_PARALLELISM = "spark.sql.files.minPartitionNum"
 _PLACED_LINE = {"row_pos": "bigint", "file_name": "string", "record_no": "bigint", "line_bytes": "binary"}
 
 
@@ -53,21 +54,24 @@ class CheckedRecords(NamedTuple):
         return self.rows.where("reason IS NOT NULL").selectExpr("file_name", "record_no", "reason", "line_bytes")
 
     def require_all_accepted(self) -> None:
-        faults = self.rejected.groupBy("reason").agg(*aggregates(records="count(1)", first="min(struct(file_name, record_no))"))
-        found = [
-            f"{fault.records} for {fault.reason}, starting at record {fault.first.record_no} of {fault.first.file_name}"
-            for fault in sorted(faults.collect())
+        summary = aggregates(records="count(1)", first="min(struct(file_name, record_no))")
+        faults = [
+            f"{records} for {reason}, starting at record {first.record_no} of {first.file_name}"
+            for reason, records, first in sorted(self.rejected.groupBy("reason").agg(*summary).collect())
         ]
-        if found:
-            raise RejectedRecordsError("Rejected records: " + "; ".join(found))
+        if faults:
+            raise RejectedRecordsError("Rejected records: " + "; ".join(faults))
 
 
-def check_files(spark: SparkSession, path: str, strict: bool = False) -> CheckedRecords:
+def check_files(spark: SparkSession, path: str, strict: bool = False, work_folder: str | None = None) -> CheckedRecords:
     """Parse and judge the file or folder of files at ``path``. With ``strict``, any rejected record is an error."""
     text = spark.read.text(path, recursiveFileLookup=True) if Folder(spark, path).exists() else None
     if text is None or not text.inputFiles():
         raise FileNotFoundError(f"No raw party files at {path}")
-    return check_lines(located_lines(text), strict)
+    checked = check_lines(located_lines(text), work_folder)
+    if strict:
+        checked.require_all_accepted()
+    return checked
 
 
 def located_lines(text: DataFrame) -> DataFrame:
@@ -77,16 +81,17 @@ def located_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def check_lines(lines: DataFrame, strict: bool = False) -> CheckedRecords:
-    """Parse and judge whole files, given as ``located_lines`` in the order in which they were scanned."""
+def check_lines(lines: DataFrame, work_folder: str | None = None) -> CheckedRecords:
+    """Parse and judge whole files, given as ``located_lines`` in the order in which they were scanned.
+
+    The parsed records are kept in ``work_folder``, by default a new scratch folder, and last as long as it does.
+    """
     spark = lines.sparkSession
     # The files are scanned twice, and both scans must cut the same splits even if executors come or go in between.
-    parallelism = spark.conf.get("spark.sql.files.minPartitionNum", None) or str(spark.sparkContext.defaultParallelism)
-    with settings(spark, {"spark.sql.files.minPartitionNum": parallelism}):
-        checked = CheckedRecords(write_table(_judge(_number(lines)), scratch_folder(spark, "csv"), "records"))
-    if strict:
-        checked.require_all_accepted()
-    return checked
+    parallelism = spark.conf.get(_SCAN_PARALLELISM, None) or str(spark.sparkContext.defaultParallelism)
+    with settings(spark, {_SCAN_PARALLELISM: parallelism}):
+        judged = _judge(_number(lines))
+        return CheckedRecords(write_table(judged, work_folder or scratch_folder(spark, "csv"), "records"))
 
 
 def restore_files(archived_lines: DataFrame, folder: Folder) -> list[str]:

@@ -3,12 +3,15 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.functions.measures import aggregates
+from roadrisk.sources.files import Folder
 
 # A lookup table of a few narrow columns takes some tens of megabytes at this size.
 BROADCAST_ROW_LIMIT = 500_000
@@ -32,6 +35,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/roadrisk/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """The path of a new shared folder that is removed when the block ends."""
+    root = Folder(spark, shared_root(spark))
+    with root.staging() as name:
+        yield root / name
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage."""
     shared_root(rows.sparkSession)

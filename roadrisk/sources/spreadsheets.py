@@ -23,19 +23,24 @@ class Sheet:
     def __init__(self, name: str, *fields: Field):
         self.name = name
         self.fields = fields
-        self.file_name = f"{name}.csv"
         self.columns = [field.name for field in fields]
 
+    def file_name(self, folder: Folder) -> str:
+        return folder.storable(f"{self.name}.csv")
+
+    def exists(self, folder: Folder) -> bool:
+        return folder.exists(self.file_name(folder))
+
     def write(self, report: DataFrame, folder: Folder) -> None:
         """Write a small sorted table as one file, which takes the place of an earlier one only once it is complete."""
         with folder.staging() as staging:
             self._write_csv(sorted_report(with_record_numbers(report), "record_no"), folder / staging)
             (part,) = folder.glob(f"{staging}/part-*")
-            folder.move(part, folder / self.file_name)
+            folder.move(part, folder / self.file_name(folder))
 
     def write_parts(self, rows: DataFrame, folder: Folder) -> None:
         """Write a sorted table of any size as a folder of files, each with mark and header, in order by name."""
-        self._write_csv(rows, folder / self.file_name)
+        self._write_csv(rows, folder / self.file_name(folder))
 
     def read(self, folder: Folder) -> DataFrame:
         """The export's records under their column names. Empty fields are null."""
@@ -53,7 +58,7 @@ class Sheet:
         marked.write.mode("overwrite").options(header=True, emptyValue="", **_DIALECT).csv(path)
 
     def _read_csv(self, folder: Folder, schema: str, header: bool) -> DataFrame:
-        if not folder.exists(self.file_name):
-            raise FileNotFoundError(f"{self.file_name} has not been exported to {folder.path} yet")
+        if not self.exists(folder):
+            raise FileNotFoundError(f"{self.name} has not been exported to {folder.path} yet")
         reader = folder.spark.read.schema(schema).options(header=header, multiLine=True, mode="FAILFAST", **_DIALECT)
-        return reader.csv(folder / self.file_name)
+        return reader.csv(folder / self.file_name(folder))

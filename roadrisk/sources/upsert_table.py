@@ -54,7 +54,7 @@ class UpsertTable:
         base = None if snapshot is None else select(self._open("snapshot", snapshot))
         if not pending:
             return literal_table(self.spark, [], self.schema) if base is None else base
-        paths = [self.folder / f"changes/version={version}" for version in pending]
+        paths = [self._path("changes", version) for version in pending]
         stored = self.spark.read.schema(f"{self.schema}, version bigint").option("basePath", self.folder / "changes")
         changed = select(stored.parquet(*paths))
         if len(pending) > 1:
@@ -65,6 +65,15 @@ class UpsertTable:
         same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self.keys))
         return base.alias("old").join(changed.alias("new"), same_key, "left_anti").unionByName(changed)
 
+    def superseded_folders(self) -> list[str]:
+        """Folders that neither the last version nor a repeat of its batch needs, so that they can be deleted."""
+        last = self.last_version()
+        needed, _ = self._plan(None if last is None else last - 1)
+        return [self._path(kind, version) for kind, version in self._complete() if version < (needed or 0)]
+
+    def _path(self, kind: str, version: int) -> str:
+        return self.folder / f"{kind}/version={version}"
+
     def _complete(self) -> list[tuple[str, int]]:
         markers = (marker.split("/") for marker in self.folder.glob("*/version=*/_SUCCESS"))
         return [(kind, int(version.removeprefix("version="))) for kind, version, _ in markers]
@@ -77,7 +86,7 @@ class UpsertTable:
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.folder / f"{kind}/version={version}")
+        writer.parquet(self._path(kind, version))
 
     def _open(self, kind: str, version: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.folder / f"{kind}/version={version}")
+        return self.spark.read.schema(self.schema).parquet(self._path(kind, version))

@@ -40,7 +40,8 @@ class FatalAlertsJob(AppendingJob):
         self.vehicle_codes = vehicle_codes
 
     def new_rows(self, accidents: DataFrame) -> DataFrame:
-        details = ("sent_at", "date", "district", "location", "lon", "lat", "bigint(deaths_24h) + deaths_2_30d AS deaths")
+        deaths = "bigint(deaths_24h) + deaths_2_30d AS deaths"
+        details = ("sent_at", "date", "district", "location", "lon", "lat", deaths)
         fatal = once(accidents.where("is_fatal = 1"), *details, "cause_code", "vehicle_code")
         labelled = with_vehicle_label(with_cause_label(fatal, self.cause_codes), self.vehicle_codes)
         return labelled.drop("cause_code", "vehicle_code")

@@ -25,7 +25,8 @@ class AssembleAccidentsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.records = UpsertTable(spark, f"{path}/records", f"{_ACCIDENT}, party_seq int, vehicle_code string", ["feed_pos"])
+        party = "party_seq int, vehicle_code string"
+        self.records = UpsertTable(spark, f"{path}/records", f"{_ACCIDENT}, {party}", ["feed_pos"])
         totals = "party_count bigint, last_feed_pos bigint, vehicle_kinds bigint"
         self.accidents = UpsertTable(spark, f"{path}/accidents", f"{_ACCIDENT}, {totals}", ["feed_pos"])
 
@@ -50,13 +51,17 @@ class AssembleAccidentsJob(StreamJob):
 
 
 def assemble(records: DataFrame, span: int = FULL_SPAN) -> DataFrame:
-    """The accidents among distinct feed records whose positions are at most ``span`` apart; a delivery may be of any size."""
+    """The accidents among distinct feed records, with positions at most ``span`` apart and deliveries of any size."""
     own_opening = f"IF({IS_FIRST_PARTY}, feed_pos, NULL)"
     members = records.select("feed_pos", "delivery_id", "party_seq", "vehicle_code")
     totals = (
         with_preceding(members, "feed_pos", "max", by=["delivery_id"], span=span, last_opening=own_opening)
         .groupBy(F.expr(f"coalesce({own_opening}, last_opening) AS opening"))
-        .agg(*aggregates(party_count="count(1)", last_feed_pos="max(feed_pos)", vehicle_kinds="count(DISTINCT vehicle_code)"))
+        .agg(
+            *aggregates(
+                party_count="count(1)", last_feed_pos="max(feed_pos)", vehicle_kinds="count(DISTINCT vehicle_code)"
+            )
+        )
     )
     openings = records.where(IS_FIRST_PARTY).drop("party_seq", "vehicle_code")
     return openings.join(totals.withColumnRenamed("opening", "feed_pos"), "feed_pos")

@@ -25,7 +25,8 @@ class LocationBurstsJob(StreamJob):
         super().__init__(spark, path)
         self.gap = f"INTERVAL {gap_minutes:d} MINUTES"
         schema = (
-            "location string, first_at timestamp, last_at timestamp, accidents bigint, injuries bigint, is_absorbed boolean"
+            "location string, first_at timestamp, last_at timestamp, accidents bigint, injuries bigint, "
+            "is_absorbed boolean"
         )
         self.chains = UpsertTable(spark, f"{path}/chains", schema, keys=["location", "first_at"])
 
@@ -49,7 +50,8 @@ class LocationBurstsJob(StreamJob):
         )
         # A chain only ever grows, so if one of its versions is within reach, so are the later ones.
         within_reach = F.expr("location = reached AND last_at >= since AND first_at <= until")
-        stored = self.chains.read(batch_id - 1, lambda rows: rows.join(minutes.for_join(reach), within_reach, "left_semi"))
+        reach = minutes.for_join(reach)
+        stored = self.chains.read(batch_id - 1, lambda rows: rows.join(reach, within_reach, "left_semi"))
         pieces = stored.where("NOT is_absorbed").selectExpr(*_CHAIN, "true AS is_stored")
         self.chains.write_changes(self._chained(pieces.union(minutes.rows.selectExpr(*_CHAIN, "false"))), batch_id)
 
@@ -57,7 +59,8 @@ class LocationBurstsJob(StreamJob):
         in_time = "PARTITION BY location ORDER BY first_at, is_stored DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
         of_chain = "OVER (PARTITION BY location, chain_start)"
         return (
-            pieces.selectExpr("*", f"coalesce(first_at > max(last_at) OVER ({in_time} 1 PRECEDING) + {self.gap}, true) AS opens")
+            pieces.selectExpr("*", f"max(last_at) OVER ({in_time} 1 PRECEDING) AS latest_before")
+            .selectExpr("*", f"latest_before IS NULL OR first_at > latest_before + {self.gap} AS opens")
             .selectExpr("*", f"max(IF(opens, first_at, NULL)) OVER ({in_time} CURRENT ROW) AS chain_start")
             .selectExpr(
                 "location",

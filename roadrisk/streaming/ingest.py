@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from roadrisk.register.loads import Load
 from roadrisk.register.tables import PARTY_COLUMNS
-from roadrisk.register.warehouse import Load, Warehouse
+from roadrisk.register.warehouse import Warehouse
 from roadrisk.sources import party_csv
+from roadrisk.sources.scratch import temporary_folder
 from roadrisk.streaming.job import StreamJob
 
 
@@ -32,4 +34,5 @@ class IngestCsvJob(StreamJob):
         return parties.selectExpr("source AS file_name", "source_pos AS record_no", "accident_id", *PARTY_COLUMNS)
 
     def load_batch(self, lines: DataFrame, _batch_id: int) -> None:
-        self.warehouse.append(Load.of_files(party_csv.check_lines(lines)))
+        with temporary_folder(self.spark) as work_folder:
+            self.warehouse.append(Load.of_files(party_csv.check_lines(lines, work_folder)))

@@ -1,7 +1,10 @@
 """What all streaming jobs share: a folder for checkpoint and results, starting, and the feed's accidents."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -15,7 +18,9 @@ LANDING_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 # Without a watermark the positions already seen are kept for good, so the state has to live on disk.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -67,5 +72,15 @@ def feed_accidents(feed: DataFrame) -> DataFrame:
 
 
 def once(rows: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of each feed position's first arrival. Only the position is kept as state."""
-    return rows.selectExpr("feed_pos", *columns).dropDuplicates(["feed_pos"])
+    """Some columns of each feed position's first arrival. Only the position is kept as state.
+
+    A stream's ``dropDuplicates`` has no map-side step, so a record that is sent over and over would flood one task.
+    Copies within an Arrow batch are therefore dropped before the shuffle.
+    """
+    narrow = rows.selectExpr("feed_pos", *columns)
+    return narrow.mapInArrow(_drop_copies, narrow.schema).dropDuplicates(["feed_pos"])
+
+
+def _drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["feed_pos"], return_index=True)[1])

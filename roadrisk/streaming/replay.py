@@ -23,7 +23,7 @@ def replay_rows(job: StreamJob, archive: DataFrame, arrival_time: str) -> DataFr
 
 
 def replay_files(job: StreamJob, archived_lines: DataFrame) -> DataFrame:
-    """Deliver the files of an archive of raw lines, whole and in the order of their names, and return the job's result."""
+    """Deliver the files in an archive of raw lines, whole and in order of name, and return the job's result."""
     waiting = Folder(job.spark, scratch_folder(job.spark, "replay"))
     return _deliver(job, waiting, restore_files(archived_lines, waiting))
 

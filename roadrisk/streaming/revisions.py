@@ -56,7 +56,8 @@ class ApplyRevisionsJob(StreamJob):
             return
         for version in range(counted + 1, current + 1):
             removed, added = self.register.changed_by(version)
-            self._store(self.districts.read().union(_contributions(removed, -1)).union(_contributions(added, +1)), version)
+            changes = _contributions(removed, -1).union(_contributions(added, +1))
+            self._store(self.districts.read().union(changes), version)
 
     def _store(self, contributions: DataFrame, version: int) -> None:
         totals = contributions.groupBy("district").agg(*aggregates(**{name: total(name) for name in _AMOUNTS}))

@@ -1,3 +1,3 @@
 -- The feed without its copies, with each record's date.
-SELECT DISTINCT *, CASE WHEN roc_year BETWEEN -1910 AND 8088 THEN try(make_date(roc_year + 1911, month, day)) END AS date
+SELECT DISTINCT *, if(roc_year BETWEEN -1910 AND 8088, try(make_date(roc_year + 1911, month, day)), NULL) AS date
 FROM party_feed

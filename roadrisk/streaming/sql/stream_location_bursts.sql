@@ -5,10 +5,13 @@ WITH timed AS (
     WHERE party_seq = 1 AND date IS NOT NULL AND hour BETWEEN 0 AND 23 AND minute BETWEEN 0 AND 59 AND location != ''
 ),
 gaps AS (
-    SELECT *, happened > lag(happened) OVER (PARTITION BY location ORDER BY happened, feed_pos) + INTERVAL 1 HOUR AS after_gap
+    SELECT *, happened - lag(happened) OVER (PARTITION BY location ORDER BY happened, feed_pos) AS gap
     FROM timed
 ),
-chains AS (SELECT *, count(*) FILTER (after_gap) OVER (PARTITION BY location ORDER BY happened, feed_pos) AS chain FROM gaps)
+chains AS (
+    SELECT *, count(*) FILTER (gap > INTERVAL 1 HOUR) OVER (PARTITION BY location ORDER BY happened, feed_pos) AS chain
+    FROM gaps
+)
 SELECT location, min(happened) AT TIME ZONE 'UTC' AS first_at, max(happened) AT TIME ZONE 'UTC' AS last_at,
        count(*) AS accidents, coalesce(sum(injuries), 0)::BIGINT AS injuries
 FROM chains

@@ -32,7 +32,7 @@ class MonthlyReportJob(StreamJob):
 
 
 class DistrictWindowsJob(StreamJob):
-    """Accidents per district in spans of accident time that start at every full hour. A late accident corrects its spans."""
+    """Accidents per district in spans of accident time that start every full hour. Late ones correct their spans."""
 
     def __init__(self, spark: SparkSession, path: str, hours: int = 3):
         super().__init__(spark, path)

@@ -39,7 +39,18 @@ _SCENE = {
     "district": (["03雲汀區", "03雲汀區", "01青岫區", "02霽川區"], ["", "03雲汀區 ", "０３雲汀區", "𠀀區", 'a,"b"', "#1", "1\n2"]),
     "location": (
         ["許功蓋路口", "碁街1號", "碁街 １號", "B1 Gate", "ｂ１　gate", "環道"],
-        ["", " ", " padded ", 'say "hi", twice', "back\\slash\\", "one\r\ntwo", "lone\rreturn", "É\tⅫ", "𠀀", "長" * 3000],
+        [
+            "",
+            " ",
+            " padded ",
+            'say "hi", twice',
+            "back\\slash\\",
+            "one\r\ntwo",
+            "lone\rreturn",
+            "É\tⅫ",
+            "𠀀",
+            "長" * 3000,
+        ],
     ),
     "severity_code": ([2, 2, 1], [3]),
     "deaths_24h": ([0, 0, 0, 0, 1], [-1, INT_MAX]),
@@ -92,7 +103,9 @@ def csv_line(values: Row, columns=PARTY_FIELD_NAMES) -> bytes:
 def write_csv(path: Path, *lines: bytes | Row) -> None:
     """A published file with the usual header; ``lines`` are records or raw bytes."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(b"".join((line if isinstance(line, bytes) else csv_line(line)) + b"\r\n" for line in (HEADERS, *lines)))
+    path.write_bytes(
+        b"".join((line if isinstance(line, bytes) else csv_line(line)) + b"\r\n" for line in (HEADERS, *lines))
+    )
 
 
 def arrow_table(name: str, rows: list[Row]) -> pa.Table:
@@ -131,7 +144,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[Row]]:
 
 
 def _draw(rng: random.Random, choices: dict) -> Row:
-    return {name: rng.choice(rng.choices([usual, odd, [None]], [88, 8, 4])[0]) for name, (usual, odd) in choices.items()}
+    return {
+        name: rng.choice(rng.choices([usual, odd, [None]], [88, 8, 4])[0]) for name, (usual, odd) in choices.items()
+    }
 
 
 def _awkward_records(rng: random.Random, accidents: int) -> list[Row]:
@@ -157,7 +172,9 @@ def _awkward_feed(rng: random.Random) -> list[Row]:
     records, feed, delivery = _awkward_records(rng, accidents=900), [], -5
     for position, fields in zip(_positions(rng, len(records)), records):
         delivery += rng.random() < 0.1
-        stamp = {"delivery_id": 10**12 if rng.random() < 0.3 else delivery, "sent_at": NEW_YEAR + timedelta(rng.random())}
+        stamp = {
+            "delivery_id": 10**12 if rng.random() < 0.3 else delivery, "sent_at": NEW_YEAR + timedelta(rng.random())
+        }
         feed.append({"feed_pos": position, **stamp, **fields})
     return feed + rng.choices(feed, k=200)
 
@@ -180,10 +197,15 @@ def _awkward_files(rng: random.Random) -> list[Row]:
         return [csv_line({**HEADERS, "note": "附註"}, columns), *(csv_line(fields, columns) for fields in records)]
 
     ordinary = csv_line(record())
-    numbers = ["108.0", "050", " 7 ", "+3", "-0", "108.5", "1e2", "7.", ".5", " ", "七", "１", str(INT_MAX + 1), "9" * 5000]
+    numbers = [
+        "108.0", "050", " 7 ", "+3", "-0", "108.5", "1e2", "7.", ".5", " ", "七", "１", str(INT_MAX + 1), "9" * 5000
+    ]
     damaged = [
         *(csv_line(record(**{name: text})) for name in ("age", "lon", "cause_code_main") for text in numbers),
-        *(csv_line(record(location="?")).replace(b"?", text) for text in (b'a"b', b'"a"b', b'""', b'"open', b"\xff\xff", b"\xa4")),
+        *(
+            csv_line(record(location="?")).replace(b"?", text)
+            for text in (b'a"b', b'"a"b', b'""', b'"open', b"\xff\xff", b"\xa4")
+        ),
         *(ordinary[:10], ordinary + b",", b"", b" ", b",", b"," * 24, csv_line(HEADERS)),
     ]
     files = {

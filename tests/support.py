@@ -58,7 +58,9 @@ def stated_rows(data_dir: str, name: str) -> list[Row]:
     return duckdb_rows(data_dir, plain_sql(name))
 
 
-def assert_same_rows(actual: Iterable[Row], expected: Iterable[Row], ordered: bool = False, tolerance: float = 1e-12) -> None:
+def assert_same_rows(
+    actual: Iterable[Row], expected: Iterable[Row], ordered: bool = False, tolerance: float = 1e-12
+) -> None:
     """The same columns in the same order, and the same rows as often, with floats equal up to a relative tolerance."""
     actual, expected = (list(rows) if ordered else sorted(rows, key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
@@ -73,5 +75,7 @@ def _sort_key(row: Row) -> list[tuple]:
 
 def _same(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(got) and math.isnan(wanted))
+        return math.isclose(
+            got, wanted, rel_tol=tolerance, abs_tol=tolerance
+        ) or (math.isnan(got) and math.isnan(wanted))
     return type(got) is type(wanted) and got == wanted

@@ -63,7 +63,9 @@ def loaded(sample, tmp_path_factory) -> str:
 def finished(spark, sample, tmp_path_factory) -> Path:
     """The folder of a complete analysis of the sample's files."""
     folder, data = tmp_path_factory.mktemp("analysis"), Dataset(spark, sample)
-    Analysis(spark, str(folder)).run(" models,db , stats,charts,db,", data.raw_files, data.cause_codes, data.vehicle_codes)
+    Analysis(spark, str(folder)).run(
+        " models,db , stats,charts,db,", data.raw_files, data.cause_codes, data.vehicle_codes
+    )
     return folder
 
 
@@ -134,7 +136,11 @@ def test_a_strict_build_that_fails_leaves_the_earlier_tables(spark, finished, tm
 
 @pytest.mark.parametrize(
     ("steps", "error", "message"),
-    [("db,plots", ValueError, "plots"), ("db", FileNotFoundError, "raw party files"), ("stats", TablesNotBuiltError, "db step")],
+    [
+        ("db,plots", ValueError, "plots"),
+        ("db", FileNotFoundError, "raw party files"),
+        ("stats", TablesNotBuiltError, "db step"),
+    ],
 )
 def test_a_run_that_cannot_work_says_why_and_writes_nothing(spark, tmp_path, steps, error, message):
     with pytest.raises(error, match=message):
@@ -162,7 +168,12 @@ def test_reports_of_an_empty_register_have_only_headers(spark, empty):
 
 def test_exported_model_results_equal_the_computed_ones(spark, sample):
     expected = [
-        {"output_name": name, "item": row.get("test", row.get("term", "fit")), "measure": measure, "amount": float(amount)}
+        {
+            "output_name": name,
+            "item": row.get("test", row.get("term", "fit")),
+            "measure": measure,
+            "amount": float(amount),
+        }
         for name in exports.MODEL_SHEETS
         for row in rows_of(getattr(models, name)(spark, sample))
         for measure, amount in row.items()
@@ -186,9 +197,11 @@ def test_the_detail_export_keeps_order_and_awkward_text_across_files(spark, awkw
         for row in accidents
         if row["month"] in range(1, 13)
     ]
-    parts = sorted((tmp_path / DETAIL.file_name).glob("part-*"))
+    parts = sorted((tmp_path / DETAIL.file_name(folder)).glob("part-*"))
     assert len(parts) > 1
-    assert [row for part in parts for row in spreadsheet(part, DETAIL_HEADER)] == [as_text(row.values()) for row in expected]
+    assert [
+        row for part in parts for row in spreadsheet(part, DETAIL_HEADER)
+    ] == [as_text(row.values()) for row in expected]
     assert_same_rows(rows_of(DETAIL.read(folder)), expected)
 
 

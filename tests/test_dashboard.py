@@ -11,8 +11,8 @@ from tests.support import assert_same_rows, duckdb_rows, rows_of, stated_rows
 
 def focus_area_view(data_dir: str, name: str):
     """A view's SQL statement, run on the focus area's accidents in place of the whole year's."""
-    focus = f"SELECT * FROM ({plain_sql('accidents_table')}) SEMI JOIN ({plain_sql('filter_accidents')}) USING (accident_id)"
-    whole_year = plain_sql("whole_year_accidents")
+    accidents, passed, whole_year = map(plain_sql, ("accidents_table", "filter_accidents", "whole_year_accidents"))
+    focus = f"SELECT * FROM ({accidents}) SEMI JOIN ({passed}) USING (accident_id)"
     assert whole_year in plain_sql(name)
     return duckdb_rows(data_dir, plain_sql(name).replace(whole_year, focus))
 

@@ -10,7 +10,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 
 from roadrisk import codes
-from roadrisk.models import queries, severity
+from roadrisk.dataset import Dataset
+from roadrisk.models import districts, queries, severity
+from roadrisk.models.frame import model_frame
 from roadrisk.operators import glm, likelihood
 from roadrisk.session import settings
 from roadrisk.sources.files import Folder
@@ -50,13 +52,17 @@ def arrays(cases: pd.DataFrame, last: str = "group_motorcycle") -> tuple[np.ndar
 
 
 def fit(spark, cells, family=likelihood.LOGISTIC, tasks=1):
-    table = literal_table(spark, [("m", 1, *cell) for cell in cells], "model string, c int, x int, trials int, events int")
+    table = literal_table(
+        spark, [("m", 1, *cell) for cell in cells], "model string, c int, x int, trials int, events int"
+    )
     return glm.fit_models(table.repartition(tasks), ["c", "x"], family)["m"].estimate
 
 
 def test_chi_square_tests_follow_the_textbook(spark, data_dir):
     tables = brute_force.grouped(stated_rows(data_dir, "contingency_tables"), "factor")
-    for factor, found in zip(("is_rain", "time_period", "vehicle_group"), queries.chi_square_tests(spark, data_dir).collect()):
+    for factor, found in zip(
+        ("is_rain", "time_period", "vehicle_group"), queries.chi_square_tests(spark, data_dir).collect()
+    ):
         observed = np.array([[level["non_fatal"], level["fatal"]] for level in tables[factor]])
         expected, dof = np.outer(observed.sum(1), observed.sum(0)) / observed.sum(), len(observed) - 1
         chi2 = (np.maximum(abs(observed - expected) - 0.5 * (dof == 1), 0) ** 2 / expected).sum()
@@ -66,7 +72,9 @@ def test_chi_square_tests_follow_the_textbook(spark, data_dir):
 
 def test_a_two_by_two_table_gets_yates_correction_and_a_single_level_no_test(spark, tmp_path):
     accidents = [record(weather_code=6 * rain, deaths_24h=dead) for rain, dead in Counter(TWO_BY_TWO).elements()]
-    rain, period, _ = queries.chi_square_tests(spark, write_dataset(tmp_path, party_rows=register(*accidents))).collect()
+    rain, period, _ = queries.chi_square_tests(
+        spark, write_dataset(tmp_path, party_rows=register(*accidents))
+    ).collect()
     assert rain == ("雨天 × 是否死亡事故", 15.042, 1, 0.00011, 0.3878, True)
     assert period == ("時段 × 是否死亡事故", 0.0, 0, 1.0, None, False)
 
@@ -128,7 +136,7 @@ def test_the_rare_event_model_maximises_the_penalised_likelihood(spark, data_dir
     np.testing.assert_allclose(found["odds_ratio"], np.exp(beta))
 
 
-def test_each_district_gets_its_own_fit_or_none(spark, data_dir, cases, any_partitioning):
+def test_each_district_gets_its_own_fit_or_none(spark, data_dir, cases):
     expected = []
     for district, own in cases.groupby("district"):
         x, y = arrays(own, last="speed_tens")
@@ -136,10 +144,20 @@ def test_each_district_gets_its_own_fit_or_none(spark, data_dir, cases, any_part
         numbers = np.transpose(estimate).tolist() if estimate else [(None, None)] * 6
         counts = {"fitted_rows": len(y), "fatal_rows": int(y.sum())}
         for term, (coefficient, error) in zip(own.columns[1:], numbers):
-            expected.append({"district": district, "term": term, **counts, "coefficient": coefficient, "std_error": error})
+            expected.append(
+                {"district": district, "term": term, **counts, "coefficient": coefficient, "std_error": error}
+            )
     assert_same_rows(rows_of(queries.district_logits(spark, data_dir)), expected, tolerance=1e-8)
 
 
+def test_a_district_spread_over_tasks_gets_the_same_fit(spark, sample):
+    accidents = model_frame(Dataset(spark, sample).first_parties, keep=["district"])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        spread = rows_of(districts.district_logits(accidents, min_outcomes=30, cells_per_task=100))
+    assert any(row["coefficient"] for row in spread)
+    assert_same_rows(spread, rows_of(districts.district_logits(accidents, min_outcomes=30)), tolerance=1e-8)
+
+
 def test_each_year_is_scored_by_a_model_of_the_other_years(spark, data_dir, cases):
     expected = []
     for year, held_out in cases.groupby("year"):
@@ -148,14 +166,18 @@ def test_each_year_is_scored_by_a_model_of_the_other_years(spark, data_dir, case
         p = brute_force.probabilities(x, brute_force.logit(*arrays(training))[0])
         pairs = np.sign(np.subtract.outer(p[y == 1], p[y == 0]))
         auc = (pairs.mean() + 1) / 2 if pairs.size else None
-        expected.append((year, len(training), len(y), y.sum(), p.sum(), -brute_force.log_likelihood(y, p) / len(y), auc))
+        expected.append(
+            (year, len(training), len(y), y.sum(), p.sum(), -brute_force.log_likelihood(y, p) / len(y), auc)
+        )
     found = sorted(map(tuple, queries.fatality_model_validation(spark, data_dir).collect()))
     assert found == [pytest.approx(year, rel=1e-8) for year in expected]
 
 
 def test_the_rain_model_solves_the_poisson_score_equations(spark, data_dir):
     days = brute_force.grouped((row for row in stated_rows(data_dir, "accidents_table") if row["date"]), "date")
-    x = np.array([[1, np.mean([row["is_rain"] for row in rows]) >= 0.5, day.weekday() >= 5] for day, rows in days.items()])
+    x = np.array(
+        [[1, np.mean([row["is_rain"] for row in rows]) >= 0.5, day.weekday() >= 5] for day, rows in days.items()]
+    )
     found = queries.rain_frequency_model(spark, data_dir).toPandas()
     means = np.prod(found["rate_ratio"].to_numpy() ** x, axis=1)
     assert list(zip(found["term"], found["days"])) == [(term, len(days)) for term in ("const", "rainy", "weekend")]
@@ -169,7 +191,9 @@ def test_the_feed_is_scored_by_the_registers_model(spark, data_dir, cases, tmp_p
     design = pd.DataFrame(stated_rows(write_dataset(tmp_path, party_rows=accidents), "design_matrix"))
     scores = brute_force.probabilities(arrays(design)[0], brute_force.logit(*arrays(cases))[0]).tolist()
     scored = zip((accidents[number - 1] for number in design["accident_id"]), scores)
-    expected = [{"feed_pos": row["feed_pos"], "district": row["district"], "risk_score": score} for row, score in scored]
+    expected = [
+        {"feed_pos": row["feed_pos"], "district": row["district"], "risk_score": score} for row, score in scored
+    ]
     assert_same_rows(rows_of(stream_fatality_scores(spark, data_dir)), expected, tolerance=1e-9)
 
 
@@ -206,7 +230,9 @@ def test_separation_is_also_found_across_tasks(spark):
 
 
 def test_a_model_that_does_not_converge_lists_the_levels_that_occur(spark, tmp_path, caplog):
-    data_dir = write_dataset(tmp_path, party_rows=register(record(), record(hour=3, deaths_24h=1), record(vehicle_code="C03")))
+    data_dir = write_dataset(
+        tmp_path, party_rows=register(record(), record(hour=3, deaths_24h=1), record(vehicle_code="C03"))
+    )
     model = queries.fatality_model(spark, data_dir)
     assert not model.converged and "did not converge" in caplog.text
     terms = [*TERMS[1:6], f"時段_{codes.PREDAWN}", "車種_機車"]

@@ -57,13 +57,17 @@ def test_membership_keeps_exactly_the_members_rows(spark, either_join):
     keys = scattered_positions(rng) * 2
     members = rng.choices(keys, k=90)
     rows, wanted = (literal_table(spark, zip(values), "key bigint") for values in (keys, members))
-    assert sorted(row.key for row in having_key_in(rows, wanted, "key").collect()) == sorted(k for k in keys if k in members)
+    assert sorted(
+        row.key for row in having_key_in(rows, wanted, "key").collect()
+    ) == sorted(k for k in keys if k in members)
 
 
 @pytest.mark.parametrize("aggregate", [sum, max])
 def test_running_aggregates_cover_the_earlier_rows_of_the_group(spark, aggregate):
     rng = random.Random(3)
-    rows = [(rng.randrange(2), position, rng.choice([None, rng.randint(-9, 99)])) for position in scattered_positions(rng)]
+    rows = [
+        (rng.randrange(2), position, rng.choice([None, rng.randint(-9, 99)])) for position in scattered_positions(rng)
+    ]
 
     def preceding(group, position):
         earlier = [value for other, at, value in rows if other == group and at < position and value is not None]
@@ -81,7 +85,9 @@ def test_components_follow_long_chains_and_large_stars(spark, one_task_edges):
     edges += [tuple(rng.sample(range(2000, 2100), 2)) for _ in range(50)]
     found = connected_components(literal_table(spark, edges, "a bigint, b bigint"), one_task_edges)
     groups = brute_force.grouped(rows_of(found), "component").values()
-    expected = brute_force.components(itertools.chain(*edges), lambda node: [sum(edge) - node for edge in edges if node in edge])
+    expected = brute_force.components(
+        itertools.chain(*edges), lambda node: [sum(edge) - node for edge in edges if node in edge]
+    )
     assert Counter(frozenset(row["node"] for row in group) for group in groups) == Counter(expected)
     assert sum(map(len, groups)) == sum(map(len, expected))
 

@@ -15,7 +15,9 @@ from tests import brute_force
 from tests.made_up import HEADERS, csv_line, record, write_csv
 from tests.support import assert_same_rows, rows_of, source_rows
 
-PIECES = [b",", b",", b'"', b'""', b"1", b"0", b".", b" ", b"-", b"+", b"\\", b"x", b"\xff", b"\xa4", "許".encode("cp950")]
+PIECES = [
+    b",", b",", b'"', b'""', b"1", b"0", b".", b" ", b"-", b"+", b"\\", b"x", b"\xff", b"\xa4", "許".encode("cp950")
+]
 
 
 def test_every_archived_record_is_accepted_or_rejected_as_by_hand(spark, data_dir):
@@ -36,7 +38,9 @@ def test_a_batch_of_arbitrary_lines_is_judged_as_each_line_alone(lines):
 def test_order_survives_any_division_into_splits(spark, tmp_path, split_bytes):
     write_csv(tmp_path / "b.csv", *(record(age=age) for age in range(100, 150)))
     write_csv(tmp_path / "a +%41.csv", b"", *(record(age=age) for age in range(100)), b"")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "0"}):
+    with settings(
+        spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "0"}
+    ):
         records = rows_of(check_files(spark, str(tmp_path)).accepted.orderBy("row_pos"))
     assert [row["age"] for row in records] == list(range(150))
     assert [row["record_no"] for row in records] == [*range(1, 101), *range(1, 51)]

@@ -23,9 +23,15 @@ def located(data_dir):
 
 def test_spelling_variants_merge_into_one_ranked_site(spark, data_dir, located):
     def site(location: str) -> str:
-        return re.sub("[A-Z]", lambda letter: letter[0].lower(), "".join(unicodedata.normalize("NFKC", location).split()))
-
-    named = [{**row, "site": site(row["location"])} for row in located if row["district"] is not None and site(row["location"])]
+        return re.sub(
+            "[A-Z]", lambda letter: letter[0].lower(), "".join(unicodedata.normalize("NFKC", location).split())
+        )
+
+    named = [
+        {**row, "site": site(row["location"])}
+        for row in located
+        if row["district"] is not None and site(row["location"])
+    ]
     expected = []
     for district, accidents in brute_force.grouped(named, "district").items():
         ranked = sorted(brute_force.grouped(accidents, "site").items(), key=lambda entry: (-len(entry[1]), entry[0]))
@@ -35,14 +41,18 @@ def test_spelling_variants_merge_into_one_ranked_site(spark, data_dir, located):
 
 
 def test_dense_cells_that_touch_form_a_cluster(spark, data_dir):
-    cells = Counter((int(row["x"]) // 1000, int(row["y"]) // 1000) for row in stated_rows(data_dir, "microdegree_points"))
+    cells = Counter(
+        (int(row["x"]) // 1000, int(row["y"]) // 1000) for row in stated_rows(data_dir, "microdegree_points")
+    )
     threshold = mean(cells.values())
     clusters = brute_force.components(
         [cell for cell, count in cells.items() if count >= threshold],
         lambda cell: itertools.product(*(range(at - 1, at + 2) for at in cell)),
     )
     expected = [
-        (*cell, cells[cell], *min(cluster), len(cluster), sum(map(cells.get, cluster))) for cluster in clusters for cell in cluster
+        (
+            *cell, cells[cell], *min(cluster), len(cluster), sum(map(cells.get, cluster))
+        ) for cluster in clusters for cell in cluster
     ]
     assert sorted(queries.hotspot_clusters(spark, data_dir).collect()) == sorted(expected)
 
@@ -58,7 +68,9 @@ def test_distinct_places_are_estimated_for_every_subtotal(spark, data_dir, locat
 
 
 def test_a_saturated_distinct_sketch_is_close_and_ignores_repeats_and_partitioning(spark):
-    accidents = spark.range(200_000).selectExpr("2024 AS year", "string(id & 1) AS district", "'site ' || id AS location")
+    accidents = spark.range(200_000).selectExpr(
+        "2024 AS year", "string(id & 1) AS district", "'site ' || id AS location"
+    )
     once, twice = (
         {row[:2]: row.locations for row in sites.approx_distinct_locations(rows).collect()}
         for rows in (accidents.coalesce(1), accidents.union(accidents).repartition(7))
@@ -112,8 +124,10 @@ def test_points_on_a_cell_edge_belong_to_the_cell_above_it(spark):
     assert sorted(maps.density_grid(points).collect()) == [(-1, -2, 1), (12152, 2505, 2)]
 
 
-@pytest.mark.parametrize(
-    "name", ["location_hotspots", "hotspot_clusters", "approx_distinct_locations", "frequent_locations", "map_point_sample"]
-)
+def test_the_overall_number_of_places_is_stated_even_if_it_is_zero(spark, empty):
+    assert queries.approx_distinct_locations(spark, empty).collect() == [(None, None, 0, 0)]
+
+
+@pytest.mark.parametrize("name", ["location_hotspots", "hotspot_clusters", "frequent_locations", "map_point_sample"])
 def test_an_empty_register_has_no_places(spark, empty, name):
     assert getattr(queries, name)(spark, empty).collect() == []

@@ -16,7 +16,10 @@ from tests.published import REPORT_FILES
 from tests.support import assert_same_rows, rows_of, stated_rows
 
 # Made-up records that tell the reports' rules from their obvious alternatives. The first has no accident.
-EDGE_COLUMNS = "party_seq month district severity_code deaths_24h deaths_2_30d injuries vehicle_code gender_code age".split()
+EDGE_COLUMNS = (
+    "party_seq", "month", "district", "severity_code", "deaths_24h", "deaths_2_30d", "injuries", "vehicle_code",
+    "gender_code", "age", "cause_code_individual",
+)
 EDGE_ROWS = [
     (2, 1, "D03", 2, 0, 0, 1, "C03", 1, 17, 108),
     (1, 1, "D03", 1, 1, 0, 0, "A11", 1, 18, 9),
@@ -46,7 +49,7 @@ EDGE_RESULTS = {
 
 @pytest.fixture(scope="module")
 def edge(tmp_path_factory) -> str:
-    records = (record(**dict(zip([*EDGE_COLUMNS, "cause_code_individual"], row))) for row in EDGE_ROWS)
+    records = (record(**dict(zip(EDGE_COLUMNS, row))) for row in EDGE_ROWS)
     return write_dataset(tmp_path_factory.mktemp("edge"), party_rows=register(*records))
 
 
@@ -57,7 +60,9 @@ def test_reports_of_hand_checked_rows(spark, edge, name):
 
 
 def test_ratios_are_rounded_half_up_even_where_floats_fall_short(spark):
-    expected = {(1, 8): 0.13, (23, 40): 0.58, (201, 200): 1.01, (107, 40): 2.68, (-1, 8): -0.13, (2**62, 2**61): 2, (1, 0): None}
+    expected = {
+        (1, 8): 0.13, (23, 40): 0.58, (201, 200): 1.01, (107, 40): 2.68, (-1, 8): -0.13, (2**62, 2**61): 2, (1, 0): None
+    }
     ratios = literal_table(spark, expected, "a bigint, b bigint").select("a", "b", rounded_ratio("a", "b"))
     assert {(a, b): ratio for a, b, ratio in ratios.collect()} == expected
 
@@ -83,7 +88,9 @@ def test_an_unknown_report_name_lists_the_known_ones():
 def test_findings_quote_their_sources(spark, data_dir):
     hours = [row for row in stated_rows(data_dir, "hourly_report") if row["hour"] in range(24)]
     hour = max(hours, key=lambda row: row["accidents"])
-    cause, vehicle, month = (stated_rows(data_dir, name)[0] for name in ("cause_report", "cause_vehicle_report", "peak_rain_month"))
+    cause, vehicle, month = (
+        stated_rows(data_dir, name)[0] for name in ("cause_report", "cause_vehicle_report", "peak_rain_month")
+    )
     odds = {row.term: row.odds_ratio for row in models.odds_ratios(spark, data_dir).collect()}
     assert {row.finding: row[1:] for row in queries.headline_findings(spark, data_dir).collect()} == {
         "peak_hour": (str(hour["hour"]), hour["share_pct"]),
@@ -103,14 +110,18 @@ def test_findings_without_a_source_are_left_out(spark, empty):
 
 
 def test_age_quartiles_lie_near_their_ranks(spark, data_dir):
-    people = [row for row in stated_rows(data_dir, "parties_table") if row["gender_code"] in (1, 2) and row["age"] is not None]
+    people = [
+        row for row in stated_rows(data_dir, "parties_table") if row["gender_code"] in (1, 2) and row["age"] is not None
+    ]
     groups = brute_force.grouped(people, "vehicle_category", "gender_code")
     found = queries.approx_age_quantiles(spark, data_dir).collect()
     assert Counter(row[:3] for row in found) == Counter((*key, len(rows)) for key, rows in groups.items())
     for category, gender, count, *quartiles in found:
         ages = sorted(row["age"] for row in groups[category, gender])
         for share, quartile in zip((0.25, 0.5, 0.75), quartiles):
-            assert quartile in [age for rank, age in enumerate(ages, 1) if abs(rank - share * count) <= 0.01 * count + 1]
+            assert quartile in [
+                age for rank, age in enumerate(ages, 1) if abs(rank - share * count) <= 0.01 * count + 1
+            ]
 
 
 def expected_patterns(data_dir: str) -> list[tuple]:
@@ -147,7 +158,9 @@ def test_patterns_over_more_traits_than_one_word_holds(spark, tmp_path):
 def test_reconciliation_classifies_every_item(spark, edge):
     figures = [(2024, "total_accidents", 5), (2024, "injuries", 5), (2024, "deaths_24h", 0), (2023, "injuries", 7)]
     published = literal_table(spark, figures, "year int, item string, amount int")
-    compared = {row[:2]: row[2:] for row in reconcile(Dataset(spark, edge).accidents, published, tolerance_pct=20).collect()}
+    compared = {
+        row[:2]: row[2:] for row in reconcile(Dataset(spark, edge).accidents, published, tolerance_pct=20).collect()
+    }
     assert compared[2024, "total_accidents"] == (5, 5, 0, 0, "equal")
     assert compared[2024, "injuries"] == (4, 5, -1, -20, "within_tolerance")
     assert compared[2024, "deaths_24h"] == (2, 0, 2, None, "differs")

@@ -14,7 +14,9 @@ def accidents(spark, awkward):
     return checkpoint(Dataset(spark, awkward, with_ids=True).accidents)
 
 
-@pytest.mark.parametrize("arguments", [{"month": 0}, {"month": 13}, {"hour": -1}, {"hour": 24}, {"severity": "a1"}, {"hour": "1"}])
+@pytest.mark.parametrize(
+    "arguments", [{"month": 0}, {"month": 13}, {"hour": -1}, {"hour": 24}, {"severity": "a1"}, {"hour": "1"}]
+)
 def test_criteria_out_of_range_are_rejected(arguments):
     with pytest.raises(ValueError, match=next(iter(arguments))):
         Search(**arguments)
@@ -31,7 +33,9 @@ def test_shallow_and_deep_pages_join_without_gap_or_overlap(accidents, awkward,
         return [(row[name] is not None, row[name]) for name in ("date", "hour", "minute", "accident_id")]
 
     monkeypatch.setattr(single, "SHALLOW_PAGE_END", 600)
-    matches = sorted((row for row in stated_rows(awkward, "searchable_accidents") if row["severity"] == "A2"), key=in_time)
+    matches = sorted(
+        (row for row in stated_rows(awkward, "searchable_accidents") if row["severity"] == "A2"), key=in_time
+    )
     pages = [page(accidents, Search(severity="A2"), 300, offset) for offset in range(0, len(matches), 300)]
     assert len(pages) > 2 and {found.total for found in pages} == {len(matches)}
     expected = [{**row, "match_no": number} for number, row in enumerate(matches, 1)]

@@ -3,8 +3,9 @@
 import pytest
 
 from roadrisk.register import code_lists
+from roadrisk.register.loads import Load
 from roadrisk.register.revisions import StoredRegister
-from roadrisk.register.warehouse import Load, OutOfOrderLoadError, TablesNotBuiltError, Warehouse
+from roadrisk.register.warehouse import OutOfOrderLoadError, TablesNotBuiltError, Warehouse
 from roadrisk.session import settings
 from roadrisk.sources import scratch
 from roadrisk.sources.files import Folder
@@ -56,7 +57,9 @@ def test_a_record_that_would_renumber_stored_accidents_is_refused_not_dropped(sp
 
 
 def test_a_rebuild_replaces_everything_and_the_tables_open_for_sql(spark, warehouse):
-    dimensions = {"cause_codes": code_lists.official_causes(spark), "vehicle_codes": code_lists.official_vehicles(spark)}
+    dimensions = {
+        "cause_codes": code_lists.official_causes(spark), "vehicle_codes": code_lists.official_vehicles(spark)
+    }
     warehouse.replace(feed_load(spark, FEED[1:3]), **dimensions)
     warehouse.open().create_views()
     labelled = "SELECT accident_id, category FROM accidents JOIN vehicle_codes ON code = first_vehicle_code"
@@ -78,13 +81,17 @@ def test_revisions_in_any_batches_and_twice_give_the_same_register(spark, awkwar
     revisions = source_rows(awkward, "party_revisions")
     for start in (2, 0, 1, 0):
         revised.apply(frame(spark, "party_revisions", revisions[start::3]))
+    superseded = [folder.removeprefix(f"{tmp_path}/") for folder in revised.table.superseded_folders()]
+    assert superseded == ["changes/version=1", "changes/version=2", "snapshot/version=0"]
     assert_same_rows(rows_of(revised.records()), stated_rows(awkward, "upsert_revisions"))
 
 
 def test_only_a_newer_revision_brings_a_withdrawn_record_back(spark, tmp_path):
     revised = StoredRegister(spark, str(tmp_path))
     revised.create(frame(spark, "party_rows", register(record())))
-    steps = [(revision(5, 1, days=2, is_deleted=True), []), (revision(9, 1, days=1), []), (revision(6, 1, days=2), [(6,)])]
+    steps = [
+        (revision(5, 1, days=2, is_deleted=True), []), (revision(9, 1, days=1), []), (revision(6, 1, days=2), [(6,)])
+    ]
     for change, expected in steps:
         revised.apply(frame(spark, "party_revisions", [change]))
         assert revised.records().select("revision_id").collect() == expected

@@ -9,8 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadrisk.dataset import Dataset
+from roadrisk.register.loads import Load
 from roadrisk.register.revisions import StoredRegister
-from roadrisk.register.warehouse import Load, Warehouse
+from roadrisk.register.warehouse import Warehouse
 from roadrisk.sources.party_csv import check_files
 from roadrisk.sources.upsert_table import UpsertTable
 from roadrisk.streaming.alerts import FatalAlertsJob
@@ -45,7 +46,9 @@ def deliver_with_a_crash(new_job, landing: Path, rows, table: str = "party_feed"
     for number in range(3):
         land(landing, rows[number::3], table)
         if number == 1:
-            with stopping(UpsertTable, "write_changes", after=True), pytest.raises(StreamingQueryException, match="Stop"):
+            with stopping(
+                UpsertTable, "write_changes", after=True
+            ), pytest.raises(StreamingQueryException, match="Stop"):
                 new_job().catch_up(str(landing))
         else:
             new_job().catch_up(str(landing))
@@ -70,7 +73,9 @@ def test_totals_catch_up_with_the_register_after_a_crash_between_them(spark, awk
     register = StoredRegister(spark, f"{folder}/register")
     register.create(Dataset(spark, awkward).records)
     revisions = source_rows(awkward, "party_revisions")
-    totals = deliver_with_a_crash(lambda: ApplyRevisionsJob(spark, folder, register), landing, revisions, "party_revisions")
+    totals = deliver_with_a_crash(
+        lambda: ApplyRevisionsJob(spark, folder, register), landing, revisions, "party_revisions"
+    )
     assert_same_rows(totals, stated_rows(awkward, "stream_apply_revisions"))
     assert_same_rows(rows_of(register.records()), stated_rows(awkward, "upsert_revisions"))
 
@@ -95,7 +100,9 @@ def test_late_accidents_extend_and_unite_bursts(spark, landing, folder):
     def bursts_after(*times):
         land(landing, [sent(len(list(landing.iterdir())) * 10 + n, hour=h, minute=m) for n, (h, m) in enumerate(times)])
         job.catch_up(str(landing))
-        return sorted((f"{row['first_at']:%H:%M}", f"{row['last_at']:%H:%M}", row["accidents"]) for row in rows_of(job.result()))
+        return sorted(
+            (f"{row['first_at']:%H:%M}", f"{row['last_at']:%H:%M}", row["accidents"]) for row in rows_of(job.result())
+        )
 
     assert bursts_after((1, 0), (2, 0), (4, 0), (4, 0), (5, 1)) == [("01:00", "02:00", 2), ("04:00", "04:00", 2)]
     assert bursts_after((3, 0)) == [("01:00", "04:00", 5)]
@@ -111,7 +118,9 @@ def test_a_late_first_party_adopts_orphans_and_splits_an_accident(spark, landing
         job.catch_up(str(landing))
         return sorted(job.result().select("feed_pos", "party_count", "last_feed_pos").collect())
 
-    early = (sent(2, party_seq=2), sent(3), sent(4, party_seq=2), sent(6, party_seq=2), sent(7, delivery_id=2, party_seq=2))
+    early = (
+        sent(2, party_seq=2), sent(3), sent(4, party_seq=2), sent(6, party_seq=2), sent(7, delivery_id=2, party_seq=2)
+    )
     assert accidents_after(*early) == [(3, 3, 6)]
     assert accidents_after(sent(1), sent(5), sent(3)) == [(1, 2, 2), (3, 2, 4), (5, 2, 6)]
 
@@ -128,7 +137,9 @@ def test_ingestion_continues_a_build_and_survives_a_crash_after_a_load(spark, la
     write_csv(landing / "c.csv", record(party_seq=2))
     job.catch_up(str(landing))
 
-    assert sorted(row[:3] for row in job.result().collect()) == [("a.csv", 1, 1), ("b.csv", 1, 1), ("b.csv", 3, 2), ("c.csv", 1, 2)]
+    assert sorted(row[:3] for row in job.result().collect()) == [
+        ("a.csv", 1, 1), ("b.csv", 1, 1), ("b.csv", 3, 2), ("c.csv", 1, 2)
+    ]
     quarantined = sorted(row[:3] for row in warehouse.table("quarantine").collect())
     assert quarantined == [("a.csv", 2, "encoding"), ("b.csv", 2, "encoding")]
 
