@@ -1,6 +1,6 @@
 -- Every field of every record as (name, is it null, is it suspect), counted per year.
 WITH causes AS (SELECT code FROM cause_labels),
-verdicts AS (
+findings AS (
     SELECT roc_year, unnest([
         ('party_seq', party_seq IS NULL, party_seq < 1),
         ('month', month IS NULL, month NOT BETWEEN 1 AND 12),
@@ -26,10 +26,10 @@ verdicts AS (
         ('drinking_code', drinking_code IS NULL, false),
         ('license_code', license_code IS NULL, false),
         ('hit_and_run_code', hit_and_run_code IS NULL, false)
-    ]) AS verdict
+    ]) AS finding
     FROM party_rows
 )
-SELECT roc_year, verdict[1] AS field_name, count(*) AS records, count(*) FILTER (verdict[2]) AS null_values,
-       count(*) FILTER (NOT verdict[2] AND verdict[3]) AS suspect_values
-FROM verdicts
+SELECT roc_year, finding[1] AS field_name, count(*) AS records, count(*) FILTER (finding[2]) AS null_values,
+       count(*) FILTER (NOT finding[2] AND finding[3]) AS suspect_values
+FROM findings
 GROUP BY roc_year, field_name

@@ -1,5 +1,7 @@
 """Party records on their way into the stored tables."""
 
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -7,8 +9,9 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions.classes import IS_FIRST_PARTY
 from roadrisk.functions.measures import aggregates
+from roadrisk.register.cleaning import assign_accident_id
 from roadrisk.schema import PARTY_FIELD_NAMES
-from roadrisk.sources.party_csv import CheckedRecords
+from roadrisk.sources.party_csv import CheckedRecords, with_accident_ids
 from roadrisk.sources.scratch import checkpoint
 
 
@@ -37,18 +40,20 @@ class Extent(NamedTuple):
 class Load(NamedTuple):
     """Party records to store, and the unreadable ones to set aside.
 
-    ``row_pos`` orders the records within the load. Their ``Origin`` columns stay with them in the stored tables, and
-    rise from one load of a ``channel`` to the next.
+    The records' ``Origin`` columns stay with them in the stored tables, and rise from one load of a ``channel`` to the
+    next. ``assign_ids`` adds an ``accident_id`` that counts from the start of the load.
     """
 
     channel: str
     records: DataFrame
+    assign_ids: Callable[[DataFrame], DataFrame]
     quarantine: DataFrame | None = None
 
     @classmethod
     def of_files(cls, checked: CheckedRecords) -> "Load":
         origin = {"file_name": "source", "record_no": "source_pos"}
-        return cls("files", checked.accepted.withColumnsRenamed(origin), checked.rejected.withColumnsRenamed(origin))
+        accepted, rejected = checked.accepted.withColumnsRenamed(origin), checked.rejected.withColumnsRenamed(origin)
+        return cls("files", accepted, with_accident_ids, rejected)
 
     @classmethod
     def of_register(cls, party_rows: DataFrame) -> "Load":
@@ -62,12 +67,12 @@ class Load(NamedTuple):
 
     @classmethod
     def _of_table(cls, name: str, records: DataFrame, position: str) -> "Load":
-        placed = (f"{position} AS row_pos", f"'{name}' AS source", f"{position} AS source_pos")
-        return cls(name, records.selectExpr(*placed, *PARTY_FIELD_NAMES))
+        placed = records.selectExpr(f"'{name}' AS source", f"{position} AS source_pos", *PARTY_FIELD_NAMES)
+        return cls(name, placed, partial(assign_accident_id, position="source_pos"))
 
     def where(self, condition: Column) -> "Load":
         quarantine = None if self.quarantine is None else self.quarantine.where(condition)
-        return Load(self.channel, self.records.where(condition), quarantine)
+        return self._replace(records=self.records.where(condition), quarantine=quarantine)
 
     def origins(self) -> DataFrame:
         """Where every record came from, quarantined ones included, and whether it opens an accident."""

@@ -7,6 +7,7 @@ from roadrisk.dataset import Dataset
 from roadrisk.register import revisions, tables
 from roadrisk.register.loads import Load
 from roadrisk.register.warehouse import Warehouse
+from roadrisk.schema import PARTY_FIELD_NAMES
 from roadrisk.sources import party_csv
 from roadrisk.sources.parquet import write_table
 from roadrisk.sources.scratch import scratch_folder
@@ -14,7 +15,8 @@ from roadrisk.sources.scratch import scratch_folder
 
 def read_party_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the published files, with their places in them."""
-    return party_csv.check_files(spark, Dataset(spark, data_dir).raw_files).accepted.drop("row_pos")
+    accepted = party_csv.check_files(spark, Dataset(spark, data_dir).raw_files).accepted
+    return accepted.selectExpr("file_name", "record_no", *PARTY_FIELD_NAMES)
 
 
 def validate_party_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,4 +65,4 @@ def with_vehicle_label(rows: DataFrame, vehicle_codes: DataFrame, code: str = "v
 
 def with_party_count(accidents: DataFrame, parties: DataFrame) -> DataFrame:
     """Add each accident's ``party_count``, the first party included."""
-    return accidents.join(count_by(parties, "accident_id", into="party_count"), "accident_id")
+    return accidents.join(count_by(parties, "accident_id", into="party_count"), "accident_id", "left")

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.register.cleaning import assign_accident_id, clean_parties
+from roadrisk.register.cleaning import clean_parties
 from roadrisk.register.loads import Extent, Load, Origin
 from roadrisk.register.tables import Tables, accidents_table, parties_table
 from roadrisk.session import run_together
@@ -136,7 +136,7 @@ class Warehouse:
 
 
 def _fact_tables(load: Load, stored_accidents: int) -> dict[str, DataFrame]:
-    keyed = assign_accident_id(load.records).withColumn("accident_id", F.expr(f"accident_id + {stored_accidents}"))
+    keyed = load.assign_ids(load.records).withColumn("accident_id", F.expr(f"accident_id + {stored_accidents}"))
     cleaned, keys = clean_parties(keyed), ["accident_id", *Origin._fields]
     facts = {"accidents": accidents_table(cleaned, keys), "parties": parties_table(cleaned, keys)}
     return facts if load.quarantine is None else facts | {"quarantine": load.quarantine}

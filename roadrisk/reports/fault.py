@@ -21,7 +21,7 @@ _GROUP_OF = {category: number for number, group in _GROUPS.items() for category
 
 def fault_ratios(parties: DataFrame) -> DataFrame:
     """Parties at fault and blameless ones per vehicle group and age band. A ``fault_ratio`` of 1 is average."""
-    judged = parties.where("accident_id > 0").withColumns(
+    profiled = parties.where("accident_id > 0").withColumns(
         {
             "is_blameless": F.col("cause_code_individual").isin(*codes.NO_CAUSE_FOUND),
             "vehicle": lookup("vehicle_category", _GROUP_OF),
@@ -35,7 +35,7 @@ def fault_ratios(parties: DataFrame) -> DataFrame:
     }
     both_sides = ", ".join(f"'{side}', {side}_vehicle, {side}_band" for side in _SIDES)
     return (
-        judged.groupBy("accident_id")
+        profiled.groupBy("accident_id")
         .agg(*aggregates(is_clear="count(1) = 2 AND any(is_blameless) AND any(NOT is_blameless)", **traits))
         .where("is_clear")
         .selectExpr(f"stack(2, {both_sides}) AS (side, vehicle, band)")

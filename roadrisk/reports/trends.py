@@ -25,7 +25,7 @@ def unusual_days(accidents: DataFrame, weeks: int = 8, min_score: float = 3.0, m
     """The days on which a district had far more accidents than ``usual``, the mean of that weekday in the weeks before.
 
     ``score`` is the excess in standard deviations of a Poisson count, allowing for the uncertainty of the mean. Days
-    without accidents count as 0, and a district's first ``weeks`` have no basis for comparison and are not judged.
+    without accidents count as 0, and a district's first ``weeks`` have no basis for comparison and are left out.
     """
     same_weekday = "PARTITION BY district, weekday ORDER BY day_no"
     earlier = f"sum(accidents) OVER ({same_weekday} RANGE BETWEEN {7 * weeks:d} PRECEDING AND 1 PRECEDING)"

@@ -29,8 +29,8 @@ def answer_requests(accidents: DataFrame, requests: DataFrame, sortable: int = S
 
     An empty page gives one row with match number 0. So does an invalid request, whose total is null.
     """
-    judged = requests.selectExpr("*", f"{IS_VALID} AS is_valid")
-    searches = judged.where("is_valid").selectExpr(
+    checked = requests.selectExpr("*", f"{IS_VALID} AS is_valid")
+    searches = checked.where("is_valid").selectExpr(
         "request_id",
         *(f"{name} AS wanted_{name}" for name in CRITERIA),
         "coalesce(page_offset, 0L) AS page_start",
@@ -56,7 +56,7 @@ def answer_requests(accidents: DataFrame, requests: DataFrame, sortable: int = S
         .select("request_id", "match_no", "accident_id")
     )
     return (
-        judged.join(dates.rows.where("skipped = 0").select("request_id", "total"), "request_id", "left")
+        checked.join(dates.rows.where("skipped = 0").select("request_id", "total"), "request_id", "left")
         .join(items, "request_id", "left")
         .selectExpr(
             "request_id",

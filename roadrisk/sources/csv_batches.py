@@ -1,6 +1,6 @@
 """Turning an Arrow batch of raw CSV lines into typed party fields.
 
-Spark's CSV source binds columns by position across files and repairs bad bytes and quotes silently, so it cannot judge
+Spark's CSV source binds columns by position across files and repairs bad bytes and quotes silently, so it cannot check
 a record. Built-in string expressions can, but took four times as long as these column-wise Arrow kernels.
 """
 
@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from roadrisk.codes import MINGUO_OFFSET
 from roadrisk.schema import PARTY_FIELDS
 
 ENCODING = "cp950"
@@ -42,6 +43,7 @@ def parse_lines(lines: pa.Array, headers: pa.Array) -> dict[str, pa.Array]:
         "encoding": undecodable,
         "shape": _nulls(fields) | (widths > header_width),
         "number": bad_number,
+        "date": _impossible_dates(columns["roc_year"], columns["month"], columns["day"]),
     }
     return {"reason": pc.case_when(pc.make_struct(*faults.values()), *faults), **columns}
 
@@ -96,5 +98,15 @@ def _whole_number(text: str, limits: np.iinfo) -> int | None:
     return value if match and limits.min <= (value := int(match[1] + match[2])) <= limits.max else None
 
 
+def _impossible_dates(*parts: pa.Array) -> np.ndarray:
+    """Where a Minguo year, a month and a day are all given but form no date in the years 1 to 9999."""
+    roc_year, month, day = (part.fill_null(0).to_numpy().astype("int64") for part in parts)
+    year = roc_year + MINGUO_OFFSET
+    start = np.datetime64("0000-01") + (12 * year + month - 1)
+    days = ((start + 1).astype("datetime64[D]") - start).astype("int64")
+    exists = (1 <= year) & (year <= 9999) & (1 <= month) & (month <= 12) & (1 <= day) & (day <= days)
+    return ~exists & ~np.any([_nulls(part) for part in parts], axis=0)
+
+
 def _nulls(values: pa.Array) -> np.ndarray:
     return values.is_null().to_numpy(zero_copy_only=False)

@@ -8,13 +8,14 @@ from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadrisk.functions.dates import gregorian_date
+from roadrisk.functions.classes import IS_FIRST_PARTY
 from roadrisk.functions.measures import aggregates
-from roadrisk.schema import PARTY_FIELD_NAMES, PARTY_RECORD
+from roadrisk.schema import PARTY_RECORD
 from roadrisk.session import settings
 from roadrisk.sources.csv_batches import parse_lines
 from roadrisk.sources.files import Folder
@@ -24,7 +25,10 @@ from roadrisk.sources.scratch import measure, scratch_folder
 # What Spark calls the partition folder of an empty text.
 _NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 _SCAN_PARALLELISM = "spark.sql.files.minPartitionNum"
-_PLACED_LINE = {"row_pos": "bigint", "file_name": "string", "record_no": "bigint", "line_bytes": "binary"}
+_PARSED = (
+    "file_name string, record_no bigint, split_no int, opened_in_task bigint, line_bytes binary, reason string, "
+    + PARTY_RECORD
+)
 
 
 class RejectedRecordsError(ValueError):
@@ -34,14 +38,15 @@ class RejectedRecordsError(ValueError):
 class CheckedRecords(NamedTuple):
     """Every record of some files, parsed once and either accepted or rejected.
 
-    ``record_no`` counts a file's records from 1, rejected ones included, and ``row_pos`` orders them across files.
+    ``record_no`` counts a file's records from 1, rejected ones included. ``split_no`` and ``opened_in_task`` are
+    for ``with_accident_ids``.
     """
 
     rows: DataFrame
 
     @property
     def accepted(self) -> DataFrame:
-        return self.rows.where("reason IS NULL").selectExpr("row_pos", "file_name", "record_no", *PARTY_FIELD_NAMES)
+        return self.rows.where("reason IS NULL").drop("reason", "line_bytes")
 
     @property
     def rejected(self) -> DataFrame:
@@ -64,7 +69,7 @@ class CheckedRecords(NamedTuple):
 
 
 def check_files(spark: SparkSession, path: str, strict: bool = False, work_folder: str | None = None) -> CheckedRecords:
-    """Parse and judge the file or folder of files at ``path``. With ``strict``, any rejected record is an error."""
+    """Parse and check the file or folder of files at ``path``. With ``strict``, any rejected record is an error."""
     text = spark.read.text(path, recursiveFileLookup=True) if Folder(spark, path).exists() else None
     if text is None or not text.inputFiles():
         raise FileNotFoundError(f"No raw party files at {path}")
@@ -82,7 +87,7 @@ def located_lines(text: DataFrame) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, work_folder: str | None = None) -> CheckedRecords:
-    """Parse and judge whole files, given as ``located_lines`` in the order in which they were scanned.
+    """Parse and check whole files, given as ``located_lines`` in the order in which they were scanned.
 
     The parsed records are kept in ``work_folder``, by default a new scratch folder, and last as long as it does.
     """
@@ -90,8 +95,8 @@ def check_lines(lines: DataFrame, work_folder: str | None = None) -> CheckedReco
     # The files are scanned twice, and both scans must cut the same splits even if executors come or go in between.
     parallelism = spark.conf.get(_SCAN_PARALLELISM, None) or str(spark.sparkContext.defaultParallelism)
     with settings(spark, {_SCAN_PARALLELISM: parallelism}):
-        judged = _judge(_number(lines))
-        return CheckedRecords(write_table(judged, work_folder or scratch_folder(spark, "csv"), "records"))
+        parsed = _number(lines).mapInArrow(_parse, _PARSED)
+        return CheckedRecords(write_table(parsed, work_folder or scratch_folder(spark, "csv"), "records"))
 
 
 def restore_files(archived_lines: DataFrame, folder: Folder) -> list[str]:
@@ -110,30 +115,47 @@ def restore_files(archived_lines: DataFrame, folder: Folder) -> list[str]:
     return sorted(folder.glob("file_name=*"), key=lambda entry: unquote(entry.removesuffix(_NO_NAME)))
 
 
+def with_accident_ids(accepted: DataFrame) -> DataFrame:
+    """Add ``accident_id`` to accepted records, or to those from some record on, without shuffling them.
+
+    The task that parsed a split has counted its first parties in order already. All that is missing is one offset for
+    each split, so that its count goes on from where the split before it ends.
+    """
+    offset = "sum(opened) OVER (ORDER BY split_no ROWS UNBOUNDED PRECEDING) - counted_to"
+    offsets = (
+        accepted.groupBy("split_no")
+        .agg(*aggregates(opened=f"count_if({IS_FIRST_PARTY})", counted_to="max(opened_in_task)"))
+        .selectExpr("split_no", f"{offset} AS offset")
+    )
+    keyed = accepted.join(measure(offsets).for_join(), "split_no")
+    return keyed.selectExpr(*accepted.columns, "offset + opened_in_task AS accident_id")
+
+
 def _number(lines: DataFrame) -> DataFrame:
-    """Give each record its file's name and header line, and its numbers within the file and across files.
+    """Give each record its file's name and header line, its number in the file and the number of its split.
 
     A scan numbers the lines of a split consecutively, so one summary row per split is enough to place every line.
     """
     scanned = lines.where("length(line_bytes) > 0").selectExpr("*", "monotonically_increasing_id() AS scan_no")
-    splits = scanned.groupBy("path", "split_start").agg(
-        *aggregates(lines="count(1)", first_scan_no="min(scan_no)", first_line="min_by(line_bytes, scan_no)")
-    )
-    in_order = "ORDER BY file_name, path, split_start ROWS UNBOUNDED PRECEDING"
-    placed = splits.selectExpr("*", f"{_file_name('path')} AS file_name").selectExpr(
-        "path",
-        "split_start",
-        "file_name",
-        f"sum(lines) OVER ({in_order}) - lines - first_scan_no AS row_shift",
-        f"sum(lines) OVER (PARTITION BY file_name {in_order}) - lines - first_scan_no AS record_shift",
-        f"first(first_line) OVER (PARTITION BY file_name {in_order}) AS header",
+    in_file = "PARTITION BY file_name ORDER BY split_no ROWS UNBOUNDED PRECEDING"
+    splits = measure(
+        scanned.groupBy("path", "split_start")
+        .agg(*aggregates(lines="count(1)", first_scan_no="min(scan_no)", first_line="min_by(line_bytes, scan_no)"))
+        .selectExpr("*", f"{_file_name('path')} AS file_name")
+        .selectExpr("*", "row_number() OVER (ORDER BY file_name, length(path), path, split_start) AS split_no")
+        .selectExpr(
+            "* EXCEPT (lines, first_scan_no, first_line)",
+            f"sum(lines) OVER ({in_file}) - lines - first_scan_no AS shift",
+            f"first(first_line) OVER ({in_file}) AS header",
+        )
     )
-    return (
-        scanned.join(measure(placed).for_join(), ["path", "split_start"])
-        .selectExpr("*", "scan_no + row_shift AS row_pos", "scan_no + record_shift AS record_no")
+    records = (
+        scanned.join(splits.for_join(), ["path", "split_start"])
+        .selectExpr("file_name", "scan_no + shift AS record_no", "split_no", "line_bytes", "header")
         .where("record_no > 0")
-        .selectExpr(*_PLACED_LINE, "header")
     )
+    # A broadcast leaves the lines as they were read. A shuffle keeps a split's lines together, but not in order.
+    return records if splits.is_small else records.sortWithinPartitions("split_no", "record_no")
 
 
 def _file_name(path: str) -> str:
@@ -148,16 +170,19 @@ def _file_name(path: str) -> str:
     return f"IF(startswith({folder}, 'file_name='), {parted_file}, {whole_file})"
 
 
-def _judge(records: DataFrame) -> DataFrame:
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parsed = parse_lines(batch["line_bytes"], batch["header"])
-            yield pa.record_batch({name: batch[name] for name in _PLACED_LINE} | parsed)
-
-    schema = ", ".join([*(f"{name} {kind}" for name, kind in _PLACED_LINE.items()), "reason string", PARTY_RECORD])
-    is_impossible = F.expr("roc_year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL") & gregorian_date().isNull()
-    return (
-        records.mapInArrow(parse, schema)
-        .withColumn("reason", F.coalesce("reason", F.when(is_impossible, "date")))
-        .withColumn("line_bytes", F.expr("IF(reason IS NULL, NULL, line_bytes)"))
-    )
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parse a task's lines, keep the bytes of the rejected ones, and count the accepted first parties on the way."""
+    opened = 0
+    for batch in batches:
+        parsed = parse_lines(batch["line_bytes"], batch["header"])
+        is_accepted = parsed["reason"].is_null()
+        opens = np.array(pc.and_(is_accepted, pc.equal(parsed["party_seq"], 1)).fill_null(False))
+        yield pa.record_batch(
+            {
+                **{name: batch[name] for name in ("file_name", "record_no", "split_no")},
+                "opened_in_task": opened + np.cumsum(opens),
+                "line_bytes": pc.if_else(is_accepted, None, batch["line_bytes"]),
+                **parsed,
+            }
+        )
+        opened += opens.sum()

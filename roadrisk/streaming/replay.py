@@ -5,9 +5,11 @@ the second run resumes from its checkpoint as it would after an outage.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from roadrisk.session import run_together
 from roadrisk.sources.files import Folder
 from roadrisk.sources.party_csv import restore_files
 from roadrisk.sources.scratch import scratch_folder
@@ -17,9 +19,13 @@ from roadrisk.streaming.job import StreamJob
 def replay_rows(job: StreamJob, archive: DataFrame, arrival_time: str) -> DataFrame:
     """Deliver all rows of a table, cut at their median ``arrival_time``, and return the job's result."""
     waiting = Folder(job.spark, scratch_folder(job.spark, "replay"))
-    median = archive.selectExpr(f"approx_percentile({arrival_time}, 0.5, 100)").scalar()
-    archive.withColumn("is_later", archive[arrival_time] > median).write.partitionBy("is_later").parquet(waiting.path)
-    return _deliver(job, waiting, waiting.glob("is_later=*"))
+    median = archive.selectExpr(f"coalesce(approx_percentile(unix_micros({arrival_time}), 0.5, 100), 0)").first()[0]
+    waves = {
+        "earlier": archive.where(f"{arrival_time} <= timestamp_micros({median})"),
+        "later": archive.where(f"{arrival_time} > timestamp_micros({median})"),
+    }
+    run_together(job.spark, (partial(rows.write.parquet, waiting / name) for name, rows in waves.items()))
+    return _deliver(job, waiting, list(waves))
 
 
 def replay_files(job: StreamJob, archived_lines: DataFrame) -> DataFrame:

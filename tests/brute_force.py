@@ -36,7 +36,7 @@ def split_line(text: str) -> list[str] | None:
     return None if state == "quoted" else fields
 
 
-def judge_line(header: bytes, line: bytes) -> Row | str:
+def check_line(header: bytes, line: bytes) -> Row | str:
     """The typed record, or the reason to reject it."""
     try:
         names = split_line(header.decode("cp950")) or []
@@ -71,17 +71,17 @@ def judge_line(header: bytes, line: bytes) -> Row | str:
     return values
 
 
-def judge_files(archived_lines: list[Row]) -> tuple[list[Row], list[Row]]:
+def check_archive(archived_lines: list[Row]) -> tuple[list[Row], list[Row]]:
     """The accepted and the rejected records, in the order of the files."""
     accepted, rejected = [], []
     for name, rows in sorted(grouped(archived_lines, "file_name").items()):
         lines = [row["line_bytes"] for row in sorted(rows, key=lambda row: row["line_id"]) if row["line_bytes"]]
         for number, line in enumerate(lines[1:], 1):
-            place, verdict = {"file_name": name, "record_no": number}, judge_line(lines[0], line)
-            if isinstance(verdict, str):
-                rejected.append({**place, "reason": verdict})
+            place, outcome = {"file_name": name, "record_no": number}, check_line(lines[0], line)
+            if isinstance(outcome, str):
+                rejected.append({**place, "reason": outcome})
             else:
-                accepted.append({**place, **verdict})
+                accepted.append({**place, **outcome})
     return accepted, rejected
 
 

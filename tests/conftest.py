@@ -1,6 +1,7 @@
 import pytest
 
 from roadrisk.session import create_session
+from roadrisk.sources import scratch
 from tests import made_up
 from tests.support import sample_dir
 
@@ -39,3 +40,10 @@ def empty(tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["sample", "awkward"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch) -> None:
+    """Lookup tables on either side of the broadcast limit."""
+    if request.param == "shuffled":
+        monkeypatch.setattr(scratch, "BROADCAST_ROW_LIMIT", 0)

@@ -1,6 +1,7 @@
 """Every query that has a plain SQL statement gives that statement's result."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -23,8 +24,23 @@ def is_ordered(name: str) -> bool:
     return listed and not name.startswith("stream_")
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The selected cases' actual and stated rows. They are tiny and mostly wait on planning, so several run at once."""
+
+    def outcome(name: str, data_dir: str):
+        return rows_of(QUERIES[name](spark.newSession(), data_dir)), stated_rows(data_dir, name)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(outcome, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_gives_the_stated_result(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(rows_of(QUERIES[name](spark, data_dir)), stated_rows(data_dir, name), ordered=is_ordered(name))
+def test_query_gives_the_stated_result(outcomes, name, tables):
+    assert_same_rows(*outcomes[name, tables].result(), ordered=is_ordered(name))

@@ -28,7 +28,7 @@ from tests.support import assert_same_rows, rows_of, source_rows, stated_rows
 
 def as_register(data_dir: str, folder: Path) -> tuple[str, list]:
     """Source tables whose register holds the accepted records of the archived files; and those records."""
-    accepted, _ = brute_force.judge_files(source_rows(data_dir, "csv_lines"))
+    accepted, _ = brute_force.check_archive(source_rows(data_dir, "csv_lines"))
     labels = {name: source_rows(data_dir, name) for name in ("cause_labels", "vehicle_labels")}
     party_rows = [{**row, "row_pos": position} for position, row in enumerate(accepted)]
     return write_dataset(folder, party_rows=party_rows, **labels), accepted

@@ -12,7 +12,6 @@ from roadrisk.operators.bitmaps import having_key_in, with_run_numbers
 from roadrisk.operators.components import connected_components
 from roadrisk.operators.itemsets import frequent_itemsets
 from roadrisk.operators.running import with_preceding
-from roadrisk.sources import scratch
 from roadrisk.sources.literals import literal_table
 from tests import brute_force
 from tests.support import rows_of
@@ -20,12 +19,6 @@ from tests.support import rows_of
 POSITIONS = st.one_of(st.integers(-130, 130), st.integers(-(2**63), 2**63 - 1))
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
-def either_join(request, monkeypatch):
-    if request.param == "shuffled":
-        monkeypatch.setattr(scratch, "BROADCAST_ROW_LIMIT", 0)
-
-
 def scattered_positions(rng: random.Random) -> list[int]:
     starts = [-(2**63), -70, 2**22 - 40, 2**40, 2**63 - 200]
     return [start + step for start in starts for step in range(200) if rng.random() < 0.7]

@@ -1,5 +1,7 @@
 """Reading the published files. The damaged lines here are made up."""
 
+from itertools import accumulate, product
+
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -10,9 +12,9 @@ from roadrisk.register import queries
 from roadrisk.schema import PARTY_FIELD_NAMES
 from roadrisk.session import settings
 from roadrisk.sources.csv_batches import parse_lines
-from roadrisk.sources.party_csv import RejectedRecordsError, check_files
+from roadrisk.sources.party_csv import RejectedRecordsError, check_files, with_accident_ids
 from tests import brute_force
-from tests.made_up import HEADERS, csv_line, record, write_csv
+from tests.made_up import HEADERS, INT_MAX, csv_line, record, write_csv
 from tests.support import assert_same_rows, rows_of, source_rows
 
 PIECES = [
@@ -21,30 +23,43 @@ PIECES = [
 
 
 def test_every_archived_record_is_accepted_or_rejected_as_by_hand(spark, data_dir):
-    accepted, rejected = brute_force.judge_files(source_rows(data_dir, "csv_lines"))
+    accepted, rejected = brute_force.check_archive(source_rows(data_dir, "csv_lines"))
     assert_same_rows(rows_of(queries.read_party_csv(spark, data_dir)), accepted)
     assert_same_rows(rows_of(queries.validate_party_csv(spark, data_dir)), rejected)
 
 
 @hypothesis_settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(PIECES), min_size=1, max_size=12).map(b"".join), min_size=1, max_size=20))
-def test_a_batch_of_arbitrary_lines_is_judged_as_each_line_alone(lines):
+def test_a_batch_of_arbitrary_lines_is_parsed_as_each_line_alone(lines):
     header = csv_line(HEADERS, ["location", "district", "lon", "age", *PARTY_FIELD_NAMES])
     parsed = pa.table(parse_lines(pa.array(lines), pa.array([header] * len(lines)))).to_pylist()
-    assert [row.pop("reason") or row for row in parsed] == [brute_force.judge_line(header, line) for line in lines]
+    assert [row.pop("reason") or row for row in parsed] == [brute_force.check_line(header, line) for line in lines]
 
 
 @pytest.mark.parametrize("split_bytes", [700, 4096, 2**27])
-def test_order_survives_any_division_into_splits(spark, tmp_path, split_bytes):
-    write_csv(tmp_path / "b.csv", *(record(age=age) for age in range(100, 150)))
-    write_csv(tmp_path / "a +%41.csv", b"", *(record(age=age) for age in range(100)), b"")
-    with settings(
-        spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.openCostInBytes": "0"}
-    ):
-        records = rows_of(check_files(spark, str(tmp_path)).accepted.orderBy("row_pos"))
-    assert [row["age"] for row in records] == list(range(150))
-    assert [row["record_no"] for row in records] == [*range(1, 101), *range(1, 51)]
-    assert records[0]["file_name"] == "a +%41.csv"
+def test_order_and_ids_survive_any_division_into_splits(spark, tmp_path, split_bytes, either_join):
+    records = [record(age=age, party_seq=1 if age % 11 == 3 else 2) for age in range(150)]
+    write_csv(tmp_path / "b.csv", record(month=2, day=30), *records[100:])
+    write_csv(tmp_path / "a +%41.csv", b"", *records[:100], b"")
+    tiny = {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "1000",
+    }
+    with settings(spark, tiny):
+        found = rows_of(with_accident_ids(check_files(spark, str(tmp_path)).accepted).orderBy("age"))
+    assert [row["record_no"] for row in found] == [*range(1, 101), *range(2, 52)]
+    assert [row["accident_id"] for row in found] == list(accumulate(row["party_seq"] == 1 for row in records))
+    assert found[0]["file_name"] == "a +%41.csv"
+
+
+def test_the_loader_rejects_exactly_the_dates_that_the_calendar_lacks():
+    years = [-1911, -1910, -11, 89, 112, 113, 8088, 8089, INT_MAX, -INT_MAX, None]
+    days = product(years, [0, 1, 2, 4, 12, 13, INT_MAX, None], [0, 1, 28, 29, 30, 31, 32, None])
+    lines, header = [csv_line(record(roc_year=y, month=m, day=d)) for y, m, d in days], csv_line(HEADERS)
+    reasons = parse_lines(pa.array(lines), pa.array([header] * len(lines)))["reason"].to_pylist()
+    assert reasons == ["date" if brute_force.check_line(header, line) == "date" else None for line in lines]
 
 
 def test_a_single_file_keeps_characters_that_other_big5_variants_lose(spark, tmp_path):
