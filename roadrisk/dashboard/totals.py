@@ -48,14 +48,19 @@ def dashboard_cube(labelled: DataFrame) -> DataFrame:
     return totals.selectExpr("rolled_up", *FILTER_COLUMNS, *_OF_CELLS)
 
 
+def kpis_from_cube(cube: DataFrame, chosen: AccidentFilter) -> DataFrame:
+    """One row: a filter's accidents and casualties, from a stored ``dashboard_cube`` alone."""
+    return _with_rate(chosen.apply(cube.where("rolled_up = 0")).agg(*aggregates(**_OF_CELLS)))
+
+
 def _cells(labelled: DataFrame) -> DataFrame:
     return labelled.groupBy(*FILTER_COLUMNS).agg(*aggregates(**_OF_ACCIDENTS))
 
 
+def _with_rate(totals: DataFrame) -> DataFrame:
+    rate = F.coalesce(rounded_ratio("deaths + injuries", "accidents"), F.lit(0.0))
+    return totals.withColumn("casualties_per_accident", rate)
+
+
 def _headline(totals: DataFrame, accidents: DataFrame) -> DataFrame:
-    return totals.withColumns(
-        {
-            "casualties_per_accident": F.coalesce(rounded_ratio("deaths + injuries", "accidents"), F.lit(0.0)),
-            "all_accidents": accidents.selectExpr("count(1)").scalar(),
-        }
-    )
+    return _with_rate(totals).withColumn("all_accidents", accidents.selectExpr("count(1)").scalar())

@@ -141,14 +141,18 @@ def _number(lines: DataFrame) -> DataFrame:
     splits = measure(
         scanned.groupBy("path", "split_start")
         .agg(*aggregates(lines="count(1)", first_scan_no="min(scan_no)", first_line="min_by(line_bytes, scan_no)"))
-        .selectExpr("*", f"{_file_name('path')} AS file_name")
+        .selectExpr("*", f"{_file_name('path')} AS file_name", "regexp_replace(path, '[^/]*$', '') AS folder")
         .selectExpr("*", "row_number() OVER (ORDER BY file_name, length(path), path, split_start) AS split_no")
         .selectExpr(
-            "* EXCEPT (lines, first_scan_no, first_line)",
+            "* EXCEPT (lines, first_scan_no, first_line, folder)",
             f"sum(lines) OVER ({in_file}) - lines - first_scan_no AS shift",
             f"first(first_line) OVER ({in_file}) AS header",
-        )
+            f"folder != first(folder) OVER ({in_file}) AS is_namesake",
+        ),
+        namesake="min(IF(is_namesake, file_name, NULL))",
     )
+    if name := splits.figures["namesake"]:
+        raise ValueError(f"Two raw files are called {name}; names must differ, since they give the files' order")
     records = (
         scanned.join(splits.for_join(), ["path", "split_start"])
         .selectExpr("file_name", "scan_no + shift AS record_no", "split_no", "line_bytes", "header")

@@ -1,6 +1,9 @@
 """A keyed Parquet table for jobs that change a few rows of a large result at a time."""
 
+import math
+import re
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,16 +14,35 @@ from roadrisk.sources.literals import literal_table
 
 Selection = Callable[[DataFrame], DataFrame]
 
+# The span of a folder that holds the whole table.
+_SNAPSHOT = 0
+
+
+class _Part(NamedTuple):
+    """A folder with the rows changed by the ``span`` versions up to ``version``."""
+
+    version: int
+    span: int
+
+    @property
+    def name(self) -> str:
+        return f"version={self.version}/span={self.span}"
+
+    @property
+    def builds_on(self) -> float:
+        return -math.inf if self.span == _SNAPSHOT else self.version - self.span
+
 
 class UpsertTable:
-    """A snapshot plus numbered folders of changed rows; a key's row in the highest version is its current one.
+    """Numbered folders of changed rows on top of an optional snapshot. A key's latest row is its current one.
 
     Writing a version costs only its own rows. A version counts once Spark has marked its folder complete, and writing
-    it again replaces it, so a batch that is repeated after a stop leaves the same table. Every ``compact_every``
-    versions the changes are folded into a new snapshot, which keeps reads cheap. Nothing is ever deleted.
+    it again replaces it, so a batch that is repeated after a stop leaves the same table. To keep reads cheap, every
+    ``compact_every`` versions are merged into one folder, as many of those into one, and so on; the snapshot is never
+    rewritten. Nothing is ever deleted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 32):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 16):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
@@ -28,65 +50,68 @@ class UpsertTable:
         self.compact_every = compact_every
 
     def last_version(self) -> int | None:
-        return max((version for _, version in self._complete()), default=None)
+        return max((part.version for part in self._parts()), default=None)
 
     def write_snapshot(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table as of ``version``."""
-        self._write(rows, "snapshot", version)
+        self._write(rows, _Part(version, _SNAPSHOT))
 
     def write_changes(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``, of which there is one per key."""
-        self._write(rows, "changes", version)
-        _, pending = self._plan(version)
-        if len(pending) >= self.compact_every:
-            self.write_snapshot(self.read(version), version)
+        self._write(rows, _Part(version, 1))
+        span = 1
+        while version > 0 and version % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        if span > 1:
+            due = [part for part in self._needed(version) if part.span != _SNAPSHOT and part.version > version - span]
+            if len(due) > 1:
+                self._write(self._latest(due), _Part(version, span))
 
     def changes(self, version: int) -> DataFrame:
-        return self._open("changes", version)
+        return self._latest([_Part(version, 1)])
 
-    def read(self, as_of: int | None = None, select: Selection = lambda rows: rows) -> DataFrame:
+    def read(self, as_of: float = math.inf, select: Selection = lambda rows: rows) -> DataFrame:
         """The current rows, or those that were current at version ``as_of``.
 
         ``select`` narrows the stored rows before their versions are resolved, which lets Spark skip files. If it keeps
         one version of a key it must keep all later ones.
         """
-        snapshot, pending = self._plan(as_of)
-        base = None if snapshot is None else select(self._open("snapshot", snapshot))
-        if not pending:
-            return literal_table(self.spark, [], self.schema) if base is None else base
-        paths = [self._path("changes", version) for version in pending]
-        stored = self.spark.read.schema(f"{self.schema}, version bigint").option("basePath", self.folder / "changes")
-        changed = select(stored.parquet(*paths))
-        if len(pending) > 1:
-            changed = top_per_group(changed, 1, self.keys, "version DESC", rank="_age")
-        changed = changed.drop("version", "_age")
-        if base is None:
-            return changed
+        parts = self._needed(as_of)
+        if not parts:
+            return literal_table(self.spark, [], self.schema)
+        if len(parts) == 1 or parts[-1].span != _SNAPSHOT:
+            return self._latest(parts, select)
+        # An anti-join spares the snapshot a shuffle as long as the changed keys fit a broadcast.
+        changed, snapshot = self._latest(parts[:-1], select), self._latest(parts[-1:], select)
         same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self.keys))
-        return base.alias("old").join(changed.alias("new"), same_key, "left_anti").unionByName(changed)
+        return snapshot.alias("old").join(changed.alias("new"), same_key, "left_anti").unionByName(changed)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the last version nor a repeat of its batch needs, so that they can be deleted."""
-        last = self.last_version()
-        needed, _ = self._plan(None if last is None else last - 1)
-        return [self._path(kind, version) for kind, version in self._complete() if version < (needed or 0)]
-
-    def _path(self, kind: str, version: int) -> str:
-        return self.folder / f"{kind}/version={version}"
-
-    def _complete(self) -> list[tuple[str, int]]:
-        markers = (marker.split("/") for marker in self.folder.glob("*/version=*/_SUCCESS"))
-        return [(kind, int(version.removeprefix("version="))) for kind, version, _ in markers]
-
-    def _plan(self, as_of: int | None) -> tuple[int | None, list[int]]:
-        """The latest snapshot up to ``as_of``, and the versions of the changes that followed it."""
-        visible = [(kind, version) for kind, version in self._complete() if as_of is None or version <= as_of]
-        snapshot = max((version for kind, version in visible if kind == "snapshot"), default=None)
-        return snapshot, sorted(version for _, version in visible if snapshot is None or version > snapshot)
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        last = self.last_version() or 0
+        needed = self._needed(last - 1)
+        return [self.folder / part.name for part in self._parts() if part.version < last and part not in needed]
+
+    def _parts(self) -> list[_Part]:
+        markers = self.folder.glob("version=*/span=*/_SUCCESS")
+        return sorted(_Part(*map(int, re.findall(r"\d+", marker))) for marker in markers)
+
+    def _needed(self, as_of: float) -> list[_Part]:
+        """The fewest folders that make up the table as of a version, latest first."""
+        needed = []
+        for part in sorted(self._parts(), key=lambda part: (-part.version, part.builds_on)):
+            if part.version <= as_of:
+                needed.append(part)
+                as_of = part.builds_on
+        return needed
+
+    def _latest(self, parts: Sequence[_Part], select: Selection = lambda rows: rows) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, version bigint, span bigint")
+        rows = select(reader.option("basePath", self.folder.path).parquet(*(self.folder / part.name for part in parts)))
+        if len(parts) > 1:
+            rows = top_per_group(rows, 1, self.keys, "version DESC", rank="_age")
+        return rows.drop("version", "span", "_age")
+
+    def _write(self, rows: DataFrame, part: _Part) -> None:
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._path(kind, version))
-
-    def _open(self, kind: str, version: int) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._path(kind, version))
+        writer.parquet(self.folder / part.name)

@@ -11,8 +11,6 @@ from roadrisk.sources.scratch import measure
 from roadrisk.sources.upsert_table import UpsertTable
 from roadrisk.streaming.job import StreamJob, feed_accidents, once
 
-_CHAIN = ("location", "first_at", "last_at", "accidents", "injuries")
-
 
 class LocationBurstsJob(StreamJob):
     """Bursts: longest chains of two or more accidents at a location, each within ``gap_minutes`` of the one before.
@@ -52,14 +50,26 @@ class LocationBurstsJob(StreamJob):
         within_reach = F.expr("location = reached AND last_at >= since AND first_at <= until")
         reach = minutes.for_join(reach)
         stored = self.chains.read(batch_id - 1, lambda rows: rows.join(reach, within_reach, "left_semi"))
-        pieces = stored.where("NOT is_absorbed").selectExpr(*_CHAIN, "true AS is_stored")
-        self.chains.write_changes(self._chained(pieces.union(minutes.rows.selectExpr(*_CHAIN, "false"))), batch_id)
+        pieces = (
+            stored.where("NOT is_absorbed")
+            .selectExpr("*", "true AS is_stored")
+            .union(minutes.rows.selectExpr("*", "false AS is_absorbed", "false AS is_stored"))
+        )
+        # Chaining day by day first leaves a busy location only a few chains per day to join up in one task.
+        daily = self._chained(pieces, within="unix_seconds(first_at) DIV 86400")
+        chains = self._chained(daily, within="IF(is_absorbed, first_at, NULL)")
+        self.chains.write_changes(chains.drop("is_stored"), batch_id)
+
+    def _chained(self, pieces: DataFrame, within: str) -> DataFrame:
+        """Chain a location's pieces that agree in ``within``.
 
-    def _chained(self, pieces: DataFrame) -> DataFrame:
-        in_time = "PARTITION BY location ORDER BY first_at, is_stored DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
-        of_chain = "OVER (PARTITION BY location, chain_start)"
+        A chain's first piece takes on its totals. Of the others, the stored ones stay as absorbed and the rest go.
+        """
+        in_time = "PARTITION BY location, scope ORDER BY first_at, is_stored DESC ROWS BETWEEN UNBOUNDED PRECEDING AND"
+        of_chain = "OVER (PARTITION BY location, scope, chain_start)"
         return (
-            pieces.selectExpr("*", f"max(last_at) OVER ({in_time} 1 PRECEDING) AS latest_before")
+            pieces.selectExpr("*", f"{within} AS scope")
+            .selectExpr("*", f"max(last_at) OVER ({in_time} 1 PRECEDING) AS latest_before")
             .selectExpr("*", f"latest_before IS NULL OR first_at > latest_before + {self.gap} AS opens")
             .selectExpr("*", f"max(IF(opens, first_at, NULL)) OVER ({in_time} CURRENT ROW) AS chain_start")
             .selectExpr(
@@ -68,9 +78,8 @@ class LocationBurstsJob(StreamJob):
                 f"max(last_at) {of_chain} AS last_at",
                 f"sum(accidents) {of_chain} AS accidents",
                 f"sum(injuries) {of_chain} AS injuries",
-                "NOT opens AS is_absorbed",
+                "is_absorbed OR NOT opens AS is_absorbed",
                 "is_stored",
             )
             .where("is_stored OR NOT is_absorbed")
-            .drop("is_stored")
         )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from roadrisk.dashboard import queries, views
+from roadrisk.dashboard import queries, totals, views
 from roadrisk.dashboard.filters import AccidentFilter
 from roadrisk.dataset import Dataset
 from roadrisk.plain_sql import plain_sql
@@ -28,6 +28,7 @@ def test_a_refresh_swaps_crossed_months_and_shows_the_same_accidents_in_every_vi
     injuries = sum(row["injuries"] or 0 for row in selection)
     rate = pytest.approx((deaths + injuries) / len(selection), abs=0.005)
     assert kpis == (len(selection), deaths, injuries, rate, len(stated_rows(data_dir, "accidents_table")))
+    assert totals.kpis_from_cube(queries.dashboard_cube(spark, data_dir), queries.FOCUS_AREA).first() == kpis[:4]
 
 
 def test_the_long_table_holds_each_views_values_under_their_keys(spark, sample):

@@ -75,6 +75,13 @@ def test_rejected_records_keep_their_bytes_and_fail_a_strict_read(spark, tmp_pat
         check_files(spark, str(tmp_path), strict=True)
 
 
+def test_two_files_of_one_name_are_not_taken_for_one(spark, tmp_path):
+    for year in ("2023", "2024"):
+        write_csv(tmp_path / year / "parties.csv", record())
+    with pytest.raises(ValueError, match="Two raw files are called parties.csv"):
+        check_files(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("name", ["", "absent"])
 def test_missing_input_is_named(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError, match="No raw party files"):

@@ -82,7 +82,7 @@ def test_revisions_in_any_batches_and_twice_give_the_same_register(spark, awkwar
     for start in (2, 0, 1, 0):
         revised.apply(frame(spark, "party_revisions", revisions[start::3]))
     superseded = [folder.removeprefix(f"{tmp_path}/") for folder in revised.table.superseded_folders()]
-    assert superseded == ["changes/version=1", "changes/version=2", "snapshot/version=0"]
+    assert superseded == [f"version={version}/span=1" for version in (1, 2, 3)]
     assert_same_rows(rows_of(revised.records()), stated_rows(awkward, "upsert_revisions"))
 
 
@@ -103,11 +103,20 @@ def test_an_upsert_table_ignores_unfinished_versions_and_matches_null_keys(spark
     table.write_snapshot(literal_table(spark, [(None, "old"), (1, "old")], table.schema), 0)
     for version, row in enumerate([(None, "new"), (2, "new"), (1, "unfinished")], 1):
         table.write_changes(literal_table(spark, [row], table.schema), version)
-    (tmp_path / "changes" / "version=3" / "_SUCCESS").unlink()
+    (tmp_path / "version=3" / "span=1" / "_SUCCESS").unlink()
     assert dict(table.read().collect()) == {None: "new", 1: "old", 2: "new"} and table.read().count() == 3
     assert dict(table.read(as_of=1).collect()) == {None: "new", 1: "old"}
 
 
+def test_merged_versions_read_the_same_from_fewer_folders_even_if_batches_repeat(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], compact_every=2)
+    for version in (0, 1, 2, 2, 3, 4, 4, 5):
+        table.write_changes(literal_table(spark, [(-1, version), (version, 0)], table.schema).coalesce(1), version)
+    for version, folders in {1: 2, 2: 2, 3: 3, 4: 2, 5: 3}.items():
+        assert sorted(table.read(version).collect()) == [(-1, version), *((key, 0) for key in range(version + 1))]
+        assert len(table.read(version).inputFiles()) == folders
+
+
 def test_scratch_folders_are_new_and_inside_the_shared_checkpoint_folder(spark):
     folders = [scratch.scratch_folder(spark, "test") for _ in range(2)]
     assert len(set(folders)) == 2
