@@ -18,7 +18,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # The rest cut the fixed cost of planning and compiling, which dominates dashboard-sized queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.ui.explainMode": "simple",
 }

@@ -61,12 +61,16 @@ class Measured(NamedTuple):
         return self.size <= BROADCAST_ROW_LIMIT
 
     def for_join(self, derived: DataFrame | None = None) -> DataFrame:
-        """The rows, or a table derived from them row for row, marked for broadcast only if they are few enough.
+        """The rows, or a table derived from them row for row, marked with the cheapest join that their number allows.
 
-        Beyond the limit the join shuffles, and adaptive execution splits any hot key of the other side.
+        Few are broadcast. More are shuffled and hashed, which spares the other side a sort, and only if a partition of
+        them might not fit in memory are both sides sorted. Adaptive execution splits any hot key of a shuffled side.
         """
         rows = self.rows if derived is None else derived
-        return F.broadcast(rows) if self.is_small else rows.hint("merge")
+        if self.is_small:
+            return F.broadcast(rows)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.hint("shuffle_hash" if self.size <= partitions * BROADCAST_ROW_LIMIT else "merge")
 
 
 def measure(rows: DataFrame, **figures: str) -> Measured:

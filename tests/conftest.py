@@ -42,8 +42,7 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture(params=["broadcast", "shuffled"])
-def either_join(request, monkeypatch) -> None:
-    """Lookup tables on either side of the broadcast limit."""
-    if request.param == "shuffled":
-        monkeypatch.setattr(scratch, "BROADCAST_ROW_LIMIT", 0)
+@pytest.fixture(params=[scratch.BROADCAST_ROW_LIMIT, 10, 0], ids=["broadcast", "hashed", "sorted"])
+def any_join(request, monkeypatch) -> None:
+    """Each way of joining a lookup table of some twenty rows."""
+    monkeypatch.setattr(scratch, "BROADCAST_ROW_LIMIT", request.param)

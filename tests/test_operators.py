@@ -40,12 +40,12 @@ def test_runs_are_numbered_as_by_one_pass_in_order(spark, opens_at):
     check_run_numbers(spark, opens_at)
 
 
-def test_runs_span_words_blocks_and_huge_gaps(spark, either_join):
+def test_runs_span_words_blocks_and_huge_gaps(spark, any_join):
     rng = random.Random(1)
     check_run_numbers(spark, {position: rng.random() < 0.02 for position in scattered_positions(rng)})
 
 
-def test_membership_keeps_exactly_the_members_rows(spark, either_join):
+def test_membership_keeps_exactly_the_members_rows(spark, any_join):
     rng = random.Random(2)
     keys = scattered_positions(rng) * 2
     members = rng.choices(keys, k=90)

@@ -37,7 +37,7 @@ def test_a_batch_of_arbitrary_lines_is_parsed_as_each_line_alone(lines):
 
 
 @pytest.mark.parametrize("split_bytes", [700, 4096, 2**27])
-def test_order_and_ids_survive_any_division_into_splits(spark, tmp_path, split_bytes, either_join):
+def test_order_and_ids_survive_any_division_into_splits(spark, tmp_path, split_bytes, any_join):
     records = [record(age=age, party_seq=1 if age % 11 == 3 else 2) for age in range(150)]
     write_csv(tmp_path / "b.csv", record(month=2, day=30), *records[100:])
     write_csv(tmp_path / "a +%41.csv", b"", *records[:100], b"")

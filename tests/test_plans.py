@@ -43,6 +43,12 @@ def test_search_criteria_reach_the_scan_although_ids_count_all_accidents(spark,
     assert re.search(r"PushedFilters: .*EqualTo\(hour,0\)", plan(search.search_accidents(spark, sample)))
 
 
+@pytest.mark.parametrize(("rows", "join"), [(10, "BroadcastHashJoin"), (11, "ShuffledHashJoin"), (41, "SortMergeJoin")])
+def test_a_lookup_table_is_joined_according_to_its_counted_size(spark, plan, monkeypatch, rows, join):
+    monkeypatch.setattr(scratch, "BROADCAST_ROW_LIMIT", 10)
+    assert join in plan(spark.range(1000).join(scratch.measure(spark.range(rows)).for_join(), "id"))
+
+
 def test_only_each_tasks_latest_revision_of_a_record_is_shuffled(spark, sample, plan):
     text = plan(winning_revisions(Dataset(spark, sample).source("party_revisions")))
     assert re.search(r"row_number\(\), 1, Partial", text)

@@ -1,5 +1,7 @@
 """The warehouse, the revised register and the tables under them, through repeats and stops."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from roadrisk.register import code_lists
@@ -124,6 +126,18 @@ def test_scratch_folders_are_new_and_inside_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", None) in (None, scratch.shared_root(spark))
 
 
+def test_only_a_local_session_may_go_without_a_shared_folder():
+    def unconfigured(master: str) -> Mock:
+        unset = {"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None}
+        return Mock(**unset, **{"sparkContext.master": master})
+
+    local = unconfigured("local[2]")
+    folder = scratch.shared_root(local)
+    local.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_root(unconfigured("yarn"))
+
+
 def test_scoped_settings_are_undone_after_a_failure(spark):
     changed = {"spark.sql.shuffle.partitions": "17", "spark.sql.files.minPartitionNum": "3"}
     before = spark.conf.getAll
