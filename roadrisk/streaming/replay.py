@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadrisk.session import run_together
 from roadrisk.sources.files import Folder
@@ -20,10 +21,8 @@ def replay_rows(job: StreamJob, archive: DataFrame, arrival_time: str) -> DataFr
     """Deliver all rows of a table, cut at their median ``arrival_time``, and return the job's result."""
     waiting = Folder(job.spark, scratch_folder(job.spark, "replay"))
     median = archive.selectExpr(f"coalesce(approx_percentile(unix_micros({arrival_time}), 0.5, 100), 0)").first()[0]
-    waves = {
-        "earlier": archive.where(f"{arrival_time} <= timestamp_micros({median})"),
-        "later": archive.where(f"{arrival_time} > timestamp_micros({median})"),
-    }
+    is_later = F.expr(f"coalesce({arrival_time} > timestamp_micros({median}), true)")
+    waves = {"earlier": archive.where(~is_later), "later": archive.where(is_later)}
     run_together(job.spark, (partial(rows.write.parquet, waiting / name) for name, rows in waves.items()))
     return _deliver(job, waiting, list(waves))
 
