@@ -67,10 +67,12 @@ def with_first_vehicle(accidents: DataFrame, vehicle_codes: DataFrame) -> DataFr
 
 
 def labelled_accidents(accidents: DataFrame, cause_codes: DataFrame, vehicle_codes: DataFrame) -> DataFrame:
+    """Every accident with the columns and labels that a dashboard shows or filters on."""
     return with_cause_label(with_first_vehicle(accidents, vehicle_codes), cause_codes).selectExpr(*LABELLED_COLUMNS)
 
 
 def labelled_parties(parties: DataFrame, vehicle_codes: DataFrame) -> DataFrame:
+    """Every party with its accident, its own cause and its vehicle's label."""
     return with_vehicle_label(parties, vehicle_codes).select("accident_id", "cause_code_individual", "vehicle_label")
 
 

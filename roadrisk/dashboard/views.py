@@ -35,10 +35,12 @@ DETAIL = Sheet(
 
 
 def monthly_series(selection: DataFrame) -> DataFrame:
+    """Accidents in each of the twelve months, pooled over years, with zeros so that a chart has no gaps."""
     return zero_filled(count_by(selection, "month", into="accidents"), "month", range(1, 13))
 
 
 def hourly_series(selection: DataFrame) -> DataFrame:
+    """Accidents in each of the 24 hours. Those with a missing or impossible hour are left out."""
     return zero_filled(count_by(selection, "hour", into="accidents"), "hour", range(24))
 
 

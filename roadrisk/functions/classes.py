@@ -16,6 +16,7 @@ def clean_age(age: str = "age") -> Column:
 
 
 def clean_speed_limit(speed_limit: str = "speed_limit") -> Column:
+    """A limit that no road has is a typing error and becomes null."""
     return F.expr(f"IF({speed_limit} <= {codes.MAX_SPEED_LIMIT}, {speed_limit}, NULL)")
 
 
@@ -30,6 +31,7 @@ def fatal_flag(deaths_24h: str = "deaths_24h", deaths_2_30d: str = "deaths_2_30d
 
 
 def severity_class(severity_code: str = "severity_code") -> Column:
+    """A1 or A2, or null for any other code."""
     return lookup(severity_code, codes.SEVERITY_CLASSES)
 
 
@@ -40,6 +42,7 @@ def vehicle_category(vehicle_code: str = "vehicle_code") -> Column:
 
 
 def vehicle_group(category: str = "vehicle_category") -> Column:
+    """The coarser group under which the fatality models count a vehicle category."""
     return lookup(category, {member: group for group, members in codes.VEHICLE_GROUPS.items() for member in members})
 
 

@@ -24,4 +24,5 @@ def rounded_ratio(numerator: str, denominator: str) -> Column:
 
 
 def percentage(part: str, whole: str) -> Column:
+    """A share in percent, rounded like ``rounded_ratio``."""
     return rounded_ratio(f"100 * ({part})", whole)

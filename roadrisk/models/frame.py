@@ -18,6 +18,8 @@ TRAITS = ("is_rain", "is_weekend", "time_period", "speed_limit", "age", "gender_
 
 
 class Predictor(NamedTuple):
+    """A column of the design matrix, its published name, and its SQL over the model frame."""
+
     column: str
     term: str
     expression: str
@@ -73,6 +75,7 @@ SEVERITY_FACTORS = (PERIOD, VEHICLE_GROUP)
 
 
 def predictors_with(factors: Sequence[Factor]) -> tuple[Predictor, ...]:
+    """The intercept and numeric predictors, followed by the indicators of ``factors``."""
     return (*NUMERIC_PREDICTORS, *(indicator for factor in factors for indicator in factor.indicators))
 
 

@@ -52,6 +52,8 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True)
 class FatalityModel:
+    """A fitted model: small enough to keep in memory, store as JSON and apply as a SQL expression."""
+
     terms: tuple[Term, ...]
     fitted_rows: int
     fatal_rows: int

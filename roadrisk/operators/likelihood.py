@@ -42,6 +42,8 @@ class Sums(NamedTuple):
 
 
 class Estimate(NamedTuple):
+    """The maximum of a likelihood, with standard errors from the inverse information there."""
+
     coefficients: np.ndarray
     std_errors: np.ndarray
     log_likelihood: float
@@ -51,6 +53,7 @@ Search = Generator[Point, Sums, Estimate | None]
 
 
 def block_sums(family: str, block: Block, point: Point) -> Sums:
+    """What a block adds to the log-likelihood and its derivatives at a point."""
     x, trials, events = block
     linear = x @ point.coefficients
     if family == POISSON:

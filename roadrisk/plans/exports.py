@@ -60,6 +60,7 @@ class ModelResults(NamedTuple):
 
 
 def export_report(tables: Tables, name: str, folder: Folder) -> None:
+    """Write one of the ten reports under its published name and headers."""
     report = find_report(name)
     report.sheet.write(report.compute(tables), folder)
 
@@ -70,6 +71,7 @@ def export_reports(tables: Tables, folder: Folder) -> None:
 
 
 def export_rain_chart(accidents: DataFrame, folder: Folder) -> None:
+    """Write the monthly series of all and of rainy accidents, with the peak month marked."""
     RAIN_CHART.write(standard.rain_chart(accidents), folder)
 
 

@@ -32,6 +32,8 @@ class Origin(NamedTuple):
 
 
 class Extent(NamedTuple):
+    """A load's first and last record, and the number of accidents that it opens."""
+
     first: Origin
     last: Origin
     accidents: int

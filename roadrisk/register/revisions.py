@@ -17,6 +17,7 @@ from roadrisk.sources.upsert_table import UpsertTable
 
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
+    """One row per position: the revision that outranks all others of it."""
     return top_per_group(revisions, 1, ["row_pos"], "revised_at DESC, revision_id DESC", rank="_age").drop("_age")
 
 

@@ -21,6 +21,8 @@ PARTY_COLUMNS = (
 
 
 class Tables(NamedTuple):
+    """The four tables that reports, dashboards and models read."""
+
     accidents: DataFrame
     parties: DataFrame
     cause_codes: DataFrame
@@ -47,6 +49,7 @@ def cause_dimension(cause_labels: DataFrame) -> DataFrame:
 
 
 def vehicle_dimension(vehicle_labels: DataFrame) -> DataFrame:
+    """The vehicle code list, with each code's category."""
     return vehicle_labels.select("code", "label", vehicle_category("code").alias("category"))
 
 

@@ -14,6 +14,8 @@ from roadrisk.sources.spreadsheets import Sheet
 
 
 class Report(NamedTuple):
+    """How a report is computed and how it is published."""
+
     compute: Callable[[Tables], DataFrame]
     sheet: Sheet
 
@@ -98,6 +100,7 @@ REPORTS = {
 
 
 def find_report(name: str) -> Report:
+    """The report of exactly this name. An unknown name is an error that lists the known ones."""
     if name not in REPORTS:
         raise ValueError(f"Unknown report {name!r}; the reports are {', '.join(REPORTS)}")
     return REPORTS[name]

@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 
 class Field(NamedTuple):
+    """A column's name and Spark type, and its header in a CSV file."""
+
     name: str
     type: str
     header: str

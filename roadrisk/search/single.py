@@ -44,6 +44,8 @@ class Search:
 
 
 class Page(NamedTuple):
+    """One page of ``items``. ``total`` counts all matches, also when the page is empty."""
+
     total: int
     limit: int
     offset: int

@@ -13,6 +13,8 @@ from roadrisk.streaming.job import StreamJob, feed_accidents, once
 
 
 class AppendingJob(StreamJob):
+    """A job whose rows, of the given ``schema``, never change once they are stored."""
+
     schema: str
 
     @abstractmethod

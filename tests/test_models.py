@@ -11,6 +11,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 
 from roadrisk import codes
 from roadrisk.dataset import Dataset
+from roadrisk.functions.distributions import chi_square_tail
 from roadrisk.models import districts, queries, severity
 from roadrisk.models.frame import model_frame
 from roadrisk.operators import glm, likelihood
@@ -79,6 +80,13 @@ def test_a_two_by_two_table_gets_yates_correction_and_a_single_level_no_test(spa
     assert period == ("時段 × 是否死亡事故", 0.0, 0, 1.0, None, False)
 
 
+def test_tail_probabilities_hold_up_to_the_statistics_of_huge_tables(spark):
+    grid = [(statistic, dof) for statistic in (0, 1e-9, 0.5, 3.84, 30, 900, 1e6, 1e13) for dof in (1, 2, 3, 5)]
+    tails = literal_table(spark, grid, "statistic double, dof int").withColumn("p", chi_square_tail("statistic", "dof"))
+    for statistic, dof, p in tails.collect():
+        assert p == pytest.approx(brute_force.chi_square_tail(statistic, dof), rel=1e-9, abs=1e-300)
+
+
 def test_the_fatality_model_equals_a_fit_to_the_single_rows(spark, data_dir, cases, any_partitioning):
     beta, errors = brute_force.logit(*arrays(cases))
     found = queries.severity_logit(spark, data_dir).toPandas()
