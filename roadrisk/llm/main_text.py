@@ -46,12 +46,16 @@ FURNITURE_WORDS = frozenset(
     cookies footer masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
     replies share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+# Words that tell a story's own header from the page's.
+STORY_WORDS = frozenset("article entry post story".split())
 
 # A second subtree is content too if its density sum is at least this share of the highest.
 RIVAL_SHARE = 0.5
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-sidebar" and "tag-cookies" tell what an element comes with, not what it is.
+_QUALIFIERS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -86,8 +90,9 @@ class Node:
         self.block = parent.block if tag in INLINE else self
         self.article = self if tag == "article" else parent and parent.article
         self.in_content = tag in ("article", "main") or bool(parent and parent.in_content)
-        self.is_unseen = self.is_link = self.is_furniture = self.is_suspect = self.holds_content = False
-        self.characters = self.tags = self.link_characters = self.link_tags = 0
+        self.is_unseen = self.is_link = self.is_furniture = self.is_suspect = False
+        self.holds_content = self.holds_title = False
+        self.characters = self.tags = self.link_characters = self.link_tags = self.paragraphs = 0
         self.density = self.density_sum = 0.0
         self.best: Node | None = None
 
@@ -153,20 +158,19 @@ class _TreeBuilder(HTMLParser):
 
 
 def _classify(node: Node, attributes: dict[str, str | None]) -> None:
-    """A suspect, such as a form or ``class="with-sidebar"``, is furniture unless it turns out to hold the article."""
+    """A suspect, such as a form or ``class="sidebar-left"``, is furniture unless it turns out to hold the article."""
     role = (attributes.get("role") or "").lower()
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
+    names = _QUALIFIERS.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
     words = set() if node.tag in INLINE | HEADINGS else {word.lower() for word in _NAME_WORDS.findall(names)}
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     node.holds_content = node.tag == "main" or role == "main"
     node.in_content |= node.holds_content
-    heads_page = (node.tag == "header" or "header" in words) and not node.in_content
+    heads_page = (node.tag == "header" or "header" in words) and not node.in_content and words.isdisjoint(STORY_WORDS)
     node.is_unseen = hidden or node.tag in UNSEEN
     node.is_link = node.tag == "a" and "href" in attributes
     node.is_furniture = node.tag in FURNITURE_TAGS or role in FURNITURE_ROLES
     node.is_suspect = node.tag == "form" or heads_page or not words.isdisjoint(FURNITURE_WORDS)
-    if node.tag == "h1" and node.article:
-        node.article.holds_content = True
+    node.holds_title, node.paragraphs = node.tag == "h1", int(node.tag == "p")
 
 
 def composite_density(characters: int, tags: int, link_characters: int, link_tags: int, page_link_share: float) -> float:
@@ -185,6 +189,7 @@ def measure_densities(nodes: list[Node]) -> None:
     for node in reversed(nodes):
         loose[node] = sum(len(child.strip()) for child in node.children if isinstance(child, str))
         node.characters += loose[node]
+        node.holds_content |= node.holds_title and (node.tag == "article" or node.paragraphs > 2)
         node.is_furniture |= node.is_suspect and not node.holds_content
         is_noise = node.is_link or node.is_furniture
         if is_noise:
@@ -194,7 +199,10 @@ def measure_densities(nodes: list[Node]) -> None:
             parent.tags += node.tags + 1
             parent.link_characters += node.link_characters
             parent.link_tags += node.link_tags + is_noise
-            parent.holds_content |= node.holds_content and not node.is_furniture
+            if not node.is_furniture:
+                parent.paragraphs += node.paragraphs
+                parent.holds_title |= node.holds_title
+                parent.holds_content |= node.holds_content
 
     link_share = max(nodes[0].link_characters, 1) / max(nodes[0].characters, 1)
     for node in reversed(nodes):
@@ -206,17 +214,24 @@ def measure_densities(nodes: list[Node]) -> None:
 
 
 def _select(nodes: list[Node]) -> tuple[list[Node], float]:
-    """The content subtrees in page order, and the threshold."""
-    best = nodes[0].best
-    threshold = min(node.density for node in best.lineage())
-    chosen, pending = set(), [nodes[0]]
+    """The content subtrees in page order, and the threshold. A page that marks its content is searched only there."""
+    marked, pending = [], [nodes[0]]
+    while pending:
+        node = pending.pop()
+        if node.in_content and node.holds_content:
+            marked.append(node)
+        elif node.holds_content:
+            pending += reversed(node.elements())
+    pending = [node for node in marked if node.best] or [nodes[0]]
+
+    best = max((node.best for node in pending), key=lambda node: node.density_sum)
+    threshold, chosen = min(node.density for node in best.lineage()), set()
     while pending:
         node = pending.pop()
         if node.density >= threshold and node.best and node.best.density_sum >= RIVAL_SHARE * best.density_sum:
             chosen.add(node.best)
             pending += node.elements()
-    # A page that marks its article has said where the content ends.
-    content = {_whole_story(node) for node in chosen if node.in_content or not best.in_content}
+    content = {_whole_story(node) for node in chosen if node.article or not best.article}
 
     inside = set()
     for node in nodes:
