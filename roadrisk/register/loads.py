@@ -1,6 +1,6 @@
 """Party records on their way into the stored tables."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from functools import partial
 from typing import NamedTuple
 
@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.classes import IS_FIRST_PARTY
-from roadrisk.functions.measures import aggregates
 from roadrisk.register.cleaning import assign_accident_id
 from roadrisk.schema import PARTY_FIELD_NAMES
-from roadrisk.sources.party_csv import CheckedRecords, with_accident_ids
+from roadrisk.session import run_together
+from roadrisk.sources.party_csv import CheckedRecords, split_totals, with_accident_ids
 from roadrisk.sources.scratch import checkpoint
 
+REGISTER_CHANNEL = "party_rows"
+
 
 class Origin(NamedTuple):
     """Where a record came from: a file and its number in it, or a table and its position in it."""
@@ -39,57 +41,62 @@ class Extent(NamedTuple):
     accidents: int
 
 
-class Load(NamedTuple):
-    """Party records to store, and the unreadable ones to set aside.
-
-    The records' ``Origin`` columns stay with them in the stored tables, and rise from one load of a ``channel`` to the
-    next. ``assign_ids`` adds an ``accident_id`` that counts from the start of the load.
-    """
+class Load(ABC):
+    """Party records to store. Their ``Origin`` columns stay with them, and rise from one load of a channel to the next."""
 
-    channel: str
-    records: DataFrame
-    assign_ids: Callable[[DataFrame], DataFrame]
-    quarantine: DataFrame | None = None
+    def __init__(self, channel: str, rows: DataFrame):
+        self.channel = channel
+        self.rows = rows
 
-    @classmethod
-    def of_files(cls, checked: CheckedRecords) -> "Load":
-        origin = {"file_name": "source", "record_no": "source_pos"}
-        accepted, rejected = checked.accepted.withColumnsRenamed(origin), checked.rejected.withColumnsRenamed(origin)
-        return cls("files", accepted, with_accident_ids, rejected)
+    @staticmethod
+    def of_files(checked: CheckedRecords) -> "Load":
+        return _FileLoad("files", checked.rows.selectExpr("*", "file_name AS source", "record_no AS source_pos"))
 
-    @classmethod
-    def of_register(cls, party_rows: DataFrame) -> "Load":
-        return cls._of_table("party_rows", party_rows, "row_pos")
+    @staticmethod
+    def of_register(party_rows: DataFrame) -> "Load":
+        return _TableLoad.of(REGISTER_CHANNEL, party_rows, "row_pos")
 
-    @classmethod
-    def of_feed(cls, feed: DataFrame) -> "Load":
+    @staticmethod
+    def of_feed(feed: DataFrame) -> "Load":
         """The feed is sent at least once, so copies of a record are dropped."""
         records = checkpoint(feed.selectExpr("feed_pos", *PARTY_FIELD_NAMES).distinct())
-        return cls._of_table("party_feed", records, "feed_pos")
+        return _TableLoad.of("party_feed", records, "feed_pos")
+
+    def where(self, condition: Column) -> "Load":
+        return type(self)(self.channel, self.rows.where(condition))
+
+    @property
+    def quarantine(self) -> DataFrame | None:
+        """The unreadable records to set aside, if this kind of load can have any."""
+        return None
 
+    @abstractmethod
+    def numbered(self) -> tuple[DataFrame, Extent | None]:
+        """The readable records with an ``accident_id`` that counts from the start of the load, and what the whole
+        load spans, which is None if it is empty."""
+
+
+class _FileLoad(Load):
+    @property
+    def quarantine(self) -> DataFrame:
+        return CheckedRecords(self.rows).rejected.toDF(*Origin._fields, "reason", "line_bytes")
+
+    def numbered(self) -> tuple[DataFrame, Extent | None]:
+        splits = split_totals(self.rows)
+        return with_accident_ids(CheckedRecords(self.rows).accepted, splits), _extent(**splits.figures)
+
+
+class _TableLoad(Load):
     @classmethod
-    def _of_table(cls, name: str, records: DataFrame, position: str) -> "Load":
-        placed = records.selectExpr(f"'{name}' AS source", f"{position} AS source_pos", *PARTY_FIELD_NAMES)
-        return cls(name, placed, partial(assign_accident_id, position="source_pos"))
+    def of(cls, name: str, records: DataFrame, position: str) -> Load:
+        return cls(name, records.selectExpr(f"'{name}' AS source", f"{position} AS source_pos", *PARTY_FIELD_NAMES))
 
-    def where(self, condition: Column) -> "Load":
-        quarantine = None if self.quarantine is None else self.quarantine.where(condition)
-        return self._replace(records=self.records.where(condition), quarantine=quarantine)
-
-    def origins(self) -> DataFrame:
-        """Where every record came from, quarantined ones included, and whether it opens an accident."""
-        origins = self.records.selectExpr(*Origin._fields, f"{IS_FIRST_PARTY} AS opens")
-        if self.quarantine is None:
-            return origins
-        return origins.union(self.quarantine.selectExpr(*Origin._fields, "false"))
-
-    def extent(self) -> Extent | None:
-        """What the load spans, or None if it has no records."""
-        first, last, accidents = (
-            self.origins()
-            .groupBy("source")
-            .agg(*aggregates(low="min(source_pos)", high="max(source_pos)", accidents="count_if(opens)"))
-            .selectExpr("min(struct(source, low))", "max(struct(source, high))", "sum(accidents)")
-            .first()
-        )
-        return None if first is None else Extent(Origin(*first), Origin(*last), accidents)
+    def numbered(self) -> tuple[DataFrame, Extent | None]:
+        spans = self.rows.selectExpr("min(source_pos)", "max(source_pos)", f"count_if({IS_FIRST_PARTY})")
+        jobs = [partial(assign_accident_id, self.rows, "source_pos"), spans.first]
+        records, (low, high, accidents) = run_together(self.rows.sparkSession, jobs)
+        return records, None if low is None else _extent((self.channel, low), (self.channel, high), accidents)
+
+
+def _extent(first: tuple | None, last: tuple | None, accidents: int | None) -> Extent | None:
+    return first and Extent(Origin(*first), Origin(*last), accidents)

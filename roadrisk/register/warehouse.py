@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadrisk.register.cleaning import clean_parties
-from roadrisk.register.loads import Extent, Load, Origin
+from roadrisk.register.loads import REGISTER_CHANNEL, Load, Origin
 from roadrisk.register.tables import Tables, accidents_table, parties_table
 from roadrisk.session import run_together
 from roadrisk.sources.files import Folder
@@ -21,6 +23,23 @@ log = logging.getLogger(__name__)
 
 MANIFEST = "manifest.json"
 
+# Beyond this many folders of one table, a load merges the latest ones.
+MAX_FOLDERS = 8
+
+
+class Layout(NamedTuple):
+    """A table's partition columns, and the order of the rows across and inside the files of a partition."""
+
+    partitions: tuple[str, ...]
+    order: tuple[str, ...]
+
+
+LAYOUTS = {
+    "accidents": Layout(("year", "month"), ("district", "severity", "accident_id")),
+    "parties": Layout((), ("accident_id", "source_pos")),
+    "quarantine": Layout((), Origin._fields),
+}
+
 
 class TablesNotBuiltError(FileNotFoundError):
     """The stored tables were asked for before any load had finished."""
@@ -36,8 +55,10 @@ class _Manifest:
     # By channel, the origin of the last record loaded.
     last_loaded: dict[str, Origin] = field(default_factory=dict)
     # By table, its schema and the folders that hold its rows.
-    schemas: dict[str, str] = field(default_factory=dict)
+    schemas: dict[str, dict] = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
+    # How many batches of revisions the register had taken when its records were stored.
+    register_version: int = 0
 
 
 class Warehouse:
@@ -45,6 +66,7 @@ class Warehouse:
 
     Every load writes into a folder of its own and then replaces a small manifest, which lists the folders that make up
     each table. A load that stops half way is therefore invisible, and a rebuild that fails leaves the earlier tables.
+    Every folder has the table's layout, so reads by month, district, severity or accident id skip unrelated data.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -59,10 +81,19 @@ class Warehouse:
         manifest = self._manifest()
         return Tables(*(self._open(manifest, name) for name in Tables._fields))
 
-    def build(self, raw_files: str, strict: bool = False, **dimensions: DataFrame) -> None:
+    @property
+    def table_names(self) -> set[str]:
+        return set(self._manifest().folders)
+
+    @property
+    def register_version(self) -> int:
+        return self._manifest().register_version
+
+    def build(self, raw_files: str, strict: bool = False, multiline: bool = False, **dimensions: DataFrame) -> None:
         """Start over from raw party files. Unreadable records go to the quarantine or, if ``strict``, are an error."""
         with temporary_folder(self.spark) as work_folder:
-            self.replace(Load.of_files(check_files(self.spark, raw_files, strict, work_folder)), **dimensions)
+            checked = check_files(self.spark, raw_files, strict, work_folder, multiline)
+            self.replace(Load.of_files(checked), **dimensions)
 
     def replace(self, load: Load, **dimensions: DataFrame) -> None:
         """Start over from ``load`` and the given ``cause_codes`` and ``vehicle_codes``."""
@@ -74,36 +105,63 @@ class Warehouse:
         Ids run on, so leading records without a first party join the last stored accident. Dimensions, if given,
         replace the stored ones.
         """
-        self._store(self._manifest(), load, dimensions)
+        manifest = self._manifest()
+        self._store(manifest, load, dimensions)
+        crowded = {name: folders for name, folders in manifest.folders.items() if len(folders) > MAX_FOLDERS}
+        self._merge(manifest, {name: self._folders_to_keep(folders) for name, folders in crowded.items()})
+
+    def restate(self, records: DataFrame, register_version: int, **tables: DataFrame) -> None:
+        """Replace the facts by those of a revised register and store further ``tables``, all in one step."""
+        manifest = self._manifest()
+        if others := sorted(manifest.last_loaded.keys() - {REGISTER_CHANNEL}):
+            raise ValueError(f"The tables also hold records of {', '.join(others)}, which the register lacks")
+        dimensions = {name: folders for name, folders in manifest.folders.items() if name not in LAYOUTS}
+        emptied = _Manifest(schemas=manifest.schemas, folders=dimensions, register_version=register_version)
+        self._store(emptied, Load.of_register(records), tables)
+
+    def compact(self) -> None:
+        """Merge the folders of all loads, so that the number of files depends only on the amount of data."""
+        manifest = self._manifest()
+        self._merge(manifest, {name: 0 for name, folders in manifest.folders.items() if len(folders) > 1})
 
     def superseded_folders(self) -> list[str]:
-        """Folders of replaced or unfinished loads, which can be deleted once no job reads or writes them."""
+        """Folders of replaced, merged or unfinished loads, which can be deleted once no job reads or writes them."""
         in_use = {folder for folders in self._manifest().folders.values() for folder in folders}
-        return [self.folder / folder for folder in self.folder.glob("loads/*/*") if folder not in in_use]
+        return [self.folder / folder for folder in self.folder.glob("*/load=*") if folder not in in_use]
 
     def _manifest(self) -> _Manifest:
         manifest = _Manifest(**self.folder.read_json(MANIFEST) or {})
         manifest.last_loaded = {channel: Origin(*origin) for channel, origin in manifest.last_loaded.items()}
         return manifest
 
-    def _open(self, manifest: _Manifest, name: str) -> DataFrame:
+    def _open(self, manifest: _Manifest, name: str, skipped_folders: int = 0) -> DataFrame:
         if name not in manifest.folders:
             raise TablesNotBuiltError(f"There is no table {name} in {self.folder.path}; run the db step first")
-        paths = (self.folder / folder for folder in manifest.folders[name])
-        return self.spark.read.schema(manifest.schemas[name]).parquet(*paths)
+        schema = StructType.fromJson(manifest.schemas[name])
+        paths = (self.folder / folder for folder in manifest.folders[name][skipped_folders:])
+        reader = self.spark.read.schema(StructType(schema.fields[:]).add("load", "string"))
+        return reader.option("basePath", self.folder / name).parquet(*paths).selectExpr(*schema.names)
 
     def _store(self, manifest: _Manifest, load: Load, dimensions: Mapping[str, DataFrame]) -> None:
-        extent, facts = run_together(self.spark, [load.extent, partial(_fact_tables, load, manifest.accidents)])
+        records, extent = load.numbered()
         loaded = manifest.last_loaded.get(load.channel)
         if extent and loaded and extent.first <= loaded:
             self._require_stored(manifest, load.where(~loaded.has_passed()), extent.first)
-            self._store(manifest, load.where(loaded.has_passed()), dimensions)
-        else:
-            # An empty load adds no files, unless it is the first and has to create the tables.
-            self._commit(manifest, load.channel, extent, facts if extent or not manifest.folders else {}, dimensions)
+            load = load.where(loaded.has_passed())
+            records, extent = load.numbered()
+
+        # An empty load adds no files, unless it is the first and has to create the tables.
+        is_needed = extent or "parties" not in manifest.folders
+        facts = _fact_tables(records, load.quarantine, manifest.accidents) if is_needed else {}
+        if extent:
+            manifest.accidents += extent.accidents
+            manifest.last_loaded[load.channel] = extent.last
+        manifest.folders |= {name: [] for name in dimensions}
+        self._commit(manifest, {**facts, **dimensions})
+        log.info("The tables in %s now hold %d accidents", self.folder.path, manifest.accidents)
 
     def _require_stored(self, manifest: _Manifest, repeated: Load, first: Origin) -> None:
-        missing = repeated.origins()
+        missing = repeated.rows.select(*Origin._fields)
         for name in manifest.folders.keys() & {"parties", "quarantine"}:
             stored = self._open(manifest, name).where(first.is_reached())
             missing = missing.join(stored, list(Origin._fields), "left_anti")
@@ -113,30 +171,40 @@ class Warehouse:
                 "rebuild the tables to include it"
             )
 
-    def _commit(
-        self,
-        manifest: _Manifest,
-        channel: str,
-        extent: Extent | None,
-        facts: Mapping[str, DataFrame],
-        dimensions: Mapping[str, DataFrame],
-    ) -> None:
-        load_folder, writes = f"loads/{uuid.uuid4().hex}", []
-        for name, rows in {**facts, **dimensions}.items():
-            earlier = manifest.folders.get(name, []) if name in facts else []
-            manifest.folders[name] = [*earlier, f"{load_folder}/{name}"]
-            manifest.schemas[name] = rows.schema.toDDL()
-            writes.append(partial(rows.write.parquet, self.folder / f"{load_folder}/{name}"))
-        if extent:
-            manifest.accidents += extent.accidents
-            manifest.last_loaded[channel] = extent.last
+    def _folders_to_keep(self, folders: list[str]) -> int:
+        """The early folders that outweigh all later ones stay, so a row is rewritten only a few times in its life."""
+        sizes = [self.folder.size(folder) for folder in folders]
+        outweighed = (number for number in range(MAX_FOLDERS) if sizes[number] <= sum(sizes[number + 1 :]))
+        return next(outweighed, MAX_FOLDERS - 1)
+
+    def _merge(self, manifest: _Manifest, kept_folders: Mapping[str, int]) -> None:
+        merged = {name: self._open(manifest, name, kept) for name, kept in kept_folders.items()}
+        manifest.folders |= {name: manifest.folders[name][:kept] for name, kept in kept_folders.items()}
+        if merged:
+            self._commit(manifest, merged)
+
+    def _commit(self, manifest: _Manifest, added: Mapping[str, DataFrame]) -> None:
+        """Write one more folder for each of the tables, and then the manifest."""
+        load_id, writes = uuid.uuid4().hex, []
+        for name, rows in added.items():
+            folder = f"{name}/load={load_id}"
+            manifest.folders[name] = [*manifest.folders.get(name, []), folder]
+            manifest.schemas[name] = rows.schema.jsonValue()
+            writes.append(partial(_write, rows, LAYOUTS.get(name), self.folder / folder))
         run_together(self.spark, writes)
         self.folder.write_json(MANIFEST, asdict(manifest))
-        log.info("The tables in %s now hold %d accidents", self.folder.path, manifest.accidents)
 
 
-def _fact_tables(load: Load, stored_accidents: int) -> dict[str, DataFrame]:
-    keyed = load.assign_ids(load.records).withColumn("accident_id", F.expr(f"accident_id + {stored_accidents}"))
-    cleaned, keys = clean_parties(keyed), ["accident_id", *Origin._fields]
+def _write(rows: DataFrame, layout: Layout | None, path: str) -> None:
+    if layout is None:
+        rows.write.parquet(path)
+    else:
+        order = [*layout.partitions, *layout.order]
+        rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy(*layout.partitions).parquet(path)
+
+
+def _fact_tables(records: DataFrame, quarantine: DataFrame | None, stored_accidents: int) -> dict[str, DataFrame]:
+    cleaned = clean_parties(records.withColumn("accident_id", F.expr(f"accident_id + {stored_accidents}")))
+    keys = ["accident_id", *Origin._fields]
     facts = {"accidents": accidents_table(cleaned, keys), "parties": parties_table(cleaned, keys)}
-    return facts if load.quarantine is None else facts | {"quarantine": load.quarantine}
+    return facts if quarantine is None else facts | {"quarantine": quarantine}

@@ -1,10 +1,12 @@
-"""Turning an Arrow batch of raw CSV lines into typed party fields.
+"""Between Arrow batches of raw CSV lines and typed party fields.
 
 Spark's CSV source binds columns by position across files and repairs bad bytes and quotes silently, so it cannot check
-a record. Built-in string expressions can, but took four times as long as these column-wise Arrow kernels.
+a record. Built-in string expressions can, but took four times as long as these Arrow kernels. A batch is decoded in one
+call, and only its lines with a quote are looked at one by one.
 """
 
 import re
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,14 @@ _WHOLE_NUMBER = r" *([+-]?)0*([0-9]{1,19})(?:\.0+)? *"
 _DECIMAL = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
 _INTEGER_TYPES = {"int": "int32", "bigint": "int64"}
 
+# Code page 950 has neither of these characters, so they can stand for the end of a field and for bad bytes.
+_SEPARATOR, _BAD_BYTES = "\x85", "\N{REPLACEMENT CHARACTER}"
+
+# Lines that end inside a quoted field, for those that begin outside one and inside one.
+_QUOTED_TEXT, _AFTER_QUOTES = '(?:[^"]|"")*', '(?:[^",][^,]*)?,'
+_OPEN_FIELD = f'(?:(?:"{_QUOTED_TEXT}")?{_AFTER_QUOTES})*"{_QUOTED_TEXT}'
+_OPENS_QUOTE, _STAYS_QUOTED = f"^{_OPEN_FIELD}$", f'^{_QUOTED_TEXT}(?:"{_AFTER_QUOTES}{_OPEN_FIELD})?$'
+
 
 def parse_lines(lines: pa.Array, headers: pa.Array) -> dict[str, pa.Array]:
     """The party fields of each line under its own file's header line, and the first ``reason`` to reject it, if any."""
@@ -48,28 +58,69 @@ def parse_lines(lines: pa.Array, headers: pa.Array) -> dict[str, pa.Array]:
     return {"reason": pc.case_when(pc.make_struct(*faults.values()), *faults), **columns}
 
 
+def fold_lines(lines: pa.Array, is_first: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """Join the lines that a line feed inside quotes separates. Returns where each record starts, and the records.
+
+    The first line starts a record, and so does each that ``is_first`` in its file.
+    """
+    opens, stays = (np.array(pc.match_substring_regex(lines, pattern)) for pattern in (_OPENS_QUOTE, _STAYS_QUOTED))
+    continues = np.zeros(len(lines) + 1, bool)
+    for line in np.flatnonzero(opens):
+        is_open = not continues[line]
+        while is_open and (line := line + 1) < len(lines) and not is_first[line]:
+            continues[line], is_open = True, stays[line]
+    starts = np.flatnonzero(~continues)
+    return starts[:-1], _joined(lines, starts, b"\n")
+
+
+def format_lines(records: pa.RecordBatch) -> bytes:
+    """Party records as lines with CR LF between them. A character that the code page would change becomes ``?``."""
+    cells = (_formatted(records[field.name], field.type).fill_null("") for field in PARTY_FIELDS)
+    text = _joined(pc.binary_join_element_wise(*cells, ","), [0, records.num_rows], "\r\n")[0].as_py()
+    for character in set(text):
+        if character.encode(ENCODING, "replace").decode(ENCODING) not in (character, "?"):
+            text = text.replace(character, "?")
+    return text.encode(ENCODING, "replace")
+
+
+def _formatted(values: pa.Array, data_type: str) -> pa.Array:
+    texts = values.cast(pa.string())
+    if data_type == "string":
+        quoted = pc.binary_join_element_wise('"', pc.replace_substring(texts, '"', '""'), '"', "")
+        return pc.if_else(pc.match_substring_regex(texts, '[",\r\n]'), quoted, texts)
+    if data_type == "double":
+        has_exponent = pc.match_substring(texts, "e").fill_null(False)
+        plain = [np.format_float_positional(value, trim="-") for value in values.filter(has_exponent).to_numpy()]
+        texts = pc.replace_with_mask(texts, has_exponent, pa.array(plain, pa.string()))
+        return pc.if_else(pc.is_finite(values), texts, None)
+    return texts
+
+
 def _split(lines: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
     """Each line's fields, null if it has bad bytes or an unclosed quote; and which lines have bad bytes."""
-    texts, undecodable = [], np.zeros(len(lines), bool)
-    for number, line in enumerate(lines.to_numpy(zero_copy_only=False)):
-        try:
-            text = line.decode(ENCODING)
-            texts.append(_unquoted(text) if '"' in text else text.replace(",", "\n"))
-        except UnicodeDecodeError:
-            texts.append(None)
-            undecodable[number] = True
-    return pc.split_pattern(pa.array(texts, pa.string()), "\n"), undecodable
+    decoded = _joined(lines, [0, len(lines)], b"\n")[0].as_py().decode(ENCODING, "replace")
+    pieces = pc.split_pattern(pa.array([decoded]), "\n").values
+    texts = _joined(pieces, np.append(0, np.cumsum(pc.count_substring(lines, "\n").to_numpy() + 1)), "\n")
+
+    undecodable, is_quoted = pc.match_substring(texts, _BAD_BYTES), pc.match_substring(texts, '"')
+    unquoted = pa.array(map(_unquoted, texts.filter(is_quoted).to_pylist()), pa.string())
+    separated = pc.replace_with_mask(pc.replace_substring(texts, ",", _SEPARATOR), is_quoted, unquoted)
+    return pc.split_pattern(pc.if_else(undecodable, None, separated), _SEPARATOR), np.array(undecodable)
+
+
+def _joined(values: pa.Array, offsets: Sequence[int], separator: str | bytes) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, values), pa.scalar(separator, values.type))
 
 
 def _unquoted(text: str) -> str | None:
-    """The fields of a line, separated by line feeds, which no line contains."""
+    """The fields of a line, with the separator between them."""
     fields, end = [], 0
     for field in re.finditer(_FIELD, text + ","):
         if field.start() != end:
             return None
         fields.append((field[1] or "").replace('""', '"') + field[2])
         end = field.end()
-    return "\n".join(fields)
+    return _SEPARATOR.join(fields)
 
 
 def _layout(header: list[str]) -> list[int]:

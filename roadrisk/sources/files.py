@@ -41,6 +41,10 @@ class Folder:
         matches = self._fs.globStatus(self._entry(pattern)) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def size(self, name: str) -> int:
+        """The bytes in an entry and everything under it."""
+        return self._fs.getContentSummary(self._entry(name)).getLength()
+
     def create(self) -> None:
         self._fs.mkdirs(self._entry(""))
 

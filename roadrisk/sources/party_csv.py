@@ -1,10 +1,13 @@
-"""The published party files: code page 950 CSV, one record per line, each file with its own header.
+"""The published party files: code page 950 CSV, with lines that end in CR LF or LF, each file with its own header.
 
 Files follow each other by name. A file is either a plain file or, as ``restore_files`` writes it, a folder
 ``file_name=<name>`` of parts that follow each other by name. Large files are read in parallel splits.
 """
 
-from collections.abc import Iterator
+import codecs
+import re
+from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -17,14 +20,17 @@ from roadrisk.functions.classes import IS_FIRST_PARTY
 from roadrisk.functions.measures import aggregates
 from roadrisk.schema import PARTY_RECORD
 from roadrisk.session import settings
-from roadrisk.sources.csv_batches import parse_lines
+from roadrisk.sources.csv_batches import fold_lines, parse_lines
 from roadrisk.sources.files import Folder
 from roadrisk.sources.parquet import write_table
-from roadrisk.sources.scratch import measure, scratch_folder
+from roadrisk.sources.scratch import Measured, measure, scratch_folder
 
+_PARTED = "file_name="
 # What Spark calls the partition folder of an empty text.
 _NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 _SCAN_PARALLELISM = "spark.sql.files.minPartitionNum"
+_ONE_TASK_PER_FILE = dict.fromkeys(("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), "1t")
+_MARK = f"X'{codecs.BOM_UTF8.hex()}'"
 _PARSED = (
     "file_name string, record_no bigint, split_no int, opened_in_task bigint, line_bytes binary, reason string, "
     + PARTY_RECORD
@@ -68,35 +74,51 @@ class CheckedRecords(NamedTuple):
             raise RejectedRecordsError("Rejected records: " + "; ".join(faults))
 
 
-def check_files(spark: SparkSession, path: str, strict: bool = False, work_folder: str | None = None) -> CheckedRecords:
-    """Parse and check the file or folder of files at ``path``. With ``strict``, any rejected record is an error."""
-    text = spark.read.text(path, recursiveFileLookup=True) if Folder(spark, path).exists() else None
+def check_files(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    strict: bool = False,
+    work_folder: str | None = None,
+    multiline: bool = False,
+) -> CheckedRecords:
+    """Parse and check the files, or folders of files, at ``paths``. With ``strict``, any rejected record is an error.
+
+    The parsed records are kept in ``work_folder``, by default a new scratch folder, and last as long as it does.
+    ``multiline`` lets a quoted field span lines. Nothing in the middle of a file then tells where a record starts, so
+    each plain file or part is read by one task.
+    """
+    paths = [paths] if isinstance(paths, str) else paths
+    reader = spark.read.options(recursiveFileLookup=True, lineSep="\n")
+    patterns = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+    text = reader.text(patterns) if Folder(spark, paths[0]).exists() else None
     if text is None or not text.inputFiles():
-        raise FileNotFoundError(f"No raw party files at {path}")
-    checked = check_lines(located_lines(text), work_folder)
+        raise FileNotFoundError(f"No raw party files at {', '.join(paths)}")
+    lines = text.selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS split_start",
+        "binary(value) AS raw",
+    )
+    # The files are scanned twice, and both scans must cut the same splits even if executors come or go in between.
+    scan = {_SCAN_PARALLELISM: spark.conf.get(_SCAN_PARALLELISM, None) or str(spark.sparkContext.defaultParallelism)}
+    if multiline:
+        lines, scan = lines.mapInArrow(_fold, lines.schema), _ONE_TASK_PER_FILE
+    with settings(spark, scan):
+        records, headers = _number(lines)
+        parsed = records.mapInArrow(partial(_parse, headers), _PARSED)
+        checked = CheckedRecords(write_table(parsed, work_folder or scratch_folder(spark, "csv"), "records"))
     if strict:
         checked.require_all_accepted()
     return checked
 
 
-def located_lines(text: DataFrame) -> DataFrame:
-    """The lines of a batch or streaming text source as bytes, each with the file and split that it came from."""
-    return text.selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "binary(value) AS line_bytes"
-    )
-
-
-def check_lines(lines: DataFrame, work_folder: str | None = None) -> CheckedRecords:
-    """Parse and check whole files, given as ``located_lines`` in the order in which they were scanned.
-
-    The parsed records are kept in ``work_folder``, by default a new scratch folder, and last as long as it does.
-    """
-    spark = lines.sparkSession
-    # The files are scanned twice, and both scans must cut the same splits even if executors come or go in between.
-    parallelism = spark.conf.get(_SCAN_PARALLELISM, None) or str(spark.sparkContext.defaultParallelism)
-    with settings(spark, {_SCAN_PARALLELISM: parallelism}):
-        parsed = _number(lines).mapInArrow(_parse, _PARSED)
-        return CheckedRecords(write_table(parsed, work_folder or scratch_folder(spark, "csv"), "records"))
+def whole_file(path: str) -> tuple[str, str]:
+    """The name and the path of the file that a plain file or a part belongs to."""
+    folder, _, name = path.rpartition("/")
+    entry = folder.rpartition("/")[2]
+    if entry.startswith(_PARTED):
+        return unquote(entry.removeprefix(_PARTED).removesuffix(_NO_NAME)), folder
+    return name, path
 
 
 def restore_files(archived_lines: DataFrame, folder: Folder) -> list[str]:
@@ -112,54 +134,104 @@ def restore_files(archived_lines: DataFrame, folder: Folder) -> list[str]:
         .write.partitionBy("file_name")
         .text(folder.path, lineSep="\r\n")
     )
-    return sorted(folder.glob("file_name=*"), key=lambda entry: unquote(entry.removesuffix(_NO_NAME)))
+    return sorted(folder.glob(f"{_PARTED}*"), key=lambda entry: whole_file(f"{entry}/"))
 
 
-def with_accident_ids(accepted: DataFrame) -> DataFrame:
-    """Add ``accident_id`` to accepted records, or to those from some record on, without shuffling them.
+def split_totals(rows: DataFrame) -> Measured:
+    """One row per split of checked records, or of those from some record on, with the ``offset`` of its accident ids.
 
-    The task that parsed a split has counted its first parties in order already. All that is missing is one offset for
-    each split, so that its count goes on from where the split before it ends.
+    The task that parsed a split has counted its first parties in order already, and the offset makes that count go on
+    from where the split before it ends. The figures are the ``first`` and ``last`` record and the ``accidents`` opened.
     """
-    offset = "sum(opened) OVER (ORDER BY split_no ROWS UNBOUNDED PRECEDING) - counted_to"
-    offsets = (
-        accepted.groupBy("split_no")
-        .agg(*aggregates(opened=f"count_if({IS_FIRST_PARTY})", counted_to="max(opened_in_task)"))
-        .selectExpr("split_no", f"{offset} AS offset")
+    totals = aggregates(
+        opened=f"count_if(reason IS NULL AND {IS_FIRST_PARTY})",
+        counted_to="max(opened_in_task)",
+        low="min(record_no)",
+        high="max(record_no)",
+    )
+    offset = "sum(opened) OVER (ORDER BY split_no ROWS UNBOUNDED PRECEDING) - counted_to AS offset"
+    splits = rows.groupBy("split_no", "file_name").agg(*totals).selectExpr("*", offset)
+    return measure(
+        splits, first="min(struct(file_name, low))", last="max(struct(file_name, high))", accidents="sum(opened)"
     )
-    keyed = accepted.join(measure(offsets).for_join(), "split_no")
-    return keyed.selectExpr(*accepted.columns, "offset + opened_in_task AS accident_id")
 
 
-def _number(lines: DataFrame) -> DataFrame:
-    """Give each record its file's name and header line, its number in the file and the number of its split.
+def with_accident_ids(accepted: DataFrame, splits: Measured) -> DataFrame:
+    """Add ``accident_id`` to accepted records by their ``split_totals``, without shuffling them."""
+    keyed = accepted.join(splits.for_join(splits.rows.select("split_no", "offset")), "split_no")
+    return keyed.selectExpr(*accepted.columns, "offset + opened_in_task AS accident_id")
 
-    A scan numbers the lines of a split consecutively, so one summary row per split is enough to place every line.
-    """
-    scanned = lines.where("length(line_bytes) > 0").selectExpr("*", "monotonically_increasing_id() AS scan_no")
-    in_file = "PARTITION BY file_name ORDER BY split_no ROWS UNBOUNDED PRECEDING"
+
+def _number(lines: DataFrame) -> tuple[DataFrame, list[bytes]]:
+    """The records with their file's name, their number in it, their split and their ``layout``; and the header line of
+    each layout. A scan numbers the lines of a split consecutively, so one row per split is enough to place them all."""
+    scanned = lines.selectExpr("*", "IF(endswith(raw, X'0D'), substr(raw, 1, length(raw) - 1), raw) AS line").selectExpr(
+        "*",
+        "monotonically_increasing_id() AS line_no",
+        "IF(length(line) > 0, monotonically_increasing_id(), NULL) AS filled_no",
+    )
     splits = measure(
-        scanned.groupBy("path", "split_start")
-        .agg(*aggregates(lines="count(1)", first_scan_no="min(scan_no)", first_line="min_by(line_bytes, scan_no)"))
-        .selectExpr("*", f"{_file_name('path')} AS file_name", "regexp_replace(path, '[^/]*$', '') AS folder")
-        .selectExpr("*", "row_number() OVER (ORDER BY file_name, length(path), path, split_start) AS split_no")
-        .selectExpr(
-            "* EXCEPT (lines, first_scan_no, first_line, folder)",
-            f"sum(lines) OVER ({in_file}) - lines - first_scan_no AS shift",
-            f"first(first_line) OVER ({in_file}) AS header",
-            f"folder != first(folder) OVER ({in_file}) AS is_namesake",
-        ),
+        _place_splits(scanned),
         namesake="min(IF(is_namesake, file_name, NULL))",
+        headers="sort_array(collect_set(struct(layout, hex(header))))",
     )
     if name := splits.figures["namesake"]:
         raise ValueError(f"Two raw files are called {name}; names must differ, since they give the files' order")
+    headers = [bytes.fromhex(header) for _, header in splits.figures["headers"]]
+    if any(b"\r" in header for header in headers):
+        raise ValueError("A raw file has a bare CR in its header; lines must end in CR LF or LF")
     records = (
-        scanned.join(splits.for_join(), ["path", "split_start"])
-        .selectExpr("file_name", "scan_no + shift AS record_no", "split_no", "line_bytes", "header")
+        scanned.join(splits.for_join(splits.rows.drop("header")), ["path", "split_start"])
+        .selectExpr(
+            "file_name",
+            "IF(line_no = marked_line_no, lines_before, filled_no + shift) AS record_no",
+            "split_no",
+            f"IF(line_no = marked_line_no, concat({_MARK}, line), line) AS line_bytes",
+            "layout",
+        )
         .where("record_no > 0")
     )
     # A broadcast leaves the lines as they were read. A shuffle keeps a split's lines together, but not in order.
-    return records if splits.is_small else records.sortWithinPartitions("split_no", "record_no")
+    return records if splits.is_small else records.sortWithinPartitions("split_no", "record_no"), headers
+
+
+def _place_splits(scanned: DataFrame) -> DataFrame:
+    """Each split's number, file and header, and how many lines of the file that are not empty precede it.
+
+    The text source drops the three bytes of a UTF-8 byte-order mark from the start of each plain file or part. They
+    are ordinary bytes here, so where the lines fall that much short of the size, the first line gets them back.
+    """
+    summary = aggregates(
+        bytes_read="sum(length(raw) + 1)",
+        filled="count(filled_no)",
+        first_line_no="min(line_no)",
+        first_filled_no="min(filled_no)",
+        starts_empty="NOT min(line_no) <=> min_by(line_no, filled_no)",
+        first_filled="min_by(line, filled_no)",
+    )
+    is_marked = "split_start = 0 AND file_size - sum(bytes_read) OVER (PARTITION BY path) IN (2, 3)"
+    in_file = "PARTITION BY file_name ORDER BY split_no ROWS UNBOUNDED PRECEDING"
+    return (
+        scanned.groupBy("path", "file_size", "split_start")
+        .agg(*summary)
+        .selectExpr("*", f"{_file_name('path')} AS file_name", "regexp_replace(path, '[^/]*$', '') AS folder")
+        .selectExpr("*", "row_number() OVER (ORDER BY file_name, length(path), path, split_start) AS split_no")
+        .selectExpr("*", f"{is_marked} AS is_marked")
+        .selectExpr(
+            "*",
+            "filled + int(is_marked AND starts_empty) AS lines",
+            f"IF(is_marked, concat({_MARK}, IF(starts_empty, X'', first_filled)), first_filled) AS first_line",
+        )
+        .selectExpr("*", f"sum(lines) OVER ({in_file}) AS lines_so_far")
+        .selectExpr(
+            *("path", "split_start", "split_no", "file_name", "lines_so_far - lines AS lines_before"),
+            "lines_so_far - filled - first_filled_no AS shift",
+            "IF(is_marked, first_line_no, NULL) AS marked_line_no",
+            f"coalesce(first(first_line, true) OVER ({in_file}), X'') AS header",
+            f"folder != first(folder) OVER ({in_file}) AS is_namesake",
+        )
+        .selectExpr("*", "dense_rank() OVER (ORDER BY header) - 1 AS layout")
+    )
 
 
 def _file_name(path: str) -> str:
@@ -174,11 +246,25 @@ def _file_name(path: str) -> str:
     return f"IF(startswith({folder}, 'file_name='), {parted_file}, {whole_file})"
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn a task's lines into records. The last one of a batch waits for the next, which may continue it."""
+    waiting = None
+    for batch in batches:
+        lines = batch if waiting is None else pa.concat_batches([waiting, batch])
+        is_first = np.append(True, pc.not_equal(lines["path"][1:], lines["path"][:-1]))
+        starts, folded = fold_lines(lines["raw"], is_first)
+        records = lines.take(starts).set_column(lines.schema.get_field_index("raw"), lines.field("raw"), folded)
+        waiting = records[-1:]
+        yield records[:-1]
+    if waiting is not None:
+        yield waiting
+
+
+def _parse(headers: list[bytes], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Parse a task's lines, keep the bytes of the rejected ones, and count the accepted first parties on the way."""
     opened = 0
     for batch in batches:
-        parsed = parse_lines(batch["line_bytes"], batch["header"])
+        parsed = parse_lines(batch["line_bytes"], pa.DictionaryArray.from_arrays(batch["layout"], headers))
         is_accepted = parsed["reason"].is_null()
         opens = np.array(pc.and_(is_accepted, pc.equal(parsed["party_seq"], 1)).fill_null(False))
         yield pa.record_batch(

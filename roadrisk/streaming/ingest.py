@@ -1,8 +1,13 @@
 """Keeping the stored tables current as published CSV files land in a folder."""
 
+import math
+from collections import Counter
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from roadrisk.register import code_lists
 from roadrisk.register.loads import Load
 from roadrisk.register.tables import PARTY_COLUMNS
 from roadrisk.register.warehouse import Warehouse
@@ -10,20 +15,31 @@ from roadrisk.sources import party_csv
 from roadrisk.sources.scratch import temporary_folder
 from roadrisk.streaming.job import StreamJob
 
+_DIMENSIONS = {"cause_codes": code_lists.official_causes, "vehicle_codes": code_lists.official_vehicles}
+
 
 class IngestCsvJob(StreamJob):
     """Appends each new file to a warehouse, with its rejected records in the quarantine and accident ids running on.
 
-    Files must arrive whole and in the order of their names. The warehouse skips records that it already holds, which
-    covers a repeated batch as well as files that an earlier full build has loaded.
+    Files must arrive in the order of their names. The stream only tells which paths are new; the unit of loading is the
+    whole file that a path belongs to, and files are loaded by name. The warehouse skips records that it already holds,
+    which covers a repeated batch as well as files that an earlier full build has loaded. A warehouse without dimensions
+    gets the official code lists.
     """
 
-    def __init__(self, spark: SparkSession, path: str, warehouse: Warehouse):
+    def __init__(self, spark: SparkSession, path: str, warehouse: Warehouse, multiline: bool = False):
         super().__init__(spark, path)
         self.warehouse = warehouse
+        self.multiline = multiline
+        self._max_files = self._max_bytes = math.inf
 
     def arrivals(self, landing: str, **options: str) -> DataFrame:
-        return party_csv.located_lines(self.spark.readStream.options(**options).text(landing))
+        """The paths that land. Spark would cut batches by modification time, so its two caps limit a load instead."""
+        options = {name.lower(): value for name, value in options.items()}
+        self._max_files = float(options.pop("maxfilespertrigger", math.inf))
+        self._max_bytes = float(options.pop("maxbytespertrigger", math.inf))
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        return self.spark.readStream.load(landing, "binaryFile", schema, **options).select("path", "length")
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.writeStream.foreachBatch(self.load_batch)
@@ -33,6 +49,25 @@ class IngestCsvJob(StreamJob):
         parties = self.warehouse.table("parties")
         return parties.selectExpr("source AS file_name", "source_pos AS record_no", "accident_id", *PARTY_COLUMNS)
 
-    def load_batch(self, lines: DataFrame, _batch_id: int) -> None:
-        with temporary_folder(self.spark) as work_folder:
-            self.warehouse.append(Load.of_files(party_csv.check_lines(lines, work_folder)))
+    def load_batch(self, landed: DataFrame, _batch_id: int) -> None:
+        for paths in self._loads(landed.collect()):
+            lacking = {name: _DIMENSIONS[name](self.spark) for name in _DIMENSIONS.keys() - self.warehouse.table_names}
+            with temporary_folder(self.spark) as work_folder:
+                checked = party_csv.check_files(self.spark, paths, work_folder=work_folder, multiline=self.multiline)
+                self.warehouse.append(Load.of_files(checked), **lacking)
+
+    def _loads(self, landed: Iterable[tuple[str, int]]) -> Iterator[list[str]]:
+        """The whole files in order of name, as many at a time as the caps allow and at least one."""
+        sizes = Counter()
+        for path, size in landed:
+            sizes[party_csv.whole_file(path)] += size
+        paths, total, last_name = [], 0, None
+        for (name, path), size in sorted(sizes.items()):
+            # Namesakes stay together, so that the loader refuses them.
+            if paths and name != last_name and (len(paths) >= self._max_files or total + size > self._max_bytes):
+                yield paths
+                paths, total = [], 0
+            paths.append(path)
+            total, last_name = total + size, name
+        if paths:
+            yield paths
