@@ -13,8 +13,13 @@ from roadrisk.functions.measures import aggregates
 from roadrisk.operators.bitmaps import having_key_in
 from roadrisk.operators.ranking import top_per_group
 from roadrisk.schema import PARTY_FIELD_NAMES, SOURCE_SCHEMAS
+from roadrisk.sources.key_blocks import KeyBlocks
+from roadrisk.sources.scratch import checkpoint
 from roadrisk.sources.upsert_table import UpsertTable
 
+# Four million records make a partition of about a hundred megabytes.
+POSITION_BLOCKS = KeyBlocks("row_pos", 22)
+
 
 def winning_revisions(revisions: DataFrame) -> DataFrame:
     """One row per position: the revision that outranks all others of it."""
@@ -25,11 +30,11 @@ class StoredRegister:
     """The party records as they stand after all revisions applied so far.
 
     Each stored record remembers the revision that made it, and a withdrawn one stays as a marker. That is what stops
-    an older revision from undoing a newer one. Applying a batch writes the changed records only.
+    an older revision from undoing a newer one. A batch reads only near its positions and writes only its changes.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = UpsertTable(spark, path, SOURCE_SCHEMAS["party_revisions"], keys=["row_pos"])
+    def __init__(self, spark: SparkSession, path: str, blocks: KeyBlocks = POSITION_BLOCKS):
+        self.table = UpsertTable(spark, path, SOURCE_SCHEMAS["party_revisions"], keys=["row_pos"], blocks=blocks)
 
     @property
     def version(self) -> int:
@@ -47,8 +52,8 @@ class StoredRegister:
 
     def apply(self, revisions: DataFrame) -> None:
         """Merge a batch of revisions. Those that a stored revision outranks or equals change nothing."""
-        version = self.version
-        revised = self.table.read(version, select=lambda rows: rows.where("revision_id IS NOT NULL"))
+        version, is_near = self.version, self.table.blocks.near(revisions)
+        revised = self.table.read(version, select=lambda rows: rows.where(is_near).where("revision_id IS NOT NULL"))
         outranked = F.expr(
             "offered.row_pos = held.row_pos "
             "AND (offered.revised_at, offered.revision_id) <= (held.revised_at, held.revision_id)"
@@ -62,8 +67,19 @@ class StoredRegister:
 
     def changed_by(self, version: int) -> tuple[DataFrame, DataFrame]:
         """The live records that a batch took out of the register, and those that it put in."""
-        changes = self.table.changes(version)
-        replaced = self.table.read(version - 1, select=lambda rows: having_key_in(rows, changes, "row_pos"))
+        return self._exchanged(version - 1, self.table.changes(version))
+
+    def changed_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The live records that all later batches together took out of the register, and those that they put in."""
+        earlier, revised = (
+            self.table.read(as_of, select=lambda rows: rows.where("revision_id IS NOT NULL"))
+            for as_of in (version, self.version)
+        )
+        return self._exchanged(version, checkpoint(revised.join(earlier, "revision_id", "left_anti")))
+
+    def _exchanged(self, version: int, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        is_near = self.table.blocks.near(changes)
+        replaced = self.table.read(version, select=lambda rows: having_key_in(rows.where(is_near), changes, "row_pos"))
         return _live(replaced), _live(changes)
 
 

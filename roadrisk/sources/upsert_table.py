@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.operators.ranking import top_per_group
 from roadrisk.sources.files import Folder
+from roadrisk.sources.key_blocks import KeyBlocks
 from roadrisk.sources.literals import literal_table
 
 Selection = Callable[[DataFrame], DataFrame]
@@ -17,6 +18,9 @@ Selection = Callable[[DataFrame], DataFrame]
 # The span of a folder that holds the whole table.
 _SNAPSHOT = 0
 
+# Changes are folded into the snapshot once they have this share of its size, and at least so many bytes.
+FOLD_SHARE, FOLD_BYTES = 0.1, 1 << 26
+
 
 class _Part(NamedTuple):
     """A folder with the rows changed by the ``span`` versions up to ``version``."""
@@ -38,16 +42,27 @@ class UpsertTable:
 
     Writing a version costs only its own rows. A version counts once Spark has marked its folder complete, and writing
     it again replaces it, so a batch that is repeated after a stop leaves the same table. To keep reads cheap, every
-    ``compact_every`` versions are merged into one folder, as many of those into one, and so on; the snapshot is never
-    rewritten. Nothing is ever deleted.
+    ``compact_every`` versions are merged into one folder, as many of those into one, and so on, and changes that have
+    grown large are folded into a new snapshot. Nothing is ever deleted.
+
+    With ``blocks`` every folder is partitioned and sorted by them, so a selection reads only what it touches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_every: int = 16,
+        blocks: KeyBlocks | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.keys = keys
         self.compact_every = compact_every
+        self.blocks = blocks
 
     def last_version(self) -> int | None:
         return max((part.version for part in self._parts()), default=None)
@@ -63,9 +78,7 @@ class UpsertTable:
         while version > 0 and version % (span * self.compact_every) == 0:
             span *= self.compact_every
         if span > 1:
-            due = [part for part in self._needed(version) if part.span != _SNAPSHOT and part.version > version - span]
-            if len(due) > 1:
-                self._write(self._latest(due), _Part(version, span))
+            self._compact(version, span)
 
     def changes(self, version: int) -> DataFrame:
         return self._latest([_Part(version, 1)])
@@ -92,6 +105,15 @@ class UpsertTable:
         needed = self._needed(last - 1)
         return [self.folder / part.name for part in self._parts() if part.version < last and part not in needed]
 
+    def _compact(self, version: int, span: int) -> None:
+        needed = self._needed(version)
+        due = [part for part in needed if part.span != _SNAPSHOT and part.version > version - span]
+        *changed, oldest = (self.folder.size(part.name) for part in needed)
+        if needed[-1].span == _SNAPSHOT and sum(changed) > max(FOLD_BYTES, FOLD_SHARE * oldest):
+            self.write_snapshot(self.read(version), version)
+        elif len(due) > 1:
+            self._write(self._latest(due), _Part(version, span))
+
     def _parts(self) -> list[_Part]:
         markers = self.folder.glob("version=*/span=*/_SUCCESS")
         return sorted(_Part(*map(int, re.findall(r"\d+", marker))) for marker in markers)
@@ -106,12 +128,13 @@ class UpsertTable:
         return needed
 
     def _latest(self, parts: Sequence[_Part], select: Selection = lambda rows: rows) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, version bigint, span bigint")
+        reader = self.spark.read.schema(f"{self.schema}, version bigint, span bigint, block bigint")
         rows = select(reader.option("basePath", self.folder.path).parquet(*(self.folder / part.name for part in parts)))
         if len(parts) > 1:
             rows = top_per_group(rows, 1, self.keys, "version DESC", rank="_age")
-        return rows.drop("version", "span", "_age")
+        return rows.drop("version", "span", "block", "_age")
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = self.blocks.writer(rows) if self.blocks else rows.write
+        writer = writer.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self.folder / part.name)

@@ -9,12 +9,16 @@ from roadrisk.functions.dates import gregorian_date
 from roadrisk.functions.measures import aggregates
 from roadrisk.operators.bitmaps import having_key_in
 from roadrisk.operators.running import FULL_SPAN, with_preceding
+from roadrisk.sources.key_blocks import KeyBlocks
 from roadrisk.sources.scratch import measure
 from roadrisk.sources.upsert_table import UpsertTable
 from roadrisk.streaming.job import StreamJob
 
 _ACCIDENT = "feed_pos bigint, delivery_id bigint, date date, district string, is_fatal int"
 
+# A delivery mostly holds a few accidents, so a partition has some millions of records.
+DELIVERY_BLOCKS = KeyBlocks("delivery_id", 19)
+
 
 class AssembleAccidentsJob(StreamJob):
     """A table of accidents that follows their parties as they arrive.
@@ -25,8 +29,8 @@ class AssembleAccidentsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        party = "party_seq int, vehicle_code string"
-        self.records = UpsertTable(spark, f"{path}/records", f"{_ACCIDENT}, {party}", ["feed_pos"])
+        record = f"{_ACCIDENT}, party_seq int, vehicle_code string"
+        self.records = UpsertTable(spark, f"{path}/records", record, ["feed_pos"], blocks=DELIVERY_BLOCKS)
         totals = "party_count bigint, last_feed_pos bigint, vehicle_kinds bigint"
         self.accidents = UpsertTable(spark, f"{path}/accidents", f"{_ACCIDENT}, {totals}", ["feed_pos"])
 
@@ -42,8 +46,9 @@ class AssembleAccidentsJob(StreamJob):
     def merge_batch(self, records: DataFrame, batch_id: int) -> None:
         self.records.write_changes(records.distinct(), batch_id)
         arrived = self.records.changes(batch_id)
+        is_near = self.records.blocks.near(arrived)
         touched = measure(
-            self.records.read(batch_id, lambda rows: having_key_in(rows, arrived, "delivery_id")),
+            self.records.read(batch_id, lambda rows: having_key_in(rows.where(is_near), arrived, "delivery_id")),
             span="try_subtract(max(feed_pos), min(feed_pos))",
         )
         span = touched.figures["span"]

@@ -7,10 +7,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from roadrisk.functions.dates import utc_time
 from roadrisk.functions.geo import HAS_LOCATION
 from roadrisk.functions.measures import aggregates, total
+from roadrisk.session import settings
+from roadrisk.sources.key_blocks import KeyBlocks, covering_ranges
 from roadrisk.sources.scratch import measure
 from roadrisk.sources.upsert_table import UpsertTable
 from roadrisk.streaming.job import StreamJob, feed_accidents, once
 
+# Chains are stored by the time of their last accident, about three days to a partition.
+TIME_BLOCKS = KeyBlocks("unix_seconds(last_at)", 18)
+
 
 class LocationBurstsJob(StreamJob):
     """Bursts: longest chains of two or more accidents at a location, each within ``gap_minutes`` of the one before.
@@ -21,12 +26,13 @@ class LocationBurstsJob(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, gap_minutes: int = 60):
         super().__init__(spark, path)
+        self.gap_seconds = 60 * gap_minutes
         self.gap = f"INTERVAL {gap_minutes:d} MINUTES"
         schema = (
             "location string, first_at timestamp, last_at timestamp, accidents bigint, injuries bigint, "
             "is_absorbed boolean"
         )
-        self.chains = UpsertTable(spark, f"{path}/chains", schema, keys=["location", "first_at"])
+        self.chains = UpsertTable(spark, f"{path}/chains", schema, keys=["location", "first_at"], blocks=TIME_BLOCKS)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         timed = feed_accidents(arrivals).withColumn("at", utc_time()).where(f"at IS NOT NULL AND {HAS_LOCATION}")
@@ -48,8 +54,8 @@ class LocationBurstsJob(StreamJob):
         )
         # A chain only ever grows, so if one of its versions is within reach, so are the later ones.
         within_reach = F.expr("location = reached AND last_at >= since AND first_at <= until")
-        reach = minutes.for_join(reach)
-        stored = self.chains.read(batch_id - 1, lambda rows: rows.join(reach, within_reach, "left_semi"))
+        reach, in_time = minutes.for_join(reach), self._around(minutes.rows)
+        stored = self.chains.read(batch_id - 1, lambda rows: rows.where(in_time).join(reach, within_reach, "left_semi"))
         pieces = (
             stored.where("NOT is_absorbed")
             .selectExpr("*", "true AS is_stored")
@@ -58,7 +64,20 @@ class LocationBurstsJob(StreamJob):
         # Chaining day by day first leaves a busy location only a few chains per day to join up in one task.
         daily = self._chained(pieces, within="unix_seconds(first_at) DIV 86400")
         chains = self._chained(daily, within="IF(is_absorbed, first_at, NULL)")
-        self.chains.write_changes(chains.drop("is_stored"), batch_id)
+        # Spark's default type for timestamps in Parquet has no statistics to skip by.
+        with settings(self.spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+            self.chains.write_changes(chains.drop("is_stored"), batch_id)
+
+    def _around(self, minutes: DataFrame) -> str:
+        """A literal condition for the stored chains that come near any of the batch's times, so the rest is skipped."""
+        conditions = []
+        for first, last in covering_ranges(minutes, TIME_BLOCKS.key):
+            since, until = first - self.gap_seconds, last + self.gap_seconds
+            conditions.append(
+                f"block >= {since >> TIME_BLOCKS.bits} "
+                f"AND last_at >= timestamp_seconds({since}) AND first_at <= timestamp_seconds({until})"
+            )
+        return " OR ".join(conditions) or "false"
 
     def _chained(self, pieces: DataFrame, within: str) -> DataFrame:
         """Chain a location's pieces that agree in ``within``.

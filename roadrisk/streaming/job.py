@@ -1,10 +1,7 @@
 """What all streaming jobs share: a folder for checkpoint and results, starting, and the feed's accidents."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -50,14 +47,14 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Process what has landed and stop, or, given an interval such as ``"1 minute"``, keep going.
 
-        The number of ``state_partitions`` is fixed by a job's first start, by default at one for each core.
-        ``source_options``, such as ``maxFilesPerTrigger``, go to Spark's file source.
+        The number of ``state_partitions`` is fixed by a job's first start, by default at the session's shuffle
+        partitions. ``source_options``, such as ``maxFilesPerTrigger``, go to Spark's file source.
         """
         if not Folder(self.spark, landing).exists():
             raise FileNotFoundError(f"There is no folder {landing} to watch")
         writer = self.writer(self.arrivals(landing, **{**LANDING_OPTIONS, **source_options}))
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        partitions = state_partitions or self.spark.sparkContext.defaultParallelism
+        partitions = state_partitions or self.spark.conf.get("spark.sql.shuffle.partitions")
         with settings(self.spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
             return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
 
@@ -72,15 +69,5 @@ def feed_accidents(feed: DataFrame) -> DataFrame:
 
 
 def once(rows: DataFrame, *columns: str) -> DataFrame:
-    """Some columns of each feed position's first arrival. Only the position is kept as state.
-
-    A stream's ``dropDuplicates`` has no map-side step, so a record that is sent over and over would flood one task.
-    Copies within an Arrow batch are therefore dropped before the shuffle.
-    """
-    narrow = rows.selectExpr("feed_pos", *columns)
-    return narrow.mapInArrow(_drop_copies, narrow.schema).dropDuplicates(["feed_pos"])
-
-
-def _drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["feed_pos"], return_index=True)[1])
+    """Some columns of each feed position's first arrival. Only the position is kept as state."""
+    return rows.selectExpr("feed_pos", *columns).dropDuplicates(["feed_pos"])
