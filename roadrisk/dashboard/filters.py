@@ -6,7 +6,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.operators.bitmaps import having_key_in
+from roadrisk.functions.classes import IS_FIRST_PARTY, is_one_of
+from roadrisk.functions.dates import time_period
+from roadrisk.operators.bitmaps import having_key_in, with_run_numbers
 from roadrisk.register.tables import with_cause_label, with_vehicle_label
 
 LABELLED_COLUMNS = (
@@ -36,18 +38,19 @@ class AccidentFilter:
     severities: Sequence[str] | None = None
     vehicle_categories: Sequence[str] | None = None
 
-    def condition(self) -> Column:
+    def condition(self, columns: Sequence[str] = ()) -> Column:
+        """Whether a row with these columns passes."""
         condition = F.expr(f"month >= {self.month_from:d} AND month <= {self.month_to:d}")
         for name, column in LIST_COLUMNS.items():
             chosen = getattr(self, name)
             if isinstance(chosen, str):
                 raise TypeError(f"{name} takes a list of values, not the single text {chosen!r}")
             if chosen:
-                condition &= F.col(column).isin(list(chosen))
+                condition &= is_one_of(column, chosen, columns)
         return condition
 
     def apply(self, labelled: DataFrame) -> DataFrame:
-        return labelled.where(self.condition())
+        return labelled.where(self.condition(labelled.columns))
 
     def with_ordered_months(self) -> "AccidentFilter":
         """The same filter with reversed bounds swapped, as when two sliders have crossed."""
@@ -81,6 +84,15 @@ def parties_of(parties: DataFrame, accidents: DataFrame) -> DataFrame:
     return having_key_in(parties, accidents, "accident_id")
 
 
+def passing_records(records: DataFrame, chosen: AccidentFilter, vehicle_codes: DataFrame) -> DataFrame:
+    """All raw records of the accidents that pass, with their ``accident_id``. One index serves for both purposes."""
+    judged = records.withColumns({"time_period": time_period(), "first_vehicle_code": F.col("vehicle_code")})
+    if chosen.vehicle_categories:
+        judged = with_first_vehicle(judged, vehicle_codes)
+    judged = judged.withColumn("is_chosen", chosen.condition(judged.columns))
+    return with_run_numbers(records, "row_pos", IS_FIRST_PARTY, "accident_id", chosen=judged)
+
+
 def filter_options(labelled: DataFrame) -> DataFrame:
     """The districts and vehicle categories that occur, each kind numbered from 1 in code-point order."""
     return (

@@ -1,17 +1,17 @@
-"""The dashboard's data, computed from a folder of source tables."""
+"""The dashboard's data, computed from a folder of source tables or from a warehouse."""
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk import codes
 from roadrisk.dashboard import filters, totals, views
 from roadrisk.dashboard.filters import AccidentFilter
-from roadrisk.dataset import Dataset
-from roadrisk.register.tables import with_cause_label, with_vehicle_label
+from roadrisk.dataset import Dataset, Source
+from roadrisk.operators.ranking import count_by
+from roadrisk.register.tables import with_vehicle_label
 from roadrisk.sources.parquet import write_table
-from roadrisk.sources.scratch import scratch_folder
+from roadrisk.sources.scratch import checkpoint, scratch_folder
 
 WHOLE_YEAR = AccidentFilter()
 
@@ -26,56 +26,39 @@ FOCUS_AREA = AccidentFilter(
 )
 FOCUS_AREA_CROSSED_MONTHS = replace(FOCUS_AREA, month_from=10, month_to=3)
 
-# How each view's rows spread into (key_1, key_2, amount) values.
-_VIEW_VALUES = {
-    "filter_kpis": [
-        (f"'{name}'", "''", name)
-        for name in ("accidents", "deaths", "injuries", "casualties_per_accident", "all_accidents")
-    ],
-    "monthly_series": [("month", "''", "accidents")],
-    "hourly_series": [("hour", "''", "accidents")],
-    "hour_weekday_matrix": [("hour", f"'{day}'", day) for day in views.WEEKDAY_COLUMNS],
-    "top_causes": [("cause_code", "''", "accidents")],
-    "top_vehicles": [("vehicle_label", "''", "parties")],
-    "top_cause_vehicles": [("cause_code", "vehicle_label", "parties")],
-    "density_grid": [("cell_x", "cell_y", "accidents")],
-    "detail_preview": [("accident_id", "''", "1")],
-    "fatal_points": [("accident_id", "caption", "1")],
-}
-
-
-def labelled_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def labelled_accidents(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every accident with its cause label and its first vehicle's label and category."""
     data = Dataset(spark, data_dir, with_ids=True)
     return filters.labelled_accidents(data.accidents, data.cause_codes, data.vehicle_codes)
 
 
-def labelled_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_parties(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every party with its accident, individual cause and vehicle label."""
     data = Dataset(spark, data_dir, with_ids=True)
     return filters.labelled_parties(data.parties, data.vehicle_codes)
 
 
-def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_options(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The districts and vehicle categories to offer as choices."""
     return filters.filter_options(_filterable(Dataset(spark, data_dir)))
 
 
-def filter_accidents(spark: SparkSession, data_dir: str, chosen: AccidentFilter = FOCUS_AREA) -> DataFrame:
+def filter_accidents(spark: SparkSession, data_dir: Source, chosen: AccidentFilter = FOCUS_AREA) -> DataFrame:
     """The accidents that pass a filter, with the values that it looked at."""
     accidents = _filterable(Dataset(spark, data_dir, with_ids=True))
     return chosen.apply(accidents).selectExpr("accident_id", *filters.FILTER_COLUMNS)
 
 
-def parties_of_accidents(spark: SparkSession, data_dir: str, chosen: AccidentFilter = FOCUS_AREA) -> DataFrame:
+def parties_of_accidents(spark: SparkSession, data_dir: Source, chosen: AccidentFilter = FOCUS_AREA) -> DataFrame:
     """All parties of the accidents that pass a filter."""
-    data = Dataset(spark, data_dir, with_ids=True)
-    return _selected_parties(data, chosen).selectExpr(
+    data = Dataset(spark, data_dir)
+    return with_vehicle_label(_selected_parties(data, chosen), data.vehicle_codes).selectExpr(
         "row_pos", "accident_id", "party_seq", "cause_code_individual", "vehicle_label"
     )
 
 
-def detail_preview(spark: SparkSession, data_dir: str, chosen: AccidentFilter = WHOLE_YEAR) -> DataFrame:
+def detail_preview(spark: SparkSession, data_dir: Source, chosen: AccidentFilter = WHOLE_YEAR) -> DataFrame:
     """The first 1,000 filtered accidents, labelled for display."""
     return views.detail_preview(chosen.apply(labelled_accidents(spark, data_dir)))
 
@@ -86,69 +69,64 @@ def filter_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.saved_filter_kpis(_filterable(data), data.source("saved_filters"))
 
 
-def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_cube(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Store the totals of every combination of filter values and open them."""
     cube = totals.dashboard_cube(_filterable(Dataset(spark, data_dir)))
     return write_table(cube, scratch_folder(spark, "dashboard"), "dashboard_cube")
 
 
-def monthly_series(spark: SparkSession, data_dir: str, chosen: AccidentFilter = WHOLE_YEAR) -> DataFrame:
+def monthly_series(spark: SparkSession, data_dir: Source, chosen: AccidentFilter = WHOLE_YEAR) -> DataFrame:
     """Filtered accidents for each of the twelve months."""
     return views.monthly_series(selection(Dataset(spark, data_dir), chosen))
 
 
-def hourly_series(spark: SparkSession, data_dir: str, chosen: AccidentFilter = WHOLE_YEAR) -> DataFrame:
+def hourly_series(spark: SparkSession, data_dir: Source, chosen: AccidentFilter = WHOLE_YEAR) -> DataFrame:
     """Filtered accidents for each of the 24 hours."""
     return views.hourly_series(selection(Dataset(spark, data_dir), chosen))
 
 
-def hour_weekday_matrix(spark: SparkSession, data_dir: str, chosen: AccidentFilter = WHOLE_YEAR) -> DataFrame:
+def hour_weekday_matrix(spark: SparkSession, data_dir: Source, chosen: AccidentFilter = WHOLE_YEAR) -> DataFrame:
     """Filtered accidents by hour and weekday."""
     return views.hour_weekday_matrix(selection(Dataset(spark, data_dir), chosen))
 
 
-def top_causes(spark: SparkSession, data_dir: str, chosen: AccidentFilter = WHOLE_YEAR) -> DataFrame:
+def top_causes(spark: SparkSession, data_dir: Source, chosen: AccidentFilter = WHOLE_YEAR) -> DataFrame:
     """The ten most frequent listed causes among filtered accidents."""
     data = Dataset(spark, data_dir)
-    return views.top_causes(with_cause_label(selection(data, chosen), data.cause_codes))
+    return views.top_causes(count_by(selection(data, chosen), "cause_code", into="accidents"), data.cause_codes)
 
 
-def top_vehicles(spark: SparkSession, data_dir: str, chosen: AccidentFilter = WHOLE_YEAR) -> DataFrame:
+def top_vehicles(spark: SparkSession, data_dir: Source, chosen: AccidentFilter = WHOLE_YEAR) -> DataFrame:
     """The ten most frequent vehicle labels among all parties of filtered accidents."""
-    return views.top_vehicles(_selected_parties(Dataset(spark, data_dir, with_ids=True), chosen))
+    data = Dataset(spark, data_dir)
+    counts = count_by(_selected_parties(data, chosen), "vehicle_code", into="parties")
+    return views.top_vehicles(counts, data.vehicle_codes)
 
 
-def top_cause_vehicles(spark: SparkSession, data_dir: str, chosen: AccidentFilter = WHOLE_YEAR) -> DataFrame:
+def top_cause_vehicles(spark: SparkSession, data_dir: Source, chosen: AccidentFilter = WHOLE_YEAR) -> DataFrame:
     """The three vehicle labels most involved in each of the five leading causes of filtered accidents."""
     data = Dataset(spark, data_dir)
-    parties = _selected_parties(Dataset(spark, data_dir, with_ids=True), chosen)
-    return views.top_cause_vehicles(with_cause_label(selection(data, chosen), data.cause_codes), parties)
+    counts = checkpoint(views.party_counts(_selected_parties(data, chosen)))
+    return views.top_cause_vehicles(counts, data.cause_codes, data.vehicle_codes)
 
 
 def dashboard_views(
-    spark: SparkSession, data_dir: str, chosen: AccidentFilter = FOCUS_AREA_CROSSED_MONTHS
+    spark: SparkSession, data_dir: Source, chosen: AccidentFilter = FOCUS_AREA_CROSSED_MONTHS
 ) -> DataFrame:
     """One refresh of the whole dashboard, with the values of all views in one long table."""
-    refreshed = views.refresh(Dataset(spark, data_dir, with_ids=True).tables, chosen)
-
-    def values_of(name: str) -> DataFrame:
-        values = ", ".join(
-            f"struct(string({key_1}) AS key_1, string({key_2}) AS key_2, double({amount}) AS amount)"
-            for key_1, key_2, amount in _VIEW_VALUES[name]
-        )
-        return refreshed[name].selectExpr(f"'{name}' AS view_name", f"inline(array({values}))")
-
-    return reduce(DataFrame.union, map(values_of, refreshed))
+    return views.view_values(views.refresh(Dataset(spark, data_dir, with_ids=True).tables, chosen))
 
 
 def _filterable(data: Dataset) -> DataFrame:
-    return filters.with_first_vehicle(data.accidents, data.vehicle_codes)
+    return filters.with_first_vehicle(data.searchable, data.vehicle_codes)
 
 
 def selection(data: Dataset, chosen: AccidentFilter) -> DataFrame:
     """The accidents that pass. The vehicle list is read only if the filter asks about categories."""
-    return chosen.apply(_filterable(data) if chosen.vehicle_categories else data.accidents)
+    return chosen.apply(_filterable(data) if chosen.vehicle_categories else data.searchable)
 
 
 def _selected_parties(data: Dataset, chosen: AccidentFilter) -> DataFrame:
-    return with_vehicle_label(filters.parties_of(data.records, selection(data, chosen)), data.vehicle_codes)
+    if data.is_stored:
+        return filters.parties_of(data.parties, selection(data, chosen)).withColumnRenamed("source_pos", "row_pos")
+    return filters.passing_records(data.records, chosen, data.vehicle_codes)

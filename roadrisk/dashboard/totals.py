@@ -16,10 +16,15 @@ def kpis(selection: DataFrame, accidents: DataFrame) -> DataFrame:
 
 
 def saved_filter_kpis(labelled: DataFrame, saved_filters: DataFrame) -> DataFrame:
-    """The ``kpis`` of every saved filter. Missing bounds are 1 and 12, and reversed bounds are swapped.
+    """The ``kpis`` of every saved filter."""
+    return _headline(passing_cells(labelled, saved_filters).groupBy("filter_id").agg(*aggregates(**_OF_CELLS)), labelled)
 
-    The filters meet the totals of each combination of filter values, not the accidents, and only those of their own
-    months. The impossible months on either side of the calendar share the join keys 0 and 13.
+
+def passing_cells(labelled: DataFrame, saved_filters: DataFrame) -> DataFrame:
+    """For each saved filter, the totals of each combination of filter values that passes it, or one row of nulls.
+
+    Missing bounds are 1 and 12, and reversed bounds are swapped. A filter meets only the totals of its own months. The
+    impossible months on either side of the calendar share the join keys 0 and 13.
     """
 
     def month_key(month: str) -> str:
@@ -33,8 +38,7 @@ def saved_filter_kpis(labelled: DataFrame, saved_filters: DataFrame) -> DataFram
         f"(coalesce(array_size({chosen}), 0) = 0 OR array_contains({chosen}, {column}))"
         for chosen, column in LIST_COLUMNS.items()
     ]
-    matched = by_month.join(_cells(labelled), F.expr(" AND ".join(matches)), "left")
-    return _headline(matched.groupBy("filter_id").agg(*aggregates(**_OF_CELLS)), labelled)
+    return by_month.join(_cells(labelled), F.expr(" AND ".join(matches)), "left")
 
 
 def dashboard_cube(labelled: DataFrame) -> DataFrame:

@@ -1,18 +1,25 @@
-"""What a dashboard shows of a selection of labelled accidents. Unlike the reports, it counts deaths within 30 days."""
+"""What a dashboard shows of a selection of labelled accidents. Unlike the reports, it counts deaths within 30 days.
+
+A view can be computed for many selections at once. ``groups`` then has one row for each, with the columns that tell
+them apart in the selected rows and in the view.
+"""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadrisk import codes
-from roadrisk.dashboard import filters
-from roadrisk.dashboard.totals import kpis
+from roadrisk.dashboard import filters, totals
+from roadrisk.functions.classes import IS_FIRST_PARTY
 from roadrisk.functions.measures import aggregates
-from roadrisk.operators.ranking import count_by, sorted_report, top, zero_filled
+from roadrisk.operators.ranking import count_by, sorted_report, top, top_per_group, zero_filled
 from roadrisk.places import maps
-from roadrisk.register.tables import Tables
+from roadrisk.register.tables import Tables, with_cause_label, with_vehicle_label
 from roadrisk.reports.standard import leading_vehicles
 from roadrisk.schema import Field
 from roadrisk.sources.parquet import write_table
-from roadrisk.sources.scratch import scratch_folder
+from roadrisk.sources.scratch import checkpoint, scratch_folder
 from roadrisk.sources.spreadsheets import Sheet
 
 WEEKDAY_COLUMNS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
@@ -33,43 +40,77 @@ DETAIL = Sheet(
     Field("weather_code", "int", "天候代碼"),
 )
 
-
-def monthly_series(selection: DataFrame) -> DataFrame:
+# How each view's rows spread into (key_1, key_2, amount) values.
+_VIEW_VALUES = {
+    "filter_kpis": [
+        (f"'{name}'", "''", name)
+        for name in ("accidents", "deaths", "injuries", "casualties_per_accident", "all_accidents")
+    ],
+    "monthly_series": [("month", "''", "accidents")],
+    "hourly_series": [("hour", "''", "accidents")],
+    "hour_weekday_matrix": [("hour", f"'{day}'", day) for day in WEEKDAY_COLUMNS],
+    "top_causes": [("cause_code", "''", "accidents")],
+    "top_vehicles": [("vehicle_label", "''", "parties")],
+    "top_cause_vehicles": [("cause_code", "vehicle_label", "parties")],
+    "density_grid": [("cell_x", "cell_y", "accidents")],
+    "detail_preview": [("accident_id", "''", "1")],
+    "fatal_points": [("accident_id", "caption", "1")],
+}
+
+
+def monthly_series(selection: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Accidents in each of the twelve months, pooled over years, with zeros so that a chart has no gaps."""
-    return zero_filled(count_by(selection, "month", into="accidents"), "month", range(1, 13))
+    return zero_filled(count_by(selection, *_keys(groups), "month", into="accidents"), "month", range(1, 13), groups)
 
 
-def hourly_series(selection: DataFrame) -> DataFrame:
+def hourly_series(selection: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Accidents in each of the 24 hours. Those with a missing or impossible hour are left out."""
-    return zero_filled(count_by(selection, "hour", into="accidents"), "hour", range(24))
+    return zero_filled(count_by(selection, *_keys(groups), "hour", into="accidents"), "hour", range(24), groups)
 
 
-def hour_weekday_matrix(selection: DataFrame) -> DataFrame:
+def hour_weekday_matrix(selection: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Accidents in 24 rows of hours and seven columns of weekdays. Those without a date or valid hour are left out."""
     days = {column: f"count_if(weekday_name = '{name}')" for column, name in zip(WEEKDAY_COLUMNS, codes.WEEKDAY_NAMES)}
-    return zero_filled(selection.groupBy("hour").agg(*aggregates(**days)), "hour", range(24))
+    return zero_filled(selection.groupBy(*_keys(groups), "hour").agg(*aggregates(**days)), "hour", range(24), groups)
 
 
-def top_causes(selection: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent listed causes. Codes that share a label stay apart."""
-    causes = count_by(selection.where("cause_label IS NOT NULL"), "cause_code", "cause_label", into="accidents")
-    return top(causes, k, "accidents", tie="cause_code", rank="cause_rank").selectExpr("cause_rank", *causes.columns)
+def party_counts(parties: DataFrame, *by: str) -> DataFrame:
+    """All that the rankings need: per ``cause_code`` and ``vehicle_code``, the ``parties`` and the ``accidents`` that
+    they open. Labels are joined to these counts, not to the parties."""
+    grouped = parties.groupBy(*by, F.expr("cause_code_individual AS cause_code"), "vehicle_code")
+    return grouped.agg(*aggregates(parties="count(1)", accidents=f"count_if({IS_FIRST_PARTY})"))
 
 
-def top_vehicles(selected_parties: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` most frequent vehicle labels among the selection's parties. Codes that share a label merge."""
-    vehicles = count_by(selected_parties.where("vehicle_label IS NOT NULL"), "vehicle_label", into="parties")
-    leading = top(vehicles, k, "parties", tie="vehicle_label", rank="vehicle_rank")
-    return leading.selectExpr("vehicle_rank", *vehicles.columns)
+def top_causes(counts: DataFrame, cause_codes: DataFrame, k: int = 10, groups: DataFrame | None = None) -> DataFrame:
+    """The ``k`` listed causes with the most ``accidents`` in some counts. Codes that share a label stay apart."""
+    by = _keys(groups)
+    causes = with_cause_label(counts.groupBy(*by, "cause_code").agg(*aggregates(accidents="sum(accidents)")), cause_codes)
+    leading = top(causes.where("cause_label IS NOT NULL AND accidents > 0"), k, "accidents", "cause_code", "cause_rank", by)
+    return leading.selectExpr(*by, "cause_rank", "cause_code", "cause_label", "accidents")
+
+
+def top_vehicles(counts: DataFrame, vehicle_codes: DataFrame, k: int = 10, groups: DataFrame | None = None) -> DataFrame:
+    """The ``k`` vehicle labels with the most parties in ``party_counts``. Codes that share a label merge."""
+    by = _keys(groups)
+    vehicles = _by_label(counts, vehicle_codes, *by).where("vehicle_label IS NOT NULL")
+    leading = top(vehicles, k, "parties", "vehicle_label", "vehicle_rank", by)
+    return leading.selectExpr(*by, "vehicle_rank", "vehicle_label", "parties")
 
 
 def top_cause_vehicles(
-    selection: DataFrame, selected_parties: DataFrame, causes: int = 5, vehicles: int = 3
+    counts: DataFrame,
+    cause_codes: DataFrame,
+    vehicle_codes: DataFrame,
+    causes: int = 5,
+    vehicles: int = 3,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
-    """For the selection's leading causes, the vehicle labels of the parties most often given that cause."""
-    ranked = leading_vehicles(selected_parties, top_causes(selection, causes), "vehicle_label", vehicles)
-    return sorted_report(ranked, "cause_rank", "vehicle_rank").selectExpr(
-        "cause_rank", "cause_code", "cause_label", "vehicle_label", "parties", "share_pct"
+    """For the leading causes in ``party_counts``, the vehicle labels of the parties most often given that cause."""
+    by = _keys(groups)
+    pairs = _by_label(counts, vehicle_codes, *by, "cause_code")
+    ranked = leading_vehicles(pairs, top_causes(counts, cause_codes, causes, groups), "vehicle_label", vehicles, by)
+    return sorted_report(ranked, *by, "cause_rank", "vehicle_rank").selectExpr(
+        *by, "cause_rank", "cause_code", "cause_label", "vehicle_label", "parties", "share_pct"
     )
 
 
@@ -78,9 +119,12 @@ def detail_rows(selection: DataFrame) -> DataFrame:
     return selection.orderBy("accident_id").selectExpr(*DETAIL.columns)
 
 
-def detail_preview(selection: DataFrame, rows: int = 1000) -> DataFrame:
+def detail_preview(selection: DataFrame, rows: int = 1000, groups: DataFrame | None = None) -> DataFrame:
     """The first ``rows`` selected accidents in stored order."""
-    return selection.selectExpr("accident_id", *DETAIL.columns).drop("weather_code").orderBy("accident_id").limit(rows)
+    shown = selection.selectExpr(*_keys(groups), "accident_id", *DETAIL.columns).drop("weather_code")
+    if groups is None:
+        return shown.orderBy("accident_id").limit(rows)
+    return top_per_group(shown, rows, groups.columns, "accident_id", rank="place").drop("place")
 
 
 def refresh(tables: Tables, chosen: filters.AccidentFilter, show_fatal: bool = True) -> dict[str, DataFrame]:
@@ -88,22 +132,69 @@ def refresh(tables: Tables, chosen: filters.AccidentFilter, show_fatal: bool = T
 
     The selection is computed and stored once, so every view shows the same accidents and reads only its own columns.
     """
-    spark = tables.accidents.sparkSession
     labelled = filters.labelled_accidents(tables.accidents, tables.cause_codes, tables.vehicle_codes)
-    passed = chosen.with_ordered_months().apply(labelled)
-    selection = write_table(passed, scratch_folder(spark, "dashboard"), "selection")
-    parties = filters.parties_of(filters.labelled_parties(tables.parties, tables.vehicle_codes), selection)
-    views = {
-        "filter_kpis": kpis(selection, tables.accidents),
-        "monthly_series": monthly_series(selection),
-        "hourly_series": hourly_series(selection),
-        "hour_weekday_matrix": hour_weekday_matrix(selection),
-        "top_causes": top_causes(selection),
-        "top_vehicles": top_vehicles(parties),
-        "top_cause_vehicles": top_cause_vehicles(selection, parties),
-        "density_grid": maps.density_grid(selection),
-        "detail_preview": detail_preview(selection),
+    selection = _stored(chosen.with_ordered_months().apply(labelled))
+    counts = party_counts(filters.parties_of(tables.parties, selection))
+    views = {"filter_kpis": totals.kpis(selection, tables.accidents), **_views(tables, selection, counts)}
+    return {name: view for name, view in views.items() if show_fatal or name != "fatal_points"}
+
+
+def refresh_saved(tables: Tables, saved_filters: DataFrame) -> dict[str, DataFrame]:
+    """All views for all saved filters, by name, each with a ``filter_id``.
+
+    An accident is stored once with the list of the filters that it passes, and its parties are counted once per
+    distinct list. So the tables are read and joined as often for many filters as for one.
+    """
+    labelled = filters.labelled_accidents(tables.accidents, tables.cause_codes, tables.vehicle_codes)
+    cell = F.struct(*filters.FILTER_COLUMNS).alias("cell")
+    passing = totals.passing_cells(labelled, saved_filters).where("accidents > 0").groupBy(cell)
+    lists = checkpoint(passing.agg(F.expr("sort_array(collect_list(filter_id)) AS filter_ids")))
+    selection = _stored(labelled.select("*", cell).join(lists, "cell").drop("cell"))
+    counts = party_counts(tables.parties.join(selection.select("accident_id", "filter_ids"), "accident_id"), "filter_ids")
+
+    selection, counts = (rows.withColumn("filter_id", F.explode("filter_ids")) for rows in (selection, counts))
+    views = _views(tables, selection, counts.drop("filter_ids"), saved_filters.select("filter_id"))
+    return {"filter_kpis": totals.saved_filter_kpis(labelled, saved_filters), **views}
+
+
+def view_values(views: dict[str, DataFrame], *by: str) -> DataFrame:
+    """The values of refreshed views in one long table."""
+    return reduce(DataFrame.union, (as_values(view, name, _VIEW_VALUES[name], *by) for name, view in views.items()))
+
+
+def as_values(rows: DataFrame, view_name: str, values: list[tuple[str, str, str]], *by: str) -> DataFrame:
+    """``view_name``, ``key_1``, ``key_2`` and ``amount`` for each row and each triple of expressions in ``values``."""
+    structs = ", ".join(
+        f"struct(string({key_1}) AS key_1, string({key_2}) AS key_2, double({amount}) AS amount)"
+        for key_1, key_2, amount in values
+    )
+    return rows.selectExpr(*by, f"'{view_name}' AS view_name", f"inline(array({structs}))")
+
+
+def _views(
+    tables: Tables, selection: DataFrame, counts: DataFrame, groups: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    counts = checkpoint(counts)
+    return {
+        "monthly_series": monthly_series(selection, groups),
+        "hourly_series": hourly_series(selection, groups),
+        "hour_weekday_matrix": hour_weekday_matrix(selection, groups),
+        "top_causes": top_causes(counts, tables.cause_codes, groups=groups),
+        "top_vehicles": top_vehicles(counts, tables.vehicle_codes, groups=groups),
+        "top_cause_vehicles": top_cause_vehicles(counts, tables.cause_codes, tables.vehicle_codes, groups=groups),
+        "density_grid": maps.density_grid(selection, by=_keys(groups)),
+        "detail_preview": detail_preview(selection, groups=groups),
+        "fatal_points": maps.fatal_points(selection, by=_keys(groups)),
     }
-    if show_fatal:
-        views["fatal_points"] = maps.fatal_points(selection)
-    return views
+
+
+def _by_label(counts: DataFrame, vehicle_codes: DataFrame, *by: str) -> DataFrame:
+    return with_vehicle_label(counts, vehicle_codes).groupBy(*by, "vehicle_label").agg(*aggregates(parties="sum(parties)"))
+
+
+def _stored(selection: DataFrame) -> DataFrame:
+    return write_table(selection, scratch_folder(selection.sparkSession, "dashboard"), "selection")
+
+
+def _keys(groups: DataFrame | None) -> list[str]:
+    return [] if groups is None else groups.columns

@@ -1,29 +1,37 @@
-"""A folder of source tables, and the data model derived from it on the fly."""
+"""The data model, derived on the fly from a folder of source tables or read from a warehouse."""
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadrisk.models.frame import join_first_parties
 from roadrisk.register import cleaning, tables
+from roadrisk.register.warehouse import Warehouse
 from roadrisk.schema import SOURCE_SCHEMAS
 from roadrisk.sources.files import Folder
 from roadrisk.sources.party_csv import restore_files
 from roadrisk.sources.scratch import scratch_folder
 
+Source = str | Warehouse
+
 
 class Dataset:
     """The Parquet tables of ``schema.SOURCE_SCHEMAS`` in one folder. Only those that a query uses need to exist.
 
     Rebuilding the accident key costs a pass over the register, and most aggregates do not need it, so the derived
-    tables have an ``accident_id`` only if ``with_ids`` is set.
+    tables have an ``accident_id`` only if ``with_ids`` is set. Given a warehouse in place of the folder, the four
+    tables are the stored ones and nothing is derived again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, with_ids: bool = False):
+    def __init__(self, spark: SparkSession, folder: Source, with_ids: bool = False):
         self.spark = spark
         self.folder = folder
+        self.is_stored = isinstance(folder, Warehouse)
         self._keys = ("accident_id",) if with_ids else ()
 
     def source(self, name: str) -> DataFrame:
+        if self.is_stored:
+            raise ValueError(f"This job reads the source table {name}, which a warehouse does not hold")
         return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     @cached_property
@@ -45,22 +53,34 @@ class Dataset:
 
     @cached_property
     def first_parties(self) -> DataFrame:
+        """The accidents with their first party's traits."""
+        if self.is_stored:
+            return join_first_parties(self.accidents, self.parties)
         return cleaning.first_parties(self.cleaned)
 
     @cached_property
     def accidents(self) -> DataFrame:
-        return tables.accidents_table(self.cleaned, self._keys)
+        return self.folder.table("accidents") if self.is_stored else tables.accidents_table(self.cleaned, self._keys)
+
+    @cached_property
+    def searchable(self) -> DataFrame:
+        """The accidents. Derived ones keep their ``severity_code``, on which a filter reaches the scan."""
+        return self.accidents if self.is_stored else tables.accidents_table(self.cleaned, [*self._keys, "severity_code"])
 
     @cached_property
     def parties(self) -> DataFrame:
-        return tables.parties_table(self.cleaned, self._keys)
+        return self.folder.table("parties") if self.is_stored else tables.parties_table(self.cleaned, self._keys)
 
     @cached_property
     def cause_codes(self) -> DataFrame:
+        if self.is_stored:
+            return self.folder.table("cause_codes")
         return tables.cause_dimension(self.source("cause_labels"))
 
     @cached_property
     def vehicle_codes(self) -> DataFrame:
+        if self.is_stored:
+            return self.folder.table("vehicle_codes")
         return tables.vehicle_dimension(self.source("vehicle_labels"))
 
     @property

@@ -1,5 +1,7 @@
 """Flags, classes and plausibility rules for the coded fields. Flags are 0 or 1 and never null."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,14 @@ def severity_class(severity_code: str = "severity_code") -> Column:
     return lookup(severity_code, codes.SEVERITY_CLASSES)
 
 
+def is_one_of(column: str, values: Collection, columns: Collection[str] = ()) -> Column:
+    """Whether a column has one of the values. If the rows' ``columns`` include the code behind the severity class, that
+    is tested instead, because Parquet can skip by a code but not by a lookup."""
+    if column == "severity" and "severity_code" in columns:
+        column, values = "severity_code", [code for code, name in codes.SEVERITY_CLASSES.items() if name in values]
+    return F.col(column).isin(list(values))
+
+
 def vehicle_category(vehicle_code: str = "vehicle_code") -> Column:
     """The category told by a code's first two characters, whether or not the code is listed; null if it is shorter."""
     by_prefix = lookup(f"left({vehicle_code}, 2)", codes.VEHICLE_CATEGORIES, default=codes.OTHER_VEHICLE)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.dataset import Dataset
 from roadrisk.models import districts, frame, frequency, independence, severity, validation
-from roadrisk.sources.scratch import checkpoint
+from roadrisk.plans import exports
+from roadrisk.sources.files import Folder
+from roadrisk.sources.scratch import checkpoint, scratch_folder
 
 
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +44,12 @@ def odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return severity.odds_ratios(spark, fatality_model(spark, data_dir))
 
 
-def risk_factor_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The odds ratios as forest-plot data."""
-    return severity.risk_factor_table(odds_ratios(spark, data_dir))
+def risk_factor_table(spark: SparkSession, data_dir: str, models_folder: str | None = None) -> DataFrame:
+    """The odds ratios stored in ``models_folder`` as forest-plot data. Without a folder they are exported first."""
+    folder = Folder(spark, models_folder or scratch_folder(spark, "models"))
+    if models_folder is None:
+        exports.MODEL_SHEETS["odds_ratios"].write(odds_ratios(spark, data_dir), folder)
+    return exports.read_risk_factors(folder)
 
 
 def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,15 +29,23 @@ def _pack(rows: DataFrame, key: str, **conditions: str) -> DataFrame:
     return rows.groupBy(F.expr(_word(key))).agg(*masks)
 
 
-def with_run_numbers(rows: DataFrame, position: str, opens: str, run: str, place: str | None = None) -> DataFrame:
+def with_run_numbers(
+    rows: DataFrame, position: str, opens: str, run: str, place: str | None = None, chosen: DataFrame | None = None
+) -> DataFrame:
     """Cut the rows into runs, each starting at a row that meets the condition ``opens``.
 
     ``run`` numbers the runs from 1, with 0 for rows ahead of the first, and ``place``, if given, numbers the rows of
     each run from 1. ``position`` is a unique integer column that gives the order; gaps of any size are fine. The lookup
     table is built at once, in one pass over the position and the condition's columns.
+
+    ``chosen`` holds the same rows with a column ``is_chosen``. If given, only the runs whose opening row is chosen stay.
     """
     masks = {"_opens": opens, "_rows": "true"} if place else {"_opens": opens}
-    words = measure(_pack(rows, position, **masks), span="max(_word) - min(_word)")
+    if chosen is None:
+        packed = _pack(rows, position, **masks)
+    else:
+        packed = _pack(chosen, position, **masks, _chosen=f"{opens} AND is_chosen")
+    words = measure(packed, span="max(_word) - min(_word)")
     # A table that is small enough to broadcast is also small enough for a single window.
     index, span = (words.rows.coalesce(1), 0) if words.is_small else (words.rows, words.figures["span"])
     set_bits = {f"{mask}_before": f"bit_count({mask})" for mask in masks}
@@ -51,8 +59,21 @@ def with_run_numbers(rows: DataFrame, position: str, opens: str, run: str, place
         index = with_preceding(index, "_word", "max", span=span, _closed=f"IF(_opens = 0, NULL, {ahead_of_last_run})")
         from_earlier_words = f"IF({opens_so_far} = 0, coalesce(_rows_before, 0) - coalesce(_closed, 0), 0)"
         numbers.append(f"{from_earlier_words} + {_in_last_run(rows_so_far, opens_so_far)} AS {place}")
+    stays = "true"
+    if chosen is not None:
+        # The verdict on a word's last run rides in the lowest bit, so that the latest earlier one is a maximum.
+        verdict = f"IF(_opens = 0, NULL, 2 * _word + {_at_last_opening('_chosen', '_opens')})"
+        index = with_preceding(index, "_word", "max", span=span, _carried=verdict)
+        own = _at_last_opening(f"shiftleft(_chosen, 63 - {_bit(position)})", opens_so_far)
+        stays = f"IF({opens_so_far} = 0, _carried & 1, {own}) = 1"
     indexed = rows.selectExpr("*", _word(position)).join(words.for_join(index), "_word", "left")
-    return indexed.selectExpr(*rows.columns, *numbers)
+    return indexed.where(stays).selectExpr(*rows.columns, *numbers)
+
+
+def _at_last_opening(mask: str, opens_mask: str) -> str:
+    """SQL for the bit that a subset of the opening rows has for the last of them: the part with the highest bit wins."""
+    others = f"({mask} ^ {opens_mask})"
+    return f"int({mask} < 0 OR {others} >= 0 AND {mask} > {others})"
 
 
 def _in_last_run(rows_mask: str, opens_mask: str) -> str:

@@ -17,11 +17,13 @@ def sorted_report(groups: DataFrame, *order: str | Column) -> DataFrame:
     return groups.repartition(1).sortWithinPartitions(*order)
 
 
-def top(rows: DataFrame, k: int, count: str, tie: str, rank: str) -> DataFrame:
+def top(rows: DataFrame, k: int, count: str, tie: str, rank: str, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` rows with the largest ``count``, ties going to the smaller ``tie``, numbered from 1 in ``rank``.
 
-    Each task keeps its own best ``k``, so the table is never sorted as a whole.
+    Each task keeps its own best ``k``, so the table is never sorted as a whole. ``by`` makes a list for each group.
     """
+    if by:
+        return top_per_group(rows, k, by, f"{count} DESC, {tie} NULLS LAST", rank)
     best = rows.orderBy(F.desc(count), F.asc_nulls_last(tie)).limit(k)
     return best.selectExpr("*", f"row_number() OVER (ORDER BY {count} DESC, {tie} NULLS LAST) AS {rank}")
 
@@ -48,14 +50,16 @@ def with_share(groups: DataFrame, count: str, cumulative_order: str | None = Non
     return groups.withColumns(shares)
 
 
-def zero_filled(counts: DataFrame, key: str, keys: range) -> DataFrame:
-    """Exactly one row for each of ``keys``, in order, with 0 where ``counts`` has none."""
-    measures = [column for column in counts.columns if column != key]
-    spine = counts.sparkSession.range(keys.start, keys.stop, numPartitions=1).selectExpr(f"int(id) AS {key}")
+def zero_filled(counts: DataFrame, key: str, keys: range, groups: DataFrame | None = None) -> DataFrame:
+    """Exactly one row for each of ``keys``, with 0 where ``counts`` has none: in order, or for each of ``groups``."""
     in_range = counts.where(f"{key} >= {keys.start} AND {key} < {keys.stop}")
-    # After that filter there is at most one row for each of the keys.
-    filled = spine.join(F.broadcast(in_range), key, "left")
-    return filled.selectExpr(key, *(f"coalesce({name}, 0) AS {name}" for name in measures)).sortWithinPartitions(key)
+    if groups is None:
+        # After that filter there is at most one row for each of the keys.
+        groups, in_range = counts.sparkSession.range(1, numPartitions=1).select(), F.broadcast(in_range)
+    spine = groups.selectExpr("*", f"explode(sequence({keys.start}, {keys.stop - 1})) AS {key}")
+    measures = (f"coalesce({name}, 0) AS {name}" for name in counts.columns if name not in spine.columns)
+    filled = spine.join(in_range, spine.columns, "left").selectExpr(*spine.columns, *measures)
+    return filled.sortWithinPartitions(*spine.columns)
 
 
 def with_record_numbers(report: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from roadrisk.functions.measures import aggregates
 from roadrisk.operators.components import connected_components
 from roadrisk.places.maps import FINE_CELL, density_grid
-from roadrisk.sources.scratch import checkpoint
+from roadrisk.sources.scratch import checkpoint, measure
 
 # Half of a cell's eight neighbours; the other half see it from their side.
 _NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
@@ -33,7 +33,7 @@ def hotspot_clusters(accidents: DataFrame, cell_degrees: float = FINE_CELL) -> D
     clusters = members.groupBy("cluster").agg(
         *aggregates(anchor="min(struct(cell_x, cell_y))", cluster_cells="count(1)", cluster_accidents="sum(accidents)")
     )
-    return members.join(clusters, "cluster").selectExpr(
+    return members.join(measure(clusters).for_join(), "cluster").selectExpr(
         "cell_x", "cell_y", "accidents", "anchor.cell_x AS anchor_x", "anchor.cell_y AS anchor_y",
         "cluster_cells", "cluster_accidents",
     )

@@ -1,5 +1,7 @@
 """Map layers. Density is aggregated to grid cells, so what a renderer receives does not grow with the accidents."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from roadrisk.functions.geo import HAS_FINITE_POINT, HAS_POINT, grid_cell
@@ -18,16 +20,16 @@ def geo_points(accidents: DataFrame) -> DataFrame:
     return accidents.where(HAS_POINT).select("accident_id", "lon", "lat")
 
 
-def fatal_points(accidents: DataFrame) -> DataFrame:
+def fatal_points(accidents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The located fatal accidents, captioned with whichever of date and place is known."""
     located = accidents.where(f"is_fatal = 1 AND {HAS_POINT}")
-    return located.selectExpr("accident_id", "lon", "lat", "concat_ws(' ', string(date), location) AS caption")
+    return located.selectExpr(*by, "accident_id", "lon", "lat", "concat_ws(' ', string(date), location) AS caption")
 
 
-def density_grid(accidents: DataFrame, cell_degrees: float = COARSE_CELL) -> DataFrame:
-    """The number of accidents in each occupied cell."""
+def density_grid(accidents: DataFrame, cell_degrees: float = COARSE_CELL, by: Sequence[str] = ()) -> DataFrame:
+    """The number of accidents in each occupied cell, in all or for each group."""
     cell = (grid_cell("lon", cell_degrees).alias("cell_x"), grid_cell("lat", cell_degrees).alias("cell_y"))
-    return count_by(accidents.where(HAS_FINITE_POINT), *cell, into="accidents")
+    return count_by(accidents.where(HAS_FINITE_POINT), *by, *cell, into="accidents")
 
 
 def density_surface(accidents: DataFrame, cell_degrees: float = FINE_CELL) -> DataFrame:

@@ -101,3 +101,8 @@ def read_model_results(folder: Folder) -> ModelResults:
     """The exported results, so that a dashboard can show them without fitting again."""
     tests, odds, summary = (MODEL_SHEETS[name].read(folder) for name in ModelResults._fields)
     return ModelResults(tests.withColumn("significant", F.expr(f"significant = '{YES}'")), odds, summary)
+
+
+def read_risk_factors(folder: Folder) -> DataFrame:
+    """Forest-plot data from the exported odds ratios."""
+    return severity.risk_factor_table(MODEL_SHEETS["odds_ratios"].read(folder))

@@ -4,6 +4,8 @@ The register has no mileage, so this uses quasi-induced exposure (Stamatiadis an
 with one party at fault and the other found blameless, the blameless parties are taken as a sample of the traffic.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,14 @@ _GROUPS = dict(enumerate(codes.VEHICLE_GROUPS))
 _GROUP_OF = {category: number for number, group in _GROUPS.items() for category in codes.VEHICLE_GROUPS[group]}
 
 
-def fault_ratios(parties: DataFrame) -> DataFrame:
-    """Parties at fault and blameless ones per vehicle group and age band. A ``fault_ratio`` of 1 is average."""
+def fault_ratios(parties: DataFrame, blameless_causes: Sequence[int] = codes.NO_CAUSE_FOUND) -> DataFrame:
+    """Parties at fault and blameless ones per vehicle group and age band. A ``fault_ratio`` of 1 is average.
+
+    ``blameless_causes`` are the cause codes which say that no fault was found with a party.
+    """
     profiled = parties.where("accident_id > 0").withColumns(
         {
-            "is_blameless": F.col("cause_code_individual").isin(*codes.NO_CAUSE_FOUND),
+            "is_blameless": F.col("cause_code_individual").isin(*blameless_causes),
             "vehicle": lookup("vehicle_category", _GROUP_OF),
             "band": age_band_start(),
         }

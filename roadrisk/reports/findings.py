@@ -1,12 +1,15 @@
 """The study's main findings in one table."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.lookups import lookup
+from roadrisk.functions.measures import aggregates, percentage
 from roadrisk.models import frame, independence, severity
+from roadrisk.operators.ranking import top, with_share
 from roadrisk.reports import standard
 from roadrisk.sources.scratch import checkpoint
 
@@ -26,21 +29,25 @@ def headline_findings(first_parties: DataFrame, parties: DataFrame) -> DataFrame
     cells = checkpoint(frame.risk_cells(frame.model_frame(first_parties)))
     model = severity.fit_severity(cells)
 
-    hours = standard.hourly_report(first_parties).where("hour BETWEEN 0 AND 23")
-    districts = standard.district_report(first_parties).orderBy(F.desc("accidents"), F.asc_nulls_last("district"))
-    top_five = districts.limit(5).selectExpr("max(cumulative_pct) AS share").where("share IS NOT NULL")
-    top_cause = standard.leading_causes(first_parties, 1)
-    top_vehicle = standard.leading_vehicles(parties, top_cause.select("cause_code"), "vehicle_code", 1)
+    hours, districts, causes, months = _tallies(first_parties, ("hour", "district", "cause_code", "month"))
+    peak_hour = top(hours.where("hour BETWEEN 0 AND 23"), 1, "accidents", tie="hour", rank="place")
+    leading = top(districts, 5, "accidents", tie="district", rank="place")
+    top_five = leading.selectExpr("max(cumulative_pct) AS share").where("share IS NOT NULL")
+    top_cause = top(causes.where("cause_code IS NOT NULL"), 1, "accidents", tie="cause_code", rank="place")
+    pairs = standard.cause_vehicle_pairs(parties)
+    top_vehicle = standard.leading_vehicles(pairs, top_cause.select("cause_code"), "vehicle_code", 1)
+    wettest = months.orderBy(F.desc("rain_accidents"), "month").limit(1)
+    wettest = wettest.withColumn("rain_pct", percentage("rain_accidents", "accidents"))
     rain_test = independence.chi_square_tests(cells).where(f"test = '{independence.TESTS['is_rain']}'")
     odds_names = {term.name: ODDS_FINDINGS[term.column] for term in model.terms if term.column in ODDS_FINDINGS}
     odds = severity.odds_ratios(cells.sparkSession, model).withColumn("finding", lookup("term", odds_names))
 
     findings = [
-        _finding("peak_hour", hours.orderBy(F.desc("accidents"), "hour").limit(1), "hour", "share_pct"),
+        _finding("peak_hour", peak_hour, "hour", "share_pct"),
         _finding("top_five_districts", top_five, "NULL", "share"),
         _finding("top_cause", top_cause, "cause_code", "share_pct"),
         _finding("top_cause_vehicle", top_vehicle, "vehicle_code", "share_pct"),
-        _finding("peak_rain_month", standard.rain_chart(first_parties).where("is_peak"), "month", "rain_pct"),
+        _finding("peak_rain_month", wettest, "month", "rain_pct"),
         _finding("rain_p_value", rain_test, "NULL", "p_value"),
     ]
     if not model.absent_baselines:
@@ -48,5 +55,13 @@ def headline_findings(first_parties: DataFrame, parties: DataFrame) -> DataFrame
     return reduce(DataFrame.union, findings)
 
 
+def _tallies(accidents: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """For each of the keys, its values' accidents, rainy accidents and shares, all from one pass."""
+    flags = {f"by_{key}": f"grouping({key}) = 0" for key in keys}
+    totals = aggregates(accidents="count(1)", rain_accidents="sum(is_rain)", **flags)
+    counted = checkpoint(accidents.groupingSets([[key] for key in keys], *keys).agg(*totals))
+    return [with_share(counted.where(f"by_{key}"), "accidents", f"accidents DESC, {key} NULLS LAST") for key in keys]
+
+
 def _finding(name: str, source: DataFrame, subject: str, amount: str) -> DataFrame:
     return source.selectExpr(f"'{name}' AS finding", f"string({subject}) AS subject", f"{amount} AS amount")

@@ -1,11 +1,13 @@
 """The reports, run on a folder of source tables."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadrisk import codes
 from roadrisk.dataset import Dataset
-from roadrisk.reports import catalog, fault, findings, involvement, standard, trends
+from roadrisk.reports import catalog, fault, findings, involvement, reconciliation, standard, trends
 
 
 def summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +15,12 @@ def summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard.summary_totals(Dataset(spark, data_dir).accidents)
 
 
+def reconcile_published_totals(spark: SparkSession, data_dir: str, tolerance_pct: float = 0.0) -> DataFrame:
+    """Each year's accident, class and casualty totals against the authority's annual reports."""
+    data = Dataset(spark, data_dir)
+    return reconciliation.reconcile(data.accidents, data.source("published_totals"), tolerance_pct)
+
+
 def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accidents, 24-hour deaths and injuries per month."""
     return standard.monthly_report(Dataset(spark, data_dir).accidents)
@@ -75,9 +83,11 @@ def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.unusual_days(Dataset(spark, data_dir).accidents)
 
 
-def fault_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+def fault_ratios(
+    spark: SparkSession, data_dir: str, blameless_causes: Sequence[int] = codes.NO_CAUSE_FOUND
+) -> DataFrame:
     """Which vehicle groups and age bands cause more accidents than their presence in traffic explains."""
-    return fault.fault_ratios(Dataset(spark, data_dir, with_ids=True).parties)
+    return fault.fault_ratios(Dataset(spark, data_dir, with_ids=True).parties, blameless_causes)
 
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

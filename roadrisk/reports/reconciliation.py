@@ -14,12 +14,13 @@ def annual_items(accidents: DataFrame) -> DataFrame:
 def reconcile(accidents: DataFrame, published: DataFrame, tolerance_pct: float = 0.0) -> DataFrame:
     """Compare the register with ``published`` figures (``year``, ``item``, ``amount``), item by item.
 
-    The items are the columns of ``summary_totals``. ``status`` is ``equal``, ``within_tolerance``, ``differs``,
-    ``not_published`` or ``not_in_register``. Accidents without a year show up as not published.
+    The items are the columns of ``summary_totals``, published in any case and with any padding. The lines of one year
+    and item add up, as partial returns and corrections do. ``status`` is ``equal``, ``within_tolerance``, ``differs``,
+    ``not_published`` or ``not_in_register``. Accidents and lines without a year match nothing.
     """
     computed = annual_items(accidents).withColumnRenamed("amount", "computed")
-    # A figure that was published twice is compared once, and one that was corrected shows in both versions.
-    stated = published.selectExpr("year", "item", "bigint(amount) AS published").distinct()
+    lines = published.selectExpr("year", "lower(trim(item)) AS item", "amount")
+    stated = lines.groupBy("year", "item").agg(F.sum("amount").alias("published"))
     status = f"""
         CASE WHEN published IS NULL THEN 'not_published'
              WHEN computed IS NULL THEN 'not_in_register'

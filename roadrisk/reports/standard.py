@@ -111,21 +111,28 @@ def cause_vehicle_report(
     Every party with the cause counts, whichever accident it is in, and those without a vehicle are part of the whole.
     """
     leading = leading_causes(accidents, causes).select("cause_rank", "cause_code")
-    ranked = leading_vehicles(parties, leading, "vehicle_code", vehicles)
+    ranked = leading_vehicles(cause_vehicle_pairs(parties), leading, "vehicle_code", vehicles)
     labelled = with_vehicle_label(with_cause_label(ranked, cause_codes), vehicle_codes)
     return sorted_report(labelled, "cause_rank", "vehicle_rank").selectExpr(
         "cause_code", "cause_label", "vehicle_rank", "vehicle_code", "vehicle_label", "parties", "share_pct"
     )
 
 
-def leading_vehicles(parties: DataFrame, top_causes: DataFrame, vehicle: str, k: int) -> DataFrame:
-    """For each row of a top list of causes, the ``k`` most frequent known values of the parties' ``vehicle`` column."""
-    pairs = count_by(parties, F.expr("cause_code_individual AS cause_code"), vehicle, into="parties")
-    shared = pairs.join(top_causes, "cause_code").withColumn(
-        "share_pct", percentage("parties", "sum(parties) OVER (PARTITION BY cause_code)")
+def cause_vehicle_pairs(parties: DataFrame) -> DataFrame:
+    """The number of ``parties`` for each individual ``cause_code`` and ``vehicle_code``."""
+    return count_by(parties, F.expr("cause_code_individual AS cause_code"), "vehicle_code", into="parties")
+
+
+def leading_vehicles(
+    pairs: DataFrame, top_causes: DataFrame, vehicle: str, k: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """For each row of a top list of causes, the ``k`` known values of ``vehicle`` with the most parties in ``pairs``."""
+    cause = [*by, "cause_code"]
+    shared = pairs.join(top_causes, cause).withColumn(
+        "share_pct", percentage("parties", f"sum(parties) OVER (PARTITION BY {', '.join(cause)})")
     )
     known = shared.where(f"{vehicle} IS NOT NULL")
-    return top_per_group(known, k, ["cause_code"], f"parties DESC, {vehicle}", rank="vehicle_rank")
+    return top_per_group(known, k, cause, f"parties DESC, {vehicle}", rank="vehicle_rank")
 
 
 def gender_report(parties: DataFrame) -> DataFrame:

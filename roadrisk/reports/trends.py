@@ -25,18 +25,23 @@ def unusual_days(accidents: DataFrame, weeks: int = 8, min_score: float = 3.0, m
     """The days on which a district had far more accidents than ``usual``, the mean of that weekday in the weeks before.
 
     ``score`` is the excess in standard deviations of a Poisson count, allowing for the uncertainty of the mean. Days
-    without accidents count as 0, and a district's first ``weeks`` have no basis for comparison and are left out.
+    without accidents in the district count as 0. A day is judged only if the register covers its baseline: it has
+    accidents somewhere on each of those days, and has known the district since the first of them.
     """
-    same_weekday = "PARTITION BY district, weekday ORDER BY day_no"
-    earlier = f"sum(accidents) OVER ({same_weekday} RANGE BETWEEN {7 * weeks:d} PRECEDING AND 1 PRECEDING)"
+    baseline = f"ORDER BY day_no RANGE BETWEEN {7 * weeks:d} PRECEDING AND 1 PRECEDING"
+    earlier = f"sum(accidents) OVER (PARTITION BY district, weekday {baseline})"
     return (
-        accidents.where("date IS NOT NULL AND district IS NOT NULL")
+        accidents.where("date IS NOT NULL")
         .groupBy("district", "date")
         .agg(*aggregates(accidents="count(1)", rain_accidents="sum(is_rain)"))
         .selectExpr("*", "unix_date(date) AS day_no", "weekday(date) AS weekday")
+        .selectExpr("*", "row_number() OVER (PARTITION BY date ORDER BY district) = 1 AS stands_for_day")
+        .selectExpr("*", f"count_if(stands_for_day) OVER (PARTITION BY weekday {baseline}) AS covered_days")
+        .where("district IS NOT NULL")
         .selectExpr("*", "day_no - min(day_no) OVER (PARTITION BY district) AS days_on_record")
         .selectExpr("*", f"coalesce({earlier}, 0) / {weeks:d} AS usual")
         .selectExpr("*", f"(accidents - usual) / sqrt(usual + accidents / {weeks:d}) AS score")
-        .where(f"days_on_record >= {7 * weeks:d} AND accidents >= {min_accidents:d} AND score >= {float(min_score)}D")
+        .where(f"covered_days = {weeks:d} AND days_on_record >= {7 * weeks:d}")
+        .where(f"accidents >= {min_accidents:d} AND score >= {float(min_score)}D")
         .select("district", "date", "accidents", "rain_accidents", "usual", "score")
     )

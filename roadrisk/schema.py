@@ -53,6 +53,7 @@ SOURCE_SCHEMAS = {
     "csv_lines": "line_id bigint, file_name string, line_bytes binary",
     "cause_labels": "code bigint, label string",
     "vehicle_labels": "code string, label string",
+    "published_totals": "figure_id bigint, year int, item string, amount bigint",
     "saved_filters": (
         "filter_id bigint, month_from int, month_to int, districts array<string>, periods array<string>, "
         "severities array<string>, vehicle_categories array<string>"

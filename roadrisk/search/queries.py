@@ -1,8 +1,8 @@
-"""Searches, run on a folder of source tables."""
+"""Searches, run on a folder of source tables or on a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadrisk.dataset import Dataset
+from roadrisk.dataset import Dataset, Source
 from roadrisk.search import batch, single
 from roadrisk.search.single import Search
 
@@ -10,16 +10,17 @@ MIDNIGHT_INJURIES = Search(severity="A2", hour=0)
 BUSIEST_DISTRICT = Search(district="03雲汀區")
 
 
-def search_accidents(spark: SparkSession, data_dir: str, search: Search = MIDNIGHT_INJURIES) -> DataFrame:
+def search_accidents(spark: SparkSession, data_dir: Source, search: Search = MIDNIGHT_INJURIES) -> DataFrame:
     """All accidents that match a search."""
-    return single.find(Dataset(spark, data_dir, with_ids=True).accidents, search)
+    return single.find(Dataset(spark, data_dir, with_ids=True).searchable, search)
 
 
 def accident_page(
-    spark: SparkSession, data_dir: str, search: Search = BUSIEST_DISTRICT, limit: int = 100, offset: int = 100
+    spark: SparkSession, data_dir: Source, search: Search = BUSIEST_DISTRICT, limit: int = 100, offset: int = 100
 ) -> DataFrame:
     """One page of a search in time order, by default the second, with the number of all matches."""
-    page = single.page(Dataset(spark, data_dir, with_ids=True).accidents, search, limit, offset)
+    accidents = Dataset(spark, data_dir, with_ids=True).searchable
+    page = single.page(accidents, search, limit, offset, without_ids=Dataset(spark, data_dir).searchable)
     return page.items.selectExpr("*", f"{page.total}L AS total")
 
 

@@ -4,8 +4,8 @@ from dataclasses import asdict, astuple, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from roadrisk.functions.classes import is_one_of
 from roadrisk.search import rules
 from roadrisk.search.batch import answer_requests
 from roadrisk.sources.literals import literal_table
@@ -39,7 +39,7 @@ class Search:
     def apply(self, accidents: DataFrame) -> DataFrame:
         for name, wanted in asdict(self).items():
             if wanted is not None:
-                accidents = accidents.where(F.col(name) == wanted)
+                accidents = accidents.where(is_one_of(name, [wanted], accidents.columns))
         return accidents
 
 
@@ -57,8 +57,17 @@ def find(accidents: DataFrame, search: Search) -> DataFrame:
     return search.apply(accidents).selectExpr(*RESULT_COLUMNS)
 
 
-def page(accidents: DataFrame, search: Search, limit: int = rules.DEFAULT_LIMIT, offset: int = 0) -> Page:
-    """Up to ``limit`` matches after the first ``offset`` in time order, each with its ``match_no``."""
+def page(
+    accidents: DataFrame,
+    search: Search,
+    limit: int = rules.DEFAULT_LIMIT,
+    offset: int = 0,
+    without_ids: DataFrame | None = None,
+) -> Page:
+    """Up to ``limit`` matches after the first ``offset`` in time order, each with its ``match_no``.
+
+    If the ids are costly to derive, the matches can be counted on the same accidents ``without_ids``.
+    """
     rules.check(page_limit=limit, page_offset=offset)
     matches = find(accidents, search)
     if offset + limit <= SHALLOW_PAGE_END:
@@ -66,7 +75,7 @@ def page(accidents: DataFrame, search: Search, limit: int = rules.DEFAULT_LIMIT,
     else:
         numbers = _deep_page_numbers(accidents, search, limit, offset)
         items = matches.join(numbers.for_join(), "accident_id").orderBy("match_no")
-    return Page(matches.count(), limit, offset, items)
+    return Page(search.apply(accidents if without_ids is None else without_ids).count(), limit, offset, items)
 
 
 def _shallow_page(matches: DataFrame, limit: int, offset: int) -> DataFrame:
