@@ -13,9 +13,10 @@ from pyspark.errors import StreamingQueryException
 
 from roadrisk.dashboard.filters import LIST_COLUMNS, AccidentFilter, labelled_accidents
 from roadrisk.plans.analysis import ALL_STEPS, Analysis, AnalysisStopped
-from roadrisk.plans.exports import export_detail
+from roadrisk.plans.exports import export_detail, read_risk_factors
 from roadrisk.register.warehouse import OutOfOrderLoadError
 from roadrisk.reports.catalog import REPORTS, json_records
+from roadrisk.reports.reconciliation import reconcile as reconcile_totals
 from roadrisk.reports.standard import summary_totals
 from roadrisk.search import rules
 from roadrisk.search.single import Search, page
@@ -52,14 +53,23 @@ def build_parser() -> argparse.ArgumentParser:
     arguments.add_argument("--raw", help="the party CSV file, or a folder of them; needed by the db step")
     arguments.add_argument("--steps", default=ALL_STEPS, help="comma-separated; default: %(default)s")
     arguments.add_argument("--strict", action="store_true", help="fail on any unreadable record")
+    arguments.add_argument("--multiline", action="store_true", help="let a quoted field span lines")
 
     arguments = add(ingest)
     arguments.add_argument("--raw", required=True, help="the folder in which party CSV files land")
     arguments.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
+    arguments.add_argument("--multiline", action="store_true", help="let a quoted field span lines")
+    arguments.add_argument("--files-per-load", help="work through a backlog in loads of at most so many files")
 
+    add(compact)
     add(summary)
+    add(risks)
     add(report).add_argument("name", choices=REPORTS)
 
+    arguments = add(reconcile)
+    arguments.add_argument("--published", required=True, help="a CSV file with the columns year, item and amount")
+    arguments.add_argument("--tolerance-pct", type=float, default=0.0)
+
     arguments = add(search)
     for name in rules.CRITERIA:
         arguments.add_argument(f"--{name}", type=int if name in rules.BOUNDS else str)
@@ -79,14 +89,16 @@ def run(analysis: Analysis, options: argparse.Namespace) -> None:
     """Build the tables and write the reports, chart data and model results."""
     terminated = threading.Event()
     signal.signal(signal.SIGTERM, lambda *_: terminated.set())
-    analysis.run(options.steps, options.raw, strict=options.strict, should_stop=lambda _: terminated.is_set())
+    reading = {"strict": options.strict, "multiline": options.multiline}
+    analysis.run(options.steps, options.raw, should_stop=lambda _: terminated.is_set(), **reading)
 
 
 def ingest(analysis: Analysis, options: argparse.Namespace) -> None:
     """Append newly landed files to the tables."""
-    job = IngestCsvJob(analysis.spark, analysis.folder / "ingest", analysis.warehouse)
+    job = IngestCsvJob(analysis.spark, analysis.folder / "ingest", analysis.warehouse, options.multiline)
+    cap = {"maxFilesPerTrigger": options.files_per_load} if options.files_per_load else {}
     try:
-        job.start(options.raw, options.every).awaitTermination()
+        job.start(options.raw, options.every, **cap).awaitTermination()
     except StreamingQueryException as failure:
         # An error raised in a batch comes back only as part of the JVM's message.
         if refusal := re.search(f"{OutOfOrderLoadError.__name__}: (.*)", str(failure)):
@@ -94,11 +106,29 @@ def ingest(analysis: Analysis, options: argparse.Namespace) -> None:
         raise
 
 
+def compact(analysis: Analysis, _options: argparse.Namespace) -> None:
+    """Merge the loads of the stored tables."""
+    analysis.warehouse.compact()
+
+
 def summary(analysis: Analysis, _options: argparse.Namespace) -> None:
     """Print the overall totals as JSON."""
     _print_json(summary_totals(analysis.warehouse.table("accidents")).first().asDict())
 
 
+def risks(analysis: Analysis, _options: argparse.Namespace) -> None:
+    """Print the forest-plot data of the stored odds ratios as JSON."""
+    _print_json([row.asDict() for row in read_risk_factors(analysis.exports["models"]).collect()])
+
+
+def reconcile(analysis: Analysis, options: argparse.Namespace) -> None:
+    """Print each year's totals beside the published ones as JSON."""
+    lines = analysis.spark.read.csv(options.published, header=True)
+    published = lines.selectExpr("int(year) AS year", "item", "bigint(amount) AS amount")
+    compared = reconcile_totals(analysis.warehouse.table("accidents"), published, options.tolerance_pct)
+    _print_json([row.asDict() for row in compared.orderBy("year", "item").collect()])
+
+
 def report(analysis: Analysis, options: argparse.Namespace) -> None:
     """Print one of the ten reports as JSON."""
     _print_json([json.loads(row.record) for row in json_records(analysis.warehouse.open(), options.name).collect()])

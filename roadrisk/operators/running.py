@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadrisk.sources.scratch import checkpoint
+
 BLOCK_BITS = 16
 FULL_SPAN = 2**64 - 1
 
@@ -48,6 +50,21 @@ def with_preceding(
     )
 
 
+def lower_medians(rows: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Each group's total ``weight`` and its exact weighted median ``value``, the lower of two middle ones.
+
+    The values are doubles, neither null nor NaN. Their bits, flipped for negative ones, are positions in their order.
+    """
+    summed = F.sum(weight).alias(weight)
+    bits = f"bigint(reflect('java.lang.Double', 'doubleToLongBits', {value})) AS _bits"
+    distinct = rows.groupBy(*by, value).agg(summed).selectExpr("*", bits)
+    counts = checkpoint(distinct.selectExpr("*", f"IF(_bits < 0, _bits ^ {2**63 - 1}, _bits) AS _place"))
+    totals = checkpoint(counts.groupBy(*by).agg(F.sum(weight).alias("_total")))
+    ranked = with_preceding(counts, "_place", "sum", by, _below=weight).join(totals, list(by))
+    is_median = f"(_total + 1) DIV 2 - coalesce(_below, 0) BETWEEN 1 AND {weight}"
+    return ranked.where(is_median).selectExpr(*by, value, f"_total AS {weight}")
+
+
 def _window_columns(position: str, aggregate: str, keys: Sequence[str], values: dict[str, str]) -> list[str]:
     partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
     frame = f"{partition} ORDER BY {position} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from roadrisk.dashboard.filters import AccidentFilter
 from roadrisk.dashboard.queries import WHOLE_YEAR, selection
 from roadrisk.dataset import Dataset
-from roadrisk.places import clusters, maps, sites
+from roadrisk.places import clusters, gazetteer, maps, sites
+from roadrisk.sources.parquet import write_table
+from roadrisk.sources.scratch import scratch_folder
 
 
 def geo_points(spark: SparkSession, data_dir: str, chosen: AccidentFilter = WHOLE_YEAR) -> DataFrame:
@@ -56,3 +58,9 @@ def approx_distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places that hold a notable share of all accidents."""
     return sites.frequent_locations(Dataset(spark, data_dir).accidents)
+
+
+def repair_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the gazetteer of all sites, and give every accident the best point that is known for it."""
+    known = write_table(gazetteer.gazetteer(Dataset(spark, data_dir).accidents), scratch_folder(spark, "places"), "sites")
+    return gazetteer.repair_coordinates(Dataset(spark, data_dir, with_ids=True).accidents, known)

@@ -64,15 +64,17 @@ class Analysis:
         vehicle_codes: DataFrame | None = None,
         strict: bool = False,
         should_stop: Callable[[str], bool] = lambda output: False,
+        multiline: bool = False,
     ) -> None:
         """Run some steps. Only ``db`` needs ``raw_files`` and the dimensions, which default to the official code lists.
 
-        ``should_stop`` is asked before each output is begun; a yes ends the run with ``AnalysisStopped``.
+        ``should_stop`` is asked before each output is begun; a yes ends the run with ``AnalysisStopped``. With
+        ``multiline`` a quoted field of the raw files may span lines.
         """
         chosen = parse_steps(steps)
         run = _Run(self.folder, should_stop)
         if "db" in chosen:
-            run.produce(Tables._fields, partial(self._build, raw_files, cause_codes, vehicle_codes, strict))
+            run.produce(Tables._fields, partial(self._build, raw_files, cause_codes, vehicle_codes, strict, multiline))
         if later := [step for step in chosen if step != "db"]:
             tables = self.warehouse.open()
             for step in later:
@@ -103,13 +105,19 @@ class Analysis:
         return reduce(DataFrame.union, (measured(*output) for output in stored))
 
     def _build(
-        self, raw_files: str | None, cause_codes: DataFrame | None, vehicle_codes: DataFrame | None, strict: bool
+        self,
+        raw_files: str | None,
+        cause_codes: DataFrame | None,
+        vehicle_codes: DataFrame | None,
+        strict: bool,
+        multiline: bool,
     ) -> None:
         if raw_files is None:
             raise FileNotFoundError("The db step needs the raw party files; give their folder or leave the step out")
         self.warehouse.build(
             raw_files,
             strict,
+            multiline,
             cause_codes=code_lists.official_causes(self.spark) if cause_codes is None else cause_codes,
             vehicle_codes=code_lists.official_vehicles(self.spark) if vehicle_codes is None else vehicle_codes,
         )

@@ -9,7 +9,8 @@ from roadrisk.dashboard import views
 from roadrisk.dashboard.filters import AccidentFilter
 from roadrisk.dashboard.queries import FOCUS_AREA, labelled_accidents
 from roadrisk.dataset import Dataset
-from roadrisk.plans import exports
+from roadrisk.models.severity import MissingBaselineError
+from roadrisk.plans import exports, serving
 from roadrisk.plans.analysis import Analysis, AnalysisStopped
 from roadrisk.register.loads import Load
 from roadrisk.register.warehouse import Warehouse
@@ -36,6 +37,21 @@ def resume_analysis(spark: SparkSession, data_dir: str, reports_before_stop: int
     return analysis.outputs()
 
 
+def serve_stored_analysis(spark: SparkSession, data_dir: str, analysis_folder: str | None = None) -> DataFrame:
+    """Answer the saved filters and searches, and give the overview, from the outputs stored in ``analysis_folder``.
+
+    Without a folder the register's tables and, if it can be fitted, its model are stored first.
+    """
+    data = Dataset(spark, data_dir)
+    analysis = Analysis(spark, analysis_folder or scratch_folder(spark, "analysis"))
+    if analysis_folder is None:
+        dimensions = {"cause_codes": data.cause_codes, "vehicle_codes": data.vehicle_codes}
+        analysis.warehouse.replace(Load.of_register(data.records), **dimensions)
+        with suppress(MissingBaselineError):
+            analysis.run("models")
+    return serving.answer_session(analysis, data.source("saved_filters"), data.source("search_requests")).values()
+
+
 def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the register's tables and export the ten reports; list each exported record by its first and last cell."""
     data, folder = Dataset(spark, data_dir), _export_folder(spark)

@@ -1,10 +1,14 @@
 """The register's jobs, run on a folder of source tables."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.dataset import Dataset
-from roadrisk.register import revisions, tables
+from roadrisk.functions.measures import aggregates
+from roadrisk.register import propagation, publication, revisions, tables
+from roadrisk.register.history import RegisterHistory
 from roadrisk.register.loads import Load
 from roadrisk.register.warehouse import Warehouse
 from roadrisk.schema import PARTY_FIELD_NAMES
@@ -74,15 +78,37 @@ def append_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = Warehouse(spark, scratch_folder(spark, "tables"))
     warehouse.replace(Load.of_register(data.records))
-    feed = data.source("party_feed")
-    middle = feed.selectExpr("coalesce(approx_percentile(feed_pos, 0.5, 100), 0)").first()[0]
-    for half in (F.col("feed_pos") <= middle, F.col("feed_pos") > middle):
-        warehouse.append(Load.of_feed(feed.where(half)))
+    for half in _feed_loads(data, 2):
+        warehouse.append(half)
     return tables.with_party_count(warehouse.table("accidents"), warehouse.table("parties")).selectExpr(
         "accident_id", "source AS source_table", "source_pos", "date", "district", "party_count"
     )
 
 
+def compact_tables(spark: SparkSession, data_dir: str, loads: int = 5) -> DataFrame:
+    """Store the register, append the feed in several loads, and count the accidents by the columns of their layout.
+
+    Before the last load the tables are compacted and the first load is delivered again.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = Warehouse(spark, scratch_folder(spark, "tables"))
+    warehouse.replace(Load.of_register(data.records))
+    *earlier, last = _feed_loads(data, loads)
+    for load in earlier:
+        warehouse.append(load)
+    warehouse.compact()
+    for load in (*earlier[:1], last):
+        warehouse.append(load)
+    figures = aggregates(
+        accidents="count(1)",
+        parties="sum(party_count)",
+        first_accident_id="min(accident_id)",
+        last_accident_id="max(accident_id)",
+    )
+    stored = tables.with_party_count(warehouse.table("accidents"), warehouse.table("parties"))
+    return stored.groupBy("year", "month", "district", "severity").agg(*figures)
+
+
 def upsert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the register, merge all revisions into it and read it back."""
     data = Dataset(spark, data_dir)
@@ -96,3 +122,42 @@ def restated_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the revisions change each month's published figures."""
     data = Dataset(spark, data_dir)
     return revisions.restated_months(data.records, data.source("party_revisions"))
+
+
+def propagate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the register and its tables, carry all revisions through to them, and map old accident ids to new ones."""
+    data = Dataset(spark, data_dir)
+    register = revisions.StoredRegister(spark, scratch_folder(spark, "register"))
+    warehouse = Warehouse(spark, scratch_folder(spark, "tables"))
+    register.create(data.records)
+    warehouse.replace(Load.of_register(data.records))
+    register.apply(data.source("party_revisions"))
+    return propagation.propagate_revisions(register, warehouse)
+
+
+def register_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each record with its period of validity, and read them back."""
+    data = Dataset(spark, data_dir)
+    history = RegisterHistory(spark, scratch_folder(spark, "history"))
+    history.create(data.records)
+    history.add(data.source("party_revisions"))
+    return history.versions()
+
+
+def republish_party_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the register as party files, load those, and list the accepted records; the others are quarantined."""
+    published = publication.Publication(spark, scratch_folder(spark, "publication"))
+    published.write(Dataset(spark, data_dir).records)
+    checked = published.load()
+    write_table(checked.rejected, scratch_folder(spark, "validation"), "quarantine")
+    return publication.numbered_across_files(checked)
+
+
+def _feed_loads(data: Dataset, count: int) -> list[Load]:
+    """The whole feed as consecutive loads of about equal size."""
+    feed = data.source("party_feed")
+    shares = ", ".join(str(number / count) for number in range(1, count))
+    cuts = feed.selectExpr(f"approx_percentile(feed_pos, array({shares}), 100)").first()[0] or [0] * (count - 1)
+    position = F.col("feed_pos")
+    reached = [F.lit(True), *(position > cut for cut in cuts), F.lit(False)]
+    return [Load.of_feed(feed.where(begun & ~ended)) for begun, ended in pairwise(reached)]

@@ -7,11 +7,13 @@ from tests.support import sample_dir
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = create_session(
         {
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
+            "spark.driver.memory": "2g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # No result may depend on the time zone, so the tests run in an unusual one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",

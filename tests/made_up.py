@@ -122,6 +122,7 @@ def write_dataset(folder: Path, **tables: list[Row]) -> str:
     tables.setdefault("cause_labels", [{"code": code, "label": label} for code, label in CAUSE_LABELS.items()])
     shared_label = {**VEHICLE_LABELS, "B01": VEHICLE_LABELS["B03"]}
     tables.setdefault("vehicle_labels", [{"code": code, "label": label} for code, label in shared_label.items()])
+    tables.setdefault("published_totals", _published_totals())
     tables.setdefault("saved_filters", _saved_filters())
     tables.setdefault("search_requests", _search_requests())
     for name in SOURCE_SCHEMAS:
@@ -222,6 +223,14 @@ def _awkward_files(rng: random.Random) -> list[Row]:
     return [{"line_id": 3 * number - 50, "file_name": name, "line_bytes": line} for number, (name, line) in numbered]
 
 
+def _published_totals() -> list[Row]:
+    lines = [
+        (2024, "total_accidents", 300), (2024, " Total_Accidents", -7), (2024, "injuries", None), (2024, None, 1),
+        (None, "injuries", 2), (1999, "injuries", 3), (2023, "deaths_24h", 0), (2023, "near_misses", 4),
+    ]
+    return [dict(zip(("figure_id", "year", "item", "amount"), (number, *line))) for number, line in enumerate(lines)]
+
+
 def _saved_filters() -> list[Row]:
     settings = [
         {},

@@ -2,14 +2,14 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import AbstractContextManager
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.plain_sql import plain_sql
 from roadrisk.schema import SOURCE_SCHEMAS
@@ -34,6 +34,8 @@ def stopping(owner: type, method: str, after: bool = False) -> AbstractContextMa
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -45,10 +47,25 @@ def rows_of(frame: DataFrame) -> list[Row]:
     return frame.toArrow().to_pylist()
 
 
-def duckdb_rows(data_dir: str, sql: str) -> list[Row]:
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many rows a job reads from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def by_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        latest = context.statusStore().stageList(None, False, False, no_quantiles, None).take(120)
+        return {(stage := latest.apply(n)).stageId(): stage.inputRecords() for n in range(latest.size())}
+
+    earlier = max(by_stage(), default=-1)
+    job()
+    return sum(rows for stage, rows in by_stage().items() if stage > earlier)
+
+
+def duckdb_rows(data_dir: str, sql: str, *other_tables: str) -> list[Row]:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SOURCE_SCHEMAS:
+        for table in (*SOURCE_SCHEMAS, *other_tables):
             connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         return connection.sql(sql).to_arrow_table().to_pylist()
 

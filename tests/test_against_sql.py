@@ -2,15 +2,13 @@
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
 import pytest
 
-import roadrisk
 from roadrisk.plain_sql import has_plain_sql
 from tests.support import assert_same_rows, rows_of, stated_rows
 
-PACKAGES = sorted(path.parent.name for path in Path(roadrisk.__file__).parent.glob("*/queries.py"))
+PACKAGES = ("dashboard", "models", "places", "plans", "quality", "register", "reports", "search", "streaming")
 QUERIES = {
     name: query
     for package in PACKAGES

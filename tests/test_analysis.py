@@ -7,15 +7,17 @@ from pathlib import Path
 import pytest
 
 from roadrisk import cli
+from roadrisk.dashboard import queries as dashboard
 from roadrisk.dashboard.filters import AccidentFilter
 from roadrisk.dashboard.queries import labelled_accidents
 from roadrisk.dashboard.views import DETAIL
 from roadrisk.dataset import Dataset
 from roadrisk.models import queries as models
-from roadrisk.plans import exports, queries
+from roadrisk.plans import exports, queries, serving
 from roadrisk.plans.analysis import Analysis, parse_steps
 from roadrisk.register.queries import build_tables
 from roadrisk.register.warehouse import TablesNotBuiltError
+from roadrisk.search import queries as search
 from roadrisk.session import settings
 from roadrisk.sources.files import Folder
 from roadrisk.sources.party_csv import RejectedRecordsError
@@ -213,3 +215,62 @@ def test_the_command_line_answers_from_the_stored_tables(spark, capsys, finished
     assert (found["total"], found["limit"], len(found["items"])) == (len(stated_rows(loaded, "search_accidents")), 2, 2)
     command(spark, capsys, "detail", finished, "--to", tmp_path, "--severities", "A1")
     assert DETAIL.read(Folder(spark, str(tmp_path))).select("severity").distinct().collect() == [("A1",)]
+
+
+def test_the_command_line_finds_a_planted_error_in_a_file_of_totals(spark, capsys, finished, loaded, tmp_path):
+    totals = [row for row in stated_rows(loaded, "reconcile_published_totals") if row["year"] and row["computed"] is not None]
+    lines = [f"{row['item']},{row['year']},{row['computed']}" for row in totals]
+    (tmp_path / "totals.csv").write_text("\n".join(["item,year,amount", *lines, "INJURIES,2019,3"]))
+    compared = command(spark, capsys, "reconcile", finished, "--published", tmp_path / "totals.csv")
+    assert [(row["year"], row["item"], row["difference"]) for row in compared if row["year"] and row["status"] != "equal"] == [
+        (2019, "injuries", -3)
+    ]
+
+
+def test_risk_factors_come_from_the_stored_odds_alone(spark, capsys, finished, loaded):
+    stored = rows_of(models.risk_factor_table(spark, "no source tables", str(finished / "models")))
+    assert stored == command(spark, capsys, "risks", finished) == rows_of(models.risk_factor_table(spark, loaded))
+
+
+@pytest.mark.parametrize(
+    "query", [dashboard.top_cause_vehicles, dashboard.filter_accidents, search.accident_page, models.model_frame]
+)
+def test_queries_run_on_a_warehouse_as_on_its_records(spark, finished, loaded, query):
+    warehouse = Analysis(spark, str(finished)).warehouse
+    assert_same_rows(rows_of(query(spark, warehouse)), stated_rows(loaded, query.__name__))
+
+
+def test_a_session_gets_the_answers_of_its_single_requests(spark, awkward):
+    answers = brute_force.grouped(rows_of(queries.serve_stored_analysis(spark, awkward)), "request_kind", "request_id")
+
+    def values(*request) -> list[tuple]:
+        return sorted(tuple(row.values())[2:] for row in answers[request])
+
+    night = AccidentFilter(1, 12, ["", "03雲汀區"], ["夜晚 (18:00-23:59)"], None, ["機車", "其他車"])
+    for filter_id, chosen in {1: AccidentFilter(10, 3), 6: AccidentFilter(districts=["nowhere"]), 7: night}.items():
+        assert values("dashboard", filter_id) == sorted(dashboard.dashboard_views(spark, awkward, chosen).collect())
+    for request_id, rows in brute_force.grouped(stated_rows(awkward, "answer_search_requests"), "request_id").items():
+        page = [("page", str(row["accident_id"]), "", row["match_no"]) for row in rows if row["match_no"]]
+        assert values("search", request_id) == [*sorted(page), ("total", "", "", rows[0]["total"])]
+    totals = [("summary_totals", name, "", amount) for name, amount in stated_rows(awkward, "summary_totals")[0].items()]
+    plotted = [
+        ("risk_factor_table", row["term"], name, amount)
+        for row in rows_of(models.risk_factor_table(spark, awkward))
+        for name, amount in row.items()
+        if name not in ("term", "label")
+    ]
+    assert values("overview", 0) == sorted(totals + plotted)
+
+
+def test_a_session_needs_the_tables_but_not_the_model_and_changes_nothing(spark, empty, tmp_path, caplog):
+    data, analysis = Dataset(spark, empty), Analysis(spark, str(tmp_path))
+    requests = data.source("saved_filters"), data.source("search_requests")
+    with pytest.raises(TablesNotBuiltError, match="db step"):
+        serving.answer_session(analysis, *requests)
+    write_csv(tmp_path / "raw" / "one.csv", record())
+    analysis.run("db", str(tmp_path / "raw"))
+    before = files_under(tmp_path)
+    answers = serving.answer_session(analysis, *requests)
+    assert answers.risk_factors is None and "no model results" in caplog.text
+    assert answers.search_pages.first().location == record()["location"]
+    assert files_under(tmp_path) == before

@@ -45,6 +45,18 @@ def test_runs_span_words_blocks_and_huge_gaps(spark, any_join):
     check_run_numbers(spark, {position: rng.random() < 0.02 for position in scattered_positions(rng)})
 
 
+def test_a_run_stays_if_its_opening_row_is_chosen(spark, any_join):
+    rng = random.Random(5)
+    rows = [(at, rng.random() < 0.04 or at == 63, rng.choice([True, False, None])) for at in scattered_positions(rng)]
+    expected, stays = [], False
+    for position, opens, is_chosen in rows:
+        stays = is_chosen if opens else stays
+        expected += [position] * bool(stays)
+    table = literal_table(spark, rows, "position bigint, opens boolean, is_chosen boolean")
+    kept = with_run_numbers(table.drop("is_chosen"), "position", "opens", "run", chosen=table)
+    assert sorted(row.position for row in kept.collect()) == expected
+
+
 def test_membership_keeps_exactly_the_members_rows(spark, any_join):
     rng = random.Random(2)
     keys = scattered_positions(rng) * 2

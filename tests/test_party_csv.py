@@ -1,7 +1,10 @@
 """Reading the published files. The damaged lines here are made up."""
 
+import math
+from codecs import BOM_UTF8
 from itertools import accumulate, product
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -9,12 +12,13 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from roadrisk.register import queries
+from roadrisk.register.publication import Publication, numbered_across_files
 from roadrisk.schema import PARTY_FIELD_NAMES
 from roadrisk.session import settings
-from roadrisk.sources.csv_batches import parse_lines
-from roadrisk.sources.party_csv import RejectedRecordsError, check_files, with_accident_ids
+from roadrisk.sources.csv_batches import fold_lines, parse_lines
+from roadrisk.sources.party_csv import RejectedRecordsError, check_files, split_totals, with_accident_ids
 from tests import brute_force
-from tests.made_up import HEADERS, INT_MAX, csv_line, record, write_csv
+from tests.made_up import HEADERS, INT_MAX, csv_line, frame, record, register, write_csv
 from tests.support import assert_same_rows, rows_of, source_rows
 
 PIECES = [
@@ -48,7 +52,8 @@ def test_order_and_ids_survive_any_division_into_splits(spark, tmp_path, split_b
         "spark.sql.execution.arrow.maxBytesPerBatch": "1000",
     }
     with settings(spark, tiny):
-        found = rows_of(with_accident_ids(check_files(spark, str(tmp_path)).accepted).orderBy("age"))
+        checked = check_files(spark, str(tmp_path))
+        found = rows_of(with_accident_ids(checked.accepted, split_totals(checked.rows)).orderBy("age"))
     assert [row["record_no"] for row in found] == [*range(1, 101), *range(2, 52)]
     assert [row["accident_id"] for row in found] == list(accumulate(row["party_seq"] == 1 for row in records))
     assert found[0]["file_name"] == "a +%41.csv"
@@ -86,3 +91,69 @@ def test_two_files_of_one_name_are_not_taken_for_one(spark, tmp_path):
 def test_missing_input_is_named(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError, match="No raw party files"):
         check_files(spark, str(tmp_path / name))
+
+
+def test_the_bytes_of_a_byte_order_mark_count_wherever_a_part_begins(spark, tmp_path):
+    header, ordinary = csv_line(HEADERS), csv_line(record())
+    lines = [header, BOM_UTF8 + ordinary, ordinary, BOM_UTF8, b"", ordinary]
+    files = {f"{cut}.csv": (lines[:cut], lines[cut:]) for cut in range(1, 6)} | {"marked.csv": ([BOM_UTF8 + header], lines)}
+    for name, parts in files.items():
+        (tmp_path / f"file_name={name}").mkdir()
+        for number, (part, ending) in enumerate(zip(parts, (b"\r\n", b""))):
+            (tmp_path / f"file_name={name}" / f"part-{number}").write_bytes(b"\r\n".join(part) + ending)
+    (tmp_path / "plain[1].csv").write_bytes(BOM_UTF8 + header + b"\n" + ordinary + b"\n")
+    files["plain[1].csv"] = ([BOM_UTF8 + header, ordinary], [])
+
+    archive = [
+        {"file_name": name, "line_id": number, "line_bytes": line}
+        for name, (first, second) in files.items()
+        for number, line in enumerate(first + second)
+    ]
+    accepted, rejected = brute_force.check_archive(archive)
+    checked = check_files(spark, list(map(str, tmp_path.iterdir())))
+    assert_same_rows(rows_of(checked.rejected.drop("line_bytes")), rejected)
+    assert_same_rows(rows_of(checked.accepted.select(*accepted[0])), accepted)
+
+
+def test_lines_that_end_in_a_bare_carriage_return_are_refused(spark, tmp_path):
+    (tmp_path / "old.csv").write_bytes(csv_line(HEADERS) + b"\r" + csv_line(record()))
+    with pytest.raises(ValueError, match="bare CR"):
+        check_files(spark, str(tmp_path))
+
+
+@hypothesis_settings(max_examples=300, deadline=None, database=None)
+@given(st.text('a,"\r\n', max_size=30))
+def test_a_record_goes_on_while_a_quote_is_open(text):
+    expected = []
+    for line in text.split("\n"):
+        is_open = expected and brute_force.split_line(expected[-1]) is None
+        expected.append(f"{expected.pop()}\n{line}" if is_open else line)
+    lines = pa.array(text.replace("a", "許").encode("cp950").split(b"\n"))
+    _, records = fold_lines(lines, np.zeros(len(lines), bool))
+    assert [found.decode("cp950").replace("許", "a") for found in records.to_pylist()] == expected
+
+
+def test_a_republished_register_comes_back_but_for_what_the_files_cannot_hold(spark, data_dir):
+    def published(value):
+        if isinstance(value, str):
+            return "".join(c if c.encode("cp950", "replace").decode("cp950") == c else "?" for c in value) or None
+        return None if isinstance(value, float) and not math.isfinite(value) else value
+
+    header, records = csv_line(HEADERS), sorted(source_rows(data_dir, "party_rows"), key=lambda row: row["row_pos"])
+    expected = [
+        {"record_no": number} | {name: published(row[name]) for name in PARTY_FIELD_NAMES}
+        for number, row in enumerate(records, 1)
+        if brute_force.check_line(header, csv_line({name: row[name] for name in ("roc_year", "month", "day")})) != "date"
+    ]
+    small = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "97"}
+    with settings(spark, small):
+        assert_same_rows(rows_of(queries.republish_party_csv(spark, data_dir)), expected, tolerance=0)
+
+
+def test_a_new_edition_replaces_the_last_and_keeps_extreme_numbers(spark, tmp_path):
+    publication = Publication(spark, str(tmp_path))
+    for points in ([], [(1e-300, -1.7e308), (5e-324, 1e22)]):
+        records = register(*(record(lon=lon, lat=lat, location='"\n\n•\r') for lon, lat in points))
+        publication.write(frame(spark, "party_rows", records))
+        loaded = numbered_across_files(publication.load()).orderBy("record_no").select("lon", "lat", "location")
+        assert loaded.collect() == [(*point, '"\n\n?\r') for point in points]

@@ -13,7 +13,7 @@ from roadrisk.reports import queries as reports
 from roadrisk.search import queries as search
 from roadrisk.session import settings
 from roadrisk.sources import scratch
-from tests.support import assert_same_rows, rows_of, stated_rows
+from tests.support import assert_same_rows, rows_of, rows_read, source_rows, stated_rows
 
 
 @pytest.fixture
@@ -40,7 +40,28 @@ def test_a_report_reads_only_its_columns_once_and_aggregates_before_the_shuffle(
 
 
 def test_search_criteria_reach_the_scan_although_ids_count_all_accidents(spark, sample, plan):
-    assert re.search(r"PushedFilters: .*EqualTo\(hour,0\)", plan(search.search_accidents(spark, sample)))
+    searched, filtered = plan(search.search_accidents(spark, sample)), plan(dashboard.filter_accidents(spark, sample))
+    assert re.search(r"PushedFilters: .*EqualTo\(severity_code,2\), EqualTo\(hour,0\)", searched)
+    assert re.search(r"PushedFilters: .*In\(severity_code", filtered)
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (dashboard.top_vehicles, 2),
+        (dashboard.top_cause_vehicles, 2),
+        (dashboard.parties_of_accidents, 2),
+        (reports.headline_findings, 3),
+    ],
+)
+def test_the_register_is_scanned_only_so_often(spark, sample, query, scans):
+    records = len(source_rows(sample, "party_rows"))
+    assert rows_read(spark, lambda: query(spark, sample).collect()) // records == scans
+
+
+def test_the_parties_of_filtered_accidents_are_shuffled_once(spark, sample, plan, nothing_is_small):
+    text = plan(dashboard.top_vehicles(spark, sample))
+    assert len(re.findall(r"Exchange\nInput \[\d+\]: \[row_pos", text)) == 1
 
 
 @pytest.mark.parametrize(("rows", "join"), [(10, "BroadcastHashJoin"), (11, "ShuffledHashJoin"), (41, "SortMergeJoin")])
@@ -58,6 +79,7 @@ def test_only_each_tasks_latest_revision_of_a_record_is_shuffled(spark, sample,
     "query",
     [
         dashboard.filter_kpis,
+        dashboard.parties_of_accidents,
         dashboard.top_cause_vehicles,
         quality.accident_run_audit,
         quality.duplicate_accidents,

@@ -1,20 +1,26 @@
 """The warehouse, the revised register and the tables under them, through repeats and stops."""
 
+from datetime import timedelta
+from itertools import pairwise
 from unittest.mock import Mock
 
 import pytest
 
+from roadrisk.dataset import Dataset
+from roadrisk.functions.measures import aggregates
 from roadrisk.register import code_lists
+from roadrisk.register.history import RegisterHistory
 from roadrisk.register.loads import Load
+from roadrisk.register.propagation import propagate_revisions
 from roadrisk.register.revisions import StoredRegister
 from roadrisk.register.warehouse import OutOfOrderLoadError, TablesNotBuiltError, Warehouse
 from roadrisk.session import settings
-from roadrisk.sources import scratch
+from roadrisk.sources import key_blocks, scratch
 from roadrisk.sources.files import Folder
 from roadrisk.sources.literals import literal_table
 from roadrisk.sources.upsert_table import UpsertTable
-from tests.made_up import frame, record, register, revision, sent
-from tests.support import Stop, assert_same_rows, rows_of, source_rows, stated_rows, stopping
+from tests.made_up import NEW_YEAR, frame, record, register, revision, sent
+from tests.support import Stop, assert_same_rows, rows_of, rows_read, source_rows, stated_rows, stopping
 
 FEED = [sent(10, party_seq=2), sent(11), sent(11), sent(12, party_seq=2), sent(20, party_seq=3), sent(21)]
 STORED_PARTIES = [(0, 1), (1, 2), (1, 10), (2, 11), (2, 12), (2, 20), (3, 21)]
@@ -145,3 +151,82 @@ def test_scoped_settings_are_undone_after_a_failure(spark):
         assert changed.items() <= spark.conf.getAll.items()
         raise Stop
     assert spark.conf.getAll == before
+
+
+def test_the_layout_lets_reads_skip_also_when_nothing_is_broadcast(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "BROADCAST_ROW_LIMIT", 0)
+    built = Warehouse(spark, str(tmp_path))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        built.replace(Load.of_register(Dataset(spark, sample).records))
+    october = built.table("accidents").where("month = 10")
+    assert rows_read(spark, october.collect) == october.count() > 0
+    files = built.table("parties").selectExpr("input_file_name() AS file", "accident_id").groupBy("file")
+    spans = sorted(row[1:] for row in files.agg(*aggregates(low="min(accident_id)", high="max(accident_id)")).collect())
+    assert len(spans) > 1 and all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+
+
+def test_many_small_loads_leave_few_folders_and_compacting_changes_nothing(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("roadrisk.register.warehouse.MAX_FOLDERS", 2)
+    for row in FEED:
+        warehouse.append(feed_load(spark, [row]))
+        assert len(warehouse.table("parties").inputFiles()) <= 2
+    with stopping(Folder, "write_json"), pytest.raises(Stop):
+        warehouse.compact()
+    assert stored(warehouse) == STORED_PARTIES
+    warehouse.compact()
+    assert stored(warehouse) == STORED_PARTIES
+    assert [len(warehouse.table(name).inputFiles()) for name in ("accidents", "parties")] == [1, 1]
+
+
+def test_large_changes_are_folded_into_a_new_snapshot(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadrisk.sources.upsert_table.FOLD_BYTES", 0)
+    table = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], 2, key_blocks.KeyBlocks("key", 4))
+    table.write_snapshot(literal_table(spark, [(1, 0), (-50, 0)], table.schema), 0)
+    for version in (1, 2, 2):
+        table.write_changes(literal_table(spark, [(version, version)], table.schema), version)
+    assert sorted(table.read().collect()) == [(-50, 0), (1, 1), (2, 2)]
+    assert all("version=2/span=0" in path for path in table.read().inputFiles())
+
+
+def test_covering_ranges_hold_every_key_and_leave_out_the_widest_gaps(spark):
+    keys = [-(2**63), *range(0, 5000 * 3000, 3000), 2**40, 2**63 - 1]
+    ranges = key_blocks.covering_ranges(literal_table(spark, zip(keys), "key bigint"), "key")
+    assert len(ranges) <= key_blocks.MAX_RANGES
+    assert all(any(low <= key <= high for low, high in ranges) for key in keys)
+    assert sum(high - low for low, high in ranges) <= 5000 * 3000
+
+
+def test_the_history_is_the_same_in_any_batches_and_tells_the_register_at_an_instant(spark, awkward, tmp_path):
+    history = RegisterHistory(spark, str(tmp_path))
+    history.create(Dataset(spark, awkward).records)
+    revisions = source_rows(awkward, "party_revisions")
+    for start in (1, 0, 1):
+        history.add(frame(spark, "party_revisions", revisions[start::2]))
+    assert_same_rows(rows_of(history.versions()), stated_rows(awkward, "register_history"))
+    assert_same_rows(rows_of(history.records_at(NEW_YEAR + timedelta(3))), stated_rows(awkward, "upsert_revisions"))
+    original = history.records_at(NEW_YEAR - timedelta(microseconds=1)).drop("revision_id")
+    assert_same_rows(rows_of(original), source_rows(awkward, "party_rows"))
+
+
+def test_revisions_reach_the_tables_with_one_id_map_through_stops_and_repeats(spark, tmp_path):
+    records = frame(spark, "party_rows", register(*(record(party_seq=seq) for seq in (1, 2, 3, 1, 1, 2, 1, 1))))
+    changes = [revision(1, 2), revision(2, 5, is_deleted=True), revision(3, 7), revision(4, 8, age=None)]
+    revised, built = StoredRegister(spark, f"{tmp_path}/register"), Warehouse(spark, f"{tmp_path}/tables")
+    revised.create(records)
+    built.replace(Load.of_register(records), cause_codes=code_lists.official_causes(spark))
+    for after in (False, True):
+        revised.apply(frame(spark, "party_revisions", changes))
+        with stopping(Folder, "write_json", after), pytest.raises(Stop):
+            propagate_revisions(revised, built)
+    assert sorted(propagate_revisions(revised, built).collect()) == [
+        (1, 1, 1, 3, 1, "revised"), (2, None, 2, None, 2, "added"), (4, 2, 3, 1, 2, "revised"),
+        (5, 3, None, 2, None, "removed"), (7, 4, 4, 1, 1, "same"), (8, 5, 5, 1, 1, "revised"),
+    ]
+    assert stored(built) == [(1, 1), (2, 2), (2, 3), (3, 4), (3, 6), (4, 7), (5, 8)]
+    assert built.table("cause_codes").count() == 119
+
+
+def test_restating_refuses_to_drop_records_that_the_register_lacks(spark, warehouse):
+    warehouse.append(feed_load(spark, FEED))
+    with pytest.raises(ValueError, match="party_feed"):
+        warehouse.restate(frame(spark, "party_rows", []), register_version=1)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from roadrisk.dataset import Dataset
 from roadrisk.register.loads import Load
@@ -20,8 +21,8 @@ from roadrisk.streaming.bursts import LocationBurstsJob
 from roadrisk.streaming.ingest import IngestCsvJob
 from roadrisk.streaming.revisions import ApplyRevisionsJob
 from roadrisk.streaming.totals import DistrictWindowsJob, MonthlyReportJob
-from tests.made_up import arrow_table, record, sent, write_csv
-from tests.support import assert_same_rows, rows_of, source_rows, stated_rows, stopping
+from tests.made_up import arrow_table, csv_line, frame, record, register, revision, sent, write_csv
+from tests.support import assert_same_rows, rows_of, rows_read, source_rows, stated_rows, stopping
 
 
 @pytest.fixture
@@ -70,14 +71,14 @@ def test_a_crash_neither_loses_nor_doubles_rows(spark, awkward, landing, folder,
 
 
 def test_totals_catch_up_with_the_register_after_a_crash_between_them(spark, awkward, landing, folder):
-    register = StoredRegister(spark, f"{folder}/register")
-    register.create(Dataset(spark, awkward).records)
+    revised = StoredRegister(spark, f"{folder}/register")
+    revised.create(Dataset(spark, awkward).records)
     revisions = source_rows(awkward, "party_revisions")
     totals = deliver_with_a_crash(
-        lambda: ApplyRevisionsJob(spark, folder, register), landing, revisions, "party_revisions"
+        lambda: ApplyRevisionsJob(spark, folder, revised), landing, revisions, "party_revisions"
     )
     assert_same_rows(totals, stated_rows(awkward, "stream_apply_revisions"))
-    assert_same_rows(rows_of(register.records()), stated_rows(awkward, "upsert_revisions"))
+    assert_same_rows(rows_of(revised.records()), stated_rows(awkward, "upsert_revisions"))
 
 
 def test_an_alert_is_raised_once_through_copies_lost_commits_and_old_files(spark, empty, landing, folder):
@@ -154,3 +155,58 @@ def test_a_running_job_stores_its_report_after_each_batch(spark, landing, folder
             assert job.result().first().accidents == position
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("cap", [{"maxFilesPerTrigger": "1"}, {"maxFilesPerTrigger": "2"}, {"maxBytesPerTrigger": "900"}])
+def test_capped_ingestion_of_parted_files_with_equal_times_equals_a_build(spark, landing, folder, cap):
+    streamed, built = Warehouse(spark, f"{folder}/streamed"), Warehouse(spark, f"{folder}/built")
+    for names in ("cab", "d"):
+        for name in names:
+            # The undecodable line is made up.
+            write_csv(landing / f"file_name={name}.csv" / "part-0", record(party_seq=2), record())
+            (landing / f"file_name={name}.csv" / "part-1").write_bytes(b"\xff\xff\r\n" + csv_line(record()))
+        for path in landing.rglob("part-*"):
+            os.utime(path, (1e9, 1e9))
+        IngestCsvJob(spark, folder, streamed).catch_up(str(landing), **cap)
+
+    built.build(str(landing))
+    for table in ("accidents", "parties", "quarantine"):
+        assert_same_rows(rows_of(streamed.table(table)), rows_of(built.table(table)))
+    assert [table.count() for table in streamed.open()] == [8, 12, 119, 51]
+
+
+def test_state_partitions_follow_the_session(spark, landing, folder):
+    land(landing, [sent(1)])
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    MonthlyReportJob(session, folder).catch_up(str(landing))
+    assert sorted(path.name for path in Path(folder).glob("checkpoint/state/0/[0-9]")) == ["0", "1", "2"]
+
+
+def revisions_at_both_ends(spark, folder: str, size: int):
+    job = ApplyRevisionsJob(spark, folder, StoredRegister(spark, f"{folder}/register"))
+    positions = F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(size)))
+    job.register.create(frame(spark, "party_rows", register(record())).withColumn("row_pos", positions))
+    job.merge_batch(frame(spark, "party_revisions", [revision(1, 0)]).withColumn("row_pos", positions), 0)
+    return lambda: job.merge_batch(frame(spark, "party_revisions", [revision(2, 1), revision(3, size)]), 1)
+
+
+def parties_at_both_ends(spark, folder: str, size: int):
+    job = AssembleAccidentsJob(spark, folder)
+    fields = ("date'2024-03-05' AS date", "'a' AS district", "0 AS is_fatal", "1 AS party_seq", "'B03' AS vehicle_code")
+    job.records.write_changes(spark.range(size).selectExpr("2 * id AS feed_pos", "id AS delivery_id", *fields), 0)
+    late = spark.range(0, size, size - 1).selectExpr("2 * id + 1 AS feed_pos", "id AS delivery_id", *fields)
+    return lambda: job.merge_batch(late, 1)
+
+
+def accidents_at_both_ends(spark, folder: str, size: int):
+    job = LocationBurstsJob(spark, folder)
+    fields = ("string(id % 100) AS location", "timestamp_seconds(60 * id) AS at", "1 AS injuries")
+    job.merge_batch(spark.range(size).selectExpr(*fields), 0)
+    return lambda: job.merge_batch(spark.range(0, size, size - 1).selectExpr(*fields), 1)
+
+
+@pytest.mark.parametrize("batch", [revisions_at_both_ends, parties_at_both_ends, accidents_at_both_ends])
+def test_a_batch_reads_no_more_of_a_history_ten_times_as_long(spark, folder, batch):
+    short, long = (rows_read(spark, batch(spark, f"{folder}/{size}", size)) for size in (2**14, 10 * 2**14))
+    assert 0 < long < 1.5 * short
