@@ -52,6 +52,9 @@ class Ragged(NamedTuple):
         """The row of each value."""
         return np.repeat(np.arange(len(self.offsets) - 1), self.lengths)
 
+    def rows(self) -> Iterator[np.ndarray]:
+        return (self.values[start:stop] for start, stop in pairwise(self.offsets.tolist()))
+
     def take(self, rows: np.ndarray) -> "Ragged":
         starts = self.offsets[rows]
         lengths = self.offsets[rows + 1] - starts

@@ -20,7 +20,7 @@ from roadrisk.llm.memo import WordMemo
 SPACE_MARK = "▁"
 
 # Python's escapes for undecodable bytes, each of which the library shows as one replacement character.
-_UNDECODABLE = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_UNDECODABLE = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
 class LibraryMismatchError(ValueError):
@@ -37,7 +37,7 @@ def encode_documents(docs: DataFrame, model_path: str, check: bool = True, round
 
     def encode(batches: Batches) -> Batches:
         ids_of_words = WordMemo(model.merge)
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=1 << 21):
             ids = model.encode(batch["text"].to_pylist(), ids_of_words, check)
             decoded = {"decoded": pa.array(model.decode(ids, check), pa.string())} if round_trip else {}
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.to_lists(), **decoded})
@@ -135,14 +135,16 @@ class PieceModel:
         byte_offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
         merged = ids_of_words(Ragged(data, byte_offsets[word_offsets]))
         ids = Ragged(merged.values, merged.offsets[np.searchsorted(word_offsets, characters.offsets)])
-        if check and _as_lists(ids) != self.library.encode(texts, num_threads=1):
+        expected = self.library.encode(texts, num_threads=1, return_type="numpy") if check else ()
+        if not all(map(np.array_equal, ids.rows(), expected)):
             raise LibraryMismatchError("The agenda and the sentencepiece library encode a text differently")
         return ids
 
     def merge(self, words: Ragged) -> Ragged:
         """The ids of normalized words in UTF-8. A character that is left without a piece falls back to its bytes."""
-        characters = Ragged.of_characters(words.to_binary().cast(pa.string()).to_pylist())
-        symbols, offsets = self._rules.apply(Ragged(self._symbols[characters.values], characters.offsets))
+        points = Ragged.of_characters([words.values.tobytes().decode()]).values
+        first_points = running_total(words.values & 0xC0 != 0x80)[words.offsets]
+        symbols, offsets = self._rules.apply(Ragged(self._symbols[points], first_points))
         unknown = np.flatnonzero(symbols >= self.size)
         spelt = Ragged.of_bytes(pa.array([chr(point) for point in symbols[unknown] - self.size], pa.string()))
         widths = np.ones(len(symbols), np.int64)
@@ -165,15 +167,11 @@ class PieceModel:
             bounds = spelt.offsets[[opening, *controls[controls > opening], last]]
             bounds[0] += self._added_blank[ids.values[opening]]
             texts.append("".join(_decode_utf8(data[start:stop]) for start, stop in pairwise(bounds)))
-        if check and texts != [self.library.decode(row) if row else "" for row in _as_lists(ids)]:
+        if check and texts != self.library.decode(list(ids.rows()), num_threads=1):
             raise LibraryMismatchError("This module and the sentencepiece library decode ids differently")
         return texts
 
 
-def _as_lists(rows: Ragged) -> list[list[int]]:
-    return [rows.values[first:last].tolist() for first, last in pairwise(rows.offsets.tolist())]
-
-
 def _decode_utf8(data: bytes) -> str:
     try:
         return data.decode()
