@@ -50,7 +50,7 @@ class NaiveBayes(NamedTuple):
 
 
 def fit_unigrams(texts: DataFrame, supplied_words: Sequence[str] = ()) -> UnigramModel:
-    """Count the lower-cased runs of letters in every ``text``. ``supplied_words`` are known even if no text has them."""
+    """Count the lower-cased runs of letters in every ``text``. The ``supplied_words`` are known in any case."""
     words = texts.select(F.explode(F.split(F.lower(whole_text()), r"\P{L}+")).alias("word"))
     counted = stored(words.where(F.length("word").between(1, LONGEST_WORD)).groupBy("word").count(), total="sum(count)")
     # Even an empty corpus is taken to be large, so that an unknown word costs more than a supplied one.
@@ -121,7 +121,11 @@ def tokenize_urls(pages: DataFrame, unigrams: UnigramModel) -> DataFrame:
 
 
 def fit_naive_bayes(examples: DataFrame, smoothing: float = 1.0) -> NaiveBayes:
-    """Fit to rows of ``tokens`` and a boolean ``blocked``, with additive smoothing. Null labels are ignored."""
+    """Fit to rows of ``tokens`` and a boolean ``blocked``. Null labels are ignored.
+
+    Each token gets ``smoothing`` imagined occurrences, shared between the classes by their sizes. Equal shares would
+    make every rare word of an allowed URL speak for the much smaller blocked class.
+    """
     labelled = examples.where("blocked IS NOT NULL")
     by_class = (F.count_if("blocked").alias("in_blocked"), F.count_if(~F.col("blocked")).alias("in_allowed"))
     urls = labelled.agg(*by_class).first()
@@ -132,7 +136,9 @@ def fit_naive_bayes(examples: DataFrame, smoothing: float = 1.0) -> NaiveBayes:
     )
 
     def log_likelihood(count: str) -> Column:
-        return F.ln((F.col(count) + smoothing) / (counts.figures[count] + smoothing * counts.size))
+        total = max(counts.figures[count], 1)
+        imagined = smoothing * total / max(sum(counts.figures.values()), 1)
+        return F.ln((F.col(count) + imagined) / (total + imagined * counts.size))
 
     weight = log_likelihood("in_blocked") - log_likelihood("in_allowed")
     prior = math.log((urls.in_blocked + smoothing) / (urls.in_allowed + smoothing))

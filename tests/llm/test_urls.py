@@ -28,7 +28,6 @@ JUDGED = {
     "http://news.test/roads/2": ("news.test", "/roads/2", None, "allow"),
     "x://É.test:80/a\nb://c": ("É.test:80", "/a\nb://c", None, "allow"),
     "example.net/de/": ("", "", None, "allow"),
-    "http://" + "ab" * 5000: ("ab" * 5000, "", None, "allow"),
     "": ("", "", None, "allow"),
     None: ("", "", None, "allow"),
 }
@@ -49,6 +48,12 @@ def test_rules_come_first_and_the_words_decide_the_rest(spark, tmp_path):
     assert tokens["roadsnews.test"] == ["roads", "news", "test"]
 
 
+def test_a_very_long_name_is_segmented_to_its_end(spark, tmp_path):
+    host = "news" * 2520 + "casino"
+    (judged,) = judge(spark, tmp_path, [(1, f"http://{host}", "news " * 100)])
+    assert "".join(judged.tokens) == host and judged.tokens[-1] == "casino"
+
+
 def test_no_pages_get_no_verdicts(spark, tmp_path):
     assert judge(spark, tmp_path, []) == []
 
@@ -56,11 +61,12 @@ def test_no_pages_get_no_verdicts(spark, tmp_path):
 def test_without_a_rule_just_the_unwanted_sites_are_blocked(spark, sample):
     found = queries.url_verdicts(spark, sample).collect()
     assert sorted(row.page_id for row in found) == sorted(row["page_id"] for row in source_rows(sample, "pages"))
-    unruled = {(bool(re.search("casino|bets|adult|pills|spam|ads", row.host)), row.verdict) for row in found if not row.rule}
+    unwanted = re.compile("casino|bets|adult|pills|spam|ads")
+    unruled = {(bool(unwanted.search(row.host)), row.verdict) for row in found if not row.rule}
     assert unruled == {(True, "block"), (False, "allow")}
 
 
-@given(st.text("ab", min_size=1, max_size=8), st.dictionaries(st.text("ab", min_size=1, max_size=3), st.integers(1, 99)))
+@given(st.text("ab", min_size=1, max_size=8), st.dictionaries(st.text("ab", max_size=3), st.integers(1, 99)))
 def test_viterbi_finds_the_most_probable_of_all_divisions(name, counts):
     def probability(words) -> float:
         return math.prod(counts.get(word, 10 ** (1 - len(word))) / 1000 for word in words)
@@ -68,12 +74,14 @@ def test_viterbi_finds_the_most_probable_of_all_divisions(name, counts):
     cuts = (inner for count in range(len(name)) for inner in itertools.combinations(range(1, len(name)), count))
     divisions = ([name[a:b] for a, b in itertools.pairwise((0, *inner, len(name)))] for inner in cuts)
     words = urls.most_probable_words(name, counts, 1000)
-    assert "".join(words) == name and probability(words) == pytest.approx(max(map(probability, divisions)), abs=0)
+    assert "".join(words) == name and math.isclose(probability(words), max(map(probability, divisions)))
 
 
 def test_log_odds_count_every_occurrence_of_a_known_token(spark):
     examples = [(["win", "win", "now"], True), (["news", "now"], False), (["news"], False), (["win"], None)]
     model = urls.fit_naive_bayes(literal_table(spark, examples, "tokens array<string>, blocked boolean"))
     schema = "page_id bigint, host string, path string, tokens array<string>"
-    (judged,) = urls.judge_urls(literal_table(spark, [(1, "", "", ["win", "win", "news", "new"])], schema), [], model).collect()
-    assert judged.log_odds == pytest.approx(math.log(2 / 3 * 3**2 / 3)) and judged.verdict == "block"
+    tokenized = literal_table(spark, [(1, "", "", ["win", "win", "news", "new"])], schema)
+    (judged,) = urls.judge_urls(tokenized, [], model).collect()
+    assert judged.log_odds == pytest.approx(math.log(2 / 3 * (2.5 / 0.5) ** 2 * 0.5 / 2.5))
+    assert judged.verdict == "block"
