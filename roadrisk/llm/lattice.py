@@ -5,6 +5,7 @@ its nearest point of E8, whose cells are the roundest known there. The vector en
 behind the walls nearest to it. Vectors that meet in a cell are candidates, and their cosine is then computed exactly.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 
 from roadrisk.llm import links
 from roadrisk.llm.batches import Batches, Ragged, padded_matrix
+from roadrisk.llm.links import tiles_of, unite
 from roadrisk.llm.steps import stored
+from roadrisk.sources.literals import literal_table
 
 BLOCK_VECTORS = 1024
 
 _HASHED_AT_ONCE = 64
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -109,14 +113,17 @@ def similar_vectors(
     rows = rows.selectExpr("*", f"if({usable} AND {finite}, {digest}, NULL) AS fingerprint")
     distinct = stored(links.originals(rows.withColumn("scope", F.xxhash64("scope")), "embedding", "scope")).rows
 
-    enter = partial(_enter_cells, hashing, np.sqrt(2 - 2 * threshold))
+    enter = partial(_enter_cells, hashing, math.sqrt(2 - 2 * threshold))
     cells = distinct.select("id", "scope", "embedding").mapInArrow(enter, "id bigint, cells array<bigint>")
     members = links.neighbourhoods(stored(cells).rows.selectExpr("explode(cells) AS bucket", "id"))
 
     homes = members.groupBy("id").agg(F.collect_list("home").alias("homes"))
-    dealt = links.deal_to_tiles(members.selectExpr("*", "1 AS weight", "true AS active"), block_vectors)
-    tiles = links.by_tile(dealt.join(distinct.drop("fingerprint").join(homes, "id"), "id"))
-    found = stored(tiles.mapInArrow(partial(_link_tiles, threshold), "id bigint, root bigint, others bigint")).rows
+    candidates = stored(distinct.drop("fingerprint").join(homes, "id")).rows
+    cores = _cores(candidates, members, threshold, block_vectors)
+    marked = members.join(cores, ["home", "id"], "left").selectExpr("*", "1 AS weight", "root IS NULL AS active")
+    tiles = links.by_tile(links.deal_to_tiles(marked, block_vectors).join(candidates, "id"))
+    compared = tiles.mapInArrow(partial(_link_tiles, threshold), "id bigint, root bigint, others bigint")
+    found = stored(compared.union(cores.drop("home"))).rows
 
     counted = distinct.join(found.groupBy("id").agg(F.sum("others").alias("others")), "id", "left")
     counted = counted.withColumn("n_links", F.expr("copies - 1 + coalesce(others, 0)"))
@@ -124,6 +131,33 @@ def similar_vectors(
     return classed.selectExpr("id AS vec_id", "coalesce(n_links, 0) AS n_links", "component_id", "kept")
 
 
+def _cores(candidates: DataFrame, members: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
+    """Rows ``(home, id, root, others)`` for the vectors of a large neighbourhood that are surely linked to each other.
+
+    They are those within half the threshold's angle of its mean direction, so a tight group costs only linear time.
+    """
+
+    def dot(one: str, other: str) -> str:
+        return f"aggregate(zip_with({one}, {other}, (a, b) -> coalesce(double(a) * b, 0)), 0D, (sum, x) -> sum + x)"
+
+    large = stored(members.groupBy("home").count().where(f"count > {block_vectors}"))
+    if not large.size:
+        return literal_table(members.sparkSession, [], "home bigint, id bigint, root bigint, others bigint")
+    group = ["home", "scope"]
+    at_first_home = candidates.withColumn("home", F.array_min("homes")).join(large.for_join(), "home", "left_semi")
+    normed = at_first_home.selectExpr("*", f"sqrt({dot('embedding', 'embedding')}) AS norm")
+    normed = normed.where("norm BETWEEN 1e-100 AND 1e100")
+    parts = normed.selectExpr(*group, "norm", "posexplode(embedding) AS (axis, x)").groupBy(*group, "axis")
+    sums = parts.agg(F.expr("sum(x / norm) AS x")).groupBy(*group)
+    centres = stored(sums.agg(F.expr("sort_array(collect_list(struct(axis, x))).x AS centre"))).rows
+
+    half_angle = math.cos(math.acos(threshold) / 2) + _ROUNDING
+    is_inside = f"{dot('embedding', 'centre')} > {half_angle!r}D * norm * sqrt({dot('centre', 'centre')})"
+    inside = stored(normed.join(centres, group).where(is_inside).select(*group, "id", "copies")).rows
+    totals = stored(inside.groupBy(*group).agg(F.min("id").alias("root"), F.sum("copies").alias("total")))
+    return inside.join(totals.for_join(), group).selectExpr("home", "id", "root", "total - copies AS others")
+
+
 def _scaled(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The vectors, each scaled by a power of two so that no square overflows or vanishes, and their norms."""
     matrix = padded_matrix(embeddings).astype(np.float64)
@@ -141,7 +175,7 @@ def _enter_cells(hashing: LatticeHash, distance: float, batches: Batches) -> Bat
 
 def _link_tiles(threshold: float, batches: Batches) -> Batches:
     """Per linked row of a tile: its root, and how many ``others`` it is linked to there, copies included."""
-    for batch, tiles in links.tiles_of(batches):
+    for batch, tiles in tiles_of(batches):
         matrix, norms = _scaled(batch["embedding"])
         scope, copies, home = (batch[name].to_numpy() for name in ("scope", "copies", "home"))
         homes = Ragged.of_lists(batch["homes"])
@@ -153,7 +187,7 @@ def _link_tiles(threshold: float, batches: Batches) -> Batches:
             others[left] += linked @ copies[right]
             others[right] += copies[left] @ linked
             rows, columns = np.nonzero(linked)
-            links.unite(roots, left[rows], right[columns])
+            unite(roots, left[rows], right[columns])
         yield pa.record_batch({"id": batch["id"], "root": batch["id"].take(roots), "others": others}).filter(others > 0)
 
 

@@ -50,14 +50,15 @@ def deal_to_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     """
 
     def blocks(chosen: str) -> str:
-        return f"int(ceil(sum(if({chosen}, weight, 0)) / {block_weight}))"
+        return f"int(least(ceil(sum(if({chosen}, weight, 0)) / {block_weight}), count_if({chosen})))"
 
     sizes = members.groupBy("home").agg(
         F.expr(f"{blocks('active')} AS first_blocks"), F.expr(f"{blocks('NOT active')} AS other_blocks")
     )
     block = "if(active, pmod(hash(id), first_blocks), first_blocks + pmod(hash(id), other_blocks)) AS block"
     partner = "explode(sequence(0, first_blocks + if(active, other_blocks, 0) - 1)) AS partner"
-    paired = members.join(stored(sizes).for_join(), "home").selectExpr("home", "id", block, partner)
+    sized = members.join(stored(sizes.where("first_blocks > 0")).for_join(), "home")
+    paired = sized.selectExpr("home", "id", block, partner)
     return paired.selectExpr("home", "least(block, partner) AS low", "greatest(block, partner) AS high", "block", "id")
 
 

@@ -5,6 +5,8 @@ pair of collections is the key of one table. That gives ``m * (m - 1) / 2`` tabl
 with the square root of their number. Candidates are then confirmed on their full sets of shingles.
 """
 
+import math
+from dataclasses import dataclass
 from functools import partial
 from itertools import count, pairwise
 
@@ -12,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadrisk.functions.measures import aggregates
 from roadrisk.llm import links
 from roadrisk.llm.batches import Batches, Ragged, id_and_text, index_ranges, run_offsets, running_total, slices
+from roadrisk.llm.links import tiles_of, unite
 from roadrisk.llm.steps import stored
 
 HASHES_PER_COLLECTION = 4
@@ -25,9 +29,12 @@ HASHES_PER_COLLECTION = 4
 BLOCK_BYTES = 1 << 20
 DOCUMENT_BYTES = 1 << 10
 
-# About so many members of a neighbourhood visit all of its blocks.
+# About so many members of a neighbourhood, and its shortest, visit all of its blocks.
 SCOUTS = 16
 
+# Rather than send a document to more tiles than this, its neighbourhood is broken up by rare shingles.
+MAX_TILES = 32
+
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,13 +58,15 @@ def near_duplicates(
     signed = stored(texts.mapInArrow(sign, "id bigint, n_shingles bigint, fingerprint binary, keys array<bigint>")).rows
     distinct = stored(links.originals(signed, "keys")).rows
     members = links.neighbourhoods(table_entries(distinct))
-    components = _confirm(members, texts, partial(_link_tiles, shingle_words, percent), block_bytes)
+    wanted = stored(members.select("id").distinct())
+    candidates = stored(texts.join(wanted.for_join(), "id", "left_semi").distinct()).rows
+    components = _Verifier(candidates, shingle_words, percent, block_bytes).components(members)
     classed = links.with_classes(signed, distinct, components)
     return classed.selectExpr("id AS doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps, with all columns. Of a repeated row with an id, one stays."""
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all columns. A repeated row with an id stays once."""
     verdicts = near_duplicates(docs, shingle_words, percent).where("doc_id IS NOT NULL").groupBy("doc_id")
     tallies = verdicts.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
     doubtful = stored(tallies.where("NOT kept OR n_rows > 1"), repeated="count_if(kept)")
@@ -87,38 +96,80 @@ def table_entries(signed: DataFrame) -> DataFrame:
     return pairs.selectExpr("xxhash64(one, other) AS bucket", "id")
 
 
-def _confirm(members: DataFrame, texts: DataFrame, link_tiles: partial, block_bytes: int) -> DataFrame:
-    """The components that comparing all members of each neighbourhood would give.
-
-    First each block is compared with itself and the scouts. That settles the neighbourhoods of one block, and joins up
-    a large group of near copies in linear time. Then only those outside a neighbourhood's largest component are
-    compared with all of its members.
-    """
-    wanted = stored(members.select("id").distinct())
-    candidates = stored(texts.join(wanted.for_join(), "id", "left_semi").distinct()).rows
-    weighed = members.join(candidates.selectExpr("id", f"octet_length(text) + {DOCUMENT_BYTES} AS weight"), "id")
-    blocks = F.expr(f"int(least(ceil(sum(weight) / {block_bytes}), count(1))) AS blocks")
-    large = stored(weighed.groupBy("home").agg(blocks, F.count("*").alias("size")).where("blocks > 1"))
-
-    def compare(dealt: DataFrame) -> DataFrame:
-        return links.by_tile(dealt.join(candidates, "id")).mapInArrow(link_tiles, "id bigint, root bigint")
-
-    is_scout = f"pmod(xxhash64(id), size) < {SCOUTS} AND weight * {SCOUTS} <= {8 * block_bytes}"
-    visited = f"if({is_scout}, sequence(0, blocks - 1), array(coalesce(pmod(hash(id), blocks), 0)))"
-    visits = weighed.join(large.for_join(), "home", "left").selectExpr("home", "id", f"explode({visited}) AS block")
-    components = links.smallest_reachable(compare(visits.selectExpr("*", "block AS low", "block AS high")))
-    if not large.size:
-        return components
-
-    placed = weighed.join(large.for_join(), "home", "left_semi").join(components, "id", "left")
-    placed = stored(placed.withColumn("component_id", F.coalesce("component_id", "id"))).rows
-    parts = placed.groupBy("home", "component_id").agg(F.sum("weight").alias("weight")).groupBy("home")
-    largest = F.expr("max(struct(weight, component_id)).component_id AS largest")
-    divided = stored(parts.agg(largest, F.count("*").alias("parts")).where("parts > 1"))
-    if not divided.size:
-        return components
-    undecided = placed.join(divided.for_join(), "home").withColumn("active", F.expr("component_id != largest"))
-    return links.smallest_reachable(compare(links.deal_to_tiles(undecided, block_bytes)).union(components))
+@dataclass(frozen=True)
+class _Verifier:
+    """Confirms links among the ``candidates``, rows of ``id`` and ``text``."""
+
+    candidates: DataFrame
+    shingle_words: int
+    percent: int
+    block_bytes: int
+
+    def components(self, members: DataFrame) -> DataFrame:
+        """The components that comparing all members of each neighbourhood would give, without doing so.
+
+        Comparing inside blocks settles the small neighbourhoods and joins up a large group of near copies. If many
+        members stay apart, as when they merely share a passage, new neighbourhoods are formed from their rare shingles.
+        In the end, those outside a neighbourhood's largest component are compared with all of its members.
+        """
+        found, spread = self._compare_inside_blocks(members)
+        components = links.smallest_reachable(found)
+        undecided, tiles = self._undecided(spread, components)
+        if tiles > MAX_TILES:
+            found, spread = self._compare_inside_blocks(links.neighbourhoods(self._rare_shingles(undecided)))
+            components = links.smallest_reachable(found.union(components))
+            undecided, tiles = self._undecided(spread, components)
+        if not tiles:
+            return components
+        found = self._compare(links.deal_to_tiles(undecided, self.block_bytes))
+        return links.smallest_reachable(found.union(components))
+
+    def _compare(self, dealt: DataFrame) -> DataFrame:
+        link_tiles = partial(_link_tiles, self.shingle_words, self.percent)
+        return links.by_tile(dealt.join(self.candidates, "id")).mapInArrow(link_tiles, "id bigint, root bigint")
+
+    def _compare_inside_blocks(self, members: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The links inside each block and with the scouts; and the members of neighbourhoods of several blocks."""
+        weights = self.candidates.selectExpr("id", f"octet_length(text) + {DOCUMENT_BYTES}L AS weight")
+        weighed = members.join(weights, "id")
+        figures = aggregates(
+            blocks=f"int(least(ceil(sum(weight) / {self.block_bytes}), count(1)))",
+            size="count(1)",
+            shortest="min(struct(weight, id)).id",
+        )
+        large = stored(weighed.groupBy("home").agg(*figures).where("blocks > 1"))
+        is_scout = f"id = shortest OR pmod(xxhash64(id), size) < {SCOUTS} AND 2 * weight <= {self.block_bytes}"
+        visited = f"if({is_scout}, sequence(0, blocks - 1), array(coalesce(pmod(hash(id), blocks), 0)))"
+        visits = weighed.join(large.for_join(), "home", "left").selectExpr("home", "id", f"explode({visited}) AS block")
+        found = self._compare(visits.selectExpr("*", "block AS low", "block AS high"))
+        return found, weighed.join(large.for_join(), "home", "left_semi") if large.size else None
+
+    def _undecided(self, spread: DataFrame | None, components: DataFrame) -> tuple[DataFrame | None, int]:
+        """The members of neighbourhoods with several components, ``active`` outside the largest; and the most blocks
+        that the active ones of any neighbourhood fill."""
+        if spread is None:
+            return None, 0
+        named = spread.join(components, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
+        placed = stored(named).rows
+        parts = placed.groupBy("home", "component_id").agg(F.sum("weight").alias("weight"))
+        figures = aggregates(largest="max(struct(weight, component_id)).component_id", rest="sum(weight) - max(weight)")
+        divided = stored(parts.groupBy("home").agg(*figures).where("rest > 0"), most="coalesce(max(rest), 0)")
+        undecided = placed.join(divided.for_join(), "home").withColumn("active", F.expr("component_id != largest"))
+        return undecided, math.ceil(divided.figures["most"] / self.block_bytes)
+
+    def _rare_shingles(self, members: DataFrame) -> DataFrame:
+        """Rows ``(bucket, id)`` for so many of each member's rarest shingles that no linked set can lack them all.
+
+        Two linked sets both have their rarest common shingle among these (Chaudhuri and others, ICDE 2006).
+        """
+        texts = self.candidates.join(members, "id", "left_semi")
+        listed = texts.mapInArrow(partial(_list_shingles, self.shingle_words), "id bigint, shingles array<bigint>")
+        sets = stored(listed.withColumn("set_id", F.xxhash64("shingles"))).rows
+        shingles = sets.selectExpr("id", "set_id", "size(shingles) AS size", "explode(shingles) AS bucket")
+        shared = stored(shingles.groupBy("bucket").count().where("count > 1"))
+        commonest_first = Window.partitionBy("id", "set_id").orderBy(F.desc("count"), "bucket")
+        ranked = shingles.join(shared.for_join(), "bucket").withColumn("rank", F.row_number().over(commonest_first))
+        return stored(ranked.where(f"100L * rank >= {self.percent}L * size").select("bucket", "id")).rows
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
@@ -140,11 +191,11 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
         mixed ^= mixed >> np.uint64(32)
 
     sizes = np.maximum(n_words - shingle_words + 1, n_words > 0)
-    shingles, offsets = Ragged.of_lengths(mixed[index_ranges(starts[:-1], sizes)], sizes)
-    for start, stop in pairwise(offsets.tolist()):
-        shingles[start:stop].sort()
-    firsts = run_offsets(shingles, Ragged(shingles, offsets).owners)[:-1]
-    return Ragged(shingles[firsts], np.searchsorted(firsts, offsets))
+    listed = Ragged.of_lengths(mixed[index_ranges(starts[:-1], sizes)], sizes)
+    for shingles in listed.rows():
+        shingles.sort()
+    firsts = run_offsets(listed.values, listed.owners)[:-1]
+    return Ragged(listed.values[firsts], np.searchsorted(firsts, listed.offsets))
 
 
 def collection_keys(sets: Ragged, collections: int) -> np.ndarray:
@@ -163,7 +214,7 @@ def _signatures(shingle_words: int, collections: int, batches: Batches) -> Batch
     for batch in slices(batches):
         sets = shingle_sets(batch["text"], shingle_words)
         takes_part = (sets.lengths > 0) & batch["id"].is_valid().to_numpy(zero_copy_only=False)
-        digests = [xxhash.xxh3_128_digest(sets.values[start:stop]) for start, stop in pairwise(sets.offsets.tolist())]
+        digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets.rows()]
         keys = collection_keys(sets.take(np.flatnonzero(takes_part)), collections)
         yield pa.record_batch(
             {
@@ -175,14 +226,21 @@ def _signatures(shingle_words: int, collections: int, batches: Batches) -> Batch
         )
 
 
+def _list_shingles(shingle_words: int, batches: Batches) -> Batches:
+    for batch in slices(batches):
+        shingles, offsets = shingle_sets(batch["text"], shingle_words)
+        yield pa.record_batch({"id": batch["id"], "shingles": Ragged(shingles.view(np.int64), offsets).to_lists()})
+
+
 def _link_tiles(shingle_words: int, percent: int, batches: Batches) -> Batches:
-    for batch, tiles in links.tiles_of(batches):
+    for batch, tiles in tiles_of(batches):
         sets, roots = shingle_sets(batch["text"], shingle_words), np.arange(batch.num_rows)
         sizes = sets.lengths
         for left, right in tiles:
             common = intersection_sizes(sets.take(left), sets.take(right))
-            rows, columns = np.nonzero(100 * common >= percent * np.maximum(sizes[left, None] + sizes[right] - common, 1))
-            links.unite(roots, left[rows], right[columns])
+            union = sizes[left, None] + sizes[right] - common
+            rows, columns = np.nonzero((100 * common >= percent * union) & (common > 0))
+            unite(roots, left[rows], right[columns])
         yield pa.record_batch({"id": batch["id"], "root": batch["id"].take(roots)})
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,7 @@ def test_no_link_is_lost_whatever_the_block_size(spark, width, percent, block_by
 def test_a_pair_exactly_at_the_threshold_is_linked_and_long_texts_count_whole(spark):
     rng = random.Random(2)
     words, start = prose(rng, 22).split(), prose(rng, 150_000)
-    texts = [" ".join(words), " ".join(words[:19]), " ".join(words[4:]), start, f"{start} {prose(rng, 50_000)}", start + "!"]
+    texts = [*map(" ".join, (words, words[:19], words[4:])), start, f"{start} {prose(rng, 50_000)}", start + "!"]
     found = minhash.near_duplicates(documents(spark, enumerate(texts)), 3, 85).collect()
     assert [row.component_id for row in sorted(found)] == [0, 0, 2, 3, 4, 3]
 
@@ -101,3 +102,15 @@ def test_a_large_group_of_near_copies_is_joined_without_comparing_its_blocks(spa
     docs = documents(spark, enumerate(edited(rng, base, 1) for _ in range(600)))
     found = minhash.near_duplicates(docs, block_bytes=50_000)
     assert found.groupBy("component_id").count().collect() == [(0, 600)]
+
+
+def test_many_texts_with_a_common_passage_are_not_all_compared(spark, monkeypatch):
+    rng = random.Random(5)
+    passage = prose(rng, 100)
+    texts = [f"{passage} {prose(rng, rng.randint(3, 40))}" for _ in range(500)]
+    texts += [edited(rng, text, 1) for text in texts[:30]]
+    dealt = Mock(wraps=links.deal_to_tiles)
+    monkeypatch.setattr(links, "deal_to_tiles", dealt)
+    found = minhash.near_duplicates(documents(spark, enumerate(texts)), 3, 85, block_bytes=10_000)
+    assert sorted(found.collect()) == expected_classes(texts, 3, 85)
+    assert all(call.args[0].where("active").count() < 100 for call in dealt.call_args_list)

@@ -1,12 +1,13 @@
 """Top-k search and near-duplicate vectors against the comparison of all pairs."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from roadrisk.llm import impact_search, lattice, queries
+from roadrisk.llm import impact_search, lattice, links, queries
 from roadrisk.sources.literals import literal_table
 from tests.llm.support import in_any_order, smallest_connected, stated_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -33,7 +34,8 @@ def test_the_embeddings_give_the_stated_result(spark, sample, query):
 @pytest.mark.parametrize("size", [60, 4096])
 def test_the_top_lists_are_exact_with_ties_and_any_division(spark, size):
     rng = np.random.default_rng(1)
-    matrix = rng.standard_normal((400, 12)) * rng.choice([0, 0.004, 0.2, 1, 3000], (400, 1), p=[0.1, 0.3, 0.3, 0.29, 0.01])
+    sizes = rng.choice([0, 0.004, 0.2, 1, 3000], (400, 1), p=[0.1, 0.3, 0.3, 0.29, 0.01])
+    matrix = rng.standard_normal((400, 12)) * sizes
     matrix[::3] = matrix[9]
     scores = np.floor(256 * matrix).astype(np.int64) @ np.floor(256 * matrix).astype(np.int64).T
     expected = [
@@ -83,7 +85,8 @@ def test_pairs_just_at_the_threshold_share_a_cell(dimensions):
 def test_links_and_classes_are_those_of_all_pairs(spark, dimensions, block):
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((40, dimensions))[np.minimum(rng.integers(60, size=400), 39)]
-    matrix = (centres + rng.standard_normal(centres.shape) * rng.choice([0, 0.1, 0.15], (400, 1))) * rng.choice([1, 7], (400, 1))
+    noise = rng.standard_normal(centres.shape) * rng.choice([0, 0.1, 0.15], (400, 1))
+    matrix = (centres + noise) * rng.choice([1, 7], (400, 1))
     labels, norms = rng.integers(2, size=400), np.linalg.norm(matrix, axis=1)
     linked = (matrix @ matrix.T / np.outer(norms, norms) >= 0.98) & (labels[:, None] == labels)
     smallest = smallest_connected(range(400), lambda one, other: linked[one, other])
@@ -93,6 +96,15 @@ def test_links_and_classes_are_those_of_all_pairs(spark, dimensions, block):
     assert sorted(found.collect()) == [(n, linked[n].sum() - 1, smallest[n], smallest[n] == n) for n in range(400)]
 
 
+def test_a_large_tight_group_is_counted_without_comparing_its_members(spark, monkeypatch):
+    tiled = Mock(wraps=links.by_tile)
+    monkeypatch.setattr(links, "by_tile", tiled)
+    matrix = 1 + np.random.default_rng(6).standard_normal((3000, 16)) / 100
+    found = lattice.similar_vectors(embeddings(spark, [(n, vector, 0) for n, vector in enumerate(matrix.tolist())]))
+    assert found.groupBy("n_links", "component_id").count().collect() == [(2999, 0, 3000)]
+    assert tiled.call_args.args[0].isEmpty()
+
+
 def test_odd_vectors_link_with_nothing(spark):
     alone = [(vector, 1) for vector in (*UNUSABLE, [], [0.0, -0.0])] * 2 + [([1.0, 2.0], None)] * 2 + [([1.0, 2.0], 2)]
     linked = [(50, [1.0, 2.0], 1), (50, [1.0, 2.0], 1), (51, [1e300, 2e300, 0.0], 1), (52, [1e-300, 2e-300], 1)]
