@@ -42,7 +42,8 @@ def integer_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """
     squared_norm = f"aggregate(embedding, 0D, (total, x) -> total + pow(abs(double(x)) * {scale} + 1, 2))"
     usable = vectors.where(f"vec_id IS NOT NULL AND {squared_norm} < 9.2e18")
-    return usable.selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> floor(double(x) * {scale})) AS vector")
+    vector = f"transform(embedding, x -> floor(double(x) * {scale})) AS vector"
+    return usable.selectExpr("bigint(vec_id) AS vec_id", vector)
 
 
 def build_index(vectors: DataFrame, shard_rows: int = 4096) -> DataFrame:
@@ -143,7 +144,8 @@ class Shard:
         levels = list(pairwise(run_offsets(np.abs(self.impacts)))) or [(0, 0)]
         for first, last in levels:
             for segment in range(first, last):
-                rows, dimension = self.postings[self.offsets[segment] : self.offsets[segment + 1]], self.dimensions[segment]
+                rows = self.postings[self.offsets[segment] : self.offsets[segment + 1]]
+                dimension = self.dimensions[segment]
                 accumulators[rows] += np.float32(self.impacts[segment]) * weights[dimension]
                 rest[rows, dimension] -= self.impacts[segment]
             unseen, exhausted = np.linalg.norm(rest, axis=1) + rounding, last == len(self.impacts)
@@ -159,7 +161,9 @@ class Shard:
             accumulators = accumulators.compress(~proved, axis=1)
 
 
-def _may_reach_top(scores: np.ndarray, queries: np.ndarray, unseen: np.ndarray, allowed: np.ndarray, k: int) -> np.ndarray:
+def _may_reach_top(
+    scores: np.ndarray, queries: np.ndarray, unseen: np.ndarray, allowed: np.ndarray, k: int
+) -> np.ndarray:
     """Per query, the allowed rows whose upper bound reaches the ``k``-th highest lower bound."""
     if scores.shape[1] <= k:
         return allowed

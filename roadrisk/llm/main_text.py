@@ -114,7 +114,7 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The elements in page order. The first is the body, which stands for the whole page."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     builder.close()
     return builder.nodes
 
@@ -173,7 +173,9 @@ def _classify(node: Node, attributes: dict[str, str | None]) -> None:
     node.holds_title, node.paragraphs = node.tag == "h1", int(node.tag == "p")
 
 
-def composite_density(characters: int, tags: int, link_characters: int, link_tags: int, page_link_share: float) -> float:
+def composite_density(
+    characters: int, tags: int, link_characters: int, link_tags: int, page_link_share: float
+) -> float:
     """Characters per tag, times a logarithm that grows as links get rarer. A count of 0 in a divisor is taken as 1."""
     if not characters:
         return 0.0
@@ -208,7 +210,9 @@ def measure_densities(nodes: list[Node]) -> None:
     for node in reversed(nodes):
         node.density = composite_density(node.characters, node.tags, node.link_characters, node.link_tags, link_share)
         children = node.elements()
-        node.density_sum = sum(child.density for child in children) + composite_density(loose[node], 0, 0, 0, link_share)
+        # Text that lies directly in a node counts as one more child.
+        of_own_text = composite_density(loose[node], 0, 0, 0, link_share)
+        node.density_sum = sum(child.density for child in children) + of_own_text
         choices = [node] * (node.tag in CONTAINERS) + [child.best for child in children if child.best]
         node.best = max(choices, key=lambda choice: choice.density_sum, default=None)
 

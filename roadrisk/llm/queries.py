@@ -8,8 +8,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm import impact_search, lattice, minhash, packing, repeats, sentence_pieces, token_counts, toxicity, urls
-from roadrisk.llm.main_text import extract_main_text
+from roadrisk.llm import (
+    impact_search,
+    lattice,
+    main_text,
+    minhash,
+    packing,
+    repeats,
+    sentence_pieces,
+    token_counts,
+    toxicity,
+    urls,
+)
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
@@ -77,7 +87,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in characters."""
-    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    texts = main_text.extract_main_text(read_table(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -166,7 +166,8 @@ def _bounded_buckets(contexts: DataFrame, length: int, max_bucket: int) -> DataF
 def _in_bands(contexts: DataFrame, length: int, band: int) -> DataFrame:
     spanned = contexts.selectExpr("*", f"column + length(context) - {length} AS last")
     bands = spanned.selectExpr("*", f"explode(sequence(column - column % {band}, last, {band}L)) AS low")
-    parts = bands.selectExpr("*", "greatest(low - column, 0) AS skip", f"least(low + {band - 1}, last) - column AS upto")
+    skip, upto = "greatest(low - column, 0) AS skip", f"least(low + {band - 1}, last) - column AS upto"
+    parts = bands.selectExpr("*", skip, upto)
     core = f"substring(context, int(low + {band} - column), {length - band + 1})"
     return parts.selectExpr(
         *_DOCUMENT,
@@ -241,7 +242,8 @@ def _joined(text: Column, spans: Column) -> Column:
     """The bytes of the spans, end to end as a string."""
 
     def pieces(value: Column) -> Column:
-        return F.transform(spans, lambda span: F.substring(value, span.start + 1, span.stop - span.start).cast("string"))
+        cut = F.transform(spans, lambda span: F.substring(value, span.start + 1, span.stop - span.start))
+        return cut.cast("array<string>")
 
     return F.array_join(_with_value(text, pieces), "")
 

@@ -1,4 +1,4 @@
-"""A linear classifier on character n-grams that are scaled by naive Bayes log-count ratios (Wang and Manning, ACL 2012).
+"""A linear classifier on character n-grams scaled by naive Bayes log-count ratios (Wang and Manning, ACL 2012).
 
 A feature is the presence of an n-gram inside a word, with a blank at either end of the word. It enters a regularized
 logistic regression not as 1 but as the logarithm of how much more often toxic texts have it than clean ones, so the
@@ -46,7 +46,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, column: str = "text") -> Column:
-        """The probability that a whole text is toxic. A null or empty text has no features, so the intercept decides."""
+        """The probability that a whole text is toxic. For a null or empty text the intercept alone decides."""
         grams, weights, intercept = pd.Index(self.grams), self.ratios * self.coefficients, self.intercept
 
         def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -138,7 +138,8 @@ def _count_known_grams(grams: pd.Index, batches: Batches) -> Batches:
     features_of_words, counts = WordMemo(partial(_word_features, grams)), np.zeros((2, len(grams)), np.int64)
     for batch in slices(batches, max_bytes=_SLICE_BYTES):
         features = _distinct_per_text(batch["text"], features_of_words)
-        np.add.at(counts.ravel(), np.repeat(batch["toxic"].to_numpy(), features.lengths) * len(grams) + features.values, 1)
+        labels = np.repeat(batch["toxic"].to_numpy(), features.lengths)
+        np.add.at(counts.ravel(), labels * len(grams) + features.values, 1)
     yield pa.record_batch({"gram": grams.to_numpy(), "clean": counts[0], "toxic": counts[1]}).filter(counts.any(axis=0))
 
 

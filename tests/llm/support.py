@@ -25,7 +25,8 @@ FRAGMENTS = [
     *(" ", "  ", " " * 70, "\n", "\r", "\t", "\x1c", "\x85", "\xa0", "\u3000", "▁"),
     *("'", "'s", "'re", "'l", "l", "<|", "<|endoftext|>", "<s>", "<0x41>"),
 ]
-AWKWARD_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=8).map("".join), min_size=1)
+_AWKWARD_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=8).map("".join)
+AWKWARD_TEXTS = st.lists(_AWKWARD_TEXT, min_size=1)
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

@@ -14,24 +14,31 @@ from tests.llm.support import in_any_order, with_clashing_columns
 from tests.support import source_rows
 
 FIRST, SECOND = "The council met on Monday and spoke at length. " * 4, "Nobody had expected the bridge to open. " * 3
-STORY = f"<h1>A bridge</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
+OPENING, ENDING = f"<h1>A bridge</h1><p>{FIRST}</p>", f"<p>Yes.</p><p>{SECOND}</p>"
+STORY = OPENING + ENDING
 TEXT = f"A bridge\n{FIRST.strip()}\nYes.\n{SECOND.strip()}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(8)) + "</ul>"
 CHATTER = "<p>I have crossed many a bridge in my time, and will gladly tell you about every one.</p>" * 12
+MARKUP = '< > </ <! <![ <!-- --> & &# ; x = " p a div td h1 script svg <p> </p> <a> <nav> <main> <h1> <article>'.split()
+
+
+def box(inside: str) -> str:
+    return f"<div>{inside}</div>"
+
 
 LAYOUTS = {
     "semantic": f"<header>The Daily</header><nav>{LINKS}</nav><article>{STORY}</article><footer>Imprint</footer>",
-    "plain boxes": f"<div>{LINKS}</div><div>We use cookies.</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>2024</div>",
+    "plain boxes": box(LINKS) + box("We use cookies.") + box(box(STORY) + box(LINKS)) + box("2024"),
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>All rights reserved</table>",
     "longer comments": f'<div class="post">{STORY}</div><div id="readerComments">{CHATTER}</div>',
-    "comments as articles": f'<main><article>{STORY}</article><div class="comments"><article>{CHATTER}</article></div></main>',
+    "comments as articles": f'<main><article>{STORY}</article><div class="comments"><article>{CHATTER}</main>',
     "unmarked comments": f"<div>{LINKS}</div><article>{STORY}</article><div><h3>Readers say</h3>{CHATTER}</div>",
-    "furniture inside": "<article>" + STORY.replace("<p>Yes", f'<div class="ad-box">Buy!</div>{LINKS}<form>Mail</form><p>Yes'),
+    "furniture inside": f'<article>{OPENING}<div class="ad-box">Buy!</div>{LINKS}<form>Mail</form>{ENDING}',
     "wrapped in a form": f'<form><div class="with-sidebar"><main>{STORY}</main><aside>{CHATTER}</aside></div></form>',
-    "wrapper named like furniture": f'<div class="page has-sidebar"><div>{STORY}</div><div class="sidebar">{LINKS}</div></div>',
-    "heading apart": f"<div>{LINKS}</div><div>" + STORY.replace("</h1>", "</h1><div>") + "</div></div><div>Imprint</div>",
+    "wrapper named like furniture": f'<div class="sidebar-right">{box(STORY)}<div class="sidebar">{LINKS}</div></div>',
+    "heading apart": box(LINKS) + box(STORY.replace("</h1>", "</h1><div>") + "</div>") + box("Imprint"),
     "own header": "<article><header>" + STORY.replace("</h1>", "</h1></header><section>") + "</section></article>",
-    "two halves": f"<div>{LINKS}</div><div>" + STORY.replace("<p>Yes", f"</div><div>{LINKS}</div><div><p>Yes") + "</div>",
+    "two halves": box(LINKS) + box(OPENING) + box(LINKS) + box(ENDING),
     "unseen": f'<title>T</title><style>p{{}}</style><script>a="</p>"</script><!-- <p>x --><p hidden>No</p>{STORY}',
     "unclosed": "<div>" + STORY.replace("</p>", "").replace("<p>", "<P><b>"),
 }
@@ -43,7 +50,7 @@ def test_the_story_is_found_in_any_layout(layout):
 
 
 def test_blocks_are_decoded_and_trimmed_and_inline_markup_adds_no_space():
-    page = "<article><p> A&amp;B\n\t<i>c</i><a href=x>d</a>&#233;&#x21;&nbsp;&amp;lt; </p><ul><li>1 < 2<li>x<br>y</ul>end"
+    page = "<p> A&amp;B\n\t<i>c</i><a href=x>d</a>&#233;&#x21;&nbsp;&amp;lt; </p><ul><li>1 < 2<li>x<br>y</ul>end"
     assert main_text.main_text(page) == "A&B cdé! &lt;\n1 < 2\nx\ny\nend"
 
 
@@ -57,14 +64,15 @@ def test_densities_follow_the_formula():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- --> & &# ; x = \" p a div td h1 script svg <p> </p> <a> <nav>".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_no_markup_breaks_the_extraction(pieces):
     assert all(line == line.strip() != "" for line in main_text.main_text("".join(pieces)).splitlines())
 
 
 def test_every_sample_page_gives_its_whole_article(spark, sample):
     def article(page: str) -> str:
-        blocks = re.split("</?(?:h1|p|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        blocks = re.split("</?(?:h1|p|br)>", inside.replace("<b>", ""))
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     pages = source_rows(sample, "pages")

@@ -33,7 +33,8 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_columns(spark, sample, t
         stored.append(write_table(stage(spark, stored[-1], sample), str(tmp_path), name))
     assert all(docs.dtypes == stored[0].dtypes for docs in stored[:-1])
 
-    _, harmless, distinct, shortened, pieces = (docs.where("coalesce(doc_id > 9000, true)").collect() for docs in stored)
+    of_planted = (docs.where("coalesce(doc_id > 9000, true)").collect() for docs in stored[1:])
+    harmless, distinct, shortened, pieces = of_planted
     assert {row.doc_id for row in harmless} == PLANTED.keys() - {9006}
     kept = {doc_id: text for doc_id, text in PLANTED.items() if doc_id not in (9002, 9003, 9006)}
     assert {row.doc_id: row.text for row in distinct} == kept and len(distinct) == len(kept)

@@ -31,7 +31,8 @@ def by_hand(texts: list[str | None], length: int, keep_first: bool) -> list[tupl
                 gone[start : start + length] = True
             seen.add(window)
         edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
-        results.append((number, len(data), list(zip(edges[::2], edges[1::2])), np.frombuffer(data, "u1")[~gone].tobytes()))
+        kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
+        results.append((number, len(data), list(zip(edges[::2], edges[1::2])), kept))
     return results
 
 
@@ -49,7 +50,8 @@ def tangled_corpus() -> list[str | None]:
 
 
 @pytest.mark.parametrize(
-    ("length", "keep_first", "max_bucket"), [(50, True, 1024), (50, True, 2), (50, False, 2), (7, False, 1024), (1, True, 9)]
+    ("length", "keep_first", "max_bucket"),
+    [(50, True, 1024), (50, True, 2), (50, False, 2), (7, False, 1024), (1, True, 9)],
 )
 def test_exactly_the_repeated_bytes_go_however_buckets_are_split(spark, length, keep_first, max_bucket):
     texts = tangled_corpus()

@@ -25,6 +25,9 @@ BYTE_LIBRARY, PIECE_LIBRARY = Tokenizer.from_file(BYTE_FILE), SentencePieceProce
 
 ODD_ROWS = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), (4, "a" * 30_000), (5, "ab é\n" * 300_000)]
 
+# The unknown piece, two control pieces, bytes of a blank and of two wider characters, and pieces that start blank.
+AWKWARD_IDS = [0, 1, 2, 35, 198, 172, 229, 153, 132, 259, 264, 28705]
+
 many_examples = settings(max_examples=150, deadline=None, database=None)
 
 
@@ -127,7 +130,7 @@ def test_the_agenda_gives_the_librarys_pieces(pieces, texts):
 
 
 @many_examples
-@given(st.lists(st.lists(st.sampled_from([0, 1, 2, 35, 132, 153, 172, 198, 229, 259, 264, 28705]), max_size=6), min_size=1))
+@given(st.lists(st.lists(st.sampled_from(AWKWARD_IDS), max_size=6), min_size=1))
 def test_any_ids_decode_as_in_the_library(pieces, rows):
     ids = Ragged.of_lists(pa.array(rows, pa.list_(pa.int32())))
     assert pieces.decode(ids, check=False) == [PIECE_LIBRARY.decode(row) if row else "" for row in rows]
@@ -145,7 +148,8 @@ def test_document_round_trips_equal_the_librarys(spark, sample):
 
     encoded = ((row["doc_id"], PIECE_LIBRARY.encode(row["text"])) for row in source_rows(sample, "documents"))
     expected = [
-        (doc_id, len(ids), digest(",".join(map(str, ids))), digest(PIECE_LIBRARY.decode(ids))) for doc_id, ids in encoded
+        (doc_id, len(ids), digest(",".join(map(str, ids))), digest(PIECE_LIBRARY.decode(ids)))
+        for doc_id, ids in encoded
     ]
     assert sorted(queries.piece_round_trips(spark, sample).collect()) == sorted(expected)
 

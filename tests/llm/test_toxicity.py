@@ -34,8 +34,10 @@ def test_held_out_documents_are_classified_well(spark):
     scored = queries.toxicity_scores(spark, data_dir).collect()
     assert len(scored) == 10_000
     for doc_id, held_out, score, predicted in scored:
-        assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) and 0 <= score <= 1 and predicted == (score >= 0.5)
-    toxic, predicted = np.array([(truth[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in truth]).T
+        assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
+        assert 0 <= score <= 1 and predicted == (score >= 0.5)
+    judged = [row for row in scored if row.held_out and row.doc_id in truth]
+    toxic, predicted = np.array([(truth[row.doc_id], row.predicted) for row in judged]).T
     assert predicted[toxic == 1].mean() > 0.85 and predicted[toxic == 0].mean() < 0.01
 
 
