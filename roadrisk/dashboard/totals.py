@@ -17,7 +17,8 @@ def kpis(selection: DataFrame, accidents: DataFrame) -> DataFrame:
 
 def saved_filter_kpis(labelled: DataFrame, saved_filters: DataFrame) -> DataFrame:
     """The ``kpis`` of every saved filter."""
-    return _headline(passing_cells(labelled, saved_filters).groupBy("filter_id").agg(*aggregates(**_OF_CELLS)), labelled)
+    matched = passing_cells(labelled, saved_filters)
+    return _headline(matched.groupBy("filter_id").agg(*aggregates(**_OF_CELLS)), labelled)
 
 
 def passing_cells(labelled: DataFrame, saved_filters: DataFrame) -> DataFrame:

@@ -84,16 +84,19 @@ def party_counts(parties: DataFrame, *by: str) -> DataFrame:
 def top_causes(counts: DataFrame, cause_codes: DataFrame, k: int = 10, groups: DataFrame | None = None) -> DataFrame:
     """The ``k`` listed causes with the most ``accidents`` in some counts. Codes that share a label stay apart."""
     by = _keys(groups)
-    causes = with_cause_label(counts.groupBy(*by, "cause_code").agg(*aggregates(accidents="sum(accidents)")), cause_codes)
-    leading = top(causes.where("cause_label IS NOT NULL AND accidents > 0"), k, "accidents", "cause_code", "cause_rank", by)
+    causes = counts.groupBy(*by, "cause_code").agg(*aggregates(accidents="sum(accidents)"))
+    listed = with_cause_label(causes, cause_codes).where("cause_label IS NOT NULL AND accidents > 0")
+    leading = top(listed, k, "accidents", tie="cause_code", rank="cause_rank", by=by)
     return leading.selectExpr(*by, "cause_rank", "cause_code", "cause_label", "accidents")
 
 
-def top_vehicles(counts: DataFrame, vehicle_codes: DataFrame, k: int = 10, groups: DataFrame | None = None) -> DataFrame:
+def top_vehicles(
+    counts: DataFrame, vehicle_codes: DataFrame, k: int = 10, groups: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` vehicle labels with the most parties in ``party_counts``. Codes that share a label merge."""
     by = _keys(groups)
     vehicles = _by_label(counts, vehicle_codes, *by).where("vehicle_label IS NOT NULL")
-    leading = top(vehicles, k, "parties", "vehicle_label", "vehicle_rank", by)
+    leading = top(vehicles, k, "parties", tie="vehicle_label", rank="vehicle_rank", by=by)
     return leading.selectExpr(*by, "vehicle_rank", "vehicle_label", "parties")
 
 
@@ -150,7 +153,8 @@ def refresh_saved(tables: Tables, saved_filters: DataFrame) -> dict[str, DataFra
     passing = totals.passing_cells(labelled, saved_filters).where("accidents > 0").groupBy(cell)
     lists = checkpoint(passing.agg(F.expr("sort_array(collect_list(filter_id)) AS filter_ids")))
     selection = _stored(labelled.select("*", cell).join(lists, "cell").drop("cell"))
-    counts = party_counts(tables.parties.join(selection.select("accident_id", "filter_ids"), "accident_id"), "filter_ids")
+    parties = tables.parties.join(selection.select("accident_id", "filter_ids"), "accident_id")
+    counts = party_counts(parties, "filter_ids")
 
     selection, counts = (rows.withColumn("filter_id", F.explode("filter_ids")) for rows in (selection, counts))
     views = _views(tables, selection, counts.drop("filter_ids"), saved_filters.select("filter_id"))
@@ -189,7 +193,8 @@ def _views(
 
 
 def _by_label(counts: DataFrame, vehicle_codes: DataFrame, *by: str) -> DataFrame:
-    return with_vehicle_label(counts, vehicle_codes).groupBy(*by, "vehicle_label").agg(*aggregates(parties="sum(parties)"))
+    labelled = with_vehicle_label(counts, vehicle_codes)
+    return labelled.groupBy(*by, "vehicle_label").agg(*aggregates(parties="sum(parties)"))
 
 
 def _stored(selection: DataFrame) -> DataFrame:

@@ -65,7 +65,9 @@ class Dataset:
     @cached_property
     def searchable(self) -> DataFrame:
         """The accidents. Derived ones keep their ``severity_code``, on which a filter reaches the scan."""
-        return self.accidents if self.is_stored else tables.accidents_table(self.cleaned, [*self._keys, "severity_code"])
+        if self.is_stored:
+            return self.accidents
+        return tables.accidents_table(self.cleaned, [*self._keys, "severity_code"])
 
     @cached_property
     def parties(self) -> DataFrame:

@@ -38,7 +38,7 @@ def with_run_numbers(
     each run from 1. ``position`` is a unique integer column that gives the order; gaps of any size are fine. The lookup
     table is built at once, in one pass over the position and the condition's columns.
 
-    ``chosen`` holds the same rows with a column ``is_chosen``. If given, only the runs whose opening row is chosen stay.
+    Given the same rows with a column ``is_chosen`` as ``chosen``, only the runs whose opening row is chosen stay.
     """
     masks = {"_opens": opens, "_rows": "true"} if place else {"_opens": opens}
     if chosen is None:
@@ -71,7 +71,7 @@ def with_run_numbers(
 
 
 def _at_last_opening(mask: str, opens_mask: str) -> str:
-    """SQL for the bit that a subset of the opening rows has for the last of them: the part with the highest bit wins."""
+    """SQL for whether a subset of the opening rows has the last one: then it exceeds the others, read unsigned."""
     others = f"({mask} ^ {opens_mask})"
     return f"int({mask} < 0 OR {others} >= 0 AND {mask} > {others})"
 

@@ -62,5 +62,6 @@ def frequent_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the gazetteer of all sites, and give every accident the best point that is known for it."""
-    known = write_table(gazetteer.gazetteer(Dataset(spark, data_dir).accidents), scratch_folder(spark, "places"), "sites")
+    medians = gazetteer.gazetteer(Dataset(spark, data_dir).accidents)
+    known = write_table(medians, scratch_folder(spark, "places"), "gazetteer")
     return gazetteer.repair_coordinates(Dataset(spark, data_dir, with_ids=True).accidents, known)

@@ -53,7 +53,8 @@ def answer_session(analysis: Analysis, saved_filters: DataFrame, search_requests
         lambda: measure(answer_requests(tables.accidents, search_requests)),
     ]
     dashboards, matches = run_together(analysis.spark, jobs)
-    pages = tables.accidents.join(matches.for_join(), "accident_id").selectExpr("request_id", "match_no", *RESULT_COLUMNS)
+    found = tables.accidents.join(matches.for_join(), "accident_id")
+    pages = found.selectExpr("request_id", "match_no", *RESULT_COLUMNS)
     totals = matches.rows.select("request_id", "is_valid", "total").distinct()
     try:
         risk_factors = exports.read_risk_factors(analysis.exports["models"])

@@ -42,7 +42,7 @@ class Extent(NamedTuple):
 
 
 class Load(ABC):
-    """Party records to store. Their ``Origin`` columns stay with them, and rise from one load of a channel to the next."""
+    """Party records to store. Their ``Origin`` columns stay with them, and rise from load to load of a channel."""
 
     def __init__(self, channel: str, rows: DataFrame):
         self.channel = channel

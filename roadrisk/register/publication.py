@@ -35,7 +35,8 @@ class Publication:
         """Write the records, uncleaned and in order, as files that follow each other by name, each with the header."""
         edition = f"edition-{uuid.uuid4().hex}"
         files = Folder(self.spark, self.folder / edition)
-        ordered = party_rows.repartitionByRange("row_pos").sortWithinPartitions("row_pos").selectExpr(*PARTY_FIELD_NAMES)
+        ranges = party_rows.repartitionByRange("row_pos")
+        ordered = ranges.sortWithinPartitions("row_pos").selectExpr(*PARTY_FIELD_NAMES)
         ordered.mapInArrow(_file_text, "text binary").selectExpr("string(text)").write.text(files.path, lineSep="\r\n")
         for number, part in enumerate(sorted(files.glob("part-*"), key=lambda name: (len(name), name)), 1):
             files.move(part, files / f"parties-{number:08d}.csv")

@@ -126,7 +126,7 @@ def cause_vehicle_pairs(parties: DataFrame) -> DataFrame:
 def leading_vehicles(
     pairs: DataFrame, top_causes: DataFrame, vehicle: str, k: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """For each row of a top list of causes, the ``k`` known values of ``vehicle`` with the most parties in ``pairs``."""
+    """For each row of a top list of causes, the ``k`` known ``vehicle`` values with the most parties in ``pairs``."""
     cause = [*by, "cause_code"]
     shared = pairs.join(top_causes, cause).withColumn(
         "share_pct", percentage("parties", f"sum(parties) OVER (PARTITION BY {', '.join(cause)})")

@@ -165,7 +165,8 @@ def with_accident_ids(accepted: DataFrame, splits: Measured) -> DataFrame:
 def _number(lines: DataFrame) -> tuple[DataFrame, list[bytes]]:
     """The records with their file's name, their number in it, their split and their ``layout``; and the header line of
     each layout. A scan numbers the lines of a split consecutively, so one row per split is enough to place them all."""
-    scanned = lines.selectExpr("*", "IF(endswith(raw, X'0D'), substr(raw, 1, length(raw) - 1), raw) AS line").selectExpr(
+    trimmed = lines.selectExpr("*", "IF(endswith(raw, X'0D'), substr(raw, 1, length(raw) - 1), raw) AS line")
+    scanned = trimmed.selectExpr(
         "*",
         "monotonically_increasing_id() AS line_no",
         "IF(length(line) > 0, monotonically_increasing_id(), NULL) AS filled_no",

@@ -218,11 +218,13 @@ def test_the_command_line_answers_from_the_stored_tables(spark, capsys, finished
 
 
 def test_the_command_line_finds_a_planted_error_in_a_file_of_totals(spark, capsys, finished, loaded, tmp_path):
-    totals = [row for row in stated_rows(loaded, "reconcile_published_totals") if row["year"] and row["computed"] is not None]
+    stated = stated_rows(loaded, "reconcile_published_totals")
+    totals = [row for row in stated if row["year"] and row["computed"] is not None]
     lines = [f"{row['item']},{row['year']},{row['computed']}" for row in totals]
     (tmp_path / "totals.csv").write_text("\n".join(["item,year,amount", *lines, "INJURIES,2019,3"]))
     compared = command(spark, capsys, "reconcile", finished, "--published", tmp_path / "totals.csv")
-    assert [(row["year"], row["item"], row["difference"]) for row in compared if row["year"] and row["status"] != "equal"] == [
+    unequal = [row for row in compared if row["year"] and row["status"] != "equal"]
+    assert [(row["year"], row["item"], row["difference"]) for row in unequal] == [
         (2019, "injuries", -3)
     ]
 
@@ -252,7 +254,7 @@ def test_a_session_gets_the_answers_of_its_single_requests(spark, awkward):
     for request_id, rows in brute_force.grouped(stated_rows(awkward, "answer_search_requests"), "request_id").items():
         page = [("page", str(row["accident_id"]), "", row["match_no"]) for row in rows if row["match_no"]]
         assert values("search", request_id) == [*sorted(page), ("total", "", "", rows[0]["total"])]
-    totals = [("summary_totals", name, "", amount) for name, amount in stated_rows(awkward, "summary_totals")[0].items()]
+    totals = [("summary_totals", name, "", total) for name, total in stated_rows(awkward, "summary_totals")[0].items()]
     plotted = [
         ("risk_factor_table", row["term"], name, amount)
         for row in rows_of(models.risk_factor_table(spark, awkward))

@@ -15,7 +15,9 @@ from tests.support import rows_of
 
 LABELS = {
     "cause_labels": [{"code": 9, "label": "turning"}, {"code": 3, "label": "speeding"}],
-    "vehicle_labels": [{"code": "B01", "label": "car"}, {"code": "B03", "label": "car"}, {"code": "C03", "label": "moped"}],
+    "vehicle_labels": [
+        {"code": code, "label": label} for code, label in {"B01": "car", "B03": "car", "C03": "moped"}.items()
+    ],
 }
 
 
@@ -34,7 +36,8 @@ def on(day: date, **values):
 
 def test_a_stray_year_raises_no_alarm_and_a_spike_exactly_one(run):
     start = date(2024, 1, 1)
-    flat = [on(start + timedelta(days), district="D") for days in range(120)] * 20 + [on(date(2014, 1, 1), district="D")]
+    flat = [on(start + timedelta(days), district="D") for days in range(120)] * 20
+    flat.append(on(date(2014, 1, 1), district="D"))
     assert run(reports.unusual_days, flat) == []
     spike = [on(date(2024, 4, 1), district="D", weather_code=6)] * 20
     assert run(reports.unusual_days, flat + spike) == [("D", date(2024, 4, 1), 40, 20, 20, 4)]
@@ -56,15 +59,20 @@ def test_fault_ratios_count_only_clear_two_party_accidents(run):
 
 def test_a_district_is_compared_with_the_calendar_year_before(run):
     years = {"A": [110, 110, 111, 111, 111, 113], "B": [111] * 3}
-    records = [record(district=name, roc_year=year, deaths_24h=int(year == 113)) for name in years for year in years[name]]
+    records = [
+        record(district=name, roc_year=year, deaths_24h=int(year == 113)) for name in years for year in years[name]
+    ]
     assert run(reports.yearly_district_trend, records) == [
-        (2021, "A", 2, 0, 1, 0, None), (2022, "A", 3, 0, 1, 2, 50), (2022, "B", 3, 0, 2, 0, None), (2024, "A", 1, 1, 1, 0, None)
+        (2021, "A", 2, 0, 1, 0, None),
+        (2022, "A", 3, 0, 1, 2, 50),
+        (2022, "B", 3, 0, 2, 0, None),
+        (2024, "A", 1, 1, 1, 0, None),
     ]
 
 
 def test_filing_delays_are_shares_of_the_accidents_with_a_plausible_time(run):
     times = [(31, 23), (31, 22), (25, 0), (24, 0), (31, None)]
-    feed = [sent(number, district="D", month=12, day=day, hour=hour, minute=0) for number, (day, hour) in enumerate(times)]
+    feed = [sent(n, district="D", month=12, day=day, hour=hour, minute=0) for n, (day, hour) in enumerate(times)]
     after_sending = sent(9, district="D", roc_year=114)
     assert run(quality.filing_delays, party_feed=[*feed, feed[0], after_sending]) == [("D", 6, 4, 25, 50, 75, 192)]
 
@@ -79,7 +87,8 @@ def test_an_accident_counts_once_for_each_kind_of_other_party(run):
 
 def test_a_sites_history_reaches_back_365_days_and_leaves_out_the_same_day(run):
     day = date(2024, 3, 5)
-    records = [on(day - timedelta(back), location="X", deaths_24h=dead) for back, dead in ((0, 1), (0, 0), (365, 1), (366, 0))]
+    days_back_and_deaths = [(0, 1), (0, 0), (365, 1), (366, 0)]
+    records = [on(day - timedelta(back), location="X", deaths_24h=deaths) for back, deaths in days_back_and_deaths]
     assert run(places.fatal_site_history, [*records, on(day, location="Y", deaths_24h=1)]) == [
         (1, day, "X", 1, 1, 365), (3, day - timedelta(365), "X", 1, 0, 1), (5, day, "Y", 0, 0, None)
     ]
@@ -89,12 +98,14 @@ def test_neighbouring_accidents_add_up_on_the_density_surface(run):
     records = [record(lon=0.0005, lat=-0.0005), record(lon=0.001, lat=-0.001), record(lon=NAN), record(month=13)]
     cells = {row[:2]: row[2:] for row in run(places.density_surface, records)}
     assert len(cells) == 6 * 5
-    assert [cells[x, -1] for x in range(-2, 4)] == [(int(x in (0, 1)), 6 * w / 256) for x, w in enumerate((1, 5, 10, 10, 5, 1), -2)]
+    weights = dict(enumerate((1, 5, 10, 10, 5, 1), -2))
+    assert [cells[x, -1] for x in weights] == [(int(x in (0, 1)), 6 * weights[x] / 256) for x in weights]
     assert cells[3, 1] == (0, 1 / 256)
 
 
 def test_the_field_profile_tells_missing_from_suspect(run):
-    records = [record(hour=24, age=None, district=""), record(hour=None, vehicle_code="b03", lon=NAN), record(speed_limit=110)]
+    odd = [record(hour=24, age=None, district=""), record(hour=None, vehicle_code="b03", lon=NAN)]
+    records = [*odd, record(speed_limit=110)]
     profile = run(quality.field_quality_profile, records)
     assert len(profile) == 24 and {(year, count) for year, _, count, _, _ in profile} == {(113, 3)}
     assert {name: (nulls, suspect) for _, name, _, nulls, suspect in profile if nulls or suspect} == {
@@ -144,7 +155,9 @@ def test_filter_options_come_from_first_parties_with_listed_vehicles(run):
 
 
 def test_revisions_move_figures_between_months(run):
-    changes = [revision(1, 1, month=4, deaths_2_30d=1), revision(2, 2, is_deleted=True), revision(3, 9, month=4, injuries=5)]
+    changes = [
+        revision(1, 1, month=4, deaths_2_30d=1), revision(2, 2, is_deleted=True), revision(3, 9, month=4, injuries=5)
+    ]
     assert run(registers.restated_months, [record(), record(), record(month=5)], party_revisions=changes) == [
         (2024, 3, 2, 0, 0, 0, 2, 0, True), (2024, 4, 0, 2, 0, 1, 0, 6, True), (2024, 5, 1, 1, 0, 0, 1, 1, False)
     ]

@@ -96,7 +96,8 @@ def test_missing_input_is_named(spark, tmp_path, name):
 def test_the_bytes_of_a_byte_order_mark_count_wherever_a_part_begins(spark, tmp_path):
     header, ordinary = csv_line(HEADERS), csv_line(record())
     lines = [header, BOM_UTF8 + ordinary, ordinary, BOM_UTF8, b"", ordinary]
-    files = {f"{cut}.csv": (lines[:cut], lines[cut:]) for cut in range(1, 6)} | {"marked.csv": ([BOM_UTF8 + header], lines)}
+    files = {f"{cut}.csv": (lines[:cut], lines[cut:]) for cut in range(1, 6)}
+    files["marked.csv"] = ([BOM_UTF8 + header], lines)
     for name, parts in files.items():
         (tmp_path / f"file_name={name}").mkdir()
         for number, (part, ending) in enumerate(zip(parts, (b"\r\n", b""))):
@@ -139,13 +140,19 @@ def test_a_republished_register_comes_back_but_for_what_the_files_cannot_hold(sp
             return "".join(c if c.encode("cp950", "replace").decode("cp950") == c else "?" for c in value) or None
         return None if isinstance(value, float) and not math.isfinite(value) else value
 
-    header, records = csv_line(HEADERS), sorted(source_rows(data_dir, "party_rows"), key=lambda row: row["row_pos"])
+    def has_possible_date(row) -> bool:
+        line = csv_line({name: row[name] for name in ("roc_year", "month", "day")})
+        return brute_force.check_line(csv_line(HEADERS), line) != "date"
+
+    records = sorted(source_rows(data_dir, "party_rows"), key=lambda row: row["row_pos"])
     expected = [
         {"record_no": number} | {name: published(row[name]) for name in PARTY_FIELD_NAMES}
         for number, row in enumerate(records, 1)
-        if brute_force.check_line(header, csv_line({name: row[name] for name in ("roc_year", "month", "day")})) != "date"
+        if has_possible_date(row)
     ]
-    small = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "97"}
+    small = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "97"
+    }
     with settings(spark, small):
         assert_same_rows(rows_of(queries.republish_party_csv(spark, data_dir)), expected, tolerance=0)
 

@@ -157,7 +157,9 @@ def test_a_running_job_stores_its_report_after_each_batch(spark, landing, folder
         query.stop()
 
 
-@pytest.mark.parametrize("cap", [{"maxFilesPerTrigger": "1"}, {"maxFilesPerTrigger": "2"}, {"maxBytesPerTrigger": "900"}])
+@pytest.mark.parametrize(
+    "cap", [{"maxFilesPerTrigger": "1"}, {"maxFilesPerTrigger": "2"}, {"maxBytesPerTrigger": "900"}]
+)
 def test_capped_ingestion_of_parted_files_with_equal_times_equals_a_build(spark, landing, folder, cap):
     streamed, built = Warehouse(spark, f"{folder}/streamed"), Warehouse(spark, f"{folder}/built")
     for names in ("cab", "d"):
