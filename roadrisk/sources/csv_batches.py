@@ -7,6 +7,7 @@ call, and only its lines with a quote are looked at one by one.
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ _WHOLE_NUMBER = r" *([+-]?)0*([0-9]{1,19})(?:\.0+)? *"
 _DECIMAL = r"^ *[+-]?[0-9]+(\.[0-9]+)? *$"
 _INTEGER_TYPES = {"int": "int32", "bigint": "int64"}
 
-# Code page 950 has neither of these characters, so they can stand for the end of a field and for bad bytes.
-_SEPARATOR, _BAD_BYTES = "\x85", "\N{REPLACEMENT CHARACTER}"
+# Code page 950 does not have this character, so after decoding it can only stand for bad bytes.
+_BAD_BYTES = "\N{REPLACEMENT CHARACTER}".encode()
 
 # Lines that end inside a quoted field, for those that begin outside one and inside one.
 _QUOTED_TEXT, _AFTER_QUOTES = '(?:[^"]|"")*', '(?:[^",][^,]*)?,'
@@ -32,16 +33,23 @@ _OPEN_FIELD = f'(?:(?:"{_QUOTED_TEXT}")?{_AFTER_QUOTES})*"{_QUOTED_TEXT}'
 _OPENS_QUOTE, _STAYS_QUOTED = f"^{_OPEN_FIELD}$", f'^{_QUOTED_TEXT}(?:"{_AFTER_QUOTES}{_OPEN_FIELD})?$'
 
 
+class _Fields(NamedTuple):
+    """A line's fields are ``widths`` of the ``cells`` from ``starts`` on. An empty one is null."""
+
+    cells: pa.Array
+    starts: np.ndarray
+    widths: np.ndarray
+    undecodable: np.ndarray
+
+
 def parse_lines(lines: pa.Array, headers: pa.Array) -> dict[str, pa.Array]:
     """The party fields of each line under its own file's header line, and the first ``reason`` to reject it, if any."""
-    fields, undecodable = _split(lines)
+    cells, starts, widths, undecodable = _split(lines)
     distinct_headers = headers.dictionary_encode()
-    layouts = np.array([_layout(names or []) for names in _split(distinct_headers.dictionary)[0].to_pylist()])
-    header_width, *places = layouts[distinct_headers.indices.to_numpy()].T
+    titles = _split(distinct_headers.dictionary)
+    names = (titles.cells.slice(start, width).to_pylist() for start, width in zip(titles.starts, titles.widths))
+    header_width, *places = np.array(list(map(_layout, names)))[distinct_headers.indices.to_numpy()].T
 
-    offsets = fields.offsets.to_numpy()
-    starts, widths = offsets[:-1], np.diff(offsets)
-    cells = pc.if_else(pc.equal(fields.values, ""), None, fields.values)
     columns, bad_number = {}, np.zeros(len(lines), bool)
     for field, place in zip(PARTY_FIELDS, places):
         texts = cells.take(pa.array(starts + place, mask=place >= widths))
@@ -51,7 +59,7 @@ def parse_lines(lines: pa.Array, headers: pa.Array) -> dict[str, pa.Array]:
     faults = {
         "header": header_width == 0,
         "encoding": undecodable,
-        "shape": _nulls(fields) | (widths > header_width),
+        "shape": (widths == 0) | (widths > header_width),
         "number": bad_number,
         "date": _impossible_dates(columns["roc_year"], columns["month"], columns["day"]),
     }
@@ -96,31 +104,45 @@ def _formatted(values: pa.Array, data_type: str) -> pa.Array:
     return texts
 
 
-def _split(lines: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
-    """Each line's fields, null if it has bad bytes or an unclosed quote; and which lines have bad bytes."""
-    decoded = _joined(lines, [0, len(lines)], b"\n")[0].as_py().decode(ENCODING, "replace")
-    pieces = pc.split_pattern(pa.array([decoded]), "\n").values
-    texts = _joined(pieces, np.append(0, np.cumsum(pc.count_substring(lines, "\n").to_numpy() + 1)), "\n")
-
-    undecodable, is_quoted = pc.match_substring(texts, _BAD_BYTES), pc.match_substring(texts, '"')
-    unquoted = pa.array(map(_unquoted, texts.filter(is_quoted).to_pylist()), pa.string())
-    separated = pc.replace_with_mask(pc.replace_substring(texts, ",", _SEPARATOR), is_quoted, unquoted)
-    return pc.split_pattern(pc.if_else(undecodable, None, separated), _SEPARATOR), np.array(undecodable)
+def _split(lines: pa.Array) -> _Fields:
+    """Cut all lines at their commas, then mend those with quotes. Bad bytes or an unclosed quote leave no fields."""
+    text = _joined(lines, [0, len(lines)], b"\n")[0].as_py().decode(ENCODING, "replace").encode() + b"\n"
+    data = np.frombuffer(text, np.uint8)
+    line_ends = np.flatnonzero(data == ord("\n"))
+    if len(line_ends) > len(lines):
+        line_ends = line_ends[np.cumsum(pc.count_substring(lines, "\n").to_numpy() + 1) - 1]
+
+    is_end = data == ord(",")
+    is_end[line_ends] = True
+    ends = np.flatnonzero(is_end)
+    offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+    is_filled = np.packbits(np.diff(offsets) > 0, bitorder="little")
+    cells = pa.Array.from_buffers(pa.string(), len(ends), [*map(pa.py_buffer, (is_filled, offsets, data[~is_end]))])
+    bounds = np.append(0, np.searchsorted(ends, line_ends) + 1)
+    starts, widths, mended = bounds[:-1].copy(), np.diff(bounds), []
+
+    for line in np.unique(np.searchsorted(line_ends, np.flatnonzero(data == ord('"')))):
+        fields = _unquoted(lines[line].as_py().decode(ENCODING, "replace"))
+        starts[line], widths[line] = len(cells) + len(mended), len(fields)
+        mended += fields
+    undecodable = np.zeros(len(lines), bool)
+    undecodable[np.searchsorted(line_ends, [found.start() for found in re.finditer(_BAD_BYTES, text)])] = True
+    return _Fields(pa.concat_arrays([cells, pa.array(mended, pa.string())]), starts, widths * ~undecodable, undecodable)
 
 
 def _joined(values: pa.Array, offsets: Sequence[int], separator: str | bytes) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(offsets, values), pa.scalar(separator, values.type))
 
 
-def _unquoted(text: str) -> str | None:
-    """The fields of a line, with the separator between them."""
+def _unquoted(text: str) -> list[str | None]:
+    """The fields of a line, or none if a quote stays open."""
     fields, end = [], 0
     for field in re.finditer(_FIELD, text + ","):
         if field.start() != end:
-            return None
-        fields.append((field[1] or "").replace('""', '"') + field[2])
+            return []
+        fields.append((field[1] or "").replace('""', '"') + field[2] or None)
         end = field.end()
-    return _SEPARATOR.join(fields)
+    return fields
 
 
 def _layout(header: list[str]) -> list[int]:
