@@ -9,7 +9,7 @@ What the markup itself declares to be furniture, such as ``<nav>`` or ``class="c
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -51,7 +51,11 @@ STORY_WORDS = frozenset("article entry post story".split())
 
 # A second subtree is content too if its density sum is at least this share of the highest.
 RIVAL_SHARE = 0.5
+# With this share, the subtree under the page's title is taken for the story even if readers have written more.
+TITLED_SHARE = 0.25
 
+# A comment that also ends any open quote, tag or comment. The standard parser takes quadratic time over endless ones.
+_CLOSES_ANYTHING = "<!--\"'-->"
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" and "tag-cookies" tell what an element comes with, not what it is.
@@ -77,7 +81,7 @@ def main_text(html: str) -> str:
     """The main text of one page."""
     nodes = parse(html)
     measure_densities(nodes)
-    content, threshold = _select(nodes)
+    content, threshold = _select(nodes[0])
     blocks = (" ".join("".join(pieces).split()) for node in content for pieces in _blocks(node, threshold))
     return "\n".join(filter(None, blocks))
 
@@ -86,7 +90,7 @@ class Node:
     """An element, whose ``children`` are elements and strings. The counts cover its whole subtree."""
 
     def __init__(self, tag: str, parent: "Node | None"):
-        self.tag, self.parent, self.children = tag, parent, []
+        self.tag, self.parent, self.names, self.children = tag, parent, "", []
         self.block = parent.block if tag in INLINE else self
         self.article = self if tag == "article" else parent and parent.article
         self.in_content = tag in ("article", "main") or bool(parent and parent.in_content)
@@ -99,6 +103,15 @@ class Node:
     def elements(self) -> list["Node"]:
         return [child for child in self.children if isinstance(child, Node) and child.is_shown]
 
+    def walk(self, stop_at: Container["Node"] = ()) -> Iterator["Node"]:
+        """This node and the shown ones below it, in page order."""
+        pending = [self]
+        while pending:
+            node = pending.pop()
+            yield node
+            if node not in stop_at:
+                pending += reversed(node.elements())
+
     def lineage(self) -> Iterator["Node"]:
         """This node and its ancestors up to the body."""
         node = self
@@ -114,7 +127,7 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The elements in page order. The first is the body, which stands for the whole page."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    builder.feed(html.removeprefix("\N{BYTE ORDER MARK}") + _CLOSES_ANYTHING)
     builder.close()
     return builder.nodes
 
@@ -160,7 +173,8 @@ class _TreeBuilder(HTMLParser):
 def _classify(node: Node, attributes: dict[str, str | None]) -> None:
     """A suspect, such as a form or ``class="sidebar-left"``, is furniture unless it turns out to hold the article."""
     role = (attributes.get("role") or "").lower()
-    names = _QUALIFIERS.sub("", f"{attributes.get('class') or ''} {attributes.get('id') or ''}")
+    node.names = attributes.get("class") or ""
+    names = _QUALIFIERS.sub("", f"{node.names} {attributes.get('id') or ''}")
     words = set() if node.tag in INLINE | HEADINGS else {word.lower() for word in _NAME_WORDS.findall(names)}
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     node.holds_content = node.tag == "main" or role == "main"
@@ -217,17 +231,9 @@ def measure_densities(nodes: list[Node]) -> None:
         node.best = max(choices, key=lambda choice: choice.density_sum, default=None)
 
 
-def _select(nodes: list[Node]) -> tuple[list[Node], float]:
-    """The content subtrees in page order, and the threshold. A page that marks its content is searched only there."""
-    marked, pending = [], [nodes[0]]
-    while pending:
-        node = pending.pop()
-        if node.in_content and node.holds_content:
-            marked.append(node)
-        elif node.holds_content:
-            pending += reversed(node.elements())
-    pending = [node for node in marked if node.best] or [nodes[0]]
-
+def _select(body: Node) -> tuple[list[Node], float]:
+    """The content subtrees in page order, and the threshold."""
+    pending = _places_to_search(body)
     best = max((node.best for node in pending), key=lambda node: node.density_sum)
     threshold, chosen = min(node.density for node in best.lineage()), set()
     while pending:
@@ -236,29 +242,40 @@ def _select(nodes: list[Node]) -> tuple[list[Node], float]:
             chosen.add(node.best)
             pending += node.elements()
     content = {_whole_story(node) for node in chosen if node.article or not best.article}
-
-    inside = set()
-    for node in nodes:
-        if node.parent in content or node.parent in inside:
-            inside.add(node)
-    return [node for node in nodes if node in content and node not in inside], threshold
+    return [node for node in body.walk(stop_at=content) if node in content], threshold
+
+
+def _places_to_search(body: Node) -> list[Node]:
+    """The smallest containers with a title and a fair part of the text, and later ones of their kind that go on with
+    paragraphs; else what the page marks as its main part; else all of it."""
+    shown, enough = list(body.walk()), TITLED_SHARE * body.best.density_sum
+    titled, above_titled = set(), set()
+    for node in reversed(shown):
+        is_candidate = node.holds_title and node.tag in CONTAINERS and node.parent and node not in above_titled
+        if is_candidate and (node.tag == "article" or node.paragraphs and node.best.density_sum >= enough):
+            titled.add(node)
+        if node in titled or node in above_titled:
+            above_titled.add(node.parent)
+
+    places, kinds = [], set()
+    for node in shown:
+        kind = (node.parent, node.tag, node.names)
+        if node in titled or kind in kinds and any(child.tag == "p" for child in node.elements()):
+            places.append(node)
+            kinds.add(kind)
+    return places or [node for node in shown if node.tag == "main"] or [body]
 
 
 def _whole_story(node: Node) -> Node:
-    """A container, or the larger one that it is only a part of: its article, or one with the heading or paragraphs."""
+    """A container, or the larger one that it is only a part of: its article, or the nearest with a heading."""
     if node.article:
         return node.article
     for outer in node.lineage():
-        if outer.tag == "main":
-            return outer
-        if outer.tag == "body":
-            break
-        if outer.tag == "section" and outer.parent.tag != "body":
-            node = outer.parent
-        elif any(child.tag == "p" or child.tag in HEADINGS for child in outer.elements()):
+        tags = {child.tag for child in outer.elements()}
+        if outer.parent and (outer.tag == "main" or tags & (HEADINGS | {"p"}) or node.tag == "section"):
             node = outer
-            if any(child.tag == "h1" for child in outer.elements()):
-                break
+        if tags & HEADINGS and outer.tag != "section":
+            break
     return node
 
 

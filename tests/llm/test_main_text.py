@@ -33,6 +33,10 @@ LAYOUTS = {
     "longer comments": f'<div class="post">{STORY}</div><div id="readerComments">{CHATTER}</div>',
     "comments as articles": f'<main><article>{STORY}</article><div class="comments"><article>{CHATTER}</main>',
     "unmarked comments": f"<div>{LINKS}</div><article>{STORY}</article><div><h3>Readers say</h3>{CHATTER}</div>",
+    "comments in plain boxes": box(box(LINKS) + box(STORY) + box(box(f"<b>Kim</b><p>{FIRST * 2}</p>") * 3)),
+    "long notices": box(FIRST * 2) + box(LINKS) + box(STORY) + box(SECOND * 3),
+    "sections": box(LINKS) + box(f"<section>{OPENING}</section><section>{ENDING}</section>") + box("Imprint"),
+    "site title": box("<h1>The Daily</h1><p>Since 1900</p>") + box(LINKS) + box(STORY.replace("h1", "h2")),
     "furniture inside": f'<article>{OPENING}<div class="ad-box">Buy!</div>{LINKS}<form>Mail</form>{ENDING}',
     "wrapped in a form": f'<form><div class="with-sidebar"><main>{STORY}</main><aside>{CHATTER}</aside></div></form>',
     "wrapper named like furniture": f'<div class="sidebar-right">{box(STORY)}<div class="sidebar">{LINKS}</div></div>',
@@ -83,6 +87,7 @@ def test_every_sample_page_gives_its_whole_article(spark, sample):
 def test_odd_pages_each_get_a_text(spark):
     texts = {None: "", "": "", "<nav>menu</nav>": "", "bare": "bare", "<div>" * 20_000 + "deep": "deep"}
     texts["<p>long" * 50_000] = "\n".join(["long"] * 50_000)
+    texts |= {"cut off" + opening * 100_000: "cut off" for opening in ("<!--", "<a ", "<a b='")}
     rows = [(None, None, "bare"), (None, None, "bare"), *((number, "u", page) for number, page in enumerate(texts))]
     for chosen in (rows, []):
         pages = with_clashing_columns(literal_table(spark, chosen, "page_id bigint, url string, html string"))
