@@ -67,7 +67,11 @@ def stream_apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_feed(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay_rows(job, Dataset(job.spark, data_dir).source("party_feed"), arrival_time="sent_at")
+    """The job ends with the archive, so its state needs no more stores than the archive has splits or cores to use."""
+    spark, feed = job.spark, Dataset(job.spark, data_dir).source("party_feed")
+    useful = max(feed.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    stores = min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return replay_rows(job, feed, arrival_time="sent_at", state_partitions=stores)
 
 
 def _job_folder(spark: SparkSession) -> str:

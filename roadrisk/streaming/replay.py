@@ -17,14 +17,17 @@ from roadrisk.sources.scratch import scratch_folder
 from roadrisk.streaming.job import StreamJob
 
 
-def replay_rows(job: StreamJob, archive: DataFrame, arrival_time: str) -> DataFrame:
-    """Deliver all rows of a table, cut at their median ``arrival_time``, and return the job's result."""
+def replay_rows(job: StreamJob, archive: DataFrame, arrival_time: str, **options) -> DataFrame:
+    """Deliver all rows of a table, cut at their median ``arrival_time``, and return the job's result.
+
+    The ``options`` are those of ``StreamJob.start``.
+    """
     waiting = Folder(job.spark, scratch_folder(job.spark, "replay"))
     median = archive.selectExpr(f"coalesce(approx_percentile(unix_micros({arrival_time}), 0.5, 100), 0)").first()[0]
     is_later = F.expr(f"coalesce({arrival_time} > timestamp_micros({median}), true)")
     waves = {"earlier": archive.where(~is_later), "later": archive.where(is_later)}
     run_together(job.spark, (partial(rows.write.parquet, waiting / name) for name, rows in waves.items()))
-    return _deliver(job, waiting, list(waves))
+    return _deliver(job, waiting, list(waves), **options)
 
 
 def replay_files(job: StreamJob, archived_lines: DataFrame) -> DataFrame:
@@ -33,12 +36,12 @@ def replay_files(job: StreamJob, archived_lines: DataFrame) -> DataFrame:
     return _deliver(job, waiting, restore_files(archived_lines, waiting))
 
 
-def _deliver(job: StreamJob, waiting: Folder, names: Sequence[str]) -> DataFrame:
+def _deliver(job: StreamJob, waiting: Folder, names: Sequence[str], **options) -> DataFrame:
     landing = Folder(job.spark, scratch_folder(job.spark, "landing"))
     landing.create()
     half = len(names) // 2
     for wave in (names[:half], names[half:]):
         for name in wave:
             waiting.move(name, landing / name)
-        job.catch_up(landing.path)
+        job.catch_up(landing.path, **options)
     return job.result()

@@ -1,11 +1,13 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from roadrisk.dashboard import queries as dashboard
 from roadrisk.dataset import Dataset
+from roadrisk.places.clusters import hotspot_clusters
 from roadrisk.quality import queries as quality
 from roadrisk.register.cleaning import assign_accident_id
 from roadrisk.register.revisions import winning_revisions
@@ -98,3 +100,18 @@ def test_one_accident_with_a_third_of_all_records_is_spread_over_the_tasks(spark
     giant = assign_accident_id(records).where("accident_id = 100001")
     sizes = [row[1] for row in giant.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
     assert sum(sizes) == 100_000 and max(sizes) < 30_000
+
+
+def test_a_giant_cluster_is_spread_over_the_tasks_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "BROADCAST_ROW_LIMIT", 0)
+    eager_to_split = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    city = spark.range(10_000).selectExpr("id DIV 100 / 1000 AS lon", "id % 100 / 1000 AS lat")
+    with settings(spark, eager_to_split):
+        cells = hotspot_clusters(city).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert {cell.cluster_cells for cell in cells} == {10_000}
+    assert max(Counter(cell.task for cell in cells).values()) < 5_000
