@@ -25,6 +25,7 @@ INLINE = frozenset(
 )
 UNSEEN = frozenset("audio canvas datalist iframe noscript object script style svg template title video".split())
 CONTAINERS = frozenset("article body center div form main section td".split())
+GROUPS = frozenset("div dl ol table ul".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # The elements that a start tag closes without an end tag, if one of them is the innermost open block.
@@ -39,7 +40,7 @@ CLOSES = {
 }
 
 # Elements, ARIA roles, and words of class names and ids that mark the furniture around an article.
-FURNITURE_TAGS = frozenset("aside button dialog footer menu nav select textarea".split())
+FURNITURE_TAGS = frozenset("aside button dialog footer menu select textarea".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie
@@ -96,7 +97,8 @@ class Node:
         self.in_content = tag in ("article", "main") or bool(parent and parent.in_content)
         self.is_unseen = self.is_link = self.is_furniture = self.is_suspect = False
         self.holds_content = self.holds_title = False
-        self.characters = self.tags = self.link_characters = self.link_tags = self.paragraphs = 0
+        self.characters = self.tags = self.link_characters = self.link_tags = 0
+        self.paragraphs = self.furniture_characters = 0
         self.density = self.density_sum = 0.0
         self.best: Node | None = None
 
@@ -183,7 +185,7 @@ def _classify(node: Node, attributes: dict[str, str | None]) -> None:
     node.is_unseen = hidden or node.tag in UNSEEN
     node.is_link = node.tag == "a" and "href" in attributes
     node.is_furniture = node.tag in FURNITURE_TAGS or role in FURNITURE_ROLES
-    node.is_suspect = node.tag == "form" or heads_page or not words.isdisjoint(FURNITURE_WORDS)
+    node.is_suspect = node.tag in ("form", "nav") or heads_page or not words.isdisjoint(FURNITURE_WORDS)
     node.holds_title, node.paragraphs = node.tag == "h1", int(node.tag == "p")
 
 
@@ -215,6 +217,7 @@ def measure_densities(nodes: list[Node]) -> None:
             parent.tags += node.tags + 1
             parent.link_characters += node.link_characters
             parent.link_tags += node.link_tags + is_noise
+            parent.furniture_characters += node.characters if node.is_furniture else node.furniture_characters
             if not node.is_furniture:
                 parent.paragraphs += node.paragraphs
                 parent.holds_title |= node.holds_title
@@ -280,7 +283,7 @@ def _whole_story(node: Node) -> Node:
 
 
 def _blocks(content: Node, threshold: float) -> Iterator[list[str]]:
-    """The strings of each block, leaving out furniture and lists of links that are sparser than the threshold."""
+    """The strings of each block, leaving out furniture and lists of links."""
     pieces, pending = [], [None, content]
     while pending:
         item = pending.pop()
@@ -290,7 +293,11 @@ def _blocks(content: Node, threshold: float) -> Iterator[list[str]]:
         elif isinstance(item, str):
             pieces.append(item)
         else:
-            is_link_list = item.tag not in INLINE and item.tag != "p" and item.link_tags > 1
-            is_link_list = is_link_list and item.density <= threshold and item.link_characters > 0.7 * item.characters
-            children = item.children[::-1] if item.is_shown and not is_link_list else []
+            children = item.children[::-1] if item.is_shown and not _is_link_list(item, threshold) else []
             pending += children if item.tag in INLINE else [None, *children, None]
+
+
+def _is_link_list(node: Node, threshold: float) -> bool:
+    """Whether what is shown of a group of blocks is almost all links, or mostly so and no denser than the threshold."""
+    linked, shown = (count - node.furniture_characters for count in (node.link_characters, node.characters))
+    return node.tag in GROUPS and node.link_tags > 1 and linked > (0.7 if node.density <= threshold else 0.9) * shown

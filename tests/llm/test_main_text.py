@@ -37,6 +37,8 @@ LAYOUTS = {
     "long notices": box(FIRST * 2) + box(LINKS) + box(STORY) + box(SECOND * 3),
     "sections": box(LINKS) + box(f"<section>{OPENING}</section><section>{ENDING}</section>") + box("Imprint"),
     "site title": box("<h1>The Daily</h1><p>Since 1900</p>") + box(LINKS) + box(STORY.replace("h1", "h2")),
+    "comments inside": box(f'{STORY}<div class="comments">{CHATTER * 9}</div>'),
+    "menu left open": f"<nav>{LINKS}<article>{STORY}</article>",
     "furniture inside": f'<article>{OPENING}<div class="ad-box">Buy!</div>{LINKS}<form>Mail</form>{ENDING}',
     "wrapped in a form": f'<form><div class="with-sidebar"><main>{STORY}</main><aside>{CHATTER}</aside></div></form>',
     "wrapper named like furniture": f'<div class="sidebar-right">{box(STORY)}<div class="sidebar">{LINKS}</div></div>',
@@ -53,6 +55,10 @@ def test_the_story_is_found_in_any_layout(layout):
     assert main_text.main_text(f"<html><body>{LAYOUTS[layout]}") == TEXT
 
 
+def test_a_page_of_nothing_but_links_has_no_text():
+    assert main_text.main_text(box(LINKS) + box(box(LINKS))) == ""
+
+
 def test_blocks_are_decoded_and_trimmed_and_inline_markup_adds_no_space():
     page = "<p> A&amp;B\n\t<i>c</i><a href=x>d</a>&#233;&#x21;&nbsp;&amp;lt; </p><ul><li>1 < 2<li>x<br>y</ul>end"
     assert main_text.main_text(page) == "A&B cdé! &lt;\n1 < 2\nx\ny\nend"

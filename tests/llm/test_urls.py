@@ -33,7 +33,7 @@ JUDGED = {
 }
 
 
-def judge(spark, folder, rows) -> list:
+def verdicts(spark, folder, rows) -> list:
     pages = literal_table(spark, rows, "page_id bigint, url string, html string")
     with_clashing_columns(pages).write.parquet(f"{folder}/pages.parquet")
     return queries.url_verdicts(spark, str(folder)).collect()
@@ -41,7 +41,8 @@ def judge(spark, folder, rows) -> list:
 
 def test_rules_come_first_and_the_words_decide_the_rest(spark, tmp_path):
     numbered = [*enumerate(JUDGED), (None, "example.net/de/"), (1, "http://example.net/EN/")]
-    found = judge(spark, tmp_path, [(number, url, url and "<p>Free news of roads</p>") for number, url in numbered])
+    pages = [(number, url, url and "<p>Free news of roads</p>") for number, url in numbered]
+    found = verdicts(spark, tmp_path, pages)
     assert in_any_order(row[:5] for row in found) == in_any_order((number, *JUDGED[url]) for number, url in numbered)
     tokens = {row.host: row.tokens for row in found}
     assert tokens["freecasinobets.test"] == ["free", "casino", "bets", "test"]
@@ -50,12 +51,12 @@ def test_rules_come_first_and_the_words_decide_the_rest(spark, tmp_path):
 
 def test_a_very_long_name_is_segmented_to_its_end(spark, tmp_path):
     host = "news" * 2520 + "casino"
-    (judged,) = judge(spark, tmp_path, [(1, f"http://{host}", "news " * 100)])
+    (judged,) = verdicts(spark, tmp_path, [(1, f"http://{host}", "news " * 100)])
     assert "".join(judged.tokens) == host and judged.tokens[-1] == "casino"
 
 
 def test_no_pages_get_no_verdicts(spark, tmp_path):
-    assert judge(spark, tmp_path, []) == []
+    assert verdicts(spark, tmp_path, []) == []
 
 
 def test_without_a_rule_just_the_unwanted_sites_are_blocked(spark, sample):
