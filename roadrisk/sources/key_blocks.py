@@ -32,7 +32,7 @@ class KeyBlocks(NamedTuple):
 
     def near(self, wanted: DataFrame) -> Column:
         """A literal condition on stored rows that holds for all keys in ``wanted`` and for few others."""
-        blocks = [block for (block,) in wanted.selectExpr(self._block).distinct().collect()]
+        blocks = [block for (block,) in wanted.selectExpr(self._block).dropna().distinct().collect()]
         in_ranges = (F.expr(self.key).between(low, high) for low, high in covering_ranges(wanted, self.key))
         return F.expr(f"block IN ({', '.join(map(str, blocks)) or 'NULL'})") & reduce(or_, in_ranges, F.lit(False))
 
@@ -41,7 +41,7 @@ def covering_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:
     """At most ``MAX_RANGES`` inclusive ranges that hold all values of ``key`` and leave out the widest gaps."""
     for bits in range(10, 64, 10):
         runs = rows.groupBy(F.expr(f"shiftright({key}, {bits})")).agg(F.expr(f"min({key})"), F.expr(f"max({key})"))
-        ranges = sorted(run[1:] for run in runs.limit(_MAX_COLLECTED).collect())
+        ranges = sorted(run[1:] for run in runs.dropna().limit(_MAX_COLLECTED).collect())
         if len(ranges) < _MAX_COLLECTED:
             break
     widest_first = sorted(range(1, len(ranges)), key=lambda after: ranges[after - 1][1] - ranges[after][0])
