@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.llm import minhash, queries, repeats, toxicity
+from roadrisk.llm.steps import prefer_small_batches
 from roadrisk.sources.parquet import write_table
 from roadrisk.sources.scratch import scratch_folder
 
@@ -18,6 +19,7 @@ PASSAGE_BYTES = 250
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier of the folder's labelled documents takes for toxic."""
+    prefer_small_batches(spark)
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
@@ -37,6 +39,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a training sequence."""
+    prefer_small_batches(spark)
     return queries.pack_for_training(docs)
 
 

@@ -105,6 +105,8 @@ def slices(batches: Batches, column: str = "text", max_bytes: int = SLICE_BYTES)
         starts = Ragged.of_bytes(batch[column]).offsets[:-1]
         for start, stop in pairwise(run_offsets(starts // max_bytes)):
             yield batch.slice(start, stop - start)
+        # A worker outlives its task, and Arrow would keep the most memory that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(

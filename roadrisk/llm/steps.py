@@ -1,12 +1,22 @@
 """Durable steps of a job that shuffles several times."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roadrisk.session import settings
 from roadrisk.sources.scratch import Measured, measure
 
+# Spark's default batches of up to 64 MB are held several times over, outside the heap and again in Python.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", _BATCH_SETTING: _BATCH_BYTES}
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on hand texts to Python in small batches, unless the session has chosen a size. No result changes."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def stored(rows: DataFrame, **figures: str) -> Measured:
-    """Checkpoint and count ``rows`` in the shared folder, and let Spark drop the shuffle files that led to them."""
-    with settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    """Checkpoint and measure ``rows`` in the shared folder, and let Spark drop the shuffle files that led to them."""
+    with settings(rows.sparkSession, _STEP_SETTINGS):
         return measure(rows, **figures)

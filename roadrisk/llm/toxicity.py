@@ -53,7 +53,7 @@ class ToxicityModel:
             features_of_words = WordMemo(partial(_word_features, grams))
             for texts in columns:
                 margins = []
-                for batch in slices([pa.record_batch({"text": texts})]):
+                for batch in slices([pa.record_batch({"text": texts})], max_bytes=_SLICE_BYTES):
                     features = _distinct_per_text(batch["text"], features_of_words)
                     margins.append(np.bincount(features.owners, weights[features.values], batch.num_rows))
                 yield pa.array(0.5 + 0.5 * np.tanh((np.concatenate(margins) + intercept) / 2))
