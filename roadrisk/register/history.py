@@ -34,8 +34,8 @@ class RegisterHistory:
 
     def add(self, revisions: DataFrame) -> None:
         """Merge a batch. Of a record's revisions at one instant the highest id counts, whichever came first."""
-        batches, is_near = self._batches(), self.table.blocks.near(revisions)
-        held = self.table.read(batches, lambda rows: having_key_in(rows.where(is_near), revisions, "row_pos"))
+        batches = self._batches()
+        held = self.table.read(batches, lambda rows: having_key_in(rows, revisions, "row_pos"), near=revisions)
         offered = _as_versions(revisions, "revision_id", "revised_at", "is_deleted")
         both = held.selectExpr("*", "true AS is_stored").union(offered.selectExpr("*", "false"))
         winners = top_per_group(both, 1, self.table.keys, "revision_id DESC, is_stored DESC", rank="place")

@@ -52,8 +52,8 @@ class StoredRegister:
 
     def apply(self, revisions: DataFrame) -> None:
         """Merge a batch of revisions. Those that a stored revision outranks or equals change nothing."""
-        version, is_near = self.version, self.table.blocks.near(revisions)
-        revised = self.table.read(version, select=lambda rows: rows.where(is_near).where("revision_id IS NOT NULL"))
+        version = self.version
+        revised = self.table.read(version, lambda rows: rows.where("revision_id IS NOT NULL"), near=revisions)
         outranked = F.expr(
             "offered.row_pos = held.row_pos "
             "AND (offered.revised_at, offered.revision_id) <= (held.revised_at, held.revision_id)"
@@ -78,8 +78,7 @@ class StoredRegister:
         return self._exchanged(version, checkpoint(revised.join(earlier, "revision_id", "left_anti")))
 
     def _exchanged(self, version: int, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-        is_near = self.table.blocks.near(changes)
-        replaced = self.table.read(version, select=lambda rows: having_key_in(rows.where(is_near), changes, "row_pos"))
+        replaced = self.table.read(version, lambda rows: having_key_in(rows, changes, "row_pos"), near=changes)
         return _live(replaced), _live(changes)
 
 

@@ -30,11 +30,14 @@ class KeyBlocks(NamedTuple):
         writer = blocked.sortWithinPartitions("block", F.expr(self.key)).write.partitionBy("block")
         return writer.option("parquet.page.row.count.limit", PAGE_ROWS)
 
+    def touched_by(self, wanted: DataFrame) -> list[int]:
+        """The blocks of the keys in ``wanted``."""
+        return [block for (block,) in wanted.selectExpr(self._block).dropna().distinct().collect()]
+
     def near(self, wanted: DataFrame) -> Column:
         """A literal condition on stored rows that holds for all keys in ``wanted`` and for few others."""
-        blocks = [block for (block,) in wanted.selectExpr(self._block).dropna().distinct().collect()]
         in_ranges = (F.expr(self.key).between(low, high) for low, high in covering_ranges(wanted, self.key))
-        return F.expr(f"block IN ({', '.join(map(str, blocks)) or 'NULL'})") & reduce(or_, in_ranges, F.lit(False))
+        return reduce(or_, in_ranges, F.lit(False))
 
 
 def covering_ranges(rows: DataFrame, key: str) -> list[tuple[int, int]]:

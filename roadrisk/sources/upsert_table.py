@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,26 +15,31 @@ from roadrisk.sources.literals import literal_table
 
 Selection = Callable[[DataFrame], DataFrame]
 
-# The span of a folder that holds the whole table.
-_SNAPSHOT = 0
+# The span of a folder that holds the whole table, and of one that holds the whole of some blocks.
+_SNAPSHOT, _FOLD = 0, -1
 
-# Changes are folded into the snapshot once they have this share of its size, and at least so many bytes.
+# Once a table has so many bytes of changes, they are folded in wherever they have this share of the size.
 FOLD_SHARE, FOLD_BYTES = 0.1, 1 << 26
 
 
 class _Part(NamedTuple):
-    """A folder with the rows changed by the ``span`` versions up to ``version``."""
+    """A folder with the rows changed by the ``span`` versions up to ``version``, or one ``block`` of it."""
 
     version: int
     span: int
+    block: str = ""
 
     @property
     def name(self) -> str:
-        return f"version={self.version}/span={self.span}"
+        return f"version={self.version}/span={self.span}/{self.block}".rstrip("/")
+
+    @property
+    def is_whole(self) -> bool:
+        return self.span in (_SNAPSHOT, _FOLD)
 
     @property
     def builds_on(self) -> float:
-        return -math.inf if self.span == _SNAPSHOT else self.version - self.span
+        return -math.inf if self.is_whole else self.version - self.span
 
 
 class UpsertTable:
@@ -45,7 +50,8 @@ class UpsertTable:
     ``compact_every`` versions are merged into one folder, as many of those into one, and so on, and changes that have
     grown large are folded into a new snapshot. Nothing is ever deleted.
 
-    With ``blocks`` every folder is partitioned and sorted by them, so a selection reads only what it touches.
+    With ``blocks`` every folder is partitioned and sorted by them, so a selection reads only what it touches. If they
+    are blocks of a key, a much changed block is folded on its own, and an unchanged one is read without a join.
     """
 
     def __init__(
@@ -83,54 +89,117 @@ class UpsertTable:
     def changes(self, version: int) -> DataFrame:
         return self._latest([_Part(version, 1)])
 
-    def read(self, as_of: float = math.inf, select: Selection = lambda rows: rows) -> DataFrame:
+    def read(
+        self, as_of: float = math.inf, select: Selection = lambda rows: rows, near: DataFrame | None = None
+    ) -> DataFrame:
         """The current rows, or those that were current at version ``as_of``.
 
         ``select`` narrows the stored rows before their versions are resolved, which lets Spark skip files. If it keeps
-        one version of a key it must keep all later ones.
+        one version of a key it must keep all later ones. ``near`` narrows them to the block keys of the given rows and
+        few others, and then the files of other blocks are not even listed.
         """
         parts = self._needed(as_of)
-        if not parts:
-            return literal_table(self.spark, [], self.schema)
-        if len(parts) == 1 or parts[-1].span != _SNAPSHOT:
-            return self._latest(parts, select)
-        # An anti-join spares the snapshot a shuffle as long as the changed keys fit a broadcast.
-        changed, snapshot = self._latest(parts[:-1], select), self._latest(parts[-1:], select)
-        same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self.keys))
-        return snapshot.alias("old").join(changed.alias("new"), same_key, "left_anti").unionByName(changed)
+        if near is not None:
+            touched, is_near = self.blocks.touched_by(near), self.blocks.near(near)
+            return self._resolve(self._by_block(parts, touched), lambda rows: select(rows.where(is_near)))
+        if self._has_blocks_of_a_key and len(parts) > 1 and parts[-1].is_whole:
+            return self._resolve(self._by_block(parts), select)
+        return self._resolve([parts] if parts else [], select)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the last version nor a repeat of its batch needs, so that they can be deleted."""
         last = self.last_version() or 0
         needed = self._needed(last - 1)
+        in_use = {latest.version for (latest,) in self._by_block(part for part in needed if part.span == _FOLD)}
+        needed = [part for part in needed if part.span != _FOLD or part.version in in_use]
         return [self.folder / part.name for part in self._parts() if part.version < last and part not in needed]
 
+    @property
+    def _has_blocks_of_a_key(self) -> bool:
+        """Whether all versions of a row lie in one block."""
+        return self.blocks is not None and self.blocks.key in self.keys
+
     def _compact(self, version: int, span: int) -> None:
         needed = self._needed(version)
-        due = [part for part in needed if part.span != _SNAPSHOT and part.version > version - span]
-        *changed, oldest = (self.folder.size(part.name) for part in needed)
-        if needed[-1].span == _SNAPSHOT and sum(changed) > max(FOLD_BYTES, FOLD_SHARE * oldest):
+        changed, whole = self._sizes(needed)
+        is_large = needed[-1].is_whole and changed > FOLD_BYTES
+        if is_large and changed > FOLD_SHARE * whole:
             self.write_snapshot(self.read(version), version)
-        elif len(due) > 1:
-            self._write(self._latest(due), _Part(version, span))
+            return
+        due = [part for part in needed if not part.is_whole and part.version > version - span]
+        if len(due) > 1:
+            self._merge(due, [part for part in needed if part.span == _FOLD], _Part(version, span))
+        if is_large and self._has_blocks_of_a_key and _Part(version, _FOLD) not in needed:
+            self._fold_blocks(version)
+
+    def _merge(self, changes: Sequence[_Part], folds: Sequence[_Part], merged: _Part) -> None:
+        """Write the changes as one folder, without those that the folds have taken in."""
+        if folds:
+            by_block = self._by_block(_latest_first([*changes, *folds]))
+            changes = [part for parts in by_block for part in parts if not part.is_whole]
+        self._write(self._latest(changes), merged)
+
+    def _fold_blocks(self, version: int) -> None:
+        sized = ((parts, *self._sizes(parts)) for parts in self._by_block(self._needed(version)) if _is_changed(parts))
+        if due := [parts for parts, changed, whole in sized if changed > FOLD_SHARE * whole]:
+            self._write(self._resolve(due), _Part(version, _FOLD))
+
+    def _sizes(self, parts: Sequence[_Part]) -> tuple[int, int]:
+        """The bytes of the changes among ``parts``, and of what they change."""
+        changed = sum(self.folder.size(part.name) for part in parts if not part.is_whole)
+        return changed, sum(self.folder.size(part.name) for part in parts if part.is_whole)
 
     def _parts(self) -> list[_Part]:
         markers = self.folder.glob("version=*/span=*/_SUCCESS")
-        return sorted(_Part(*map(int, re.findall(r"\d+", marker))) for marker in markers)
+        return sorted(_Part(*map(int, re.findall(r"-?\d+", marker))) for marker in markers)
 
     def _needed(self, as_of: float) -> list[_Part]:
-        """The fewest folders that make up the table as of a version, latest first."""
-        needed = []
-        for part in sorted(self._parts(), key=lambda part: (-part.version, part.builds_on)):
-            if part.version <= as_of:
+        """The fewest folders that make up the table as of a version, and the folds since its snapshot, latest first."""
+        needed, missing = [], as_of
+        for part in _latest_first(part for part in self._parts() if part.version <= as_of):
+            if part.span == _FOLD and missing > -math.inf:
+                needed.append(part)
+            elif part.version <= missing:
                 needed.append(part)
-                as_of = part.builds_on
+                missing = part.builds_on
         return needed
 
+    def _by_block(self, parts: Iterable[_Part], blocks: Sequence[int] | None = None) -> list[list[_Part]]:
+        """For each stored block, or each of ``blocks``, its folders from the latest back to one that holds it whole."""
+        pattern = "*" if blocks is None else f"{{{','.join(map(str, blocks))}}}"
+        by_block = {}
+        for part in parts:
+            for name in self.folder.glob(f"{part.name}/block={pattern}"):
+                block = name.rpartition("/")[2]
+                later = by_block.setdefault(block, [])
+                if not later or not later[-1].is_whole:
+                    later.append(part._replace(block=block))
+        return list(by_block.values())
+
+    def _resolve(self, by_block: Sequence[Sequence[_Part]], select: Selection = lambda rows: rows) -> DataFrame:
+        """The current rows, given the folders of each block or of the table as one block."""
+        changes = [part for parts in by_block for part in parts if not part.is_whole]
+        changed, unchanged = [], []
+        for parts in by_block:
+            if parts[-1].is_whole:
+                may_differ = _is_changed(parts) if self._has_blocks_of_a_key else bool(changes)
+                (changed if may_differ else unchanged).append(parts[-1])
+        if not changes:
+            return self._latest(unchanged, select)
+        rows = self._latest(changes, select)
+        if changed:
+            # An anti-join spares the snapshot a shuffle as long as the changed keys fit a broadcast.
+            same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self.keys))
+            rest = self._latest(changed, select).alias("old").join(rows.alias("new"), same_key, "left_anti")
+            rows = rest.unionByName(rows)
+        return self._latest(unchanged, select).unionByName(rows) if unchanged else rows
+
     def _latest(self, parts: Sequence[_Part], select: Selection = lambda rows: rows) -> DataFrame:
+        if not parts:
+            return literal_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(f"{self.schema}, version bigint, span bigint, block bigint")
         rows = select(reader.option("basePath", self.folder.path).parquet(*(self.folder / part.name for part in parts)))
-        if len(parts) > 1:
+        if len({part.version for part in parts if not part.is_whole}) > 1:
             rows = top_per_group(rows, 1, self.keys, "version DESC", rank="_age")
         return rows.drop("version", "span", "block", "_age")
 
@@ -138,3 +207,12 @@ class UpsertTable:
         writer = self.blocks.writer(rows) if self.blocks else rows.write
         writer = writer.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self.folder / part.name)
+
+
+def _latest_first(parts: Iterable[_Part]) -> list[_Part]:
+    """Within a version, the folder that reaches furthest back comes first."""
+    return sorted(parts, key=lambda part: (-part.version, part.builds_on, -part.span))
+
+
+def _is_changed(parts: Sequence[_Part]) -> bool:
+    return not parts[0].is_whole

@@ -46,9 +46,8 @@ class AssembleAccidentsJob(StreamJob):
     def merge_batch(self, records: DataFrame, batch_id: int) -> None:
         self.records.write_changes(records.distinct(), batch_id)
         arrived = self.records.changes(batch_id)
-        is_near = self.records.blocks.near(arrived)
         touched = measure(
-            self.records.read(batch_id, lambda rows: having_key_in(rows.where(is_near), arrived, "delivery_id")),
+            self.records.read(batch_id, lambda rows: having_key_in(rows, arrived, "delivery_id"), near=arrived),
             span="try_subtract(max(feed_pos), min(feed_pos))",
         )
         span = touched.figures["span"]

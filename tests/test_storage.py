@@ -1,5 +1,6 @@
 """The warehouse, the revised register and the tables under them, through repeats and stops."""
 
+from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
 from unittest.mock import Mock
@@ -188,6 +189,49 @@ def test_large_changes_are_folded_into_a_new_snapshot(spark, tmp_path, monkeypat
     assert all("version=2/span=0" in path for path in table.read().inputFiles())
 
 
+@pytest.fixture
+def blocked(spark, tmp_path) -> UpsertTable:
+    """Thirty blocks of sixteen keys, all with the value 0."""
+    table = UpsertTable(spark, str(tmp_path), "key bigint, value int", ["key"], 2, key_blocks.KeyBlocks("key", 4))
+    table.write_snapshot(spark.range(-16, 464).selectExpr("id AS key", "0 AS value"), 0)
+    return table
+
+
+def test_a_much_changed_block_is_folded_on_its_own_and_every_version_reads_the_same(spark, blocked, monkeypatch):
+    monkeypatch.setattr("roadrisk.sources.upsert_table.FOLD_BYTES", 0)
+    monkeypatch.setattr("roadrisk.sources.upsert_table.FOLD_SHARE", 0.5)
+    batches = {1: [1, -1], 2: [2], 3: [None, 1], 4: [-2, 999], 5: [2, 20], 6: [3], 7: [3, -1]}
+    expected = {0: dict.fromkeys(range(-16, 464), 0)}
+    for version in (1, 2, 2, 3, 4, 5, 6, 7):
+        changes = dict.fromkeys(batches[version], version)
+        blocked.write_changes(literal_table(spark, changes.items(), blocked.schema), version)
+        expected[version] = expected[version - 1] | changes
+
+    assert blocked.folder.glob("version=*/span=0") == ["version=0/span=0"]
+    assert blocked.folder.glob("version=2/span=-1/block=*") == [f"version=2/span=-1/block={n}" for n in (-1, 0)]
+    for version, rows in expected.items():
+        assert Counter(map(tuple, blocked.read(version).collect())) == Counter(rows.items())
+    superseded = blocked.superseded_folders()
+    assert [folder for folder in superseded if "span=-1" in folder] == [blocked.folder / "version=2/span=-1"]
+    assert not any(f"{folder}/" in path for folder in superseded for path in blocked.read().inputFiles())
+
+
+def test_a_read_near_some_keys_lists_only_their_blocks(spark, blocked):
+    blocked.write_changes(literal_table(spark, [(1, 1), (100, 1)], blocked.schema), 1)
+    found = blocked.read(near=literal_table(spark, [(1,), (400,), (9999,), (None,)], "key bigint"))
+    assert {path.split("/")[-2] for path in found.inputFiles()} == {"block=0", "block=25"}
+    assert sorted(found.where("key IN (1, 400)").collect()) == [(1, 1), (400, 0)]
+    assert blocked.read(near=literal_table(spark, [], "key bigint")).collect() == []
+
+
+def test_a_row_that_moves_to_another_block_leaves_its_old_one(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], blocks=key_blocks.KeyBlocks("value", 4))
+    table.write_snapshot(literal_table(spark, [(1, 0), (2, 0)], table.schema), 0)
+    table.write_changes(literal_table(spark, [(1, 50)], table.schema), 1)
+    for near in (None, literal_table(spark, [(0,), (50,)], "value int")):
+        assert sorted(table.read(near=near).collect()) == [(1, 50), (2, 0)]
+
+
 def test_covering_ranges_hold_every_key_and_leave_out_the_widest_gaps(spark):
     keys = [-(2**63), *range(0, 5000 * 3000, 3000), 2**40, 2**63 - 1]
     ranges = key_blocks.covering_ranges(literal_table(spark, zip(keys), "key bigint"), "key")
