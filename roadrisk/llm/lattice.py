@@ -8,7 +8,7 @@ behind the walls nearest to it. Vectors that meet in a cell are candidates, and
 import math
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,10 @@ from roadrisk.sources.literals import literal_table
 
 BLOCK_VECTORS = 1024
 
+# Among so many unrelated vectors, each meets fewer than one other in the default tables. One more block of E8 allows so
+# many times more vectors, and takes so many times more tables to find the same share of the links.
+DEFAULT_CAPACITY, CAPACITY_PER_BLOCK, TABLES_PER_BLOCK = 1_000_000, 500, 1.8
+
 _HASHED_AT_ONCE = 64
 _ROUNDING = 1e-9
 
@@ -41,6 +45,12 @@ class LatticeHash:
     noise: float = 0.13
     seed: int = 0
 
+    @classmethod
+    def for_size(cls, n_vectors: int) -> "LatticeHash":
+        """The cheapest tables in which so many vectors seldom meet by chance. They find as much as the defaults."""
+        more = next(more for more in count() if n_vectors <= DEFAULT_CAPACITY * CAPACITY_PER_BLOCK**more)
+        return cls(tables=math.ceil(cls.tables * TABLES_PER_BLOCK**more), blocks=cls.blocks + more)
+
     def cells(self, unit_vectors: np.ndarray, distance: float) -> np.ndarray:
         """The keys of each vector's own and probed cells, scaled for pairs that lie ``distance`` apart."""
         generator = np.random.default_rng(self.seed)
@@ -91,13 +101,14 @@ def similar_vectors(
     vectors: DataFrame,
     threshold: float = 0.98,
     within: str | None = None,
-    hashing: LatticeHash = LatticeHash(),
+    hashing: LatticeHash | None = None,
     block_vectors: int = BLOCK_VECTORS,
 ) -> DataFrame:
     """Per vector: ``vec_id``, ``n_links``, the smallest id reachable over links as ``component_id``, and ``kept``.
 
     Two rows are linked if they are found, are equal in the column ``within``, if one is named, and have a cosine of at
-    least ``threshold`` in double precision. A shorter vector counts as filled up with zeros.
+    least ``threshold`` in double precision. A shorter vector counts as filled up with zeros. Unless ``hashing`` is
+    given, it is sized for the most distinct vectors that share a ``within`` value.
 
     A row links with nothing and is kept if its id, its ``within`` value or its vector is null, or the vector is zero or
     holds a null or non-finite component. Repeated rows are linked copies of each other, and different vectors under one
@@ -113,6 +124,8 @@ def similar_vectors(
     rows = rows.selectExpr("*", f"if({usable} AND {finite}, {digest}, NULL) AS fingerprint")
     distinct = stored(links.originals(rows.withColumn("scope", F.xxhash64("scope")), "embedding", "scope")).rows
 
+    if hashing is None:
+        hashing = LatticeHash.for_size(distinct.groupBy("scope").count().agg(F.max("count")).first()[0] or 0)
     enter = partial(_enter_cells, hashing, math.sqrt(2 - 2 * threshold))
     cells = distinct.select("id", "scope", "embedding").mapInArrow(enter, "id bigint, cells array<bigint>")
     members = links.neighbourhoods(stored(cells).rows.selectExpr("explode(cells) AS bucket", "id"))

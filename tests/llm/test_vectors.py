@@ -70,17 +70,38 @@ def test_no_neighbour_of_a_decoded_lattice_point_is_nearer():
     assert ((points - nearest) @ steps.T <= 1).all()
 
 
-@pytest.mark.parametrize("dimensions", [3, 64, 384])
-def test_pairs_just_at_the_threshold_share_a_cell(dimensions):
-    def unit(matrix):
-        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def unit(matrix):
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
 
+@pytest.mark.parametrize("n_vectors", [0, 10**8, 10**11])
+@pytest.mark.parametrize("dimensions", [3, 64, 384])
+def test_pairs_just_at_the_threshold_share_a_cell(dimensions, n_vectors):
     one, aside = map(unit, np.random.default_rng(4).standard_normal((2, 3000, dimensions)))
     other = 0.98 * one + math.sqrt(1 - 0.98**2) * unit(aside - (aside * one).sum(axis=1, keepdims=True) * one)
-    cells = [lattice.LatticeHash().cells(vectors, 0.2) for vectors in (one, other)]
+    cells = [lattice.LatticeHash.for_size(n_vectors).cells(vectors, 0.2) for vectors in (one, other)]
     assert np.mean([np.isin(*pair).any() for pair in zip(*cells)]) >= 0.999
 
 
+def test_tables_for_more_vectors_make_chance_meetings_rarer():
+    loosely_related = unit(1.5 + np.random.default_rng(7).standard_normal((3000, 64)))
+    meetings = []
+    for n_vectors in (10**6, 10**8, 10**11):
+        _, sizes = np.unique(lattice.LatticeHash.for_size(n_vectors).cells(loosely_related, 0.2), return_counts=True)
+        meetings.append((sizes * (sizes - 1)).sum())
+    assert meetings[0] > 5 * meetings[1] > 25 * meetings[2]
+
+
+def test_the_tables_are_sized_by_the_distinct_vectors_of_the_largest_label(spark, monkeypatch):
+    sized = Mock(wraps=lattice.LatticeHash.for_size)
+    monkeypatch.setattr(lattice, "LatticeHash", Mock(for_size=sized))
+    monkeypatch.setattr(lattice, "DEFAULT_CAPACITY", 2)
+    rows = [(0, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [1.0, 0.1], 1), (3, [0.0, 1.0], 1), (4, [1.0, 0.0], 2)]
+    found = lattice.similar_vectors(embeddings(spark, rows), within="label").drop("kept")
+    assert sorted(found.collect()) == [(0, 2, 0), (1, 2, 0), (2, 2, 0), (3, 0, 3), (4, 0, 4)]
+    sized.assert_called_once_with(3)
+
+
 @pytest.mark.parametrize(("dimensions", "block"), [(4, 40), (32, 1024)])
 def test_links_and_classes_are_those_of_all_pairs(spark, dimensions, block):
     rng = np.random.default_rng(5)
