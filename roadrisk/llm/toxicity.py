@@ -2,7 +2,8 @@
 
 A feature is the presence of an n-gram inside a word, with a blank at either end of the word. It enters a regularized
 logistic regression not as 1 but as the logarithm of how much more often toxic texts have it than clean ones, so the
-model trusts naive Bayes unless the examples say otherwise.
+model trusts naive Bayes unless the examples say otherwise. A text's features are divided by the square root of their
+number, because a long text has many of them by chance and a short toxic one only a few.
 """
 
 import math
@@ -55,7 +56,7 @@ class ToxicityModel:
                 margins = []
                 for batch in slices([pa.record_batch({"text": texts})], max_bytes=_SLICE_BYTES):
                     features = _distinct_per_text(batch["text"], features_of_words)
-                    margins.append(np.bincount(features.owners, weights[features.values], batch.num_rows))
+                    margins.append(np.bincount(features.owners, _normalized(weights, features), batch.num_rows))
                 yield pa.array(0.5 + 0.5 * np.tanh((np.concatenate(margins) + intercept) / 2))
 
         return F.arrow_udf(scores, "double")(whole_text(column))
@@ -65,9 +66,9 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 40_000,
-    max_features: int = 1 << 14,
-    smoothing: float = 100.0,
-    penalty: float = 1.0,
+    max_features: int = 1 << 12,
+    smoothing: float = 3.0,
+    penalty: float = 0.03,
 ) -> ToxicityModel:
     """Fit the model to the documents that ``labels`` (``doc_id``, ``toxic``) mark with 0 or 1.
 
@@ -147,16 +148,21 @@ def _scaled_features(grams: pd.Index, ratios: np.ndarray, batches: Batches) -> B
     """Each example as one of MLlib's sparse vectors."""
     features_of_words = WordMemo(partial(_word_features, grams))
     for batch in slices(batches, max_bytes=_SLICE_BYTES):
-        indices, offsets = _distinct_per_text(batch["text"], features_of_words)
+        features = _distinct_per_text(batch["text"], features_of_words)
         fields = {
             "type": np.zeros(batch.num_rows, np.int8),
             "size": np.full(batch.num_rows, len(grams), np.int32),
-            "indices": Ragged(indices.astype(np.int32), offsets).to_lists(),
-            "values": Ragged(ratios[indices], offsets).to_lists(),
+            "indices": Ragged(features.values.astype(np.int32), features.offsets).to_lists(),
+            "values": Ragged(_normalized(ratios, features), features.offsets).to_lists(),
         }
         yield pa.record_batch({"label": batch["toxic"], "features": pa.record_batch(fields).to_struct_array()})
 
 
+def _normalized(numbers: np.ndarray, features: Ragged) -> np.ndarray:
+    """Each feature's entry in ``numbers``, made smaller the more features its text has."""
+    return numbers[features.values] / np.repeat(np.sqrt(features.lengths + 1), features.lengths)
+
+
 def _distinct_per_text(texts: pa.Array, of_words: Callable[[Ragged], Ragged]) -> Ragged:
     """The distinct numbers, in ascending order, that ``of_words`` gives for the words of each text.
 
